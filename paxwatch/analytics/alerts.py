@@ -1,15 +1,15 @@
 """Alerts over time: their load, their life cycle, and those that are noise or that the monitor cannot see."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.functions.numbers import percent_change, sum_where
 from paxwatch.functions.periods import month_number, months_apart
 from paxwatch.operators.monitor import ABOVE_PACE, BELOW_PACE, YOY_FALL, YOY_RISE, is_watched, severity
-from paxwatch.operators.series import latest_date
+from paxwatch.operators.series import latest_date, route_window
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
-from paxwatch.storage.scratch import checkpoint
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 _REASON_COUNTS = {"yoy_falls": YOY_FALL, "yoy_rises": YOY_RISE, "below_pace": BELOW_PACE, "above_pace": ABOVE_PACE}
 
@@ -31,7 +31,7 @@ def alert_episodes(monitor: DataFrame, anchor: DataFrame | None = None) -> DataF
     ``anchor`` may be a table with the same latest date that is cheaper to read than an unstored monitor.
     """
     # Month and row number rise together until a month is skipped, so their difference names the run.
-    episode = month_number("date") - F.row_number().over(Window.partitionBy(*ROUTE).orderBy("date"))
+    episode = month_number("date") - F.row_number().over(route_window().orderBy("date"))
     episodes = monitor.where(is_watched()).withColumn("episode", episode).groupBy(*ROUTE, "episode").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
@@ -49,7 +49,7 @@ def alert_transitions(monitor: DataFrame, anchor: DataFrame | None = None) -> Da
 
     ``anchor`` is as in :func:`alert_episodes`.
     """
-    history = Window.partitionBy(*ROUTE).orderBy("date")
+    history = route_window().orderBy("date")
     state = F.struct("passengers", "alert_reason", is_watched().alias("watched"))
     next_month = F.add_months("date", 1)
     rows = monitor.select(
@@ -102,7 +102,7 @@ def silent_routes(
 def recurring_seasonal_alerts(monitor: DataFrame, min_years: int = 3) -> DataFrame:
     """Pace alerts of the calendar monitor that come back in the same month year after year."""
     dated = monitor.withColumns({"year": F.year("date"), "month": F.month("date")})
-    reported = dated.withColumn("reported_years", F.count("*").over(Window.partitionBy(*ROUTE, "month")))
+    reported = dated.withColumn("reported_years", F.count("*").over(route_window("month")))
     pace_alerts = reported.where(is_watched() & F.col("alert_reason").isin(BELOW_PACE, ABOVE_PACE))
     recurrences = pace_alerts.groupBy(*ROUTE, "month", "alert_reason").agg(
         F.count("*").cast("int").alias("alert_years"),
@@ -126,8 +126,8 @@ def market_adjusted_alerts(monitor: DataFrame, rules: AlertRules = DEFAULT_RULES
     market = comparable.groupBy("date", "segment_label").agg(
         percent_change(F.sum("passengers"), F.sum("passengers_last_year")).alias("market_yoy_pct")
     )
-    busy = comparable.where(F.col("passengers") >= rules.min_volume).join(market, ["date", "segment_label"])
+    compared = comparable.join(broadcast_if_small(market), ["date", "segment_label"])
     excess = F.col("passengers_yoy_pct") - F.col("market_yoy_pct")
-    return busy.where(F.abs(excess) >= rules.yoy_limit).select(
+    return compared.where((F.col("passengers") >= rules.min_volume) & (F.abs(excess) >= rules.yoy_limit)).select(
         *ROUTE_MONTH, "passengers", "passengers_yoy_pct", "market_yoy_pct", excess.alias("excess_points"), "alert_level"
     )

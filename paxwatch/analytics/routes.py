@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from paxwatch.functions.numbers import percent_change
 from paxwatch.functions.periods import months_apart
 from paxwatch.operators.cleaning import date_parts
-from paxwatch.operators.series import route_calendar, with_month_no
+from paxwatch.operators.series import route_calendar, route_window, with_month_no
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
 
 
 def route_trough_recovery(routes: DataFrame, base_year: int = 2019) -> DataFrame:
     """Each route's deepest fall against the same month of the base year, and when it was back at that level."""
     year, passengers, ratio = F.col("year"), F.col("passengers"), F.col("ratio")
-    base = F.max(F.when((year == base_year) & (passengers > 0), passengers)).over(Window.partitionBy(*ROUTE, "month"))
+    base = F.max(F.when((year == base_year) & (passengers > 0), passengers)).over(route_window("month"))
     ratios = (
         date_parts(routes)
         .where(year >= base_year)
         .withColumn("ratio", passengers / base)
         .where((year > base_year) & ratio.isNotNull())
     )
-    lowest_first = Window.partitionBy(*ROUTE).orderBy("ratio", "date")
+    lowest_first = route_window().orderBy("ratio", "date")
     trough = {"trough_date": F.first("date").over(lowest_first), "trough_ratio": F.first(ratio).over(lowest_first)}
     recovered = (F.col("trough_ratio") < 1) & (F.col("date") > F.col("trough_date")) & (ratio >= 1)
     recovery_date = F.min(F.when(recovered, F.col("date")))
@@ -33,18 +33,18 @@ def route_trough_recovery(routes: DataFrame, base_year: int = 2019) -> DataFrame
 
 def seasonal_profile(routes: DataFrame) -> DataFrame:
     """Twelve monthly indices, averaging 1, for each route that has a fully reported year with traffic."""
-    route_year = Window.partitionBy(*ROUTE, "year")
+    route_year = route_window("year")
     is_full = (F.count("*").over(route_year) == 12) & (F.sum("passengers").over(route_year) > 0)
     months = date_parts(routes).withColumn("is_full", is_full).where("is_full").groupBy(*ROUTE, "month").agg(
         F.count("*").cast("int").alias("full_years"), F.sum("passengers").alias("passengers")
     )
-    index = 12 * F.col("passengers") / F.sum("passengers").over(Window.partitionBy(*ROUTE))
+    index = 12 * F.col("passengers") / F.sum("passengers").over(route_window())
     return months.select(*ROUTE, "month", "full_years", index.alias("seasonal_index"))
 
 
 def route_running_totals(routes: DataFrame) -> DataFrame:
     """Year-to-date and trailing twelve-month passengers, with growth on the same span of last year."""
-    year_to_date = F.sum("passengers").over(Window.partitionBy(*ROUTE, "year").orderBy("date"))
+    year_to_date = F.sum("passengers").over(route_window("year").orderBy("date"))
     accumulated = with_month_no(date_parts(routes)).withColumn("ytd_passengers", year_to_date)
 
     # Last year's total stands on the last row at least twelve months back, provided that row is of last year.

@@ -32,8 +32,8 @@ def _flag_counts(rows: DataFrame, batch: tuple[Row, ...], keys: list[Column | st
 
     Each row is reduced to one bit for each rule and counted first, so rows are never paired with rules.
     """
-    bits = [F.when(breaches(*(rule[name] for name in _THRESHOLDS)), 1 << place).otherwise(0) for place, rule in enumerate(batch)]
-    flags = sum(bits, F.lit(0).cast("bigint"))
+    tests = [breaches(rule.min_volume, rule.yoy_limit, rule.gap_limit) for rule in batch]
+    flags = sum((F.shiftleft(test.cast("bigint"), place) for place, test in enumerate(tests)), F.lit(0))
     counted = rows.groupBy(*keys, flags.alias("flags")).agg(F.count("*").alias("rows"))
     rule_ids = F.lit([rule.rule_id for rule in batch]).cast("array<bigint>")
     by_rule = counted.select("*", F.posexplode(rule_ids).alias("place", "rule_id"))
@@ -101,10 +101,9 @@ def alert_budget_thresholds(monitor: DataFrame, one_in: int = 20, rules: AlertRu
     value, rows = F.col("value"), F.col("rows")
     values = sizes.unpivot("segment_label", ["yoy", "gap"], "metric", "value").where(is_finite(value))
     distinct = values.groupBy(*group, "value").agg(F.count("*").alias("rows"))
-    ranked = with_running_total(distinct, "rows_so_far", "rows", ["value"], group)
-    counted = ranked.join(ranked.groupBy(*group).agg(F.sum(rows).alias("value_count")), group)
+    counted = with_running_total(distinct, "rows", ["value"], group).withColumnRenamed("group_total", "value_count")
 
-    over_budget_limit = one_in * F.col("rows_so_far") >= (one_in - 1) * F.col("value_count")
+    over_budget_limit = one_in * F.col("running_total") >= (one_in - 1) * F.col("value_count")
     limit_now = F.when(F.col("metric") == "yoy", rules.yoy_limit).otherwise(rules.gap_limit)
     return counted.groupBy(*group, "value_count").agg(
         F.min(F.when(over_budget_limit, value)).alias("proposed_limit"),

@@ -18,7 +18,7 @@ _MONITOR_METRICS = ["passengers", "passengers_yoy_pct", "rolling_gap_pct"]
 def destination_sketches(master: DataFrame, precision: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the destinations of each segment and month.
 
-    At the default precision a sketch takes about 8 KB and has a standard error under 1%. Names are hashed first
+    A sketch takes ``2 ** precision`` bytes; the default has a standard error under 1%. Names are hashed first
     because the sketch would ignore an empty one.
     """
     return master.groupBy("segment_label", "date").agg(

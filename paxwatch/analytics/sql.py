@@ -111,8 +111,8 @@ moves AS (SELECT date, destination, coalesce(total, 0) AS passengers, coalesce(b
                  CASE WHEN passenger_change > 0 THEN 'up' ELSE 'down' END AS direction
           FROM totals FULL JOIN bases USING (date, destination))
 SELECT date, direction,
-       (row_number() OVER (PARTITION BY date, direction ORDER BY abs(passenger_change) DESC, destination))::INT AS place,
-       destination, passengers, passengers_last_year, passenger_change
+       (row_number() OVER (PARTITION BY date, direction ORDER BY abs(passenger_change) DESC, destination))::INT
+       AS place, destination, passengers, passengers_last_year, passenger_change
 FROM moves WHERE passenger_change <> 0 AND date IN (SELECT date FROM totals INTERSECT SELECT date FROM bases)
 QUALIFY place <= 10"""
 

@@ -79,6 +79,7 @@ def annual_destination_ranking(master: DataFrame) -> DataFrame:
     ranks = placed.groupBy("year", "passengers").agg(F.min("place").alias("traffic_rank"))
     years = placed.groupBy("year").agg(F.sum("passengers").alias("year_passengers"))
     year_before = Window.partitionBy("destination").orderBy("year").rangeBetween(-1, -1)
+    # The broadcast side has one row for each year.
     return placed.join(ranks, ["year", "passengers"]).join(F.broadcast(years), "year").select(
         "year",
         "destination",
@@ -123,15 +124,14 @@ def active_destinations(master: DataFrame, span: int = 12) -> DataFrame:
 def destination_concentration(master: DataFrame) -> DataFrame:
     """How far each origin depends on few destinations in a year: top share, Herfindahl index and 80% count."""
     group = ["year", "origin_zone"]
-    passengers, total = F.col("passengers"), F.col("total")
+    passengers, total = F.col("passengers"), F.col("group_total")
     totals = _passengers_by(master, *group, "destination").where(passengers > 0)
-    ranked = with_running_total(totals, "so_far", "passengers", [passengers.desc(), "destination"], group)
-    shares = ranked.join(ranked.groupBy(*group).agg(F.sum(passengers).alias("total")), group)
+    ranked = with_running_total(totals, "passengers", [passengers.desc(), "destination"], group)
     share = passengers / total
-    return shares.groupBy(*group).agg(
+    return ranked.groupBy(*group).agg(
         F.count("*").alias("destinations"),
         F.max(total).alias("passengers"),
         F.max(share).alias("top_share"),
         F.sum(share * share).alias("concentration"),
-        F.count_if(5 * (F.col("so_far") - passengers) < 4 * total).alias("destinations_for_80pct"),
+        F.count_if(5 * (F.col("running_total") - passengers) < 4 * total).alias("destinations_for_80pct"),
     )

@@ -18,7 +18,10 @@ def spaced_thousands(value: Column) -> Column:
 
 def signed_tenths(value: Column) -> Column:
     """The value with its sign and one decimal, like Python's ``+.1f``; null prints as ``+nan``."""
-    digits = F.replace(F.format_number(value, 1), F.lit(","))
+    # format_number keeps only about 17 digits, so a huge value, which is always whole, is expanded exactly.
+    huge = F.concat(F.java_method(F.lit("scala.math.BigDecimal"), F.lit("exact"), value), F.lit(".0"))
+    rounded = F.replace(F.format_number(value, 1), F.lit(","))
+    digits = F.when(F.abs(value) > _LARGEST_EXACT_INTEGER, huge).otherwise(rounded)
     return (
         F.when(value.isNull() | F.isnan(value), "+nan")
         .when(value == math.inf, "+inf")

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's cast also takes "1d", "0x1p3", "inf" and "nan". Text made of these characters alone is none of those.
+# Short text without an exponent cannot overflow either, so nearly every figure is cast only once.
+_SURELY_FINITE = r"^[0-9+\-., \u202f]{1,300}+\z"
 _DECIMAL_CHARACTERS = r"^[0-9eE+\-.,\s\u202f]++\z"
 _THOUSANDS_SEPARATORS = (" ", "\u202f")
 
@@ -16,7 +18,7 @@ def french_number(text: Column) -> Column:
     for separator in _THOUSANDS_SEPARATORS:
         digits = F.replace(digits, F.lit(separator))
     number = digits.try_cast("double")
-    return F.when(is_finite(number) & text.rlike(_DECIMAL_CHARACTERS), number)
+    return F.when(text.rlike(_SURELY_FINITE) | (text.rlike(_DECIMAL_CHARACTERS) & is_finite(number)), number)
 
 
 def is_finite(value: Column) -> Column:

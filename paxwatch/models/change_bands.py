@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES
 from paxwatch.functions.numbers import is_finite
-from paxwatch.storage.scratch import checkpoint, stage
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 MAX_VALUES_PER_TASK = 1_000_000
 
@@ -51,7 +51,8 @@ def _clip_across_cluster(values: DataFrame, sizes: DataFrame, deviations: float)
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
         )
-        bands = stage(moments.withColumns(narrowed).withColumn("rounds", F.col("rounds") + discards.cast("int")), "bands")
+        clipped = moments.withColumns(narrowed).withColumn("rounds", F.col("rounds") + discards.cast("int"))
+        bands = broadcast_if_small(clipped)
         if bands.where(discards).isEmpty():
             return bands.select(*_GROUP, "value_count", "kept_count", "rounds", "mean_pct", "deviation_pct")
 
@@ -69,7 +70,7 @@ def clipped_change_bands(
     busy = monitor.where((F.col("passengers") >= min_volume) & is_finite(growth))
     values = checkpoint(busy.select(*_GROUP, growth.alias("value")))
     sizes = values.groupBy(*_GROUP).agg(F.count("*").alias("value_count"))
-    large = sizes.where(F.col("value_count") > max_values_per_task)
+    large = broadcast_if_small(sizes.where(F.col("value_count") > max_values_per_task))
     if large.isEmpty():
         return _clip_in_tasks(values, deviations)
     small = values.join(large, _GROUP, "left_anti")

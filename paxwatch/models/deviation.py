@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import log_volume, or_zero
-from paxwatch.operators.series import MONTH_NO, route_calendar, with_month_no
-from paxwatch.schemas import ROUTE
+from paxwatch.operators.series import MONTH_NO, route_calendar, route_window, with_medians, with_month_no
+from paxwatch.storage.scratch import broadcast_if_small
 
 _MIN_MONTHS_FOR_A_YEARLY_MEAN = 8
 
@@ -35,7 +35,7 @@ def with_deviation(routes: DataFrame, past_only: bool) -> DataFrame:
     What a repeated or missing record explains is a fault of the feed, and is left out of the deviation. With
     ``past_only``, nothing depends on a later month.
     """
-    same_month = Window.partitionBy(*ROUTE, F.month("date"))
+    same_month = route_window(F.month("date"))
     if past_only:
         year, nearby = route_calendar().rangeBetween(-11, 0), route_calendar().rangeBetween(-8, -1)
         same_month = same_month.orderBy(MONTH_NO).rowsBetween(Window.unboundedPreceding, -1)
@@ -45,19 +45,16 @@ def with_deviation(routes: DataFrame, past_only: bool) -> DataFrame:
     volume, flown = log_volume(F.col("passengers")), F.col("flown")
     volumes = with_month_no(routes).withColumn("flown", F.when(F.col("passengers") > 0, volume))
     above_year = F.when(F.count(flown).over(year) >= _MIN_MONTHS_FOR_A_YEARLY_MEAN, flown - F.avg(flown).over(year))
-    distance = volume - F.col("market") - F.col("season") - F.percentile(flown - F.col("season"), 0.5).over(nearby)
+    distance = volume - F.col("market") - F.col("season") - F.col("level")
     measured = (
-        volumes.join(_market_levels(volumes), ["segment_label", MONTH_NO])
+        volumes.join(broadcast_if_small(_market_levels(volumes)), ["segment_label", MONTH_NO])
         .withColumn("flown", flown - F.col("market"))
         .withColumn("above_year", above_year)
-        .withColumn("season", or_zero(F.percentile("above_year", 0.5).over(same_month)))
-        .withColumns(
-            {
-                "distance": or_zero(distance),
-                "record_shift": or_zero(F.log(F.col("records") / F.percentile("records", 0.5).over(nearby))),
-                "neighbours": F.count(flown).over(nearby),
-            }
-        )
+        .transform(with_medians, same_month, season=F.col("above_year"))
+        .withColumns({"season": or_zero("season"), "neighbours": F.count(flown).over(nearby)})
+        .transform(with_medians, nearby, level=flown - F.col("season"), usual_records=F.col("records"))
+        .withColumn("distance", or_zero(distance))
+        .withColumn("record_shift", or_zero(F.log(F.col("records") / F.col("usual_records"))))
     )
     deviation = F.least(F.abs("distance"), F.abs(F.col("distance") - F.col("record_shift")))
     return measured.select(*routes.columns, deviation.alias("deviation"), "record_shift", "neighbours")

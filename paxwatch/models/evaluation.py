@@ -23,8 +23,8 @@ def ranking_quality(scored: DataFrame, score: str, label: str = "verdict") -> Da
     levels = scored.dropna(subset=label).groupBy(score).agg(
         F.count_if(label).alias("true_rows"), F.count_if(~F.col(label)).alias("false_rows")
     )
-    ranked = with_running_total(levels, "false_so_far", "false_rows", [score])
-    won = F.sum(true * (F.col("false_so_far") - false / 2))
+    ranked = with_running_total(levels, "false_rows", [score])
+    won = F.sum(true * (F.col("running_total") - false / 2))
     return ranked.agg(
         F.try_divide(won, F.sum(true).cast("double") * F.sum(false)).alias("area_under_roc"),
         F.sum(true).alias("true_rows"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import log_volume, or_zero
 from paxwatch.models.evaluation import report_evaluation
-from paxwatch.operators.series import MONTH_NO, with_month_no
+from paxwatch.operators.series import MONTH_NO, route_window, with_month_no
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
 from paxwatch.storage import paths
 from paxwatch.storage.scratch import checkpoint
@@ -36,8 +36,8 @@ def forecast_features(routes: DataFrame, cutoff: int) -> DataFrame:
     There is one row for each route month of the next year whose route reported twelve months before it.
     """
     age, flown, adjusted = F.col("age"), F.col("flown"), F.col("flown") - F.col("season")
-    route, year = Window.partitionBy(*ROUTE), Window.partitionBy(*ROUTE, F.floor(age / 12))
-    same_month = Window.partitionBy(*ROUTE, age % 12).orderBy(MONTH_NO)
+    route, year = route_window(), route_window(F.floor(age / 12))
+    same_month = route_window(age % 12).orderBy(MONTH_NO)
     all_years = same_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     above_year = F.when(F.count(flown).over(year) >= _MIN_MONTHS_FOR_A_YEARLY_MEAN, flown - F.avg(flown).over(year))

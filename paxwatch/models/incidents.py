@@ -51,7 +51,7 @@ def train_incident_model(examples: DataFrame, model_dir: str) -> None:
         }
     )
     rows = examples.select("features", "verdict").union(prior.select(_features(), "verdict"))
-    training = rows.select(array_to_vector(F.col("features")).alias("features"), F.col("verdict").cast("double").alias("label"))
+    training = rows.withColumns({"features": array_to_vector(F.col("features")), "label": F.col("verdict").cast("int")})
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(training)
     model.write().overwrite().save(paths.join(model_dir, "model"))
 

@@ -38,6 +38,7 @@ def smoothed_route_baseline(routes: DataFrame, level_gain: float = 0.3, season_g
     def expectations(dates: pa.Array, passengers: pa.Array) -> pa.Array:
         return _expectations(dates, passengers, level_gain, season_gain)
 
-    smoothed = route_histories(routes).withColumn("expected_passengers", expectations("history.date", "history.passengers"))
+    expected = expectations("history.date", "history.passengers")
+    smoothed = route_histories(routes).withColumn("expected_passengers", expected)
     months = smoothed.select(*ROUTE, F.inline(F.arrays_zip("history", "expected_passengers")))
     return months.select("history.date", *ROUTE, "history.passengers", "expected_passengers")

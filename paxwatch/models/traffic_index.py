@@ -75,6 +75,7 @@ def _solve(terms: pd.DataFrame) -> pd.DataFrame:
 def like_for_like_index(routes: DataFrame) -> DataFrame:
     """Each segment's monthly index, 100 in its first month and null in a month that no route links to that one."""
     histories = route_histories(routes.where(F.col("passengers") > 0))
-    terms = histories.select("segment_label", "history.date", "history.passengers").mapInArrow(_partial_equations, _EQUATIONS)
+    arrays = histories.select("segment_label", "history.date", "history.passengers")
+    terms = arrays.mapInArrow(_partial_equations, _EQUATIONS)
     equations = terms.groupBy("segment_label", "date", "other").agg(*sums("weight", "target", "routes"))
     return equations.groupBy("segment_label").applyInPandas(_solve, _INDEX)

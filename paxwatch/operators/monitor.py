@@ -126,4 +126,5 @@ def latest_alerts(monitor: DataFrame, anchor: DataFrame | None = None) -> DataFr
     ``anchor`` may be a table with the same latest date that is cheaper to read than an unstored monitor.
     """
     latest = series.align_to_latest(monitor, monitor if anchor is None else anchor)
-    return alerts_by_severity(latest.where(is_watched()))
+    # A sort runs its input twice, first to sample it. Gathering the few alerts spares the monitor a second run.
+    return alerts_by_severity(latest.where(is_watched()).hint("rebalance"))

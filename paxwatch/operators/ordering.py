@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import or_zero
-from paxwatch.storage.scratch import checkpoint
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 Order = Sequence[Column | str]
 
-_SLICE, _ROW, _GROUP, _CARRY = "_slice", "_row", "_group", "_carry"
+_SLICE, _ROW, _GROUP, _CARRY, _TOTAL = "_slice", "_row", "_group", "_carry", "_total"
 
 
 def _sorted_slices(df: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -26,22 +26,26 @@ def _sorted_slices(df: DataFrame, group: Sequence[str], order: Order) -> DataFra
 
 
 def _with_carry(slices: DataFrame, group: Sequence[str], amount: Column, origin: Column) -> DataFrame:
-    """Add the group's ``amount`` over all earlier slices, less its ``origin`` in the row's own slice."""
+    """Add the group's total ``amount``, and its carry: the amount of earlier slices less this slice's ``origin``."""
     summary = [amount.alias("amount"), origin.alias("origin")]
     if not group:
+        by_slice = slices.groupBy(_SLICE).agg(*summary)
         # One row for each partition, however large the table is.
-        pieces = {row[_SLICE]: row for row in slices.groupBy(_SLICE).agg(*summary).collect()}
-        carries, before = [None] * (max(pieces, default=0) + 1), 0
+        pieces = {row[_SLICE]: row for row in by_slice.collect()}
+        carries, total = [0] * (max(pieces, default=0) + 1), 0
         for number, piece in sorted(pieces.items()):
-            carries[number] = before - piece.origin
-            before += piece.amount
-        return slices.withColumn(_CARRY, or_zero(F.get(F.lit(carries), _SLICE)))
+            carries[number] = total - piece.origin
+            total += piece.amount
+        typed_total = F.lit(total).cast(by_slice.schema["amount"].dataType)
+        return slices.withColumns({_CARRY: F.lit(carries)[F.col(_SLICE)], _TOTAL: typed_total})
 
     keyed = slices.withColumn(_GROUP, F.struct(*group))
-    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(_GROUP)
+    earlier = whole.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = or_zero(F.sum("amount").over(earlier)) - F.col("origin")
-    carries = keyed.groupBy(_GROUP, _SLICE).agg(*summary).select(_GROUP, _SLICE, carry.alias(_CARRY))
-    return keyed.join(carries, [_GROUP, _SLICE])
+    pieces = keyed.groupBy(_GROUP, _SLICE).agg(*summary)
+    carries = pieces.select(_GROUP, _SLICE, carry.alias(_CARRY), F.sum("amount").over(whole).alias(_TOTAL))
+    return keyed.join(broadcast_if_small(carries), [_GROUP, _SLICE])
 
 
 def with_row_number(df: DataFrame, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
@@ -50,11 +54,15 @@ def with_row_number(df: DataFrame, name: str, order: Order, group: Sequence[str]
     return numbered.select(*df.columns, (F.col(_ROW) + F.col(_CARRY) + 1).alias(name))
 
 
-def with_running_total(df: DataFrame, name: str, value: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
-    """Sum ``value`` over each group up to and including the current row. ``order`` should leave no ties."""
+def with_running_total(df: DataFrame, value: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, ``running_total``, and over its group, ``group_total``.
+
+    ``order`` should leave no ties.
+    """
     carried = _with_carry(_sorted_slices(df, group, order), group, or_zero(F.sum(value)), F.lit(0))
     so_far = Window.partitionBy(_SLICE, *group).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
-    return carried.select(*df.columns, (F.col(_CARRY) + or_zero(F.sum(value).over(so_far))).alias(name))
+    running = F.col(_CARRY) + or_zero(F.sum(value).over(so_far))
+    return carried.select(*df.columns, running.alias("running_total"), F.col(_TOTAL).alias("group_total"))
 
 
 def with_neighbour(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paxwatch.config import DEFAULT_RULES
 from paxwatch.functions.numbers import percent_change, rounded_growth
 from paxwatch.functions.periods import month_number
-from paxwatch.schemas import ROUTE
+from paxwatch.schemas import ROUTE_SORT_KEY
 
 Alignment = Literal["rows", "calendar"]
 
@@ -28,9 +28,14 @@ def with_month_no(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_NO, month_number("date"))
 
 
+def route_window(*also: Column | str) -> WindowSpec:
+    """A window over each route, or over the parts of it that share further values."""
+    return Window.partitionBy(*ROUTE_SORT_KEY, *also)
+
+
 def route_calendar() -> WindowSpec:
     """Each route's months in order; ``rangeBetween`` on it counts calendar months."""
-    return Window.partitionBy(*ROUTE).orderBy(MONTH_NO)
+    return route_window().orderBy(MONTH_NO)
 
 
 @dataclass(frozen=True)
@@ -81,7 +86,7 @@ def segment_yoy(df: DataFrame, periods: int = DEFAULT_RULES.periods, alignment:
 
 def route_last_year(df: DataFrame, periods: int = DEFAULT_RULES.periods, alignment: Alignment = "rows") -> DataFrame:
     """Add each route's passengers and flights of last year; null where the series is too short."""
-    series = _Series(ROUTE, route_row_order(df), alignment)
+    series = _Series(ROUTE_SORT_KEY, route_row_order(df), alignment)
     return series.add(df, {f"{name}_last_year": series.earlier(name, periods) for name in _COMPARED})
 
 
@@ -94,7 +99,7 @@ def route_yoy(df: DataFrame) -> DataFrame:
 
 def rolling_mean(df: DataFrame, size: int = DEFAULT_RULES.rolling_size, alignment: Alignment = "rows") -> DataFrame:
     """Add the route's mean passengers over the last ``size`` months, this one included; null with fewer."""
-    series = _Series(ROUTE, route_row_order(df), alignment)
+    series = _Series(ROUTE_SORT_KEY, route_row_order(df), alignment)
     recent = series.frame(1 - size, 0)
     mean = F.when(F.count("passengers").over(recent) >= size, F.avg("passengers").over(recent))
     return series.add(df, {"rolling_3m_passengers": mean})
@@ -119,3 +124,17 @@ def align_to_latest(df: DataFrame, anchor: DataFrame) -> DataFrame:
 def latest_period(df: DataFrame) -> DataFrame:
     """Keep the rows of the table's own latest month; a series that ended earlier has none."""
     return align_to_latest(df, df)
+
+
+def with_medians(df: DataFrame, window: WindowSpec, **values: Column) -> DataFrame:
+    """Add the median of each named value over a short window; null where the window has no value.
+
+    Sorting the few values directly is several times faster than ``percentile``, which builds a hash map per row.
+    """
+    ordered = {name: F.sort_array(F.collect_list(value).over(window)) for name, value in values.items()}
+
+    def middle(name: str) -> Column:
+        size = F.array_size(name)
+        return (F.get(name, F.shiftright(size - 1, 1)) + F.get(name, F.shiftright(size, 1))) / 2
+
+    return df.withColumns(ordered).withColumns({name: middle(name) for name in values})

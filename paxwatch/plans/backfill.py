@@ -5,12 +5,14 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxwatch.operators.cleaning import traffic_master
+from paxwatch.operators.cleaning import reported_months, traffic_master
 from paxwatch.plans import quarantine
 from paxwatch.schemas import MASTER_SCHEMA
 from paxwatch.storage import paths
 from paxwatch.storage.table_set import touched_parts
 
+YEARS_PER_STEP = 8
+
 _FINISHED = "finished_years"
 
 
@@ -27,7 +29,9 @@ def finished_years(spark: SparkSession, table_dir: str) -> dict[int, int]:
     return {year: entry["run"] for entry in entries for year in entry["years"]}
 
 
-def backfill_master(raw: DataFrame, table_dir: str, before: int | None = None, years_per_step: int = 8) -> list[int]:
+def backfill_master(
+    raw: DataFrame, table_dir: str, before: int | None = None, years_per_step: int = YEARS_PER_STEP
+) -> list[int]:
     """Store the years that are not finished yet, oldest first, and return them.
 
     A year is recorded as finished only after its data is committed, and whatever a stop left of an unfinished
@@ -39,7 +43,7 @@ def backfill_master(raw: DataFrame, table_dir: str, before: int | None = None, y
     """
     spark = raw.sparkSession
     finished = finished_years(spark, table_dir)
-    years = touched_parts(traffic_master(raw), F.col("year"))
+    years = touched_parts(reported_months(raw), F.col("year"))
     pending = [year for year in years if year not in finished and (before is None or year < before)]
     if pending or not finished:
         quarantine.set_aside_bad_periods(raw, table_dir)

@@ -8,13 +8,14 @@ length of the history.
 import datetime as dt
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.operators.cleaning import condensed_master
 from paxwatch.operators.indicators import MONITOR_GRAIN, route_month_totals
 from paxwatch.operators.monitor import assess, destination_monitor, is_watched
+from paxwatch.operators.series import route_window
 from paxwatch.schemas import MONITOR_COLUMNS, ROUTE
 from paxwatch.session import run_together
 from paxwatch.storage.exports import ALERTS, MONITOR
@@ -26,7 +27,7 @@ _TOTALS = (*MONITOR_GRAIN, "passengers", "direct_flights", "load_no")
 
 
 def _tail(monitor: DataFrame, newest: dt.date | None, rules: AlertRules) -> DataFrame:
-    backwards = Window.partitionBy(*ROUTE).orderBy(F.desc("date"), F.desc("destination_continent"))
+    backwards = route_window().orderBy(F.desc("date"), F.desc("destination_continent"))
     rows_back = F.count_if(F.col("date") < F.lit(newest)).over(backwards)
     return monitor.withColumn("rows_back", rows_back).where(F.col("rows_back") <= rules.lookback).select(*_TOTALS)
 

@@ -15,8 +15,10 @@ from paxwatch.storage.table_set import TableSet, touched_parts
 CURRENT = "current_deliveries"
 REJECTED = "rejected_deliveries"
 
+BUCKETS = 8
 
-def merge_deliveries(deliveries: DataFrame, table_dir: str, buckets: int = 8) -> None:
+
+def merge_deliveries(deliveries: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
     """Merge a batch of deliveries, so that each path holds the records of its newest accepted one.
 
     The winners are chosen on headers alone and only they are parsed. Batches may come in any order or twice.

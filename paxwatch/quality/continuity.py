@@ -1,18 +1,18 @@
 """Holes in route histories, and how far they shift the monitor's comparisons."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES
 from paxwatch.functions.periods import months_apart
 from paxwatch.operators.monitor import is_watched
-from paxwatch.operators.series import route_row_order
+from paxwatch.operators.series import route_row_order, route_window
 from paxwatch.schemas import ROUTE
 
 
 def series_gaps(routes: DataFrame) -> DataFrame:
     """One row for each stretch of months that is missing between two reported months of a route."""
-    history = Window.partitionBy(*ROUTE).orderBy("date")
+    history = route_window().orderBy("date")
     previous = F.lag("date").over(history)
     return routes.select(
         *ROUTE,
@@ -26,7 +26,7 @@ def series_gaps(routes: DataFrame) -> DataFrame:
 
 def lag_alignment_audit(monitor: DataFrame, periods: int = DEFAULT_RULES.periods) -> DataFrame:
     """By year and segment, how often "last year" is another month, and how many alerts rest on such a base."""
-    base_date = F.lag("date", periods).over(Window.partitionBy(*ROUTE).orderBy(*route_row_order(monitor)))
+    base_date = F.lag("date", periods).over(route_window().orderBy(*route_row_order(monitor)))
     shifted = months_apart("base_date", "date") != periods
     return monitor.withColumn("base_date", base_date).groupBy("year", "segment_label").agg(
         F.count("*").alias("monitor_rows"),

@@ -38,6 +38,7 @@ def spelling_variants(master: DataFrame) -> DataFrame:
     spellings = master.groupBy("destination").agg(
         record_count(master).alias("records"), F.sum("passengers").alias("passengers")
     )
-    folded = spellings.select("destination", fold_spelling(F.col("destination")).alias("folded"), "records", "passengers")
+    form = fold_spelling(F.col("destination"))
+    folded = spellings.select("destination", form.alias("folded"), "records", "passengers")
     shared = _with_alternatives_only(folded.where(F.col("folded") != ""), "folded")
     return shared.withColumn("main_spelling", _most_recorded("destination", "folded"))

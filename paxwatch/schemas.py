@@ -10,6 +10,8 @@ RAW_DIMENSIONS = ("lsn_seg", "lsn_1", "lsn_2", "lsn_2_cont")
 RAW_MEASURES = ("lsn_pax", "lsn_peq", "lsn_drt", "lsn_frp")
 
 ROUTE = ("segment_label", "origin_zone", "destination")
+# The same key for sorting. Spark compares a prefix of the first column before whole rows, so it should vary most.
+ROUTE_SORT_KEY = ("destination", "origin_zone", "segment_label")
 ROUTE_MONTH = ("date", *ROUTE)
 MEASURES = ("passengers", "commercial_units", "direct_flights")
 

@@ -26,7 +26,8 @@ DELIVERED_RECORDS = f"""
 SELECT file_id, file_path AS source_file, {_CELLS}
 FROM (SELECT file_id, file_path, header, unnest(records) AS cells FROM ({_PARSED}))"""
 
-ACCEPTED_DELIVERIES = f"SELECT file_id, file_path, delivered_at FROM ({_PARSED}) WHERE list_has_all(header, {_REQUIRED})"
+ACCEPTED_DELIVERIES = f"""
+SELECT file_id, file_path, delivered_at FROM ({_PARSED}) WHERE list_has_all(header, {_REQUIRED})"""
 
 HEADER_DRIFT_REPORT = f"""
 SELECT file_id, file_path,

@@ -14,9 +14,15 @@ RULES = "alert_rules"
 ALL = (RAW, ARCHIVES, DELIVERIES, CORRECTIONS, REVIEWS, RULES)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table under the schema it was stored with, so that absent and extra columns show."""
+    paths.require(spark, path)
+    return spark.read.parquet(str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with the schema it was stored under."""
-    return spark.read.parquet(paths.join(data_dir, f"{name}.parquet"))
+    """One input table of a data folder."""
+    return read_parquet(spark, paths.join(data_dir, f"{name}.parquet"))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from paxwatch.operators.monitor import is_watched, severity_order
 from paxwatch.operators.ordering import with_running_total
 from paxwatch.session import run_together
 from paxwatch.storage import paths
-from paxwatch.storage.scratch import checkpoint
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 MASTER = "traffic_master"
 MONTHLY = "monthly_indicators"
@@ -106,9 +106,9 @@ def with_line_numbers(exported: DataFrame) -> DataFrame:
     """
     marks = {"_file": F.col("_metadata.file_name"), "_read_as": F.monotonically_increasing_id()}
     rows = checkpoint(exported.withColumns(marks))
-    files = checkpoint(rows.groupBy("_file").agg(F.count("*").alias("_lines"), F.min("_read_as").alias("_first")))
-    ends = with_running_total(files, "_end", "_lines", ["_file"])
-    line_no = F.col("_end") - F.col("_lines") + F.col("_read_as") - F.col("_first") + 1
+    files = rows.groupBy("_file").agg(F.count("*").alias("_lines"), F.min("_read_as").alias("_first"))
+    ends = broadcast_if_small(with_running_total(files, "_lines", ["_file"]))
+    line_no = F.col("running_total") - F.col("_lines") + F.col("_read_as") - F.col("_first") + 1
     return rows.join(ends, "_file").select(*exported.columns, line_no.alias("line_no"))
 
 

@@ -4,10 +4,14 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paxwatch.storage import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_BYTES_PER_ROW = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,3 +48,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint it can be read by column, and Spark knows its true size when it picks a join.
     """
     return write_table(df, new_folder(df.sparkSession, label))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a summary table once and measure it: joins broadcast it if it is small, and sort-merge it if not.
+
+    Spark takes an aggregate to be as large as its input, and so may shuffle or broadcast the wrong side.
+    """
+    fixed = checkpoint(df)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    size = fixed.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(fixed) if size <= max_bytes else fixed.hint("merge")

@@ -65,7 +65,8 @@ def daily_activity(corrections: DataFrame, late_after_seconds: int = 86_400) ->
 def follow_activity(corrections: DataFrame, table_dir: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the :func:`daily_activity` table current. It has one row a day and is written whole."""
     writer = resumable(daily_activity(corrections), table_dir, _ACTIVITY, interval).outputMode("complete")
-    return [writer.foreachBatch(once_per_batch(table_dir, lambda tables, days: tables.replace(_ACTIVITY, days))).start()]
+    overwrite = once_per_batch(table_dir, lambda tables, days: tables.replace(_ACTIVITY, days))
+    return [writer.foreachBatch(overwrite).start()]
 
 
 def stored_activity(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ Update = Callable[[TableSet, DataFrame], None]
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream."""
+    paths.require(spark, folder)
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
