@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
-from paxwatch.functions.numbers import percent_change, sum_where
+from paxwatch.functions.numbers import or_zero, percent_change, sum_where
 from paxwatch.functions.periods import month_number, months_apart
 from paxwatch.operators.monitor import ABOVE_PACE, BELOW_PACE, YOY_FALL, YOY_RISE, is_watched, severity
 from paxwatch.operators.series import latest_date, route_window
@@ -131,3 +131,29 @@ def market_adjusted_alerts(monitor: DataFrame, rules: AlertRules = DEFAULT_RULES
     return compared.where((F.col("passengers") >= rules.min_volume) & (F.abs(excess) >= rules.yoy_limit)).select(
         *ROUTE_MONTH, "passengers", "passengers_yoy_pct", "market_yoy_pct", excess.alias("excess_points"), "alert_level"
     )
+
+
+def alert_carrier_breakdown(alerts: DataFrame, master: DataFrame) -> DataFrame:
+    """Each carrier's part in the change on last year, for the calendar alerts of one month.
+
+    It shows whether a whole market moved or one airline came or went. ``lsn_cie`` is null for records without one.
+    """
+    route_change = F.col("passengers") - or_zero("passengers_last_year")
+    watched = broadcast_if_small(alerts.select(*ROUTE_MONTH, "alert_reason", route_change.alias("route_change")))
+    date, month = F.col("date"), F.lit(watched.agg(F.max("date")).first()[0]).cast("date")
+    carriers = master.where(date.isin(month, F.add_months(month, -12))).groupBy(*ROUTE, "lsn_cie").agg(
+        F.sum(F.when(date == month, F.col("passengers"))).alias("passengers"),
+        F.sum(F.when(date != month, F.col("passengers"))).alias("passengers_last_year"),
+    )
+    now, before = F.col("passengers"), F.col("passengers_last_year")
+    change = or_zero(now) - or_zero(before)
+    return carriers.join(watched, list(ROUTE)).select(
+        *ROUTE_MONTH,
+        "alert_reason",
+        "lsn_cie",
+        F.when(before.isNull(), "entered").when(now.isNull(), "left").otherwise("stayed").alias("presence"),
+        now,
+        before,
+        change.alias("passenger_change"),
+        F.try_divide(change, "route_change").alias("share_of_change"),
+    )

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paxwatch.analytics import alerts, routes, rules, sketches, traffic
 from paxwatch.analytics.verdicts import latest_verdicts
-from paxwatch.operators.cleaning import reported_months
-from paxwatch.operators.queries import calendar_monitor, destination_monitor, master, monitored_months, route_series
+from paxwatch.operators.condensing import reported_months
+from paxwatch.operators.monitor import latest_alerts
+from paxwatch.operators.queries import (
+    calendar_monitor,
+    destination_monitor,
+    master,
+    monitored_months,
+    route_series,
+    yearly_master,
+)
 from paxwatch.sources.tables import REVIEWS, RULES, read_raw, read_table
 from paxwatch.storage.scratch import new_folder, write_table
 
@@ -61,6 +69,12 @@ def market_adjusted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.market_adjusted_alerts(calendar_monitor(spark, data_dir))
 
 
+def alert_carrier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carriers are behind each of the latest calendar alerts."""
+    latest = latest_alerts(calendar_monitor(spark, data_dir), monitored_months(spark, data_dir))
+    return alerts.alert_carrier_breakdown(latest, master(spark, data_dir))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten greatest gains and losses by destination."""
     return traffic.top_movers(master(spark, data_dir))
@@ -73,12 +87,12 @@ def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by year, segment and continent with every subtotal."""
-    return traffic.traffic_subtotals(master(spark, data_dir))
+    return traffic.traffic_subtotals(yearly_master(spark, data_dir))
 
 
 def annual_destination_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All destinations ranked by yearly passengers."""
-    return traffic.annual_destination_ranking(master(spark, data_dir))
+    return traffic.annual_destination_ranking(yearly_master(spark, data_dir))
 
 
 def active_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +102,7 @@ def active_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def destination_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each origin depends on few destinations."""
-    return traffic.destination_concentration(master(spark, data_dir))
+    return traffic.destination_concentration(yearly_master(spark, data_dir))
 
 
 def route_trough_recovery(spark: SparkSession, data_dir: str, base_year: int = 2019) -> DataFrame:

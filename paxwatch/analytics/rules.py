@@ -1,13 +1,13 @@
 """Trying out alert thresholds: how many alerts they raise, how many are right, and which would fit a budget."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
-from paxwatch.functions.numbers import is_finite, sum_where
+from paxwatch.functions.numbers import is_finite, sum_where, sums
 from paxwatch.operators.combining import union_by_name
 from paxwatch.operators.monitor import breaches, is_watched
 from paxwatch.operators.ordering import with_running_total
@@ -20,6 +20,9 @@ RULES_PER_PASS = 63
 _TESTED = ("passengers", "passengers_yoy_pct", "rolling_gap_pct")
 _THRESHOLDS = ("min_volume", "yoy_limit", "gap_limit")
 
+# Turns rows that carry ``flags`` into additive counts by the value of the flags.
+Counter = Callable[[DataFrame], DataFrame]
+
 
 def _rule_batches(rules: DataFrame) -> Iterator[tuple[Row, ...]]:
     """The rules, a bounded number at a time, with NaN thresholds as ``None``."""
@@ -27,25 +30,20 @@ def _rule_batches(rules: DataFrame) -> Iterator[tuple[Row, ...]]:
     return batched(cleaned.toLocalIterator(), RULES_PER_PASS)
 
 
-def _flag_counts(rows: DataFrame, batch: tuple[Row, ...], keys: list[Column | str]) -> DataFrame:
-    """For each rule of the batch and each key, the number of ``rows`` that the rule flags.
-
-    Each row is reduced to one bit for each rule and counted first, so rows are never paired with rules.
-    """
+def _score_batch(rows: DataFrame, batch: Sequence[Row], count: Counter) -> DataFrame:
+    """Reduce each row to ``flags``, one bit for each rule, and count by those: rows are never paired with rules."""
     tests = [breaches(rule.min_volume, rule.yoy_limit, rule.gap_limit) for rule in batch]
     flags = sum((F.shiftleft(test.cast("bigint"), place) for place, test in enumerate(tests)), F.lit(0))
-    counted = rows.groupBy(*keys, flags.alias("flags")).agg(F.count("*").alias("rows"))
+    counts = count(rows.withColumn("flags", flags))
     rule_ids = F.lit([rule.rule_id for rule in batch]).cast("array<bigint>")
-    by_rule = counted.select("*", F.posexplode(rule_ids).alias("place", "rule_id"))
-    return by_rule.where(F.getbit("flags", "place") == 1)
+    by_rule = counts.select("*", F.posexplode(rule_ids).alias("place", "rule_id"))
+    return by_rule.where(F.getbit("flags", "place") == 1).groupBy("rule_id").agg(*sums(*counts.drop("flags").columns))
 
 
-def _score_rules(
-    rows: DataFrame, rules: DataFrame, keys: list[Column | str], summarise: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _score_rules(rows: DataFrame, rules: DataFrame, count: Counter) -> DataFrame:
     """One row of counts for every rule, with zeros for a rule that flags nothing."""
-    passes = [checkpoint(summarise(_flag_counts(rows, batch, keys))) for batch in _rule_batches(rules)]
-    scores = union_by_name(passes or [summarise(_flag_counts(rows, (), keys))])
+    passes = [checkpoint(_score_batch(rows, batch, count)) for batch in _rule_batches(rules)]
+    scores = union_by_name(passes or [_score_batch(rows, [], count)])
     return rules.select("rule_id").join(scores, "rule_id", "left").fillna(0)
 
 
@@ -54,32 +52,31 @@ def alert_rule_backtest(monitor: DataFrame, rules: DataFrame) -> DataFrame:
     rows = checkpoint(monitor.select(*ROUTE_MONTH, *_TESTED, is_watched().alias("watched")))
     latest, watched_now = rows.agg(F.max("date"), F.count_if("watched")).first()
 
-    def summarise(flagged: DataFrame) -> DataFrame:
-        return flagged.groupBy("rule_id").agg(
-            F.sum("rows").alias("watch_rows"),
-            F.count_distinct(*ROUTE).alias("watched_routes"),
-            sum_where(F.col("is_latest"), F.col("rows")).alias("latest_watch_rows"),
-            sum_where(~F.col("watched"), F.col("rows")).alias("added_rows"),
+    def count(flagged: DataFrame) -> DataFrame:
+        by_route = checkpoint(
+            flagged.groupBy(*ROUTE, "flags").agg(
+                F.count("*").alias("watch_rows"),
+                F.count_if(F.col("date") == F.lit(latest)).alias("latest_watch_rows"),
+                F.count_if(~F.col("watched")).alias("added_rows"),
+            )
         )
+        months = by_route.groupBy("flags").agg(*sums("watch_rows", "latest_watch_rows", "added_rows"))
+        routes = by_route.groupBy(*ROUTE).agg(F.bit_or("flags").alias("flags"))
+        return union_by_name([months, routes.groupBy("flags").agg(F.count("*").alias("watched_routes"))])
 
-    is_latest = (F.col("date") == F.lit(latest)).alias("is_latest")
-    scores = _score_rules(rows, rules, [*ROUTE, "watched", is_latest], summarise)
-    return scores.withColumn("dropped_rows", watched_now - (F.col("watch_rows") - F.col("added_rows")))
+    dropped = watched_now - (F.col("watch_rows") - F.col("added_rows"))
+    return _score_rules(rows, rules, count).select(
+        "rule_id", "watch_rows", "watched_routes", "latest_watch_rows", "added_rows", dropped.alias("dropped_rows")
+    )
 
 
 def alert_rule_accuracy(monitor: DataFrame, rules: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each candidate rule's confusion matrix, precision and recall on the route months that have a verdict."""
     rows = checkpoint(monitor.join(verdicts, list(ROUTE_MONTH)).select(*_TESTED, "verdict"))
-    incidents, quiet = rows.agg(F.count_if("verdict"), F.count_if(~F.col("verdict"))).first()
-
-    def summarise(flagged: DataFrame) -> DataFrame:
-        return flagged.groupBy("rule_id").agg(
-            sum_where(F.col("verdict"), F.col("rows")).alias("true_alerts"),
-            sum_where(~F.col("verdict"), F.col("rows")).alias("false_alerts"),
-        )
-
+    by_verdict = [F.count_if("verdict").alias("true_alerts"), F.count_if(~F.col("verdict")).alias("false_alerts")]
+    incidents, quiet = rows.agg(*by_verdict).first()
     right, wrong = F.col("true_alerts"), F.col("false_alerts")
-    return _score_rules(rows, rules, ["verdict"], summarise).withColumns(
+    return _score_rules(rows, rules, lambda flagged: flagged.groupBy("flags").agg(*by_verdict)).withColumns(
         {
             "missed": incidents - right,
             "true_quiet": quiet - wrong,

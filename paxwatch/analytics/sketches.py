@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import is_finite, sums
-from paxwatch.operators.cleaning import record_count
+from paxwatch.operators.condensing import record_count
 from paxwatch.storage.scratch import checkpoint
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

@@ -7,6 +7,7 @@ from paxwatch.operators.sql import (
     MEASURE_SUMS,
     ROUTE_SERIES,
     TRAFFIC_MASTER,
+    latest_of,
     master_of,
 )
 
@@ -103,6 +104,19 @@ FROM (SELECT *, (sum(passengers) OVER market - sum(passengers_last_year) OVER ma
       FROM ({CALENDAR_MONITOR}) WHERE passengers_last_year > 0 WINDOW market AS (PARTITION BY date, segment_label))
 WHERE passengers >= 20000 AND abs(excess_points) >= 25"""
 
+ALERT_CARRIER_BREAKDOWN = f"""
+WITH carriers AS (
+    SELECT alerts.date, {ROUTE}, alert_reason, lsn_cie,
+           sum(master.passengers) FILTER (WHERE master.date = alerts.date) AS total,
+           sum(master.passengers) FILTER (WHERE master.date < alerts.date) AS base
+    FROM ({latest_of(f"({CALENDAR_MONITOR})")}) alerts JOIN ({TRAFFIC_MASTER}) master USING ({ROUTE})
+    WHERE {_WATCHED} AND date_diff('month', master.date, alerts.date) IN (0, 12) GROUP BY ALL)
+SELECT date, {ROUTE}, alert_reason, lsn_cie,
+       CASE WHEN base IS NULL THEN 'entered' WHEN total IS NULL THEN 'left' ELSE 'stayed' END AS presence,
+       total AS passengers, base AS passengers_last_year, coalesce(total, 0) - coalesce(base, 0) AS passenger_change,
+       passenger_change / nullif(sum(passenger_change) OVER (PARTITION BY {ROUTE}), 0) AS share_of_change
+FROM carriers"""
+
 TOP_MOVERS = f"""
 WITH totals AS (SELECT date, destination, sum(passengers) AS total FROM ({TRAFFIC_MASTER}) GROUP BY ALL),
 bases AS (SELECT (date + INTERVAL 12 MONTH)::DATE AS date, destination, total AS base FROM totals),

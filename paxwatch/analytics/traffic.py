@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import or_zero, sum_where, sums
-from paxwatch.operators.cleaning import record_count
+from paxwatch.operators.condensing import record_count
 from paxwatch.operators.ordering import top_per_group, with_row_number, with_running_total
 from paxwatch.schemas import MEASURES, ROUTE
 

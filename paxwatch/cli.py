@@ -13,7 +13,7 @@ from paxwatch import schemas
 from paxwatch.catalog import all_queries
 from paxwatch.config import AlertRules, SourceInfo
 from paxwatch.errors import InputError
-from paxwatch.operators.cleaning import condensed_master
+from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import route_series
 from paxwatch.plans import backfill, batch, corrections, monitor_append, publishing, redeliveries, star_schema
 from paxwatch.session import build_session
@@ -44,7 +44,7 @@ def _settings[T](args: Arguments, kind: type[T]) -> T:
 
 
 def _routes(spark: SparkSession, args: Arguments) -> DataFrame:
-    return route_series(condensed_master(read_parquet(spark, args.raw)))
+    return route_series(master_by_month(read_parquet(spark, args.raw)))
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:

@@ -23,11 +23,6 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
-def month_start(number: Column) -> Column:
-    """The first day of the month with the given :func:`month_number`."""
-    return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
-
-
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """Whole calendar months from one date to another."""
     return month_number(later) - month_number(earlier)

@@ -36,4 +36,6 @@ def fold_spelling(text: Column) -> Column:
     def decompose(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFD")
 
-    return F.lower(F.regexp_replace(decompose(text), r"[^\p{L}\p{Nd}]+", ""))
+    # Marked so that a filter on the result cannot be pushed below an aggregation and run on every record.
+    decomposed = decompose.asNondeterministic()(text)
+    return F.lower(F.regexp_replace(decomposed, r"[^\p{L}\p{Nd}]+", ""))

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxwatch.schemas import ROUTE
+from paxwatch.schemas import ROUTE_SORT_KEY
 
 
 def route_histories(routes: DataFrame) -> DataFrame:
     """One row for each route with its ``history``: ``date`` and ``passengers`` in date order."""
-    return routes.groupBy(*ROUTE).agg(F.sort_array(F.collect_list(F.struct("date", "passengers"))).alias("history"))
+    history = F.sort_array(F.collect_list(F.struct("date", "passengers")))
+    return routes.groupBy(*ROUTE_SORT_KEY).agg(history.alias("history"))
 
 
 def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

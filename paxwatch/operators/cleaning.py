@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from paxwatch.errors import MissingColumnsError
 from paxwatch.functions import text
-from paxwatch.functions.numbers import french_number, or_zero, sums
+from paxwatch.functions.numbers import french_number, or_zero
 from paxwatch.functions.periods import is_valid_period, period_start
-from paxwatch.schemas import RAW_DIMENSIONS, RAW_MEASURES, REQUIRED_COLUMNS, ROUTE
+from paxwatch.schemas import RAW_DIMENSIONS, RAW_MEASURES, REQUIRED_COLUMNS
 
 # The feed's vocabulary: the label of an empty dimension, the mark of a total row, and display names of codes.
 UNSPECIFIED = "NON_RENSEIGNE"
@@ -24,8 +24,6 @@ MEASURE_COLUMNS = {"passengers": "lsn_pax", "commercial_units": "lsn_peq", "dire
 
 BAD_PERIOD = "bad_period"
 
-_MERGED_RECORDS = "_merged_records"
-
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Return the table, or fail before any work is done if it lacks one of the columns."""
@@ -126,7 +124,8 @@ def title_case(df: DataFrame, mapping: Mapping[str, str] = PLACE_COLUMNS) -> Dat
     return df.withColumns({name: text.title_case(F.col(source)) for name, source in mapping.items()})
 
 
-def _with_derived_columns(typed: DataFrame) -> DataFrame:
+def with_derived_columns(typed: DataFrame) -> DataFrame:
+    """Add the master's dates, labels and measures to records whose numbers have been read."""
     return (
         fill_dimensions(typed)
         .transform(period_to_date, strict=False)
@@ -141,7 +140,7 @@ def _with_derived_columns(typed: DataFrame) -> DataFrame:
 
 def clean_columns(raw: DataFrame) -> DataFrame:
     """Give every raw record the master's columns without dropping any; a bad period has a null date."""
-    return _with_derived_columns(clean_numbers(raw))
+    return with_derived_columns(clean_numbers(raw))
 
 
 def traffic_master(raw: DataFrame) -> DataFrame:
@@ -152,36 +151,6 @@ def traffic_master(raw: DataFrame) -> DataFrame:
     return clean_columns(kept_records(require_columns(raw, REQUIRED_COLUMNS)))
 
 
-def condensed_master(raw: DataFrame, min_year: int | None = None) -> DataFrame:
-    """A cheaper stand-in for the master table in jobs that only total it by route.
-
-    Records that share a period and raw labels are summed before anything is shuffled or labelled, so a busy
-    route shrinks to a few rows a month. The result is partitioned by route: totals and windows over routes
-    need no further shuffle. ``min_year`` is tested on the period's text, which lets the scan skip data.
-    """
-    records = kept_records(require_columns(raw, REQUIRED_COLUMNS))
-    if min_year is not None:
-        records = records.where(F.col("anmois") >= f"{min_year:04d}01")
-    merged = (
-        clean_numbers(records)
-        .groupBy("anmois", *RAW_DIMENSIONS)
-        .agg(F.count("*").alias(_MERGED_RECORDS), *sums(*RAW_MEASURES))
-    )
-    return _with_derived_columns(merged).repartition(*ROUTE)
-
-
-def reported_months(raw: DataFrame) -> DataFrame:
-    """A stand-in for the master table in jobs that only ask which months and segments it has, or count it."""
-    records = kept_records(require_columns(raw, REQUIRED_COLUMNS))
-    merged = records.groupBy("anmois", "lsn_seg").agg(F.count("*").alias(_MERGED_RECORDS))
-    return segment_label(date_parts(period_to_date(merged, strict=False)))
-
-
-def record_count(master: DataFrame) -> Column:
-    """An aggregate that counts the raw records behind rows of the master or of a stand-in for it."""
-    return F.sum(_MERGED_RECORDS) if _MERGED_RECORDS in master.columns else F.count("*")
-
-
 def with_route_month(df: DataFrame) -> DataFrame:
     """Clean only the period and route of rows that point at traffic, dropping those the master would drop."""
     labels = ("lsn_seg", "lsn_1", "lsn_2")

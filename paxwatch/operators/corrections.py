@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.operators.cleaning import drop_reason, traffic_master
-from paxwatch.operators.monitor import calendar_monitor, is_watched
+from paxwatch.operators.monitor import alert_changes
 from paxwatch.operators.ordering import with_neighbour, with_row_number
 from paxwatch.operators.series import recent_years
 from paxwatch.schemas import MEASURES, ROUTE, ROUTE_MONTH
@@ -79,23 +79,4 @@ def correction_alert_impact(routes: DataFrame, corrections: DataFrame, rules: Al
     """
     newest = checkpoint(newest_statements(recent_years(usable_corrections(corrections), rules.first_year)))
     before = checkpoint(uncorrected(routes).join(newest.select(*ROUTE).distinct(), list(ROUTE)))
-
-    def monitored(series: DataFrame, side: str) -> DataFrame:
-        state = F.struct("passengers", "alert_reason", is_watched().alias("watched"))
-        return calendar_monitor(series, rules).select(*ROUTE_MONTH, state.alias(side))
-
-    both = monitored(before, "old").join(monitored(apply_statements(before, newest), "new"), list(ROUTE_MONTH), "full")
-    was, now = F.col("old.watched").eqNullSafe(True), F.col("new.watched").eqNullSafe(True)
-    impact = (
-        F.when(now & ~was, "raised")
-        .when(was & ~now, "withdrawn")
-        .when(now & (F.col("old.alert_reason") != F.col("new.alert_reason")), "reworded")
-    )
-    return both.select(
-        *ROUTE_MONTH,
-        impact.alias("impact"),
-        F.col("old.passengers").alias("old_passengers"),
-        F.col("new.passengers").alias("new_passengers"),
-        F.col("old.alert_reason").alias("old_reason"),
-        F.col("new.alert_reason").alias("new_reason"),
-    ).dropna(subset="impact")
+    return alert_changes(before, apply_statements(before, newest), rules)

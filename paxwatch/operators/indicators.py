@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paxwatch.config import DEFAULT_SOURCE, SourceInfo
 from paxwatch.functions.numbers import sums
 from paxwatch.functions.periods import month_text
-from paxwatch.operators.cleaning import record_count
+from paxwatch.operators.condensing import record_count
 from paxwatch.operators.series import Alignment, align_to_latest, segment_yoy
 from paxwatch.schemas import MEASURES, ROUTE, ROUTE_MONTH
 

@@ -104,19 +104,20 @@ def calendar_monitor(routes: DataFrame, rules: AlertRules = DEFAULT_RULES) -> Da
     return assess(series.with_month_no(totals), rules, "calendar").drop(series.MONTH_NO)
 
 
-def severity_order() -> list[Column | str]:
-    """Greatest change on last year first, then the busiest route."""
-    return [severity().desc(), F.desc("passengers"), *TIE_ORDER]
+def severity_order(alerts: DataFrame) -> list[Column | str]:
+    """Greatest change on last year first, then the busiest route; for rows of either monitor."""
+    ties = [name for name in (*TIE_ORDER, "date") if name in alerts.columns]
+    return [severity().desc(), F.desc("passengers"), *ties]
 
 
 def alerts_by_severity(alerts: DataFrame) -> DataFrame:
     """Sort alerts, the most severe first."""
-    return alerts.orderBy(*severity_order())
+    return alerts.orderBy(*severity_order(alerts))
 
 
 def with_severity_rank(alerts: DataFrame) -> DataFrame:
     """Number alerts from 1, the most severe first."""
-    return with_row_number(alerts, "severity_rank", [*severity_order(), "date"])
+    return with_row_number(alerts, "severity_rank", severity_order(alerts))
 
 
 def latest_alerts(monitor: DataFrame, anchor: DataFrame | None = None) -> DataFrame:
@@ -128,3 +129,27 @@ def latest_alerts(monitor: DataFrame, anchor: DataFrame | None = None) -> DataFr
     latest = series.align_to_latest(monitor, monitor if anchor is None else anchor)
     # A sort runs its input twice, first to sample it. Gathering the few alerts spares the monitor a second run.
     return alerts_by_severity(latest.where(is_watched()).hint("rebalance"))
+
+
+def alert_changes(before: DataFrame, after: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    """The calendar alerts that are ``raised``, ``withdrawn`` or ``reworded`` from one route series to another."""
+
+    def monitored(routes: DataFrame, side: str) -> DataFrame:
+        state = F.struct("passengers", "alert_reason", is_watched().alias("watched"))
+        return calendar_monitor(routes, rules).select(*ROUTE_MONTH, state.alias(side))
+
+    both = monitored(before, "old").join(monitored(after, "new"), list(ROUTE_MONTH), "full")
+    was, now = F.col("old.watched").eqNullSafe(True), F.col("new.watched").eqNullSafe(True)
+    impact = (
+        F.when(now & ~was, "raised")
+        .when(was & ~now, "withdrawn")
+        .when(now & (F.col("old.alert_reason") != F.col("new.alert_reason")), "reworded")
+    )
+    return both.select(
+        *ROUTE_MONTH,
+        impact.alias("impact"),
+        F.col("old.passengers").alias("old_passengers"),
+        F.col("new.passengers").alias("new_passengers"),
+        F.col("old.alert_reason").alias("old_reason"),
+        F.col("new.alert_reason").alias("new_reason"),
+    ).dropna(subset="impact")

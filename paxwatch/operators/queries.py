@@ -1,10 +1,14 @@
 """The monitoring tables, each built from the raw records of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES
 from paxwatch.operators import cleaning, indicators, monitor, reports, selections, series
+from paxwatch.operators.condensing import master_by_month, master_by_year, reported_months
+from paxwatch.schemas import MONTHLY_COLUMNS
 from paxwatch.sources.tables import read_raw
+from paxwatch.storage.scratch import checkpoint
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,9 +16,14 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.traffic_master(read_raw(spark, data_dir))
 
 
+def yearly_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records, summed within each year."""
+    return master_by_year(read_raw(spark, data_dir))
+
+
 def monitored_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and segments of the monitor, without computing it."""
-    return series.recent_years(cleaning.reported_months(read_raw(spark, data_dir)))
+    return series.recent_years(reported_months(read_raw(spark, data_dir)))
 
 
 def monthly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +38,23 @@ def calendar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's indicators with their source and the years covered."""
-    months = cleaning.reported_months(read_raw(spark, data_dir))
-    return indicators.executive_summary(months, monthly_indicators(spark, data_dir))
+    records = master(spark, data_dir)
+    totals = checkpoint(series.segment_yoy(indicators.segment_month_totals(records)))
+    # Only the latest month is shown, so only its destinations are labelled and counted.
+    period = totals.agg(F.date_format(F.max("date"), "yyyyMM")).first()[0]
+    destinations = indicators.distinct_destinations(records.where(F.col("anmois") == F.lit(period)))
+    latest = totals.join(destinations, list(indicators.SEGMENT_MONTH)).select(*MONTHLY_COLUMNS)
+    return indicators.executive_summary(totals, latest)
 
 
 def route_series(spark: SparkSession, data_dir: str, min_year: int | None = None) -> DataFrame:
     """Monthly totals of every route."""
-    return indicators.route_series(cleaning.condensed_master(read_raw(spark, data_dir), min_year))
+    return indicators.route_series(master_by_month(read_raw(spark, data_dir), min_year))
 
 
 def destination_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route month against last year and its recent pace, with an alert level and reason."""
-    return monitor.destination_monitor(cleaning.condensed_master(read_raw(spark, data_dir), DEFAULT_RULES.first_year))
+    return monitor.destination_monitor(master_by_month(read_raw(spark, data_dir), DEFAULT_RULES.first_year))
 
 
 def calendar_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +74,11 @@ def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned records, years covered and latest alerts, in one row."""
-    return reports.run_report(cleaning.reported_months(read_raw(spark, data_dir)), alerts(spark, data_dir))
+    return reports.run_report(reported_months(read_raw(spark, data_dir)), alerts(spark, data_dir))
 
 
 def _selection_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selections.selection_members(cleaning.reported_months(read_raw(spark, data_dir)))
+    return selections.selection_members(reported_months(read_raw(spark, data_dir)))
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:

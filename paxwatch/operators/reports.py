@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from paxwatch.functions.formatting import signed_tenths, spaced_thousands
 from paxwatch.functions.numbers import or_zero
 from paxwatch.functions.periods import month_text
-from paxwatch.operators.cleaning import record_count, route_label
+from paxwatch.operators.cleaning import route_label
 from paxwatch.operators.combining import union_by_name
+from paxwatch.operators.condensing import record_count
 from paxwatch.operators.monitor import TIE_ORDER
 from paxwatch.operators.series import align_to_latest, latest_period
 

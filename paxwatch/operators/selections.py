@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paxwatch.operators import reports
 from paxwatch.operators.ordering import top_per_group, with_row_number
 from paxwatch.operators.series import latest_date
+from paxwatch.storage.scratch import broadcast_if_small
 
 # The name of the choice that covers all segments.
 ALL_SEGMENTS = "Tous"
@@ -24,7 +25,7 @@ def selection_members(monthly: DataFrame) -> DataFrame:
         F.col("option_no").cast("int"), F.col("segment_label").alias("selection"), "segment_label", "date"
     )
     overall = own.withColumns({"option_no": F.lit(0), "selection": F.lit(ALL_SEGMENTS), "date": latest_date(own)})
-    return overall.unionByName(own)
+    return broadcast_if_small(overall.unionByName(own))
 
 
 def _all_months(df: DataFrame, members: DataFrame) -> DataFrame:

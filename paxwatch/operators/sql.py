@@ -103,6 +103,24 @@ FROM (SELECT * EXCLUDE (rolling_3m_passengers), {_ROUTE_CHANGE}, rolling_3m_pass
       FROM compared)"""
 
 
+def route_series_of(master: str) -> str:
+    """The route series of a master table."""
+    return f"SELECT date, {ROUTE}, count(*) AS records, {MEASURE_SUMS} FROM {master} GROUP BY ALL"
+
+
+def alert_changes_of(routes: str) -> str:
+    """How the calendar alerts of a route series differ from those of the raw records."""
+    return f"""
+SELECT date, {ROUTE},
+       CASE WHEN b.alert_level = 'watch' AND a.alert_level IS DISTINCT FROM 'watch' THEN 'raised'
+            WHEN a.alert_level = 'watch' AND b.alert_level IS DISTINCT FROM 'watch' THEN 'withdrawn'
+            WHEN a.alert_level = 'watch' AND a.alert_reason <> b.alert_reason THEN 'reworded' END AS impact,
+       a.passengers AS old_passengers, b.passengers AS new_passengers,
+       a.alert_reason AS old_reason, b.alert_reason AS new_reason
+FROM ({CALENDAR_MONITOR}) a FULL JOIN ({calendar_monitor_of(routes)}) b USING (date, {ROUTE})
+WHERE impact IS NOT NULL"""
+
+
 def latest_of(table: str) -> str:
     """The rows at a table's greatest date."""
     return f"SELECT * FROM {table} QUALIFY date = max(date) OVER ()"
@@ -111,7 +129,7 @@ def latest_of(table: str) -> str:
 TRAFFIC_MASTER = master_of("traffic_raw")
 MONTHLY_INDICATORS = monthly_of(f"({TRAFFIC_MASTER})")
 DESTINATION_MONITOR = monitor_of(f"({TRAFFIC_MASTER})")
-ROUTE_SERIES = f"SELECT date, {ROUTE}, count(*) AS records, {MEASURE_SUMS} FROM ({TRAFFIC_MASTER}) GROUP BY ALL"
+ROUTE_SERIES = route_series_of(f"({TRAFFIC_MASTER})")
 CALENDAR_MONITOR = calendar_monitor_of(f"({ROUTE_SERIES})")
 WATCHED_NOW = f"SELECT * FROM ({latest_of(f'({DESTINATION_MONITOR})')}) WHERE alert_level = 'watch'"
 LATEST_ALERTS = f"SELECT *, row_number() OVER (ORDER BY {SEVERITY_ORDER}) AS severity_rank FROM ({WATCHED_NOW})"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paxwatch.config import DEFAULT_RULES, DEFAULT_SOURCE
 from paxwatch.operators import cleaning, combining, indicators, monitor, queries, reports, series
+from paxwatch.operators.condensing import master_by_month
 from paxwatch.sources.deliveries import delivery_records
 from paxwatch.sources.tables import DELIVERIES, read_raw, read_table
 from paxwatch.storage import exports
@@ -120,7 +121,7 @@ def format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic for each monitored month, route and continent."""
-    return indicators.route_month_totals(cleaning.condensed_master(read_raw(spark, data_dir), DEFAULT_RULES.first_year))
+    return indicators.route_month_totals(master_by_month(read_raw(spark, data_dir), DEFAULT_RULES.first_year))
 
 
 def route_last_year(spark: SparkSession, data_dir: str) -> DataFrame:

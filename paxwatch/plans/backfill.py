@@ -5,7 +5,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxwatch.operators.cleaning import reported_months, traffic_master
+from paxwatch.operators.cleaning import traffic_master
+from paxwatch.operators.condensing import reported_months
 from paxwatch.plans import quarantine
 from paxwatch.schemas import MASTER_SCHEMA
 from paxwatch.storage import paths

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
-from paxwatch.operators.cleaning import condensed_master
+from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import MONITOR_GRAIN, route_month_totals
 from paxwatch.operators.monitor import assess, destination_monitor, is_watched
 from paxwatch.operators.series import route_window
-from paxwatch.schemas import MONITOR_COLUMNS, ROUTE
+from paxwatch.schemas import MONITOR_COLUMNS
 from paxwatch.session import run_together
 from paxwatch.storage.exports import ALERTS, MONITOR
 from paxwatch.storage.scratch import checkpoint
@@ -49,7 +49,7 @@ def _store(tables: TableSet, monitor: DataFrame, rules: AlertRules, since: dt.da
 def start_monitor(raw: DataFrame, table_dir: str, rules: AlertRules = DEFAULT_RULES) -> None:
     """Store the monitor of all given records as load 0. The rules are stored too, and apply to later months."""
     tables = TableSet(raw.sparkSession, table_dir)
-    monitor = destination_monitor(condensed_master(raw, rules.first_year), rules)
+    monitor = destination_monitor(master_by_month(raw, rules.first_year), rules)
     _store(tables, monitor.withColumn("load_no", F.lit(0)), rules, dt.date.min)
     tables.commit(rules=asdict(rules), loads={})
 
@@ -67,7 +67,7 @@ def append_month(raw: DataFrame, table_dir: str, month: dt.date) -> None:
     load_no = loads.setdefault(month.isoformat(), len(loads) + 1)
 
     records = raw.where(F.col("anmois") == f"{month.year:04d}{month.month:02d}")
-    added = checkpoint(route_month_totals(condensed_master(records, rules.first_year)))
+    added = checkpoint(route_month_totals(master_by_month(records, rules.first_year)))
     if month.isoformat() < max(tables.parts(MONITOR), default="") or added.isEmpty():
         history = tables.read(MONITOR).select(*_TOTALS)
     totals = history.where(F.col("date") != month).unionByName(added.withColumn("load_no", F.lit(load_no)))

@@ -15,7 +15,7 @@ from paxwatch.plans.corrections import corrected_routes, merge_corrections, star
 from paxwatch.session import run_together
 from paxwatch.sources.tables import CORRECTIONS, DELIVERIES, read_raw, read_table
 from paxwatch.storage import exports
-from paxwatch.storage.scratch import new_folder, write_table
+from paxwatch.storage.scratch import checkpoint, new_folder, write_table
 
 
 def _loads(df: DataFrame, time: str, cuts: Sequence[str]) -> Iterator[DataFrame]:
@@ -111,7 +111,7 @@ def correction_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_star_export(spark: SparkSession, data_dir: str, first_load_before: int = 2024) -> DataFrame:
     """Publish the earlier years as a star schema, then everything, and list the routes with their ids."""
-    routes, table_dir = route_series(spark, data_dir), new_folder(spark, "star")
+    routes, table_dir = checkpoint(route_series(spark, data_dir)), new_folder(spark, "star")
     star_schema.publish_star(routes.where(F.year("date") < first_load_before), table_dir)
     star_schema.publish_star(routes, table_dir)
     return star_schema.route_overview(spark, table_dir)

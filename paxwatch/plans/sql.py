@@ -2,14 +2,13 @@
 
 from paxwatch.functions.sql import ROUTE, tally
 from paxwatch.operators.sql import (
-    CALENDAR_MONITOR,
     DESTINATION_MONITOR,
     EXPORT_ORDER,
     MONTHLY_INDICATORS,
     ROUTE_SERIES,
     TRAFFIC_MASTER,
     WATCHED_NOW,
-    calendar_monitor_of,
+    alert_changes_of,
     latest_of,
     master_of,
 )
@@ -70,16 +69,7 @@ SELECT correction_id, date, {ROUTE}, change_kind, row_number() OVER versions AS
        CASE WHEN change_kind = 'SET' THEN direct_flights END AS direct_flights
 FROM ({USABLE_CORRECTIONS}) WINDOW versions AS (PARTITION BY date, {ROUTE} ORDER BY issued_at, correction_id)"""
 
-CORRECTION_ALERT_IMPACT = f"""
-SELECT * FROM (
-    SELECT date, {ROUTE},
-           CASE WHEN b.alert_level = 'watch' AND a.alert_level IS DISTINCT FROM 'watch' THEN 'raised'
-                WHEN a.alert_level = 'watch' AND b.alert_level IS DISTINCT FROM 'watch' THEN 'withdrawn'
-                WHEN a.alert_level = 'watch' AND a.alert_reason <> b.alert_reason THEN 'reworded' END AS impact,
-           a.passengers AS old_passengers, b.passengers AS new_passengers,
-           a.alert_reason AS old_reason, b.alert_reason AS new_reason
-    FROM ({CALENDAR_MONITOR}) a FULL JOIN ({calendar_monitor_of(f"({CORRECTED_ROUTES})")}) b USING (date, {ROUTE}))
-WHERE impact IS NOT NULL"""
+CORRECTION_ALERT_IMPACT = alert_changes_of(f"({CORRECTED_ROUTES})")
 
 PUBLISHED_ROUTES = f"""
 SELECT {ROUTE}, row_number() OVER (ORDER BY first_load, {ROUTE}) AS route_id, * EXCLUDE ({ROUTE})

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paxwatch.functions.numbers import sums
 from paxwatch.functions.text import fold_spelling
-from paxwatch.operators.cleaning import UNSPECIFIED, record_count
+from paxwatch.operators.cleaning import UNSPECIFIED
+from paxwatch.operators.condensing import date_span, record_count
 
 
 def _most_recorded(label: str, within: str) -> Column:
@@ -19,13 +21,12 @@ def _with_alternatives_only(labels: DataFrame, within: str) -> DataFrame:
 
 def continent_conflicts(master: DataFrame) -> DataFrame:
     """Destinations filed under several continents, with the usual one marked."""
+    # As an aggregate, this test stays here instead of being pushed down to label every record a second time.
+    is_named = F.every(~F.lit(UNSPECIFIED.title()).isin(F.col("destination"), F.col("destination_continent")))
     pairs = master.groupBy("destination", "destination_continent").agg(
-        record_count(master).alias("records"),
-        F.sum("passengers").alias("passengers"),
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
+        record_count(master).alias("records"), *sums("passengers"), *date_span(master), is_named.alias("is_named")
     )
-    named = pairs.where(~F.lit(UNSPECIFIED.title()).isin(F.col("destination"), F.col("destination_continent")))
+    named = pairs.where("is_named").drop("is_named")
     is_main = F.col("destination_continent") == _most_recorded("destination_continent", "destination")
     return _with_alternatives_only(named, "destination").withColumn("is_main", is_main)
 
@@ -35,9 +36,7 @@ def spelling_variants(master: DataFrame) -> DataFrame:
 
     Spellings meet on their folded form, so no pairs of names are compared.
     """
-    spellings = master.groupBy("destination").agg(
-        record_count(master).alias("records"), F.sum("passengers").alias("passengers")
-    )
+    spellings = master.groupBy("destination").agg(record_count(master).alias("records"), *sums("passengers"))
     form = fold_spelling(F.col("destination"))
     folded = spellings.select("destination", form.alias("folded"), "records", "passengers")
     shared = _with_alternatives_only(folded.where(F.col("folded") != ""), "folded")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxwatch.operators.queries import destination_monitor, master, route_series
+from paxwatch.operators.queries import destination_monitor, route_series, yearly_master
 from paxwatch.plans.quarantine import set_aside
-from paxwatch.quality import continuity, labels, records, reissues
+from paxwatch.quality import continuity, labels, records, reissues, repairs
 from paxwatch.sources.tables import DELIVERIES, read_raw, read_table
 from paxwatch.storage.scratch import new_folder
 
@@ -32,12 +32,12 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations filed under several continents."""
-    return labels.continent_conflicts(master(spark, data_dir))
+    return labels.continent_conflicts(yearly_master(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that split one destination into several."""
-    return labels.spelling_variants(master(spark, data_dir))
+    return labels.spelling_variants(yearly_master(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +53,13 @@ def lag_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route months that each reissued file added, removed or revised."""
     return reissues.redelivery_diff(read_table(spark, data_dir, DELIVERIES))
+
+
+def repaired_route_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of every route, without repeated records and with spellings merged."""
+    return repairs.repaired_route_series(read_raw(spark, data_dir))
+
+
+def repair_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that repeated records and stray spellings cause or hide."""
+    return repairs.repair_alert_impact(read_raw(spark, data_dir))

@@ -41,11 +41,15 @@ def measure_quality(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_records(raw: DataFrame) -> DataFrame:
-    """Route months inflated by records that are equal in all but their file, and their totals without the copies."""
+def distinct_records(raw: DataFrame) -> DataFrame:
+    """Each kept raw record once, with its number of ``_copies``: records that are equal in all but their file."""
     content = [name for name in raw.columns if name != "source_file"]
-    distinct = cleaning.kept_records(raw).groupBy(*content).agg(F.count("*").alias("_copies"))
-    totals = cleaning.clean_columns(distinct).groupBy(*ROUTE_MONTH).agg(
+    return cleaning.kept_records(raw).groupBy(*content).agg(F.count("*").alias("_copies"))
+
+
+def duplicate_records(raw: DataFrame) -> DataFrame:
+    """Route months inflated by repeated records, and their totals without the copies."""
+    totals = cleaning.clean_columns(distinct_records(raw)).groupBy(*ROUTE_MONTH).agg(
         F.sum("_copies").alias("records"),
         F.sum(F.col("passengers") * F.col("_copies")).alias("passengers"),
         F.count("*").alias("distinct_records"),

@@ -1,9 +1,19 @@
 """The quality checks in DuckDB SQL over the input tables."""
 
 from paxwatch.functions.sql import PERIOD_START, RAW_CELLS, ROUTE, VALID_PERIOD, number, tally
-from paxwatch.operators.sql import DESTINATION_MONITOR, MONITOR_SERIES, ROUTE_SERIES, TRAFFIC_MASTER, master_of
+from paxwatch.operators.sql import (
+    DESTINATION_MONITOR,
+    MONITOR_SERIES,
+    ROUTE_SERIES,
+    TRAFFIC_MASTER,
+    alert_changes_of,
+    master_of,
+    route_series_of,
+)
 from paxwatch.sources.sql import ACCEPTED_DELIVERIES, DELIVERED_RECORDS
 
+_DISTINCT_MASTER = master_of(f"(SELECT DISTINCT {RAW_CELLS} FROM traffic_raw)")
+
 DROPPED_RECORDS = f"""
 SELECT *, CASE WHEN NOT {VALID_PERIOD} THEN 'bad_period'
                WHEN lsn_seg IS NULL OR lsn_seg = 'NON_RENSEIGNE' THEN 'no_segment'
@@ -23,7 +33,7 @@ DUPLICATE_RECORDS = f"""
 SELECT date, {ROUTE}, records, passengers, distinct_records, distinct_passengers
 FROM ({ROUTE_SERIES})
 JOIN (SELECT date, {ROUTE}, count(*) AS distinct_records, sum(passengers) AS distinct_passengers
-      FROM ({master_of(f"(SELECT DISTINCT {RAW_CELLS} FROM traffic_raw)")}) GROUP BY ALL) USING (date, {ROUTE})
+      FROM ({_DISTINCT_MASTER}) GROUP BY ALL) USING (date, {ROUTE})
 WHERE distinct_records < records"""
 
 ROLLUP_RECONCILIATION = f"""
@@ -85,3 +95,10 @@ SELECT file_id, previous_file_id, date, {ROUTE},
 FROM (SELECT * FROM pairs JOIN totals ON issue = previous_file_id) a
 FULL JOIN (SELECT * FROM pairs JOIN totals ON issue = file_id) b USING (file_id, previous_file_id, date, {ROUTE})
 WHERE difference IS NOT NULL"""
+
+REPAIRED_ROUTE_SERIES = route_series_of(f"""(
+SELECT * REPLACE (coalesce(main_spelling, destination) AS destination)
+FROM ({_DISTINCT_MASTER})
+LEFT JOIN (SELECT destination, main_spelling FROM ({SPELLING_VARIANTS})) USING (destination))""")
+
+REPAIR_ALERT_IMPACT = alert_changes_of(f"({REPAIRED_ROUTE_SERIES})")

@@ -19,6 +19,11 @@ def missing_headers(header: Column) -> Column:
     return F.array_except(F.lit(list(REQUIRED_HEADERS)), header)
 
 
+def _once(value: Column) -> Column:
+    """The value, as the output of a generator: the optimiser then cannot repeat its work in every later use."""
+    return F.explode(F.array(value))
+
+
 def parse_records(texts: DataFrame, headers: Mapping[str, str] = RAW_HEADERS, sep: str = ";") -> DataFrame:
     """Replace the ``content`` column, a whole headed text, by one row for each of its records.
 
@@ -27,19 +32,19 @@ def parse_records(texts: DataFrame, headers: Mapping[str, str] = RAW_HEADERS, se
     """
     kept = [name for name in texts.columns if name != "content"]
     content = F.col("content")
-    # Exploding a one-element array keeps later filters from being pushed below it and splitting the text again.
-    headed = texts.select("*", F.explode(F.array(header_names(content, sep))).alias("_header"))
     positions = F.transform(
         F.lit(list(headers.values())), lambda name: (F.array_position("_header", name) - 1).cast("int")
     )
-    records = (
-        headed.withColumn("_positions", positions)
+    aligned = F.transform("_positions", lambda position: null_if_missing(F.get("_cells", position)))
+    return (
+        texts.withColumn("_header", _once(header_names(content, sep)))
+        .withColumn("_positions", positions)
         .select(*kept, "_positions", F.posexplode(split_records(content, sep)).alias("_line", "_record"))
         .where(F.col("_line") > 0)
-        .select(*kept, "_positions", F.explode(F.array(split_cells(F.col("_record"), sep))).alias("_cells"))
+        .withColumn("_cells", _once(split_cells(F.col("_record"), sep)))
+        .withColumn("_aligned", _once(aligned))
+        .select(*kept, *(F.col("_aligned")[index].alias(name) for index, name in enumerate(headers)))
     )
-    cells = (F.get("_cells", F.col("_positions")[index]) for index in range(len(headers)))
-    return records.select(*kept, *(null_if_missing(cell).alias(name) for cell, name in zip(cells, headers)))
 
 
 def source_lineage(scan: DataFrame, folder: str) -> DataFrame:

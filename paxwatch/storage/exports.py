@@ -62,7 +62,7 @@ def canonical_order(df: DataFrame, table: str) -> DataFrame:
         MASTER: ["date", F.spark_partition_id()],
         MONTHLY: ["date", "segment_label"],
         MONITOR: ["destination", "date", "segment_label", "origin_zone", "destination_continent"],
-        ALERTS: severity_order(),
+        ALERTS: severity_order(df),
         SUMMARY: ["date", "segment_label"],
     }
     return df.orderBy(*orders[table])

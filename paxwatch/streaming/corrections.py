@@ -17,7 +17,6 @@ from paxwatch.storage.table_set import TableSet, touched_parts
 from paxwatch.streaming.runtime import once_per_batch, resumable
 
 _ACTIVITY = "daily_activity"
-_MICROSECONDS = 1_000_000
 
 
 def _upsert(tables: TableSet, batch: DataFrame) -> None:
@@ -52,8 +51,7 @@ def quarantined_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def daily_activity(corrections: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
     """Volume and lateness of the feed by day of issue, for a stream or a table."""
-    micros = F.timestamp_diff("MICROSECOND", "issued_at", "received_at")
-    delay = ((micros - F.pmod(micros, F.lit(_MICROSECONDS))) / _MICROSECONDS).cast("bigint")
+    delay = F.floor((F.col("received_at") - F.col("issued_at")).cast("decimal(20, 6)")).cast("bigint")
     return corrections.dropDuplicates(["correction_id"]).groupBy(F.to_date("issued_at").alias("issue_day")).agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("change_kind") == DELETE).alias("deletions"),

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.functions.numbers import sums
-from paxwatch.operators.cleaning import bad_period_records, condensed_master, traffic_master
+from paxwatch.operators.cleaning import bad_period_records, traffic_master
 from paxwatch.operators.combining import union_by_name
+from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import SEGMENT_MONTH, route_month_totals
 from paxwatch.operators.monitor import destination_monitor, is_watched
 from paxwatch.operators.series import segment_yoy
@@ -74,7 +75,7 @@ def follow_route_alerts(
     year = F.col("year")
 
     def update(tables: TableSet, batch: DataFrame) -> None:
-        added = tables.append(_HISTORY, route_month_totals(condensed_master(batch, rules.first_year)))
+        added = tables.append(_HISTORY, route_month_totals(master_by_month(batch, rules.first_year)))
         since = added.agg(F.coalesce(F.min(year), F.lit(MAXYEAR + 1))).first()[0]
         routes = added.select(*ROUTE).distinct()
         histories = tables.read(_HISTORY).join(routes, list(ROUTE), "left_semi").repartition(*ROUTE)

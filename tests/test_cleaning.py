@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from paxwatch.errors import BadPeriodError, MissingColumnsError
 from paxwatch.operators import cleaning
 from paxwatch.operators.combining import union_by_name
+from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import route_series
 from paxwatch.plans.quarantine import BAD_PERIODS, clean_records, quarantine_path
 from paxwatch.quality.records import dropped_records
@@ -48,7 +49,7 @@ def test_every_record_is_either_kept_or_accounted_for(spark, awkward_dir):
 
 def test_the_condensed_master_gives_the_same_totals(spark, awkward_dir):
     raw = read_raw(spark, awkward_dir)
-    assert_same_rows(route_series(cleaning.condensed_master(raw)), route_series(cleaning.traffic_master(raw)))
+    assert_same_rows(route_series(master_by_month(raw)), route_series(cleaning.traffic_master(raw)))
 
 
 def test_upper_case_column_names_are_accepted(spark):

@@ -2,14 +2,12 @@
 
 import math
 
-import pytest
-
 from paxwatch import AlertRules
 from paxwatch.operators import monitor
 from paxwatch.operators.cleaning import traffic_master
 from paxwatch.operators.indicators import monthly_indicators, route_series
 from paxwatch.sources.tables import read_raw
-from tests.builders import column, history, month, record, table
+from tests.builders import history, month, record, table
 from tests.comparing import assert_same_rows, rows_of
 
 

@@ -57,3 +57,8 @@ def test_top_lists_are_trimmed_before_the_shuffle(plan_of, name):
 
 def test_a_delivered_record_is_split_once_however_it_is_filtered(plan_of):
     assert plan_of("redelivery_diff").count("split(_record") == 1
+
+
+@pytest.mark.parametrize("name", ["continent_conflicts", "spelling_variants", "traffic_subtotals", *ROUTE_QUERIES])
+def test_labels_are_worked_on_only_after_records_are_summed(plan_of, name):
+    assert not re.search("initcap|Python", plan_of(name).rsplit("Exchange", 1)[1])

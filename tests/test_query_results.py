@@ -45,6 +45,8 @@ EXPECTED = {
     "series_gaps": quality.SERIES_GAPS,
     "lag_alignment_audit": quality.LAG_ALIGNMENT_AUDIT,
     "redelivery_diff": quality.REDELIVERY_DIFF,
+    "repaired_route_series": quality.REPAIRED_ROUTE_SERIES,
+    "repair_alert_impact": quality.REPAIR_ALERT_IMPACT,
     "alert_rule_backtest": analytics.ALERT_RULE_BACKTEST,
     "alert_rule_accuracy": analytics.ALERT_RULE_ACCURACY,
     "alert_budget_thresholds": analytics.ALERT_BUDGET_THRESHOLDS,
@@ -54,6 +56,7 @@ EXPECTED = {
     "silent_routes": analytics.SILENT_ROUTES,
     "recurring_seasonal_alerts": analytics.RECURRING_SEASONAL_ALERTS,
     "market_adjusted_alerts": analytics.MARKET_ADJUSTED_ALERTS,
+    "alert_carrier_breakdown": analytics.ALERT_CARRIER_BREAKDOWN,
     "top_movers": analytics.TOP_MOVERS,
     "growth_bridge": analytics.GROWTH_BRIDGE,
     "traffic_subtotals": analytics.TRAFFIC_SUBTOTALS,
