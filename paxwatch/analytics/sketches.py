@@ -79,7 +79,10 @@ def heavy_destinations(master: DataFrame, share: float = 0.002) -> DataFrame:
     merged = checkpoint(summaries.groupBy("year", "destination").agg(*sums("passengers")))
     is_total = F.col("destination").isNull()
     years = merged.where(is_total).select("year", F.col("passengers").alias("year_passengers"))
+    # The broadcast side has one row for each year.
     candidates = merged.where(~is_total).join(F.broadcast(years), "year")
-    return candidates.where(F.col("passengers") >= 0.625 * share * F.col("year_passengers")).select(
+    # Midway between the least estimate of a destination that must be reported and the most of one that must not.
+    cut = (0.75 * share + 0.5 * share) / 2
+    return candidates.where(F.col("passengers") >= cut * F.col("year_passengers")).select(
         "year", "destination", "year_passengers", F.col("passengers").alias("passengers_estimate")
     )

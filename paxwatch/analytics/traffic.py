@@ -9,6 +9,7 @@ from paxwatch.functions.numbers import or_zero, sum_where, sums
 from paxwatch.operators.condensing import record_count
 from paxwatch.operators.ordering import top_per_group, with_row_number, with_running_total
 from paxwatch.schemas import MEASURES, ROUTE
+from paxwatch.storage.scratch import broadcast_if_small
 
 
 def _passengers_by(master: DataFrame, *keys: str) -> DataFrame:
@@ -31,8 +32,8 @@ def _beside_last_year(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def top_movers(master: DataFrame, k: int = 10) -> DataFrame:
     """For each month, the ``k`` destinations that gained and the ``k`` that lost most passengers on last year."""
-    months = master.select("date").distinct()
-    comparable = months.intersect(months.select(F.add_months("date", 12)))
+    months = master.select("date").distinct().withColumn("passengers", F.lit(0.0))
+    comparable = _beside_last_year(months, []).dropna().select("date")
     pairs = _beside_last_year(_passengers_by(master, "date", "destination"), ["destination"]).fillna(0)
     change = F.col("passengers") - F.col("passengers_last_year")
     moves = pairs.where(change != 0).withColumns(
@@ -76,17 +77,19 @@ def annual_destination_ranking(master: DataFrame) -> DataFrame:
     """Every destination's yearly passengers, rank (shared on a tie), market share and rank of the year before."""
     totals = _passengers_by(master, "year", "destination")
     placed = with_row_number(totals, "place", [F.desc("passengers"), "destination"], ["year"])
-    ranks = placed.groupBy("year", "passengers").agg(F.min("place").alias("traffic_rank"))
+    levels = placed.groupBy("year", "passengers").agg(F.min("place").alias("shared_place"), F.count("*").alias("tied"))
+    ties = broadcast_if_small(levels.where(F.col("tied") > 1))
+    rank = F.coalesce("shared_place", "place")
     years = placed.groupBy("year").agg(F.sum("passengers").alias("year_passengers"))
     year_before = Window.partitionBy("destination").orderBy("year").rangeBetween(-1, -1)
     # The broadcast side has one row for each year.
-    return placed.join(ranks, ["year", "passengers"]).join(F.broadcast(years), "year").select(
+    return placed.join(ties, ["year", "passengers"], "left").join(F.broadcast(years), "year").select(
         "year",
         "destination",
         "passengers",
-        "traffic_rank",
+        rank.alias("traffic_rank"),
         F.try_divide("passengers", "year_passengers").alias("share"),
-        F.max("traffic_rank").over(year_before).alias("previous_rank"),
+        F.max(rank).over(year_before).alias("previous_rank"),
     )
 
 

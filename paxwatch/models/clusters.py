@@ -1,6 +1,7 @@
 """Grouping routes by the shape of their year."""
 
-from itertools import count
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,38 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.schemas import ROUTE
+from paxwatch.session import run_together
 from paxwatch.storage import paths
 from paxwatch.storage.scratch import checkpoint, write_table
 
 _MONTHS = range(1, 13)
-_MAX_RESTARTS = 5
 
 
-def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add ``cluster_no``, from k-means run until no centre moves."""
+def _assign(points: DataFrame, k: int, seeds: Sequence[int]) -> DataFrame:
+    """Add ``cluster_no`` from the best of several k-means runs, since one run can settle on a poor split."""
     k = points.select("point").distinct().limit(k).count()
     if k < 2:
         return points.withColumn("cluster_no", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    estimator = KMeans(k=k, maxIter=300, tol=1e-9, predictionCol="cluster_no")
-    # A start can, rarely, end with an empty group; another seed then gives another start.
-    for attempt in count():
-        model = estimator.setSeed(seed + attempt).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k or attempt == _MAX_RESTARTS:
-            return model.transform(vectors).drop("features")
+    runs = [KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, predictionCol="cluster_no") for seed in seeds]
+    models = run_together(points.sparkSession, *(partial(run.fit, vectors) for run in runs))
+    best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+    return best.transform(vectors).drop("features")
 
 
-def seasonal_clusters(profile: DataFrame, model_dir: str, k: int = 4, min_years: int = 3, seed: int = 1) -> DataFrame:
+def seasonal_clusters(
+    profile: DataFrame, model_dir: str, k: int = 4, min_years: int = 3, seeds: Sequence[int] = (1, 2, 3)
+) -> DataFrame:
     """Put the routes of a seasonal profile into ``k`` groups, and save each group's centre and size."""
     indices = [F.max(F.when(F.col("month") == month, F.col("seasonal_index"))) for month in _MONTHS]
     settled = profile.where(F.col("full_years") >= min_years)
-    assigned = _assign(checkpoint(settled.groupBy(*ROUTE).agg(F.array(*indices).alias("point"))), k, seed)
+    assigned = _assign(checkpoint(settled.groupBy(*ROUTE).agg(F.array(*indices).alias("point"))), k, seeds)
 
     mean_point = F.array(*(F.avg(F.element_at("point", month)) for month in _MONTHS))
     centres = assigned.groupBy("cluster_no").agg(mean_point.alias("centre"), F.count("*").alias("routes"))
     saved = write_table(centres, paths.join(model_dir, "centres"))
 
     squares = F.zip_with("point", "centre", lambda own, mean: (own - mean) * (own - mean))
+    # The broadcast side has at most k rows.
     return assigned.join(F.broadcast(saved), "cluster_no").select(
         *ROUTE,
         F.array_position("point", F.array_max("point")).cast("int").alias("peak_month"),

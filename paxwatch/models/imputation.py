@@ -7,7 +7,7 @@ from paxwatch.functions.numbers import or_zero, sums
 from paxwatch.functions.periods import months_apart
 from paxwatch.models.evaluation import report_evaluation
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
-from paxwatch.storage.scratch import checkpoint
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 # A record's weight falls by this factor for each month of age, since fleets change; very old ones weigh alike.
 _MONTHLY_DECAY = 0.9
@@ -26,12 +26,12 @@ def missing_passenger_estimates(master: DataFrame, model_dir: str) -> DataFrame:
     flown = master.where(flights > 0).withColumn("carrier", F.struct("lsn_cie"))
 
     weight = F.pow(_MONTHLY_DECAY, F.least(months_apart("date", latest), F.lit(_OLDEST_AGE)))
-    by_carrier = checkpoint(
+    by_carrier = broadcast_if_small(
         flown.where((known > 0) & (F.col("date") < latest))
         .groupBy(*ROUTE, "carrier")
         .agg(F.sum(weight * known).alias("carried"), F.sum(weight * flights).alias("flown"))
     )
-    by_route = by_carrier.groupBy(*ROUTE).agg(*sums("carried", "flown"))
+    by_route = broadcast_if_small(by_carrier.groupBy(*ROUTE).agg(*sums("carried", "flown")))
     load = F.try_divide("carried", "flown")
     overall_load = by_carrier.agg(*sums("carried", "flown")).select(load).scalar()
 

@@ -1,34 +1,36 @@
-"""Labels that split one destination into several series."""
+"""Labels that split one destination into several series.
 
-from pyspark.sql import Column, DataFrame, Window
+Totals by label are checkpointed before they are filtered. They are read twice, and a filter would otherwise be
+pushed down to work on the label of every record.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import sums
 from paxwatch.functions.text import fold_spelling
 from paxwatch.operators.cleaning import UNSPECIFIED
 from paxwatch.operators.condensing import date_span, record_count
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 
-def _most_recorded(label: str, within: str) -> Column:
-    """The label with the most records among the alternatives, the first by code point on a tie."""
-    return F.first(label).over(Window.partitionBy(within).orderBy(F.desc("records"), label))
-
-
-def _with_alternatives_only(labels: DataFrame, within: str) -> DataFrame:
-    counted = labels.withColumn("alternatives", F.count("*").over(Window.partitionBy(within)))
-    return counted.where(F.col("alternatives") > 1).drop("alternatives")
+def _with_usual_label(totals: DataFrame, label: str, within: str, name: str) -> DataFrame:
+    """Keep the labels that have alternatives, and add the one with the most records, on a tie the first."""
+    usual = F.min_by(label, F.struct(-F.col("records"), label))
+    choices = totals.groupBy(within).agg(usual.alias(name), F.count("*").alias("alternatives"))
+    contested = broadcast_if_small(choices.where(F.col("alternatives") > 1))
+    return totals.join(contested, within).select(*totals.columns, name)
 
 
 def continent_conflicts(master: DataFrame) -> DataFrame:
     """Destinations filed under several continents, with the usual one marked."""
-    # As an aggregate, this test stays here instead of being pushed down to label every record a second time.
-    is_named = F.every(~F.lit(UNSPECIFIED.title()).isin(F.col("destination"), F.col("destination_continent")))
-    pairs = master.groupBy("destination", "destination_continent").agg(
-        record_count(master).alias("records"), *sums("passengers"), *date_span(master), is_named.alias("is_named")
+    destination, continent = F.col("destination"), F.col("destination_continent")
+    pairs = master.groupBy(destination, continent).agg(
+        record_count(master).alias("records"), *sums("passengers"), *date_span(master)
     )
-    named = pairs.where("is_named").drop("is_named")
-    is_main = F.col("destination_continent") == _most_recorded("destination_continent", "destination")
-    return _with_alternatives_only(named, "destination").withColumn("is_main", is_main)
+    named = checkpoint(pairs).where((destination != UNSPECIFIED.title()) & (continent != UNSPECIFIED.title()))
+    conflicts = _with_usual_label(named, "destination_continent", "destination", "usual")
+    return conflicts.withColumn("is_main", continent == F.col("usual")).drop("usual")
 
 
 def spelling_variants(master: DataFrame) -> DataFrame:
@@ -38,6 +40,5 @@ def spelling_variants(master: DataFrame) -> DataFrame:
     """
     spellings = master.groupBy("destination").agg(record_count(master).alias("records"), *sums("passengers"))
     form = fold_spelling(F.col("destination"))
-    folded = spellings.select("destination", form.alias("folded"), "records", "passengers")
-    shared = _with_alternatives_only(folded.where(F.col("folded") != ""), "folded")
-    return shared.withColumn("main_spelling", _most_recorded("destination", "folded"))
+    folded = checkpoint(spellings.select("destination", form.alias("folded"), "records", "passengers"))
+    return _with_usual_label(folded.where(F.col("folded") != ""), "destination", "folded", "main_spelling")

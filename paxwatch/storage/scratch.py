@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 import uuid
 
@@ -14,6 +15,13 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ROW = 64
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine, removed again when the process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="paxwatch-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session falls back on a temporary one."""
     context = spark.sparkContext
@@ -21,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paxwatch-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.functions.numbers import sums
+from paxwatch.functions.periods import month_number
 from paxwatch.operators.cleaning import bad_period_records, traffic_master
 from paxwatch.operators.combining import union_by_name
 from paxwatch.operators.condensing import master_by_month
@@ -47,7 +48,9 @@ def _update_indicators(tables: TableSet, batch: DataFrame) -> None:
     key, year = [*SEGMENT_MONTH, "destination"], F.col("year")
     totals = checkpoint(traffic_master(batch).groupBy(*key).agg(*sums(*MEASURES)))
     reported = totals.select(*key)
-    seen = tables.read(_SEEN, touched_parts(totals, year), like=reported)
+    months = touched_parts(totals, month_number("date"))
+    years = {month // 12 for month in months}
+    seen = tables.read(_SEEN, years, like=reported).where(month_number("date").isin(months))
     first_seen = tables.append(_SEEN, reported.join(seen, key, "left_anti"), year)
 
     changes = [totals, first_seen.withColumn("destinations", F.lit(1))]

@@ -1,10 +1,12 @@
 """The main run, its exports and their reuse."""
 
 import csv
+import random
 
 import pytest
 
 from paxwatch.errors import BadPeriodError, InputError, MissingExportError, RejectedArchiveError
+from paxwatch.operators.cleaning import traffic_master
 from paxwatch.plans import batch, publishing
 from paxwatch.plans.quarantine import quarantine_path
 from paxwatch.schemas import MONITOR_COLUMNS, REQUIRED_HEADERS
@@ -51,6 +53,14 @@ def test_exports_are_ordered_and_read_back_without_loss(spark, awkward_dir, tmp_
     assert_same_rows(numbered.select("passengers", "line_no"), in_files)
 
 
+def test_labels_of_control_characters_and_quotes_survive_an_export(spark, tmp_path):
+    rng = random.Random(1)
+    labels = ["".join(rng.choices('a \t\r\n\0",\\#', k=rng.randrange(5))) for _ in range(1000)]
+    master = traffic_master(table(spark, [record(lsn_2=label) for label in labels]))
+    exports.export_tables({exports.MASTER: master}, tmp_path)
+    assert_same_rows(exports.read_exported(spark, tmp_path, exports.MASTER), master)
+
+
 def test_empty_exports_keep_their_headers(spark, tmp_path):
     batch.export_results(table(spark, []), tmp_path)
     assert column(exports.describe_exports(spark, tmp_path), "row_count") == [0] * 5
