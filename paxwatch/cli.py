@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paxwatch import schemas
@@ -191,4 +192,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, InputError) as problem:
         print(f"paxwatch: {problem}", file=sys.stderr)
         return 1
+    except AnalysisException as problem:
+        # Spark's own refusals, such as an output path that exists or a column that a table lacks.
+        print(f"paxwatch: {str(problem).splitlines()[0]}", file=sys.stderr)
+        return 1
     return 0

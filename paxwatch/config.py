@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from paxwatch.errors import InputError
+
 
 @dataclass(frozen=True)
 class AlertRules:
@@ -25,7 +27,7 @@ class AlertRules:
 
     def __post_init__(self) -> None:
         if self.periods < 1 or self.rolling_size < 1:
-            raise ValueError("periods and rolling_size must be at least 1")
+            raise InputError("periods and rolling_size must be at least 1")
 
     @property
     def lookback(self) -> int:

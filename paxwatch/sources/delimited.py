@@ -55,17 +55,17 @@ def source_lineage(scan: DataFrame, folder: str) -> DataFrame:
     return scan.withColumn("source_file", F.coalesce(below, F.substring_index(path, "/", -1)))
 
 
-def _large_file_blocks(large: DataFrame, sep: str, block_bytes: int) -> DataFrame:
+def _large_file_blocks(large: DataFrame, sep: str) -> DataFrame:
     """Stream each large file as blocks, and spread these so that many tasks share the parsing."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def blocks() -> Iterator[dict]:
             for item in files.rows_of(batches):
                 with files.open_uri(item["uri"]) as stream:
-                    for block in files.text_blocks(stream, sep, block_bytes):
+                    for block in files.text_blocks(stream, sep):
                         yield {"source_file": item["source_file"], "content": block}
 
-        return files.batches_of(blocks(), _BLOCK_SCHEMA, block_bytes)
+        return files.batches_of(blocks(), _BLOCK_SCHEMA)
 
     listed = large.select("source_file", F.col("_metadata.file_path").alias("uri"))
     return listed.mapInArrow(read, "source_file string, content string").hint("rebalance")
@@ -76,15 +76,15 @@ def delimited_scan(
     folder: str,
     sep: str = ";",
     headers: Mapping[str, str] = RAW_HEADERS,
-    block_bytes: int = files.BLOCK_BYTES,
+    large_bytes: int = files.LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Every record of every ``.csv`` file below a folder, as text aligned by header and tagged with its file.
 
-    Files up to ``block_bytes`` never leave the JVM. Larger ones are cut into blocks of that size.
+    Files up to ``large_bytes`` never leave the JVM. Larger ones are first cut into blocks.
     """
     listing = source_lineage(files.list_files(spark, folder, "*.csv"), folder)
-    is_large = F.col("length") > block_bytes
+    is_large = F.col("length") > large_bytes
     texts = listing.where(~is_large).select("source_file", F.validate_utf8("content").alias("content"))
     if listing.where(is_large).count():
-        texts = texts.unionByName(_large_file_blocks(listing.where(is_large), sep, block_bytes))
+        texts = texts.unionByName(_large_file_blocks(listing.where(is_large), sep))
     return parse_records(texts, headers, sep)

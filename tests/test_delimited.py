@@ -66,15 +66,15 @@ def test_blocks_repeat_the_header_and_hold_every_record_once(text, size, marked)
     assert [record for block in blocks for record in block[1:]] == whole[1:]
 
 
-@pytest.mark.parametrize("block_bytes", [64, 1 << 20])
-def test_a_folder_is_read_with_each_record_s_file(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("large_bytes", [64, 1 << 20])
+def test_a_folder_is_read_with_each_record_s_file(spark, tmp_path, large_bytes):
     folder = tmp_path / "boîte à 100%"
     (folder / "a b+c").mkdir(parents=True)
     (folder / "a b+c" / "é%20.csv").write_text(csv_text(history(range(30), lsn_2="X\nY"), ["LSN_PAX", "LSN_2"]))
     (folder / "small.csv").write_text("LSN_2;LSN_PAX\nZ;7\n")
     (folder / "empty.csv").touch()
     (folder / "notes.txt").write_text("LSN_2\nnot a delivery\n")
-    records = delimited_scan(spark, folder, block_bytes=block_bytes).select("source_file", "lsn_2", "lsn_pax")
+    records = delimited_scan(spark, folder, large_bytes=large_bytes).select("source_file", "lsn_2", "lsn_pax")
     assert_same_rows(records, [("a b+c/é%20.csv", "X\nY", str(n)) for n in range(30)] + [("small.csv", "Z", "7")])
 
 
