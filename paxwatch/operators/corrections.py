@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.operators.cleaning import drop_reason, traffic_master
 from paxwatch.operators.monitor import alert_changes
-from paxwatch.operators.ordering import with_neighbour, with_row_number
+from paxwatch.operators.ordering import in_sequence
 from paxwatch.operators.series import recent_years
-from paxwatch.schemas import MEASURES, ROUTE, ROUTE_MONTH
+from paxwatch.schemas import MEASURES, ROUTE, ROUTE_MONTH, ROUTE_SORT_KEY
 from paxwatch.storage.scratch import checkpoint
 
 SET, DELETE = "SET", "DELETE"
@@ -58,8 +58,10 @@ def apply_statements(routes: DataFrame, newest: DataFrame) -> DataFrame:
 def correction_history(corrections: DataFrame) -> DataFrame:
     """Every stated version of each route month with the time during which it held."""
     statements = usable_corrections(corrections).distinct()
-    versions = with_row_number(statements, "version", ["issued_at", "correction_id"], ROUTE_MONTH)
-    return with_neighbour(versions, "version", ROUTE_MONTH, 1, {"valid_to": "issued_at"}).select(
+    versions = in_sequence(
+        statements, "version", ["issued_at", "correction_id"], (*ROUTE_SORT_KEY, "date"), {"valid_to": "issued_at"}
+    )
+    return versions.select(
         "correction_id",
         *ROUTE_MONTH,
         F.when(F.col("is_deleted"), DELETE).otherwise(SET).alias("change_kind"),

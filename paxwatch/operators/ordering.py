@@ -17,6 +17,8 @@ from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 Order = Sequence[Column | str]
 
+MAX_ROWS_PER_TASK = 100_000
+
 _SLICE, _ROW, _GROUP, _CARRY, _TOTAL = "_slice", "_row", "_group", "_carry", "_total"
 
 
@@ -65,20 +67,35 @@ def with_running_total(df: DataFrame, value: str, order: Order, group: Sequence[
     return carried.select(*df.columns, running.alias("running_total"), F.col(_TOTAL).alias("group_total"))
 
 
-def with_neighbour(
-    numbered: DataFrame, number: str, group: Sequence[str], offset: int, columns: Mapping[str, str]
+def in_sequence(
+    df: DataFrame,
+    name: str,
+    order: Order,
+    group: Sequence[str],
+    following: Mapping[str, str],
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
-    """``lead`` (positive ``offset``) or ``lag`` (negative) over the output of :func:`with_row_number`.
+    """Number the rows of each group from 1, and add columns of the next row, mapped from new name to source.
 
-    ``columns`` maps each new column to the neighbour's column. The join key is unique, so it has no skew.
+    This is for many small groups and perhaps a few hot ones. Groups are counted first; the small take a plain
+    window, and the hot are numbered across the cluster and joined to themselves on that number.
     """
-    neighbours = numbered.select(
-        F.struct(*group).alias(_GROUP),
-        (F.col(number) - offset).alias(number),
-        *(F.col(source).alias(name) for name, source in columns.items()),
+    rows = checkpoint(df).withColumn(_GROUP, F.struct(*group))
+    hot = broadcast_if_small(rows.groupBy(_GROUP).count().where(F.col("count") > max_rows_per_task))
+
+    window = Window.partitionBy(*group).orderBy(*order)
+    windowed = {name: F.row_number().over(window).cast("bigint")}
+    windowed |= {column: F.lead(source).over(window) for column, source in following.items()}
+    if hot.isEmpty():
+        return rows.withColumns(windowed).drop(_GROUP)
+
+    numbered = with_row_number(rows.join(hot, _GROUP, "left_semi"), name, order, group)
+    next_rows = numbered.select(
+        _GROUP, (F.col(name) - 1).alias(name), *(F.col(source).alias(column) for column, source in following.items())
     )
-    joined = numbered.withColumn(_GROUP, F.struct(*group)).join(neighbours, [_GROUP, number], "left")
-    return joined.select(*numbered.columns, *columns)
+    large = numbered.join(next_rows, [_GROUP, name], "left")
+    small = rows.join(hot, _GROUP, "left_anti").withColumns(windowed)
+    return small.unionByName(large).select(*df.columns, *windowed)
 
 
 def top_per_group(df: DataFrame, name: str, order: Order, group: Sequence[str], k: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import sums
 from paxwatch.operators.cleaning import traffic_master
-from paxwatch.operators.ordering import with_neighbour, with_row_number
+from paxwatch.operators.ordering import in_sequence
 from paxwatch.schemas import ROUTE_MONTH
 from paxwatch.sources.deliveries import accepted_deliveries, delivery_records
 from paxwatch.storage.scratch import stage
@@ -18,12 +18,11 @@ def _comparisons(deliveries: DataFrame) -> DataFrame:
     issues = accepted_deliveries(deliveries).select(
         "file_path", "delivered_at", "file_id", F.sha2("content", 256).alias("digest")
     )
-    numbered = with_row_number(issues, "issue_no", ["delivered_at", "file_id"], ["file_path"])
-    earlier = {"previous_file_id": "file_id", "previous_digest": "digest"}
-    pairs = with_neighbour(numbered, "issue_no", ["file_path"], -1, earlier)
-    sides = F.create_map(F.lit("old"), "previous_file_id", F.lit("new"), "file_id")
-    return pairs.where(F.col("digest") != F.col("previous_digest")).select(
-        F.col("file_id").alias("later_file_id"), "previous_file_id", F.explode(sides).alias("side", "file_id")
+    following = {"later_file_id": "file_id", "later_digest": "digest"}
+    pairs = in_sequence(issues, "issue_no", ["delivered_at", "file_id"], ["file_path"], following)
+    sides = F.create_map(F.lit("old"), "file_id", F.lit("new"), "later_file_id")
+    return pairs.where(F.col("digest") != F.col("later_digest")).select(
+        "later_file_id", F.col("file_id").alias("previous_file_id"), F.explode(sides).alias("side", "file_id")
     )
 
 

@@ -26,11 +26,16 @@ def order():
 
 
 @pytest.mark.parametrize("group", GROUPS)
-def test_row_numbers_and_neighbours(skewed, group):
-    window = Window.partitionBy(*group).orderBy(*order())
-    numbered = ordering.with_row_number(skewed, "n", order(), group)
+def test_row_numbers(skewed, group):
+    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy(*order())).cast("long"))
+    assert_same_rows(ordering.with_row_number(skewed, "n", order(), group), expected)
+
+
+@pytest.mark.parametrize("max_rows_per_task", [0, 100, 10_000])
+def test_sequences_are_the_same_whichever_groups_count_as_hot(skewed, max_rows_per_task):
+    window = Window.partitionBy("key").orderBy(*order())
     expected = skewed.withColumns({"n": F.row_number().over(window).cast("long"), "next": F.lead("id").over(window)})
-    assert_same_rows(ordering.with_neighbour(numbered, "n", group, 1, {"next": "id"}), expected)
+    assert_same_rows(ordering.in_sequence(skewed, "n", order(), ["key"], {"next": "id"}, max_rows_per_task), expected)
 
 
 @pytest.mark.parametrize("group", GROUPS)
