@@ -24,24 +24,44 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_records(texts: DataFrame, headers: Mapping[str, str] = RAW_HEADERS, sep: str = ";") -> DataFrame:
-    """Replace the ``content`` column, a whole headed text, by one row for each of its records.
-
-    ``headers`` maps each output column to the header it is read from. Cells stay untrimmed text, and are null
-    where the header or cell is absent or holds a missing-value token. Other input columns pass through.
-    """
-    kept = [name for name in texts.columns if name != "content"]
+def _record_texts(texts: DataFrame, headers: Mapping[str, str], sep: str) -> DataFrame:
+    """One row for each record below the header, with the positions of the wanted headers in its text."""
     content = F.col("content")
     positions = F.transform(
         F.lit(list(headers.values())), lambda name: (F.array_position("_header", name) - 1).cast("int")
     )
-    aligned = F.transform("_positions", lambda position: null_if_missing(F.get("_cells", position)))
     return (
         texts.withColumn("_header", _once(header_names(content, sep)))
         .withColumn("_positions", positions)
-        .select(*kept, "_positions", F.posexplode(split_records(content, sep)).alias("_line", "_record"))
+        .select("*", F.posexplode(split_records(content, sep)).alias("_line", "_record"))
         .where(F.col("_line") > 0)
-        .withColumn("_cells", _once(split_cells(F.col("_record"), sep)))
+        .drop("content", "_header")
+    )
+
+
+def parse_records(
+    texts: DataFrame, headers: Mapping[str, str] = RAW_HEADERS, sep: str = ";", large_bytes: int | None = None
+) -> DataFrame:
+    """Replace the ``content`` column, a whole headed text, by one row for each of its records.
+
+    Cells stay untrimmed text, and are null where the header or cell is absent or holds a missing-value token.
+    Other input columns pass through.
+
+    Args:
+        headers: Each output column with the header it is read from.
+        large_bytes: The records of longer texts are spread over the cluster before they are split into cells.
+    """
+    if large_bytes is None:
+        records = _record_texts(texts, headers, sep)
+    else:
+        is_large = F.octet_length("content") > large_bytes
+        spread = _record_texts(texts.where(is_large), headers, sep).repartition("_line")
+        records = _record_texts(texts.where(~is_large), headers, sep).unionByName(spread)
+
+    kept = [name for name in texts.columns if name != "content"]
+    aligned = F.transform("_positions", lambda position: null_if_missing(F.get("_cells", position)))
+    return (
+        records.withColumn("_cells", _once(split_cells(F.col("_record"), sep)))
         .withColumn("_aligned", _once(aligned))
         .select(*kept, *(F.col("_aligned")[index].alias(name) for index, name in enumerate(headers)))
     )
@@ -84,7 +104,8 @@ def delimited_scan(
     """
     listing = source_lineage(files.list_files(spark, folder, "*.csv"), folder)
     is_large = F.col("length") > large_bytes
-    texts = listing.where(~is_large).select("source_file", F.validate_utf8("content").alias("content"))
+    text = F.coalesce(F.try_validate_utf8("content"), F.raise_error(F.concat("source_file", F.lit(" is not UTF-8"))))
+    texts = listing.where(~is_large).select("source_file", text.alias("content"))
     if listing.where(is_large).count():
         texts = texts.unionByName(_large_file_blocks(listing.where(is_large), sep))
     return parse_records(texts, headers, sep)

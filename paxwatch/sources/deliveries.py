@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paxwatch.functions.delimited import BYTE_ORDER_MARK, header_names, split_records
 from paxwatch.schemas import REQUIRED_HEADERS
 from paxwatch.sources.delimited import missing_headers, parse_records
+from paxwatch.sources.files import LARGE_FILE_BYTES
 
 
 def missing_required() -> Column:
@@ -23,9 +24,10 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("missing_required", missing_required()).where(F.col("missing_required") != "")
 
 
-def delivery_records(deliveries: DataFrame) -> DataFrame:
+def delivery_records(deliveries: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The raw records of deliveries, with their ``file_id`` and their path as ``source_file``."""
-    return parse_records(deliveries.select("file_id", F.col("file_path").alias("source_file"), "content"))
+    texts = deliveries.select("file_id", F.col("file_path").alias("source_file"), "content")
+    return parse_records(texts, large_bytes=large_bytes)
 
 
 def header_drift_report(deliveries: DataFrame) -> DataFrame:

@@ -4,6 +4,10 @@ Neither job has a watermark: a message or its copy may come months late and must
 state holds one id for each message, so a long-running job should use the RocksDB state store.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +23,16 @@ from paxwatch.streaming.runtime import once_per_batch, resumable
 _ACTIVITY = "daily_activity"
 
 
+def _each_message_once(messages: DataFrame) -> DataFrame:
+    """Drop copies. A stream's deduplication has no partial step, so a flood of one message is first thinned out."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["correction_id"], return_index=True)[1])
+
+    return messages.mapInArrow(thin, messages.schema).dropDuplicates(["correction_id"])
+
+
 def _upsert(tables: TableSet, batch: DataFrame) -> None:
     changed, year = checkpoint(batch), F.year("date")
     years = touched_parts(changed, year)
@@ -28,9 +42,7 @@ def _upsert(tables: TableSet, batch: DataFrame) -> None:
 
 def follow_statements(corrections: DataFrame, table_dir: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the newest statement about each route month, with its number of corrections; quarantine the unusable."""
-    newest = newest_statements(
-        usable_corrections(corrections).dropDuplicates(["correction_id"]), corrections=F.count("*")
-    )
+    newest = newest_statements(_each_message_once(usable_corrections(corrections)), corrections=F.count("*"))
     upserts = resumable(newest, table_dir, STATEMENTS, interval).outputMode("update")
     set_aside = resumable(unusable_corrections(corrections), table_dir, UNUSABLE, interval).format("parquet")
     return [
@@ -52,7 +64,8 @@ def quarantined_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
 def daily_activity(corrections: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
     """Volume and lateness of the feed by day of issue, for a stream or a table."""
     delay = F.floor((F.col("received_at") - F.col("issued_at")).cast("decimal(20, 6)")).cast("bigint")
-    return corrections.dropDuplicates(["correction_id"]).groupBy(F.to_date("issued_at").alias("issue_day")).agg(
+    messages = _each_message_once(corrections.select("correction_id", "issued_at", "received_at", "change_kind"))
+    return messages.groupBy(F.to_date("issued_at").alias("issue_day")).agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("change_kind") == DELETE).alias("deletions"),
         F.count_if(delay > late_after_seconds).alias("late_messages"),

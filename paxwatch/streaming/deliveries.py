@@ -18,7 +18,7 @@ def ingest_deliveries(deliveries: DataFrame, table_dir: str, interval: str | Non
     """Append the cleaned records of each accepted delivery exactly once, and quarantine what cannot be used.
 
     Kept records and those with a bad period go to two partitions of one file sink, so each text is parsed once
-    and both are committed together. Nothing is shuffled and no state is held.
+    and both are committed together. No state is held, and only the records of a very large file are shuffled.
     """
     outcome = F.coalesce(drop_reason(), F.lit(_KEPT))
     as_delivered = F.when(F.col("outcome") == BAD_PERIOD, F.struct(*RAW_HEADERS, "source_file"))

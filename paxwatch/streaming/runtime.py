@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from paxwatch.storage import paths
 from paxwatch.storage.table_set import TableSet
 
-# Bounds a batch, and with it the rows that any one key can bring to a task.
+# A backlog is worked off in batches of this size, so that a stop loses little.
 FILES_PER_BATCH = 1000
 
 # Changes a job's tables according to one batch.

@@ -61,6 +61,11 @@ def test_labels_of_control_characters_and_quotes_survive_an_export(spark, tmp_pa
     assert_same_rows(exports.read_exported(spark, tmp_path, exports.MASTER), master)
 
 
+def test_copies_of_one_record_are_exported_by_several_tasks(spark, tmp_path, many_partitions):
+    batch.export_results(table(spark, [record()] * 800).repartition(8), tmp_path)
+    assert len(list((tmp_path / exports.MASTER).glob("*.csv"))) >= 4
+
+
 def test_empty_exports_keep_their_headers(spark, tmp_path):
     batch.export_results(table(spark, []), tmp_path)
     assert column(exports.describe_exports(spark, tmp_path), "row_count") == [0] * 5

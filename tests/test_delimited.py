@@ -7,12 +7,13 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from paxwatch.functions.delimited import BYTE_ORDER_MARK, MISSING_TOKENS, header_names, split_cells, split_records
 from paxwatch.schemas import DELIVERY_SCHEMA
 from paxwatch.sources.delimited import delimited_scan, parse_records
-from paxwatch.sources.deliveries import header_drift_report
+from paxwatch.sources.deliveries import delivery_records, header_drift_report
 from paxwatch.sources.files import text_blocks
 from tests.builders import HEADER, column, csv_text, delivery, history, table
 from tests.comparing import assert_same_rows, rows_of
@@ -85,6 +86,20 @@ def test_a_single_file_with_another_separator(spark, tmp_path, sep):
     assert rows_of(records.select("source_file", "lsn_1", "lsn_2")) == [("a.csv", "x;y", f"z{sep}")]
 
 
+def test_a_large_delivery_is_parsed_by_many_tasks(spark, many_partitions):
+    texts = [csv_text(history(range(200))), csv_text(history([1]))]
+    deliveries = table(spark, [delivery(n, "a.csv", 1, text) for n, text in enumerate(texts)], DELIVERY_SCHEMA)
+    spread = delivery_records(deliveries, large_bytes=1000)
+    assert_same_rows(spread, delivery_records(deliveries))
+    assert spread.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_file_in_another_encoding_is_named(spark, tmp_path):
+    (tmp_path / "old.csv").write_text(csv_text(history([1])), encoding="latin-1")
+    with pytest.raises(PySparkException, match="old.csv is not UTF-8"):
+        delimited_scan(spark, tmp_path).collect()
+
+
 def test_a_missing_folder_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         delimited_scan(spark, tmp_path / "absent")
