@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paxwatch.analytics import alerts, routes, rules, sketches, traffic
 from paxwatch.analytics.verdicts import latest_verdicts
 from paxwatch.operators.condensing import reported_months
+from paxwatch.operators.indicators import year_coverage
 from paxwatch.operators.monitor import latest_alerts
 from paxwatch.operators.queries import (
     calendar_monitor,
@@ -15,7 +16,7 @@ from paxwatch.operators.queries import (
     yearly_master,
 )
 from paxwatch.sources.tables import REVIEWS, RULES, read_raw, read_table
-from paxwatch.storage.scratch import new_folder, write_table
+from paxwatch.storage.scratch import checkpoint, new_folder, write_table
 
 
 def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,10 @@ def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy routes that reported nothing in the latest month."""
-    return alerts.silent_routes(route_series(spark, data_dir), anchor=reported_months(read_raw(spark, data_dir)))
+    months = checkpoint(reported_months(read_raw(spark, data_dir)))
+    # Nothing older than a year before the latest month can matter.
+    since = (year_coverage(months).first().last_year or 1) - 1
+    return alerts.silent_routes(route_series(spark, data_dir, since), anchor=months)
 
 
 def recurring_seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

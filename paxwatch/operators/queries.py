@@ -74,7 +74,8 @@ def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned records, years covered and latest alerts, in one row."""
-    return reports.run_report(reported_months(read_raw(spark, data_dir)), alerts(spark, data_dir))
+    months = checkpoint(reported_months(read_raw(spark, data_dir)))
+    return reports.run_report(months, monitor.latest_alerts(destination_monitor(spark, data_dir), months))
 
 
 def _selection_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes to watch, busiest first, for every dashboard choice."""
-    return selections.selection_alerts(_selection_members(spark, data_dir), alerts(spark, data_dir))
+    members = _selection_members(spark, data_dir)
+    return selections.selection_alerts(members, monitor.latest_alerts(destination_monitor(spark, data_dir), members))
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:

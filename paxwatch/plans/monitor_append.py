@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
+from paxwatch.errors import InputError
 from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import MONITOR_GRAIN, route_month_totals
 from paxwatch.operators.monitor import assess, destination_monitor, is_watched
@@ -64,6 +65,8 @@ def append_month(raw: DataFrame, table_dir: str, month: dt.date) -> None:
     tables = TableSet(raw.sparkSession, table_dir)
     history = tables.read(_TAIL)
     rules, loads = AlertRules(**tables.notes["rules"]), tables.notes["loads"]
+    if month.year < rules.first_year:
+        raise InputError(f"{month:%Y-%m} lies before {rules.first_year}, the first year of the stored monitor")
     load_no = loads.setdefault(month.isoformat(), len(loads) + 1)
 
     records = raw.where(F.col("anmois") == f"{month.year:04d}{month.month:02d}")

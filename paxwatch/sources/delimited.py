@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +10,6 @@ from paxwatch.schemas import RAW_HEADERS, REQUIRED_HEADERS
 from paxwatch.sources import files
 from paxwatch.storage import paths
 
-_BLOCK_SCHEMA = pa.schema([("source_file", pa.string()), ("content", pa.string())])
-
 
 def missing_headers(header: Column) -> Column:
     """The required headers that are not among the given names, in their standard order."""
@@ -78,17 +75,13 @@ def source_lineage(scan: DataFrame, folder: str) -> DataFrame:
 def _large_file_blocks(large: DataFrame, sep: str) -> DataFrame:
     """Stream each large file as blocks, and spread these so that many tasks share the parsing."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def blocks() -> Iterator[dict]:
-            for item in files.rows_of(batches):
-                with files.open_uri(item["uri"]) as stream:
-                    for block in files.text_blocks(stream, sep):
-                        yield {"source_file": item["source_file"], "content": block}
-
-        return files.batches_of(blocks(), _BLOCK_SCHEMA)
+    def blocks_of(file: dict) -> Iterator[dict]:
+        with files.open_uri(file["uri"]) as stream:
+            for block in files.text_blocks(stream, sep):
+                yield {"source_file": file["source_file"], "content": block}
 
     listed = large.select("source_file", F.col("_metadata.file_path").alias("uri"))
-    return listed.mapInArrow(read, "source_file string, content string").hint("rebalance")
+    return files.expand_to_blocks(listed, blocks_of, "source_file string, content string").hint("rebalance")
 
 
 def delimited_scan(
