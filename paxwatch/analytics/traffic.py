@@ -101,7 +101,7 @@ def active_destinations(master: DataFrame, span: int = 12) -> DataFrame:
     """
     totals = _passengers_by(master, "segment_label", "destination", "date")
     active = F.col("passengers") > 0
-    visits = Window.partitionBy("segment_label", "destination", active).orderBy("date")
+    visits = Window.partitionBy("destination", "segment_label", active).orderBy("date")
     marked = totals.select(
         "segment_label",
         "date",

@@ -3,8 +3,8 @@
 A window function sends a whole group to one task. Here the table is range-sorted across the cluster instead, so
 a large group spreads over many slices, and each slice learns from a small summary what came before it.
 
-The sorted table is checkpointed when one of these functions is called. Range bounds come from a sample, and
-recomputing them after the loss of an executor would move rows between slices.
+The sorted table is checkpointed when one of these functions is called. It is read twice, and since range bounds
+come from a sample, sorting it again would move rows between slices.
 """
 
 from collections.abc import Mapping, Sequence

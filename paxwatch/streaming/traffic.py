@@ -5,6 +5,7 @@ kept in append-only tables rather than on the executors. Each batch is totalled
 in proportion to what it changed.
 """
 
+from dataclasses import asdict
 from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
+from paxwatch.errors import InputError
 from paxwatch.functions.numbers import sums
-from paxwatch.functions.periods import month_number
 from paxwatch.operators.cleaning import bad_period_records, traffic_master
 from paxwatch.operators.combining import union_by_name
 from paxwatch.operators.condensing import master_by_month
@@ -24,7 +25,7 @@ from paxwatch.plans.quarantine import BAD_PERIODS
 from paxwatch.schemas import MEASURES, ROUTE
 from paxwatch.session import run_together
 from paxwatch.storage.exports import MONTHLY
-from paxwatch.storage.scratch import checkpoint
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 from paxwatch.storage.table_set import TableSet, touched_parts
 from paxwatch.streaming.runtime import Update, once_per_batch, resumable
 
@@ -48,10 +49,10 @@ def _update_indicators(tables: TableSet, batch: DataFrame) -> None:
     key, year = [*SEGMENT_MONTH, "destination"], F.col("year")
     totals = checkpoint(traffic_master(batch).groupBy(*key).agg(*sums(*MEASURES)))
     reported = totals.select(*key)
-    months = touched_parts(totals, month_number("date"))
-    years = {month // 12 for month in months}
-    seen = tables.read(_SEEN, years, like=reported).where(month_number("date").isin(months))
-    first_seen = tables.append(_SEEN, reported.join(seen, key, "left_anti"), year)
+    # Looking the batch's keys up first spares the much larger table of all destinations a shuffle.
+    seen = tables.read(_SEEN, touched_parts(totals, year), like=reported)
+    seen_again = seen.join(broadcast_if_small(reported), key, "left_semi")
+    first_seen = tables.append(_SEEN, reported.join(seen_again, key, "left_anti"), year)
 
     changes = [totals, first_seen.withColumn("destinations", F.lit(1))]
     stacked = union_by_name([tables.read(MONTHLY, like=totals), *changes])
@@ -75,9 +76,12 @@ def follow_route_alerts(
 
     Only the routes in a batch are assessed again, and only the years from its earliest record on are rewritten.
     """
+    if TableSet(raw.sparkSession, table_dir).notes.get("rules", asdict(rules)) != asdict(rules):
+        raise InputError(f"The alerts in {table_dir} were raised under other rules; new rules need a new folder")
     year = F.col("year")
 
     def update(tables: TableSet, batch: DataFrame) -> None:
+        tables.notes["rules"] = asdict(rules)
         added = tables.append(_HISTORY, route_month_totals(master_by_month(batch, rules.first_year)))
         since = added.agg(F.coalesce(F.min(year), F.lit(MAXYEAR + 1))).first()[0]
         routes = added.select(*ROUTE).distinct()

@@ -57,10 +57,11 @@ def test_loads_into_stored_tables(spark, run, tmp_path):
     assert star_schema.route_overview(spark, tmp_path / "star").first().passengers == 1100
 
 
-def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
+def test_a_stream_catches_up_and_refuses_to_resume_under_other_rules(spark, run, tmp_path):
     run("load-files @traffic.csv @inbox")
     run("stream alerts @inbox @alerts --min-volume 500")
     assert column(stored_alerts(spark, tmp_path / "alerts"), "passengers") == [900]
+    run("stream alerts @inbox @alerts --min-volume 1", status=1)
 
 
 def test_a_named_query_is_shown_or_stored(run, tmp_path, capsys):
