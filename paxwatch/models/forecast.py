@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import log_volume, or_zero
+from paxwatch.functions.periods import month_number
 from paxwatch.models.evaluation import report_evaluation
 from paxwatch.operators.series import MONTH_NO, route_window, with_month_no
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
@@ -30,6 +31,16 @@ def _limited(value: Column) -> Column:
     return F.least(F.greatest(or_zero(value), F.lit(-_LIMIT)), F.lit(_LIMIT))
 
 
+def _year_after(routes: DataFrame, cutoff: int) -> DataFrame:
+    return routes.where(month_number("date").between(cutoff + 1, cutoff + _HORIZON))
+
+
+def _history(routes: DataFrame) -> tuple[DataFrame, int]:
+    """The passengers of a route series, computed once, and the number of its latest month."""
+    history = checkpoint(routes.select(*ROUTE_MONTH, "passengers"))
+    return history, history.agg(or_zero(F.max(month_number("date")))).first()[0]
+
+
 def forecast_features(routes: DataFrame, cutoff: int) -> DataFrame:
     """A ``baseline`` and ``features`` for the months after a cut-off month number, from the rows up to it.
 
@@ -75,7 +86,8 @@ def forecast_features(routes: DataFrame, cutoff: int) -> DataFrame:
 
 def train_forecast_model(routes: DataFrame, cutoff: int, model_dir: str) -> None:
     """Fit and save the model by forecasting the last year up to the cut-off from the years before it."""
-    known = forecast_features(routes, cutoff - _HORIZON).join(routes, list(ROUTE_MONTH))
+    earlier = cutoff - _HORIZON
+    known = forecast_features(routes, earlier).join(_year_after(routes, earlier), list(ROUTE_MONTH))
     examples = known.where((F.col("passengers") > 0) & F.col("baseline").isNotNull()).select(
         "features", _limited(log_volume(F.col("passengers")) - F.col("baseline")).alias("label")
     )
@@ -99,11 +111,11 @@ def forecast_next_year(routes: DataFrame, cutoff: int, model_dir: str) -> DataFr
 
 def passenger_forecast(routes: DataFrame, model_dir: str) -> DataFrame:
     """Hold out the last twelve months, forecast them, and report the error beside that of repeating last year."""
-    history = checkpoint(routes.select(*ROUTE_MONTH, "passengers"))
-    cutoff = with_month_no(history).agg(or_zero(F.max(MONTH_NO))).first()[0] - _HORIZON
+    history, latest = _history(routes)
+    cutoff = latest - _HORIZON
     train_forecast_model(history, cutoff, model_dir)
-    held_out = history.join(forecast_next_year(history, cutoff, model_dir), list(ROUTE_MONTH))
-    compared = checkpoint(held_out)
+    forecasts = forecast_next_year(history, cutoff, model_dir)
+    compared = checkpoint(_year_after(history, cutoff).join(forecasts, list(ROUTE_MONTH)))
 
     def mean_error(name: str) -> Column:
         return F.avg(F.abs(log_volume(F.col(f"{name}_passengers")) - log_volume(F.col("passengers"))))
@@ -111,3 +123,10 @@ def passenger_forecast(routes: DataFrame, model_dir: str) -> DataFrame:
     errors = [mean_error(name).alias(f"{name}_error") for name in ("forecast", "naive")]
     report_evaluation(compared.agg(F.count("*").alias("rows"), *errors), model_dir)
     return compared
+
+
+def passenger_outlook(routes: DataFrame, model_dir: str) -> DataFrame:
+    """Learn from the whole series, and forecast the twelve months that follow it."""
+    history, latest = _history(routes)
+    train_forecast_model(history, latest, model_dir)
+    return forecast_next_year(history, latest, model_dir)

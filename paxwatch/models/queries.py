@@ -44,6 +44,11 @@ def passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.passenger_forecast(route_series(spark, data_dir), new_folder(spark, "forecast"))
 
 
+def passenger_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the twelve months after the latest one."""
+    return forecast.passenger_outlook(route_series(spark, data_dir), new_folder(spark, "outlook"))
+
+
 def incident_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each recent route month is a real incident."""
     routes = route_series(spark, data_dir)

@@ -96,7 +96,7 @@ def delimited_scan(
     Files up to ``large_bytes`` never leave the JVM. Larger ones are first cut into blocks.
     """
     listing = source_lineage(files.list_files(spark, folder, "*.csv"), folder)
-    is_large = F.col("length") > large_bytes
+    is_large = files.is_streamed(spark, folder, large_bytes)
     text = F.coalesce(F.try_validate_utf8("content"), F.raise_error(F.concat("source_file", F.lit(" is not UTF-8"))))
     texts = listing.where(~is_large).select("source_file", text.alias("content"))
     if listing.where(is_large).count():

@@ -48,6 +48,14 @@ def test_forecasts_cover_the_held_out_year_without_seeing_it(spark, awkward_dir,
     assert_same_rows(altered.drop("passengers"), forecasts.drop("passengers"))
 
 
+def test_last_year_s_outlook_is_the_forecast_that_is_tested_now(spark, small_dir, tmp_path):
+    routes = route_series(spark, small_dir)
+    as_of_last_year = routes.where(F.add_months("date", 12) <= routes.agg(F.max("date")).first()[0])
+    tested = queries.passenger_forecast(spark, small_dir).drop("passengers")
+    outlook = forecast.passenger_outlook(as_of_last_year, tmp_path)
+    assert_same_rows(outlook.join(tested, list(ROUTE_MONTH), "left_semi"), tested)
+
+
 def test_a_history_too_short_to_learn_from_is_forecast_at_its_level(spark, tmp_path):
     routes = routes_table(spark, {"steady": [500] * 13, "idle": [0] * 13})
     forecasts = forecast.passenger_forecast(routes, tmp_path).select("destination", "forecast_passengers")
