@@ -86,17 +86,20 @@ def _large_file_blocks(large: DataFrame, sep: str) -> DataFrame:
 
 def delimited_scan(
     spark: SparkSession,
-    folder: str,
+    source: str | list[str],
     sep: str = ";",
     headers: Mapping[str, str] = RAW_HEADERS,
     large_bytes: int = files.LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Every record of every ``.csv`` file below a folder, as text aligned by header and tagged with its file.
 
+    ``source`` may also be one file, or a list of files and folders, which are named from their common parent.
     Files up to ``large_bytes`` never leave the JVM. Larger ones are first cut into blocks.
     """
-    listing = source_lineage(files.list_files(spark, folder, "*.csv"), folder)
-    is_large = files.is_streamed(spark, folder, large_bytes)
+    locations = source if isinstance(source, list) else [source]
+    folder = paths.common_parent(spark, locations)
+    listing = source_lineage(files.list_files(spark, locations, "*.csv"), folder)
+    is_large = files.is_streamed(spark, locations[0], large_bytes)
     text = F.coalesce(F.try_validate_utf8("content"), F.raise_error(F.concat("source_file", F.lit(" is not UTF-8"))))
     texts = listing.where(~is_large).select("source_file", text.alias("content"))
     if listing.where(is_large).count():

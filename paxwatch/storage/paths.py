@@ -1,9 +1,14 @@
 """Small file operations through Hadoop, so that they work on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Sequence
+from os.path import commonprefix
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from paxwatch.errors import InputError
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a folder's path or URI."""
@@ -33,6 +38,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def common_parent(spark: SparkSession, locations: Sequence[str]) -> str:
+    """The deepest path that all locations lie at or below."""
+    absolute = [join(qualified(spark, location), "") for location in locations]
+    if len({urlsplit(location)[:2] for location in absolute}) != 1:
+        raise InputError("Give at least one path, and all of them on one file system")
+    return commonprefix(absolute).rpartition("/")[0] + "/"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     file_system, location = _locate(spark, folder)

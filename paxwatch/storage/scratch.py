@@ -25,11 +25,13 @@ def _temporary_folder() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session falls back on a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if configured and not current.startswith(paths.join(paths.qualified(spark, configured), "")):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or _temporary_folder())
+        context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 
 

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from paxwatch.errors import InputError
 from paxwatch.functions.delimited import BYTE_ORDER_MARK, MISSING_TOKENS, header_names, split_cells, split_records
 from paxwatch.schemas import DELIVERY_SCHEMA
 from paxwatch.sources.delimited import delimited_scan, parse_records
-from paxwatch.sources.deliveries import delivery_records, header_drift_report
+from paxwatch.sources.deliveries import delivery_records, header_drift_report, rejected_deliveries
 from paxwatch.sources.files import text_blocks
 from tests.builders import HEADER, column, csv_text, delivery, history, table
 from tests.comparing import assert_same_rows, rows_of
@@ -86,6 +87,14 @@ def test_a_single_file_with_another_separator(spark, tmp_path, sep):
     assert rows_of(records.select("source_file", "lsn_1", "lsn_2")) == [("a.csv", "x;y", f"z{sep}")]
 
 
+def test_listed_files_and_folders_are_named_from_their_common_parent(spark, tmp_path):
+    for office in ("north", "northeast", "south"):
+        (tmp_path / office).mkdir()
+        (tmp_path / office / "a.csv").write_text("LSN_PAX\n1\n")
+    records = delimited_scan(spark, [tmp_path / "north", tmp_path / "northeast" / "a.csv"])
+    assert sorted(column(records, "source_file")) == ["north/a.csv", "northeast/a.csv"]
+
+
 def test_a_large_delivery_is_parsed_by_many_tasks(spark, many_partitions):
     texts = [csv_text(history(range(200))), csv_text(history([1]))]
     deliveries = table(spark, [delivery(n, "a.csv", 1, text) for n, text in enumerate(texts)], DELIVERY_SCHEMA)
@@ -105,6 +114,15 @@ def test_a_missing_folder_fails_clearly(spark, tmp_path):
         delimited_scan(spark, tmp_path / "absent")
 
 
+def test_an_empty_list_of_paths_fails_clearly(spark):
+    with pytest.raises(InputError, match="at least one path"):
+        delimited_scan(spark, [])
+
+
+def test_a_delivery_without_content_is_rejected(spark):
+    assert rejected_deliveries(table(spark, [delivery(1, "a.csv", 1, None)], DELIVERY_SCHEMA)).count() == 1
+
+
 def test_header_drift_is_described(spark):
     texts = [HEADER, f"{BYTE_ORDER_MARK}Z;LSN_FRP;{HEADER};A\n1\n", HEADER.replace("LSN_1", "lsn_1"), ""]
     report = header_drift_report(table(spark, [delivery(1, "a.csv", 1, text) for text in texts], DELIVERY_SCHEMA))

@@ -17,6 +17,7 @@ def stored_ids(spark, folder, parts=None):
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in scratch.stage(spark.range(1), "test").inputFiles()[0]
+    assert scratch.shared_folder(spark) == scratch.shared_folder(spark)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
