@@ -7,18 +7,18 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from paxwatch import schemas
 from paxwatch.catalog import all_queries
 from paxwatch.config import AlertRules, SourceInfo
-from paxwatch.errors import InputError
+from paxwatch.errors import InputError, SetupError
 from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import route_series
 from paxwatch.plans import backfill, batch, corrections, monitor_append, publishing, redeliveries, star_schema
 from paxwatch.session import build_session
-from paxwatch.sources.archives import zip_csv_scan
+from paxwatch.sources.archives import as_raw_table, zip_csv_scan
 from paxwatch.sources.delimited import delimited_scan
 from paxwatch.sources.tables import read_parquet
 from paxwatch.streaming.corrections import follow_activity, follow_statements
@@ -67,7 +67,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _load_archives(spark: SparkSession, args: Arguments) -> None:
     """Load ZIP archives into a new Parquet table of raw records."""
-    zip_csv_scan(spark, args.source, args.report_dir).write.parquet(args.raw)
+    as_raw_table(zip_csv_scan(spark, args.source, args.report_dir)).write.parquet(args.raw)
 
 
 def _load_files(spark: SparkSession, args: Arguments) -> None:
@@ -189,11 +189,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("paxwatch").setLevel(logging.INFO)
     try:
         args.handler(build_session(args.master), args)
-    except (FileNotFoundError, InputError) as problem:
-        print(f"paxwatch: {problem}", file=sys.stderr)
-        return 1
-    except AnalysisException as problem:
-        # Spark's own refusals, such as an output path that exists or a column that a table lacks.
+    except (FileNotFoundError, InputError, SetupError, AnalysisException, SparkRuntimeException) as problem:
+        # Spark's own refusals, such as of an output path that exists, go on with a whole query plan.
         print(f"paxwatch: {str(problem).splitlines()[0]}", file=sys.stderr)
         return 1
     return 0

@@ -14,8 +14,12 @@ class BadPeriodError(InputError):
 
 
 class RejectedArchiveError(InputError):
-    """A strict run met an archive that is unreadable, has no CSV or lacks required headers."""
+    """A strict run met an archive that is unreadable or malformed, has no CSV or lacks required headers."""
 
 
 class MissingExportError(FileNotFoundError):
     """An export is absent or was left unfinished."""
+
+
+class SetupError(RuntimeError):
+    """The Spark session lacks a setting that jobs need."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paxwatch.errors import InputError
 from paxwatch.functions.numbers import sums
 from paxwatch.operators.cleaning import bad_period_records, traffic_master
 from paxwatch.plans.quarantine import BAD_PERIODS
@@ -27,6 +28,8 @@ def merge_deliveries(deliveries: DataFrame, table_dir: str, buckets: int = BUCKE
         buckets: Parts that the paths are hashed into when the table is created. A merge rewrites only the parts
             of reissued paths, so a large table should have thousands.
     """
+    if (repeated := deliveries.groupBy("file_id").count().where("count > 1").first()) is not None:
+        raise InputError(f"The batch holds delivery {repeated.file_id} more than once")
     spark = deliveries.sparkSession
     tables = TableSet(spark, table_dir)
     buckets = tables.notes.get("buckets", buckets)

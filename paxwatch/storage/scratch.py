@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paxwatch.errors import SetupError
 from paxwatch.storage import paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         context.setCheckpointDir(configured)
     elif not current:
         if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+            raise SetupError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(_temporary_folder())
     return context.getCheckpointDir()
 

@@ -77,10 +77,16 @@ class TableSet:
         paths.publish_text(self._spark, self._path("commits", f"{self._version + 1:010d}.json"), listing)
         self._version += 1
 
-    def folders_in_use(self) -> list[str]:
-        """The data folders that still count. Nothing is deleted here; a retention job may remove all others."""
-        listed = (folders for name in self._tables for folders in self._parts(name).values())
-        return sorted(self._path(folder) for folders in listed for folder in folders)
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier loads that no table uses any more. Removing them is left to a retention job."""
+        listed = (folder for name in self._tables for part in self._parts(name).values() for folder in part)
+        in_use = {folder.split("/")[1] for folder in listed}
+        return [
+            self._path(name, load)
+            for name in self._tables
+            for load in paths.child_names(self._spark, self._path(name))
+            if load not in in_use and load < f"{self._version + 1:010d}"
+        ]
 
     def _path(self, *names: str) -> str:
         return paths.join(self._folder, *names)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paxwatch.errors import InputError
 from paxwatch.storage import paths
 from paxwatch.storage.table_set import TableSet
 
@@ -16,7 +17,7 @@ Update = Callable[[TableSet, DataFrame], None]
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in or below a folder, as a stream."""
+    """The Parquet files that arrive in or below a folder, as a stream. A column that a file lacks reads as null."""
     paths.require(spark, folder)
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return spark.readStream.schema(schema).options(**options).parquet(str(folder))
@@ -36,12 +37,16 @@ def once_per_batch(table_dir: str, update: Update) -> Callable[[DataFrame, int],
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tables = TableSet(batch.sparkSession, table_dir)
+        # Batch numbers mean something only within one checkpoint, which the query's id stands for.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if tables.notes.get("query_id", query_id) != query_id:
+            raise InputError(f"{table_dir} was filled by another job, or its progress folder has been replaced")
         if batch_id <= tables.notes.get("batch_id", -1):
             # Stateful operators upstream still have to run, to save their state for this batch.
             batch.write.format("noop").mode("overwrite").save()
             return
         update(tables, batch)
-        tables.commit(batch_id=batch_id)
+        tables.commit(query_id=query_id, batch_id=batch_id)
 
     return apply
 

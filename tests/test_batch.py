@@ -1,4 +1,4 @@
-"""The main run, its exports and their reuse."""
+"""The main run, its exports and their reuse. The damaged inputs are made up for these tests."""
 
 import csv
 import random
@@ -90,8 +90,12 @@ def test_a_run_quarantines_bad_input_keeps_extra_columns_and_can_be_repeated(spa
 
 @pytest.mark.parametrize(
     ("content", "error"),
-    [(b"not an archive", RejectedArchiveError), (zip_bytes({"a.csv": csv_text([record("19")])}), BadPeriodError)],
-    ids=["archive", "period"],
+    [
+        (b"not an archive", RejectedArchiveError),
+        (zip_bytes({"a.csv": csv_text(RECORDS).replace("ORVANE", '"ORVANE', 1)}), RejectedArchiveError),
+        (zip_bytes({"a.csv": csv_text([record("19", lsn_2='A "B"')])}), BadPeriodError),
+    ],
+    ids=["archive", "quote", "period"],
 )
 def test_a_strict_run_fails_before_writing(spark, tmp_path, content, error):
     source = write_archive(tmp_path / "in", "good.zip", RECORDS)
@@ -101,9 +105,13 @@ def test_a_strict_run_fails_before_writing(spark, tmp_path, content, error):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_folder_without_archives_does_not_empty_the_exports(spark, tmp_path):
-    with pytest.raises(InputError, match="no ZIP archive"):
+@pytest.mark.parametrize("names", [[], ["cut_off.zip"]])
+def test_a_source_without_a_usable_archive_does_not_empty_the_exports(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).write_bytes(b"PK")
+    with pytest.raises(InputError, match="no usable ZIP archive"):
         batch.run_pipeline(spark, tmp_path, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
 
 
 def test_complete_exports_are_reused_and_unfinished_ones_rebuilt(spark, tmp_path):

@@ -50,7 +50,7 @@ def test_loads_into_stored_tables(spark, run, tmp_path):
     run("merge-corrections @corrections @routes")
     run("merge-deliveries @deliveries @current")
     run("publish-star @raw @star")
-    assert backfill.read_master(spark, tmp_path / "master").count() == 3
+    assert column(backfill.read_master(spark, tmp_path / "master"), "source_file") == ["traffic/2019.csv"] * 3
     assert monitor_append.stored_latest_alerts(spark, tmp_path / "monitor").count() == 1
     assert corrections.corrected_routes(spark, tmp_path / "routes").count() == 2
     assert redeliveries.current_master(spark, tmp_path / "current").count() == 3

@@ -70,7 +70,7 @@ def test_blocks_repeat_the_header_and_hold_every_record_once(text, size, marked)
 
 @pytest.mark.parametrize("large_bytes", [64, 1 << 20])
 def test_a_folder_is_read_with_each_record_s_file(spark, tmp_path, large_bytes):
-    folder = tmp_path / "boîte à 100%"
+    folder = tmp_path / "boîte [à] 100%"
     (folder / "a b+c").mkdir(parents=True)
     (folder / "a b+c" / "é%20.csv").write_text(csv_text(history(range(30), lsn_2="X\nY"), ["LSN_PAX", "LSN_2"]))
     (folder / "small.csv").write_text("LSN_2;LSN_PAX\nZ;7\n")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from paxwatch.errors import InputError
 from paxwatch.operators.cleaning import traffic_master
 from paxwatch.operators.indicators import route_series
 from paxwatch.operators.monitor import destination_monitor, latest_alerts
@@ -90,6 +91,11 @@ def test_each_path_holds_its_newest_accepted_delivery(spark, tmp_path, order):
     assert column(tables.read(BAD_PERIODS), "anmois") == ["2019"]
 
 
+def test_a_batch_that_repeats_a_delivery_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="delivery 7 more than once"):
+        redeliveries.merge_deliveries(table(spark, [delivery(7, "a", 1, HEADER)] * 2, DELIVERY_SCHEMA), tmp_path)
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 def test_an_older_correction_never_undoes_a_newer_one(spark, tmp_path, order):
     older = [(9, 1, "SET", "201901", 11), (1, 1, "DELETE", "201902"), (5, 1, "set", "201903")]

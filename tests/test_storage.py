@@ -1,6 +1,5 @@
 """Shared scratch space, and tables that change load by load."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -48,12 +47,22 @@ def test_changes_show_only_once_committed(spark, tmp_path):
 def test_replacing_parts_can_empty_one_and_leaves_the_others_alone(spark, tmp_path):
     tables, by = TableSet(spark, tmp_path), F.col("id") % 3
     tables.replace("numbers", spark.range(6), by)
-    before = tables.folders_in_use()
+    before = set(tables.read("numbers", [2]).inputFiles())
     tables.replace("numbers", spark.range(9, 10), by, parts=[0, 1])
     tables.commit()
     assert (stored_ids(spark, tmp_path), stored_ids(spark, tmp_path, [1])) == ([2, 5, 9], [])
-    assert len(set(before) & set(tables.folders_in_use())) == 1
-    assert all(Path(folder).exists() for folder in before)
+    assert before < set(tables.read("numbers").inputFiles())
+    assert tables.superseded_folders() == []
+
+
+def test_only_unused_folders_of_finished_loads_count_as_superseded(spark, tmp_path):
+    tables = TableSet(spark, tmp_path)
+    for _ in range(2):
+        tables.replace("numbers", spark.range(1))
+        tables.commit()
+    tables.replace("numbers", spark.range(1))
+    first, _current, _unfinished = sorted((tmp_path / "numbers").iterdir())
+    assert TableSet(spark, tmp_path).superseded_folders() == [str(first)]
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
@@ -69,4 +78,4 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     for number in range(3):
         assert column(tables.append("numbers", spark.range(number, number + 1)), "id") == [number]
     tables.commit()
-    assert (stored_ids(spark, tmp_path), len(tables.folders_in_use())) == ([0, 1, 2], 1)
+    assert (stored_ids(spark, tmp_path), len(tables.superseded_folders())) == ([0, 1, 2], 3)
