@@ -1,9 +1,12 @@
 """Approximate answers from mergeable summaries whose size does not grow with the data."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from paxwatch.operators.condensing import record_count
 from paxwatch.storage.scratch import checkpoint
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+_WEIGHTS = pa.schema([("destination", pa.string()), ("passengers", pa.float64())])
 _MONITOR_METRICS = ["passengers", "passengers_yoy_pct", "rolling_gap_pct"]
 
 
@@ -44,25 +48,29 @@ def monitor_quantiles(monitor: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def _summarise_partition(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
+def _shrunk(weights: pa.Table, counters: int) -> pa.Table:
+    """Total the weights by destination, then lower them all until at most ``counters`` are left above zero."""
+    totals = weights.group_by("destination", use_threads=False).aggregate([("passengers", "sum")])
+    passengers = totals["passengers_sum"].to_numpy()
+    if len(passengers) > counters:
+        passengers = passengers - np.partition(passengers, -counters - 1)[-counters - 1]
+    return pa.table({"destination": totals["destination"], "passengers": passengers}).filter(passengers > 0)
+
+
+def _summarise_partition(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
     """Weighted Misra-Gries summaries of one task's rows, one for each year (Agarwal et al., Mergeable Summaries).
 
     Each year's exact total travels in a row without a destination.
     """
-    summaries: dict[int, pd.Series] = {}
-    totals: dict[int, float] = {}
+    summaries, totals = defaultdict(_WEIGHTS.empty_table), defaultdict(float)
     for batch in batches:
-        for year, rows in batch.groupby("year"):
-            weights = rows.set_index("destination")["passengers"]
-            totals[year] = totals.get(year, 0.0) + weights.sum()
-            merged = pd.concat([summaries.get(year), weights]).groupby(level=0, sort=False).sum()
-            if len(merged) > counters:
-                merged -= merged.nlargest(counters + 1).iloc[-1]
-            summaries[year] = merged[merged > 0]
+        for year in batch["year"].unique():
+            weights = pa.table(batch.filter(pc.equal(batch["year"], year))).select(_WEIGHTS.names).cast(_WEIGHTS)
+            totals[year] += pc.sum(weights["passengers"]).as_py()
+            summaries[year] = _shrunk(pa.concat_tables([summaries[year], weights]), counters)
     for year, summary in summaries.items():
-        yield pd.DataFrame(
-            {"year": year, "destination": [None, *summary.index], "passengers": [totals[year], *summary]}
-        )
+        rows = pa.concat_tables([summary, pa.table([[None], [totals[year]]], schema=_WEIGHTS)])
+        yield from rows.add_column(0, "year", pa.repeat(year, len(rows))).to_batches()
 
 
 def heavy_destinations(master: DataFrame, share: float = 0.002) -> DataFrame:
@@ -73,7 +81,7 @@ def heavy_destinations(master: DataFrame, share: float = 0.002) -> DataFrame:
     """
     counters = math.ceil(4 / share)
     rows = master.where(F.col("passengers") > 0).select("year", "destination", "passengers")
-    summaries = rows.mapInPandas(
+    summaries = rows.mapInArrow(
         lambda batches: _summarise_partition(batches, counters), "year int, destination string, passengers double"
     )
     merged = checkpoint(summaries.groupBy("year", "destination").agg(*sums("passengers")))

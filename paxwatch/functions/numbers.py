@@ -11,6 +11,9 @@ _SURELY_FINITE = r"^[0-9+\-., \u202f]{1,300}+\z"
 _DECIMAL_CHARACTERS = r"^[0-9eE+\-.,\s\u202f]++\z"
 _THOUSANDS_SEPARATORS = (" ", "\u202f")
 
+# Keeps one absurd figure from turning the averages of a whole market infinite.
+_LARGEST_VOLUME = 1e100
+
 
 def french_number(text: Column) -> Column:
     """Read text such as ``12 345,6`` as a double; anything but a finite decimal number is null."""
@@ -49,7 +52,7 @@ def round_half_even(value: Column, decimals: int) -> Column:
 
 def log_volume(passengers: Column) -> Column:
     """``ln(1 + passengers)`` with negative figures as 0: the scale on which routes of any size compare."""
-    return F.log1p(F.greatest(passengers, F.lit(0.0)))
+    return F.log1p(F.least(F.greatest(passengers, F.lit(0.0)), F.lit(_LARGEST_VOLUME)))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -22,7 +22,8 @@ def _assign(points: DataFrame, k: int, seeds: Sequence[int]) -> DataFrame:
     if k < 2:
         return points.withColumn("cluster_no", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    runs = [KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, predictionCol="cluster_no") for seed in seeds]
+    # When a few points dominate, each initial step may find just one new centre, so it takes k steps to be safe.
+    runs = [KMeans(k=k, initSteps=k, seed=seed, maxIter=300, tol=1e-9, predictionCol="cluster_no") for seed in seeds]
     models = run_together(points.sparkSession, *(partial(run.fit, vectors) for run in runs))
     best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
     return best.transform(vectors).drop("features")

@@ -1,8 +1,8 @@
 """Forecasting each route's passengers up to a year ahead.
 
-The baseline is the route's median level over the last year plus its median season, both on the log scale, so one
+The baseline is the route's median level in its latest months plus its median season, both on the log scale, so one
 freak month is not repeated. A linear model learns from the year before the cut-off how much to add for the route's
-trend, its latest months and last year's own departure from the baseline.
+trend, its level over the whole last year and the month's own departure from that.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +20,7 @@ from paxwatch.storage.scratch import checkpoint
 
 _HORIZON = 12
 _FEATURE_COUNT = 3
-_RECENT_MONTHS = 4
+_RECENT_MONTHS = 5
 _MIN_MONTHS_FOR_A_YEARLY_MEAN = 9
 
 # Features and the target are cut off here, so that a few collapses or surges cannot steer a least-squares fit.
@@ -63,23 +63,24 @@ def forecast_features(routes: DataFrame, cutoff: int) -> DataFrame:
             {
                 "season": or_zero(F.percentile("above_year", 0.5).over(all_years)),
                 "growth": flown - F.lag(flown).over(same_month),
+                "out_of_season": F.count_if(flown.isNull()).over(same_month.rowsBetween(-1, 0)) == 2,
             }
         )
         .withColumns(
             {
-                "level": F.median(F.when(age < _HORIZON, adjusted)).over(route),
+                "year_level": F.median(F.when(age < _HORIZON, adjusted)).over(route),
                 "recent_level": F.median(F.when(age < _RECENT_MONTHS, adjusted)).over(route),
                 "trend": F.median("growth").over(route),
             }
         )
     )
-    level = F.col("level")
-    features = [F.col("trend"), F.col("recent_level") - level, adjusted - level]
+    level = F.coalesce("recent_level", "year_level")
+    features = [F.col("trend"), F.col("year_level") - level, adjusted - F.col("year_level")]
     return described.where(age < _HORIZON).select(
         F.add_months("date", _HORIZON).alias("date"),
         *ROUTE,
         F.col("passengers").alias("naive_passengers"),
-        (level + F.col("season")).alias("baseline"),
+        F.when(~F.col("out_of_season"), level + F.col("season")).alias("baseline"),
         F.array(*map(_limited, features)).alias("features"),
     )
 
@@ -94,14 +95,15 @@ def train_forecast_model(routes: DataFrame, cutoff: int, model_dir: str) -> None
     # One prior example, that a route without any signal stays on its baseline, lets a short history be fitted.
     prior = routes.sparkSession.range(1, numPartitions=1).select(F.lit([0.0] * _FEATURE_COUNT), F.lit(0.0))
     training = checkpoint(examples.union(prior)).withColumn("features", array_to_vector(F.col("features")))
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
+    model = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False).fit(training)
     model.write().overwrite().save(paths.join(model_dir, "model"))
 
 
 def forecast_next_year(routes: DataFrame, cutoff: int, model_dir: str) -> DataFrame:
     """The saved model's ``forecast_passengers`` for the year after the cut-off, beside last year's figure.
 
-    A route that carried nobody during its last year is forecast to stay empty.
+    A route that carried nobody during its last year is forecast to stay empty. So is a month that was empty
+    in both of the last two years.
     """
     model = LinearRegressionModel.load(paths.join(model_dir, "model"))
     features = forecast_features(routes, cutoff).withColumn("features", array_to_vector(F.col("features")))

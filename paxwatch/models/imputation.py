@@ -1,52 +1,81 @@
-"""Estimating passengers from flights where a record's figure is missing or unreadable."""
+"""Estimating passengers from flights where a record's figure is missing or unreadable.
 
-from pyspark.sql import DataFrame
+An estimate is the record's flights times a *load*, in passengers per flight. The load is the route's in the months
+around the record, allowing for its season, and is scaled by how the carrier's aircraft compare on that route.
+"""
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import or_zero, sums
-from paxwatch.functions.periods import months_apart
+from paxwatch.functions.periods import month_number
 from paxwatch.models.evaluation import report_evaluation
+from paxwatch.operators.series import MONTH_NO, route_calendar, route_window, with_medians, with_month_no
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
 from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
-# A record's weight falls by this factor for each month of age, since fleets change; very old ones weigh alike.
-_MONTHLY_DECAY = 0.9
-_OLDEST_AGE = 240
+_CARRIER = (*ROUTE, "carrier")
+
+# The nearest months are few and noisy, so they count only where their log load departs this far from the year's.
+_LOAD_SHIFT = 0.12
+
+
+def _load(window: WindowSpec | None = None) -> Column:
+    carried, flown = F.sum("carried"), F.sum("flown")
+    return carried / flown if window is None else carried.over(window) / flown.over(window)
+
+
+def _route_loads(cells: DataFrame) -> DataFrame:
+    """The route's ``usual_load`` and its ``expected_load`` in each month that has a record to estimate."""
+    months = cells.groupBy(*ROUTE, MONTH_NO).agg(*sums("carried", "flown", "wanted"))
+    observed, season = F.log(F.col("carried") / F.col("flown")), or_zero("season")
+    year, near, wide = route_calendar().rangeBetween(-6, 6), F.col("near_level"), F.col("year_level")
+    level = F.when(F.abs(near - wide) > _LOAD_SHIFT, near).otherwise(wide)
+    return (
+        months.withColumn("above_year", observed - F.avg(observed).over(year))
+        .transform(with_medians, route_window(F.col(MONTH_NO) % 12), season=F.col("above_year"))
+        .transform(with_medians, route_calendar().rangeBetween(-3, 3), near_level=observed - season)
+        .withColumn("year_level", F.avg(observed - season).over(year))
+        .withColumns({"usual_load": _load(route_window()), "expected_load": F.exp(level + season)})
+        .where(F.col("wanted") > 0)
+        .select(*ROUTE, MONTH_NO, "usual_load", "expected_load")
+    )
 
 
 def missing_passenger_estimates(master: DataFrame, model_dir: str) -> DataFrame:
     """Estimate every record that has flights but no passenger figure, and the latest month's records as a check.
 
-    An estimate is the record's flights times the recent passengers per flight of its carrier on its route,
-    failing that of the route, failing that of all routes. No estimated record takes part in the fit.
+    Without nearby months the route's usual load applies, and for an unknown route that of all routes. No
+    estimated record takes part in the fit.
     """
-    latest = F.lit(master.agg(F.max("date")).first()[0]).cast("date")
+    latest = F.lit(master.agg(F.max(month_number("date"))).first()[0])
     known, flights = F.col("lsn_pax"), F.col("direct_flights")
+    kind = F.when(known.isNull(), "missing").when((known > 0) & (F.col(MONTH_NO) == latest), "holdout")
+    teaches = (known > 0) & kind.isNull()
     # Inside a struct an unknown carrier is a join key like any other.
-    flown = master.where(flights > 0).withColumn("carrier", F.struct("lsn_cie"))
+    records = with_month_no(master.where(flights > 0)).withColumn("carrier", F.struct("lsn_cie"))
 
-    weight = F.pow(_MONTHLY_DECAY, F.least(months_apart("date", latest), F.lit(_OLDEST_AGE)))
-    by_carrier = broadcast_if_small(
-        flown.where((known > 0) & (F.col("date") < latest))
-        .groupBy(*ROUTE, "carrier")
-        .agg(F.sum(weight * known).alias("carried"), F.sum(weight * flights).alias("flown"))
+    cells = checkpoint(
+        records.groupBy(*_CARRIER, MONTH_NO).agg(
+            F.sum(F.when(teaches, known)).alias("carried"),
+            F.sum(F.when(teaches, flights)).alias("flown"),
+            F.count(kind).alias("wanted"),
+        )
     )
-    by_route = broadcast_if_small(by_carrier.groupBy(*ROUTE).agg(*sums("carried", "flown")))
-    load = F.try_divide("carried", "flown")
-    overall_load = by_carrier.agg(*sums("carried", "flown")).select(load).scalar()
-
-    kind = F.when(known.isNull(), "missing").when((known > 0) & (F.col("date") == latest), "holdout")
+    carrier_loads = cells.groupBy(*_CARRIER).agg(_load().alias("carrier_load"))
+    load = or_zero(F.coalesce("expected_load", "usual_load", cells.agg(_load()).scalar()))
+    carrier_factor = F.coalesce(F.try_divide("carrier_load", "usual_load"), F.lit(1))
     estimates = checkpoint(
-        flown.where(kind.isNotNull())
-        .join(by_carrier.select(*ROUTE, "carrier", load.alias("carrier_load")), [*ROUTE, "carrier"], "left")
-        .join(by_route.select(*ROUTE, load.alias("route_load")), list(ROUTE), "left")
+        records.where(kind.isNotNull())
+        .join(broadcast_if_small(_route_loads(cells)), [*ROUTE, MONTH_NO], "left")
+        .join(broadcast_if_small(carrier_loads), list(_CARRIER), "left")
         .select(
             *ROUTE_MONTH,
             "lsn_cie",
             flights,
             kind.alias("kind"),
             known.alias("known_passengers"),
-            (flights * or_zero(F.coalesce("carrier_load", "route_load", overall_load))).alias("estimated_passengers"),
+            (flights * load * carrier_factor).alias("estimated_passengers"),
         )
     )
     error = F.abs(F.col("estimated_passengers") / F.col("known_passengers") - 1)

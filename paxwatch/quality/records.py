@@ -58,8 +58,8 @@ def duplicate_records(raw: DataFrame) -> DataFrame:
     return totals.where(F.col("distinct_records") < F.col("records"))
 
 
-def rollup_reconciliation(raw: DataFrame, tolerance_pct: float = 5) -> DataFrame:
-    """Each office's published monthly total against the sum of the detail that cleaning keeps."""
+def rollup_reconciliation(raw: DataFrame, one_part_in: float = 20) -> DataFrame:
+    """Each office's published monthly total against its kept detail; they may differ by ``one_part_in`` of it."""
     is_total = (
         F.col("lsn_seg").isNull()
         & F.col("lsn_1").startswith(cleaning.TOTAL_PREFIX)
@@ -78,7 +78,7 @@ def rollup_reconciliation(raw: DataFrame, tolerance_pct: float = 5) -> DataFrame
     status = (
         F.when(published.isNull(), "no_total")
         .when(detail.isNull(), "no_detail")
-        .when(100 * F.abs(published - detail) <= tolerance_pct * F.abs(published), "ok")
+        .when(one_part_in * F.abs(published - detail) <= F.abs(published), "ok")
         .otherwise("mismatch")
     )
     return cleaning.period_to_date(sides).select(

@@ -11,7 +11,7 @@ from paxwatch.models.evaluation import read_evaluation
 from paxwatch.operators.cleaning import traffic_master
 from paxwatch.operators.queries import calendar_monitor, master, route_series
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
-from tests.builders import column, month, record, routes_table, table
+from tests.builders import column, history, month, record, routes_table, table
 from tests.comparing import assert_same_rows
 
 
@@ -62,6 +62,12 @@ def test_a_history_too_short_to_learn_from_is_forecast_at_its_level(spark, tmp_p
     assert_same_rows(forecasts, [("steady", 500.0), ("idle", 0.0)])
 
 
+def test_a_month_that_is_empty_every_year_is_forecast_empty_but_a_single_outage_is_not(spark, tmp_path):
+    routes = routes_table(spark, {"seasonal": ([0] + [500] * 11) * 3 + [0], "outage": [500] * 24 + [0] + [500] * 12})
+    january = forecast.passenger_forecast(routes, tmp_path).where(F.col("date") == month(36))
+    assert_same_rows(january.select("destination", "forecast_passengers"), [("seasonal", 0.0), ("outage", 500.0)])
+
+
 def test_the_classifier_ranks_held_out_incidents_first(spark, medium_dir, tmp_path):
     scored = incidents.incident_classifier(route_series(spark, medium_dir), verdicts(spark, medium_dir), tmp_path)
     quality = share_of_pairs_won(scored, "incident_probability")
@@ -129,6 +135,21 @@ def test_fewer_distinct_shapes_give_fewer_clusters(spark, tmp_path, shapes):
     assert sorted(column(routes, "cluster_no")) == sorted([*range(shapes)] * 2)
 
 
+@pytest.mark.parametrize("flat_routes", [1, 120])
+def test_four_very_unequally_spaced_shapes_give_four_clusters(spark, tmp_path, flat_routes):
+    years = {"nearly flat": [1010] + [1000] * 11, "peaked": [1000] * 11 + [1300], "one month": [1000] + [0] * 11}
+    years |= {f"flat {number}": [1000] * 12 for number in range(flat_routes)}
+    profile = profile_of(routes_table(spark, {name: year * 3 for name, year in years.items()}))
+    assert set(column(clusters.seasonal_clusters(profile, tmp_path), "cluster_no")) == {0, 1, 2, 3}
+
+
+def test_passenger_estimates_follow_the_season_and_a_lasting_fall_in_load(spark, tmp_path):
+    passengers = [(1200 if offset % 12 == 7 else 1000) * (0.5 if offset > 60 else 1) for offset in range(68)]
+    records = traffic_master(table(spark, history(passengers)))
+    estimate = imputation.missing_passenger_estimates(records, tmp_path).first()
+    assert estimate.estimated_passengers == pytest.approx(600, rel=0.03)
+
+
 def test_passenger_estimates_are_close_on_the_latest_month(spark, medium_dir, tmp_path):
     rows = imputation.missing_passenger_estimates(master(spark, medium_dir), tmp_path).toPandas()
     errors = (rows["estimated_passengers"] / rows["known_passengers"] - 1).abs().dropna()

@@ -56,13 +56,16 @@ def test_quantiles_lie_near_their_rank(spark, data_dir):
 
 
 def assert_heavy_destinations(reported, records, share):
-    exact = records.where("passengers > 0").groupBy("year", "destination").sum("passengers").toPandas()
-    exact["total"] = exact.groupby("year")["sum(passengers)"].transform("sum")
-    both = exact.merge(reported.toPandas(), how="outer", on=["year", "destination"], validate="1:1")
-    true_share, found = both["sum(passengers)"] / both["total"], both["passengers_estimate"].notna()
-    assert found.any() and found[true_share >= share].all() and (true_share[found] >= share / 2).all()
-    assert np.allclose(both["year_passengers"][found], both["total"][found])
-    assert (true_share - both["passengers_estimate"] / both["total"])[found].between(-1e-12, share / 4).all()
+    counted = records.where("passengers > 0")
+    totals = dict(counted.groupBy("year").sum("passengers").collect())
+    sums = counted.groupBy("year", "destination").sum("passengers").collect()
+    exact = {(year, destination): passengers / totals[year] for year, destination, passengers in sums}
+    rows = reported.collect()
+    found = {row[:2] for row in rows}
+    assert len(found) == len(rows) > 0 and found >= {key for key, true_share in exact.items() if true_share >= share}
+    for row in rows:
+        assert row.year_passengers == pytest.approx(totals[row.year]) and exact[row[:2]] >= share / 2
+        assert -1e-12 <= exact[row[:2]] - row.passengers_estimate / totals[row.year] <= share / 4
 
 
 def test_heavy_destinations(spark, data_dir):
@@ -71,6 +74,7 @@ def test_heavy_destinations(spark, data_dir):
 
 def test_heavy_destinations_among_far_more_than_there_are_counters(spark):
     rng = random.Random(1)
-    rows = [(rng.choice([2023, 2024]), str(int(rng.paretovariate(0.2))), rng.uniform(-5, 100)) for _ in range(60_000)]
+    names = [f"\0{int(rng.paretovariate(0.2))}" for _ in range(60_000)]
+    rows = [(rng.choice([2023, 2024]), name, rng.uniform(-5, 100)) for name in names]
     records = table(spark, rows, "year int, destination string, passengers double").repartition(3)
     assert_heavy_destinations(sketches.heavy_destinations(records, share=0.02), records, 0.02)
