@@ -4,11 +4,10 @@ An estimate is the record's flights times a *load*, in passengers per flight. Th
 around the record, allowing for its season, and is scaled by how the carrier's aircraft compare on that route.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import or_zero, sums
-from paxwatch.functions.periods import month_number
 from paxwatch.models.evaluation import report_evaluation
 from paxwatch.operators.series import MONTH_NO, route_calendar, route_window, with_medians, with_month_no
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
@@ -20,6 +19,11 @@ _CARRIER = (*ROUTE, "carrier")
 _LOAD_SHIFT = 0.12
 
 
+def _flown_records(master: DataFrame) -> DataFrame:
+    """The records with flights. Inside a struct, an unknown carrier is a join key like any other."""
+    return with_month_no(master.where(F.col("direct_flights") > 0)).withColumn("carrier", F.struct("lsn_cie"))
+
+
 def _load(window: WindowSpec | None = None) -> Column:
     carried, flown = F.sum("carried"), F.sum("flown")
     return carried / flown if window is None else carried.over(window) / flown.over(window)
@@ -29,16 +33,18 @@ def _route_loads(cells: DataFrame) -> DataFrame:
     """The route's ``usual_load`` and its ``expected_load`` in each month that has a record to estimate."""
     months = cells.groupBy(*ROUTE, MONTH_NO).agg(*sums("carried", "flown", "wanted"))
     observed, season = F.log(F.col("carried") / F.col("flown")), or_zero("season")
-    year, near, wide = route_calendar().rangeBetween(-6, 6), F.col("near_level"), F.col("year_level")
+    year, nearby = route_calendar().rangeBetween(-6, 6), route_calendar().rangeBetween(-2, 2)
+    near, wide = F.col("near_level"), F.col("year_level")
     level = F.when(F.abs(near - wide) > _LOAD_SHIFT, near).otherwise(wide)
+    always = route_calendar().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         months.withColumn("above_year", observed - F.avg(observed).over(year))
         .transform(with_medians, route_window(F.col(MONTH_NO) % 12), season=F.col("above_year"))
-        .transform(with_medians, route_calendar().rangeBetween(-3, 3), near_level=observed - season)
-        .withColumn("year_level", F.avg(observed - season).over(year))
-        .withColumns({"usual_load": _load(route_window()), "expected_load": F.exp(level + season)})
+        .withColumn("adjusted", observed - season)
+        .withColumns({"near_level": F.avg("adjusted").over(nearby), "year_level": F.avg("adjusted").over(year)})
+        .withColumn("usual_load", _load(always))
         .where(F.col("wanted") > 0)
-        .select(*ROUTE, MONTH_NO, "usual_load", "expected_load")
+        .select(*ROUTE, MONTH_NO, "usual_load", F.exp(level + season).alias("expected_load"))
     )
 
 
@@ -48,32 +54,30 @@ def missing_passenger_estimates(master: DataFrame, model_dir: str) -> DataFrame:
     Without nearby months the route's usual load applies, and for an unknown route that of all routes. No
     estimated record takes part in the fit.
     """
-    latest = F.lit(master.agg(F.max(month_number("date"))).first()[0])
+    latest = master.agg(F.max(F.col("anmois").cast("int"))).first()[0]
     known, flights = F.col("lsn_pax"), F.col("direct_flights")
-    kind = F.when(known.isNull(), "missing").when((known > 0) & (F.col(MONTH_NO) == latest), "holdout")
-    teaches = (known > 0) & kind.isNull()
-    # Inside a struct an unknown carrier is a join key like any other.
-    records = with_month_no(master.where(flights > 0)).withColumn("carrier", F.struct("lsn_cie"))
+    is_wanted = ((F.col("anmois") == f"{latest or 0:06d}") & (known > 0)) | known.isNull()
+    teaches = (known > 0) & ~is_wanted
 
     cells = checkpoint(
-        records.groupBy(*_CARRIER, MONTH_NO).agg(
+        _flown_records(master).groupBy(*_CARRIER, MONTH_NO).agg(
             F.sum(F.when(teaches, known)).alias("carried"),
             F.sum(F.when(teaches, flights)).alias("flown"),
-            F.count(kind).alias("wanted"),
+            F.count_if(is_wanted).alias("wanted"),
         )
     )
     carrier_loads = cells.groupBy(*_CARRIER).agg(_load().alias("carrier_load"))
     load = or_zero(F.coalesce("expected_load", "usual_load", cells.agg(_load()).scalar()))
     carrier_factor = F.coalesce(F.try_divide("carrier_load", "usual_load"), F.lit(1))
     estimates = checkpoint(
-        records.where(kind.isNotNull())
+        _flown_records(master.where(is_wanted))
         .join(broadcast_if_small(_route_loads(cells)), [*ROUTE, MONTH_NO], "left")
         .join(broadcast_if_small(carrier_loads), list(_CARRIER), "left")
         .select(
             *ROUTE_MONTH,
             "lsn_cie",
             flights,
-            kind.alias("kind"),
+            F.when(known.isNull(), "missing").otherwise("holdout").alias("kind"),
             known.alias("known_passengers"),
             (flights * load * carrier_factor).alias("estimated_passengers"),
         )

@@ -8,7 +8,7 @@ from paxwatch.functions.numbers import or_zero
 from paxwatch.operators import series
 from paxwatch.operators.indicators import route_month_totals
 from paxwatch.operators.ordering import with_row_number
-from paxwatch.schemas import ROUTE_MONTH
+from paxwatch.schemas import ROUTE_MONTH, ROUTE_SORT_KEY
 
 # Alert levels and reasons as they are published.
 WATCH = "watch"
@@ -138,7 +138,7 @@ def alert_changes(before: DataFrame, after: DataFrame, rules: AlertRules = DEFAU
         state = F.struct("passengers", "alert_reason", is_watched().alias("watched"))
         return calendar_monitor(routes, rules).select(*ROUTE_MONTH, state.alias(side))
 
-    both = monitored(before, "old").join(monitored(after, "new"), list(ROUTE_MONTH), "full")
+    both = monitored(before, "old").join(monitored(after, "new"), [*ROUTE_SORT_KEY, "date"], "full")
     was, now = F.col("old.watched").eqNullSafe(True), F.col("new.watched").eqNullSafe(True)
     impact = (
         F.when(now & ~was, "raised")
