@@ -12,7 +12,7 @@ _DECIMAL_CHARACTERS = r"^[0-9eE+\-.,\s\u202f]++\z"
 _THOUSANDS_SEPARATORS = (" ", "\u202f")
 
 # Keeps one absurd figure from turning the averages of a whole market infinite.
-_LARGEST_VOLUME = 1e100
+LARGEST_VOLUME = 1e100
 
 
 def french_number(text: Column) -> Column:
@@ -52,7 +52,7 @@ def round_half_even(value: Column, decimals: int) -> Column:
 
 def log_volume(passengers: Column) -> Column:
     """``ln(1 + passengers)`` with negative figures as 0: the scale on which routes of any size compare."""
-    return F.log1p(F.least(F.greatest(passengers, F.lit(0.0)), F.lit(_LARGEST_VOLUME)))
+    return F.log1p(F.least(F.greatest(passengers, F.lit(0.0)), F.lit(LARGEST_VOLUME)))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -7,13 +7,14 @@ around the record, allowing for its season, and is scaled by how the carrier's a
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paxwatch.functions.numbers import or_zero, sums
+from paxwatch.functions.numbers import LARGEST_VOLUME, or_zero, sums
 from paxwatch.models.evaluation import report_evaluation
 from paxwatch.operators.series import MONTH_NO, route_calendar, route_window, with_medians, with_month_no
-from paxwatch.schemas import ROUTE, ROUTE_MONTH
+from paxwatch.schemas import ROUTE_MONTH, ROUTE_SORT_KEY
 from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
-_CARRIER = (*ROUTE, "carrier")
+_MONTH = (*ROUTE_SORT_KEY, MONTH_NO)
+_CARRIER = (*ROUTE_SORT_KEY, "carrier")
 
 # The nearest months are few and noisy, so they count only where their log load departs this far from the year's.
 _LOAD_SHIFT = 0.12
@@ -29,25 +30,31 @@ def _load(window: WindowSpec | None = None) -> Column:
     return carried / flown if window is None else carried.over(window) / flown.over(window)
 
 
-def _route_loads(cells: DataFrame) -> DataFrame:
-    """The route's ``usual_load`` and its ``expected_load`` in each month that has a record to estimate."""
-    months = cells.groupBy(*ROUTE, MONTH_NO).agg(*sums("carried", "flown", "wanted"))
+def _route_loads(months: DataFrame) -> DataFrame:
+    """The ``route_load`` of each month that has a record to estimate."""
     observed, season = F.log(F.col("carried") / F.col("flown")), or_zero("season")
-    year, nearby = route_calendar().rangeBetween(-6, 6), route_calendar().rangeBetween(-2, 2)
+    year, nearby = route_calendar().rangeBetween(-6, 6), route_calendar().rangeBetween(-3, 3)
+    always = route_calendar().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     near, wide = F.col("near_level"), F.col("year_level")
     level = F.when(F.abs(near - wide) > _LOAD_SHIFT, near).otherwise(wide)
-    always = route_calendar().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         months.withColumn("above_year", observed - F.avg(observed).over(year))
         .transform(with_medians, route_window(F.col(MONTH_NO) % 12), season=F.col("above_year"))
         .withColumn("adjusted", observed - season)
-        .withColumns({"near_level": F.avg("adjusted").over(nearby), "year_level": F.avg("adjusted").over(year)})
-        .withColumn("usual_load", _load(always))
+        .withColumns({"year_level": F.avg("adjusted").over(year), "usual_load": _load(always)})
+        .transform(with_medians, nearby, near_level=F.col("adjusted"))
         .where(F.col("wanted") > 0)
-        .select(*ROUTE, MONTH_NO, "usual_load", F.exp(level + season).alias("expected_load"))
+        .select(*_MONTH, F.coalesce(F.exp(level + season), "usual_load").alias("route_load"))
     )
 
 
+def _carrier_factors(cells: DataFrame, months: DataFrame) -> DataFrame:
+    """Each carrier's passengers over those its flights would have carried at the route's load of the same months."""
+    shared = months.where(F.col("carriers") > 1).select(*_MONTH, (F.col("carried") / F.col("flown")).alias("load"))
+    factor = F.try_divide(F.sum("carried"), F.sum(F.col("flown") * F.col("load")))
+    return cells.join(shared, list(_MONTH)).groupBy(*_CARRIER).agg(factor.alias("carrier_factor"))
+
+
 def missing_passenger_estimates(master: DataFrame, model_dir: str) -> DataFrame:
     """Estimate every record that has flights but no passenger figure, and the latest month's records as a check.
 
@@ -66,20 +73,20 @@ def missing_passenger_estimates(master: DataFrame, model_dir: str) -> DataFrame:
             F.count_if(is_wanted).alias("wanted"),
         )
     )
-    carrier_loads = cells.groupBy(*_CARRIER).agg(_load().alias("carrier_load"))
-    load = or_zero(F.coalesce("expected_load", "usual_load", cells.agg(_load()).scalar()))
-    carrier_factor = F.coalesce(F.try_divide("carrier_load", "usual_load"), F.lit(1))
+    carriers = F.count("flown").alias("carriers")
+    months = checkpoint(cells.groupBy(*_MONTH).agg(*sums("carried", "flown", "wanted"), carriers))
+    load = or_zero(F.coalesce("route_load", months.agg(_load()).scalar())) * F.coalesce("carrier_factor", F.lit(1))
     estimates = checkpoint(
         _flown_records(master.where(is_wanted))
-        .join(broadcast_if_small(_route_loads(cells)), [*ROUTE, MONTH_NO], "left")
-        .join(broadcast_if_small(carrier_loads), list(_CARRIER), "left")
+        .join(broadcast_if_small(_route_loads(months)), list(_MONTH), "left")
+        .join(broadcast_if_small(_carrier_factors(cells, months)), list(_CARRIER), "left")
         .select(
             *ROUTE_MONTH,
             "lsn_cie",
             flights,
             F.when(known.isNull(), "missing").otherwise("holdout").alias("kind"),
             known.alias("known_passengers"),
-            (flights * load * carrier_factor).alias("estimated_passengers"),
+            F.least(flights * load, F.lit(LARGEST_VOLUME)).alias("estimated_passengers"),
         )
     )
     error = F.abs(F.col("estimated_passengers") / F.col("known_passengers") - 1)

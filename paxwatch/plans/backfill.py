@@ -15,6 +15,7 @@ from paxwatch.storage.table_set import touched_parts
 YEARS_PER_STEP = 8
 
 _FINISHED = "finished_years"
+_RUNS = "runs"
 
 
 def master_path(table_dir: str) -> str:
@@ -24,12 +25,19 @@ def master_path(table_dir: str) -> str:
 
 def finished_years(spark: SparkSession, table_dir: str) -> dict[int, int]:
     """Each finished year with the number of the run that finished it."""
-    folder = paths.join(table_dir, _FINISHED)
-    names = [name for name in paths.child_names(spark, folder) if name.endswith(".json")]
-    entries = [json.loads(paths.read_text(spark, paths.join(folder, name))) for name in names]
+    files = paths.json_files(spark, paths.join(table_dir, _FINISHED))
+    entries = [json.loads(paths.read_text(spark, file)) for file in files]
     return {year: entry["run"] for entry in entries for year in entry["years"]}
 
 
+def _register_run(spark: SparkSession, table_dir: str, pending: list[int]) -> int:
+    """Record that a run starts, with the years it sets out to write, and return its number."""
+    folder = paths.join(table_dir, _RUNS)
+    run = len(paths.json_files(spark, folder)) + 1
+    paths.publish_text(spark, paths.join(folder, f"{run:06d}.json"), json.dumps({"pending": pending}))
+    return run
+
+
 def backfill_master(
     raw: DataFrame, table_dir: str, before: int | None = None, years_per_step: int = YEARS_PER_STEP
 ) -> list[int]:
@@ -49,7 +57,7 @@ def backfill_master(
     if pending or not finished:
         quarantine.set_aside_bad_periods(raw, table_dir)
 
-    run = max(finished.values(), default=0) + 1
+    run = _register_run(spark, table_dir, pending)
     for start in range(0, len(pending), years_per_step):
         step = pending[start : start + years_per_step]
         periods = raw.where(F.col("anmois").between(f"{step[0]:04d}01", f"{step[-1]:04d}12"))

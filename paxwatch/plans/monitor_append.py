@@ -52,7 +52,7 @@ def start_monitor(raw: DataFrame, table_dir: str, rules: AlertRules = DEFAULT_RU
     tables = TableSet(raw.sparkSession, table_dir)
     monitor = destination_monitor(master_by_month(raw, rules.first_year), rules)
     _store(tables, monitor.withColumn("load_no", F.lit(0)), rules, dt.date.min)
-    tables.commit(rules=asdict(rules), loads={})
+    tables.commit(rules=asdict(rules), loads=dict.fromkeys(tables.parts(MONITOR), 0))
 
 
 def append_month(raw: DataFrame, table_dir: str, month: dt.date) -> None:
@@ -67,7 +67,7 @@ def append_month(raw: DataFrame, table_dir: str, month: dt.date) -> None:
     rules, loads = AlertRules(**tables.notes["rules"]), tables.notes["loads"]
     if month.year < rules.first_year:
         raise InputError(f"{month:%Y-%m} lies before {rules.first_year}, the first year of the stored monitor")
-    load_no = loads.setdefault(month.isoformat(), len(loads) + 1)
+    load_no = loads.setdefault(month.isoformat(), max(loads.values(), default=0) + 1)
 
     records = raw.where(F.col("anmois") == f"{month.year:04d}{month.month:02d}")
     added = checkpoint(route_month_totals(master_by_month(records, rules.first_year)))

@@ -54,6 +54,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def json_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths of the JSON files in a folder."""
+    return [join(folder, name) for name in child_names(spark, folder) if name.endswith(".json")]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

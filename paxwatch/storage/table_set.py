@@ -13,8 +13,9 @@ from paxwatch.storage import paths
 
 _PART = "part"
 _WHOLE = "all"
+_MERGED = "-merged"
 
-# A part that has been appended to this often is rewritten into one folder.
+# After this many appends to a part, they are merged into one folder. No row is merged twice.
 MAX_FOLDERS_PER_PART = 32
 
 
@@ -31,9 +32,9 @@ class TableSet:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, str(folder)
-        commits = [name for name in paths.child_names(spark, self._path("commits")) if name.endswith(".json")]
-        self._version = int(commits[-1].removesuffix(".json")) if commits else 0
-        listing = json.loads(paths.read_text(spark, self._path("commits", commits[-1]))) if commits else {}
+        commits = paths.json_files(spark, self._path("commits"))
+        listing = json.loads(paths.read_text(spark, commits[-1])) if commits else {}
+        self._version: int = listing.get("version", 0)
         self._tables: dict[str, dict] = listing.get("tables", {})
         self.notes: dict[str, Any] = listing.get("notes", {})
 
@@ -66,14 +67,17 @@ class TableSet:
         for part, folders in written.items():
             parts[part] = parts.get(part, []) + folders
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": parts}
-        if scattered := [part for part, folders in parts.items() if len(folders) > MAX_FOLDERS_PER_PART]:
-            self.replace(name, self.read(name, scattered), by, scattered)
+        for part in written:
+            fresh = [folder for folder in parts[part] if _MERGED not in folder]
+            if len(fresh) > MAX_FOLDERS_PER_PART:
+                merged = self._write(name, self._read(name, [fresh]), by, _MERGED)[part]
+                parts[part] = [folder for folder in parts[part] if _MERGED in folder] + merged
         return self._read(name, written.values())
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once. Fails if another writer has committed since this object was opened."""
         self.notes |= notes
-        listing = json.dumps({"notes": self.notes, "tables": self._tables})
+        listing = json.dumps({"version": self._version + 1, "notes": self.notes, "tables": self._tables})
         paths.publish_text(self._spark, self._path("commits", f"{self._version + 1:010d}.json"), listing)
         self._version += 1
 
@@ -98,8 +102,8 @@ class TableSet:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self._spark.read.schema(schema).parquet(*(self._path(folder) for part in parts for folder in part))
 
-    def _write(self, name: str, df: DataFrame, by: Column | None) -> dict[str, list[str]]:
-        folder = f"{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, name: str, df: DataFrame, by: Column | None, suffix: str = "") -> dict[str, list[str]]:
+        folder = f"{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:8]}{suffix}"
         if by is None:
             df.write.parquet(self._path(folder))
             return {_WHOLE: [folder]}

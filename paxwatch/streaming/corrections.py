@@ -18,7 +18,7 @@ from paxwatch.schemas import CORRECTION_SCHEMA, ROUTE_MONTH
 from paxwatch.storage import paths
 from paxwatch.storage.scratch import checkpoint
 from paxwatch.storage.table_set import TableSet, touched_parts
-from paxwatch.streaming.runtime import once_per_batch, resumable
+from paxwatch.streaming.runtime import append_to_files, once_per_batch, resumable
 
 _ACTIVITY = "daily_activity"
 
@@ -44,11 +44,8 @@ def follow_statements(corrections: DataFrame, table_dir: str, interval: str | No
     """Keep the newest statement about each route month, with its number of corrections; quarantine the unusable."""
     newest = newest_statements(_each_message_once(usable_corrections(corrections)), corrections=F.count("*"))
     upserts = resumable(newest, table_dir, STATEMENTS, interval).outputMode("update")
-    set_aside = resumable(unusable_corrections(corrections), table_dir, UNUSABLE, interval).format("parquet")
-    return [
-        upserts.foreachBatch(once_per_batch(table_dir, _upsert)).start(),
-        set_aside.start(paths.join(table_dir, UNUSABLE)),
-    ]
+    set_aside = append_to_files(unusable_corrections(corrections), table_dir, UNUSABLE, interval)
+    return [upserts.foreachBatch(once_per_batch(table_dir, _upsert)).start(), set_aside.start()]
 
 
 def stored_statements(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from paxwatch.operators.cleaning import BAD_PERIOD, clean_columns, drop_reason
 from paxwatch.schemas import DELIVERY_SCHEMA, MASTER_COLUMNS, MASTER_SCHEMA, RAW_HEADERS, RAW_SCHEMA
 from paxwatch.sources.deliveries import accepted_deliveries, delivery_records, rejected_deliveries
 from paxwatch.storage import paths
-from paxwatch.streaming.runtime import resumable
+from paxwatch.streaming.runtime import append_to_files
 
 _RECORDS, _REJECTED = "records", "rejected_deliveries"
 _KEPT = "kept"
@@ -29,11 +29,11 @@ def ingest_deliveries(deliveries: DataFrame, table_dir: str, interval: str | Non
         .withColumn("as_delivered", as_delivered)
         .transform(clean_columns)
     )
-    writers = {
-        _RECORDS: resumable(records, table_dir, _RECORDS, interval).partitionBy("outcome"),
-        _REJECTED: resumable(rejected_deliveries(deliveries), table_dir, _REJECTED, interval),
-    }
-    return [writer.format("parquet").start(paths.join(table_dir, name)) for name, writer in writers.items()]
+    writers = [
+        append_to_files(records, table_dir, _RECORDS, interval).partitionBy("outcome"),
+        append_to_files(rejected_deliveries(deliveries), table_dir, _REJECTED, interval),
+    ]
+    return [writer.start() for writer in writers]
 
 
 def _records(spark: SparkSession, table_dir: str, outcome: str) -> DataFrame:

@@ -15,6 +15,8 @@ FILES_PER_BATCH = 1000
 # Changes a job's tables according to one batch.
 Update = Callable[[TableSet, DataFrame], None]
 
+_FOREIGN_FOLDER = "{} was filled by another job, or its progress folder has been replaced"
+
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream. A column that a file lacks reads as null."""
@@ -23,13 +25,26 @@ def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
 
+def _progress(table_dir: str, name: str) -> str:
+    return paths.join(table_dir, "progress", name)
+
+
 def resumable(stream: DataFrame, table_dir: str, name: str, interval: str | None) -> DataStreamWriter:
     """A writer whose progress is kept beside its tables.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", paths.join(table_dir, "progress", name)).trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", _progress(table_dir, name)).trigger(**trigger)
+
+
+def append_to_files(stream: DataFrame, table_dir: str, name: str, interval: str | None) -> DataStreamWriter:
+    """A :func:`resumable` writer to Spark's exactly-once Parquet sink, in the subfolder ``name``."""
+    sink = paths.join(table_dir, name)
+    # The sink skips the batch numbers that it has seen, so restarting the count would lose data without a sign.
+    if paths.exists(stream.sparkSession, sink) and not paths.exists(stream.sparkSession, _progress(table_dir, name)):
+        raise InputError(_FOREIGN_FOLDER.format(sink))
+    return resumable(stream, table_dir, name, interval).format("parquet").option("path", sink)
 
 
 def once_per_batch(table_dir: str, update: Update) -> Callable[[DataFrame, int], None]:
@@ -40,7 +55,7 @@ def once_per_batch(table_dir: str, update: Update) -> Callable[[DataFrame, int],
         # Batch numbers mean something only within one checkpoint, which the query's id stands for.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if tables.notes.get("query_id", query_id) != query_id:
-            raise InputError(f"{table_dir} was filled by another job, or its progress folder has been replaced")
+            raise InputError(_FOREIGN_FOLDER.format(table_dir))
         if batch_id <= tables.notes.get("batch_id", -1):
             # Stateful operators upstream still have to run, to save their state for this batch.
             batch.write.format("noop").mode("overwrite").save()

@@ -1,8 +1,7 @@
 """Indicators and alerts that follow a stream of raw records.
 
 No record is too late, so no state could ever expire, and it would grow as large as the history. It is therefore
-kept in append-only tables rather than on the executors. Each batch is totalled before it is shuffled, and writes
-in proportion to what it changed.
+kept in append-only tables rather than on the executors. Each batch is totalled before it is shuffled.
 """
 
 from dataclasses import asdict

@@ -26,7 +26,8 @@ def series(spark, records):
 
 def test_a_backfill_resumes_without_touching_finished_years(spark, awkward_dir, tmp_path):
     raw = read_raw(spark, awkward_dir)
-    with stopped_at_commit(spared=1):
+    # The run is registered and finishes one step, and is stopped at the end of its second.
+    with stopped_at_commit(spared=2):
         backfill.backfill_master(raw, tmp_path, years_per_step=3)
     finished_files = set(Path(backfill.master_path(tmp_path)).glob("year=2018/*"))
     assert backfill.read_master(spark, tmp_path).agg(F.max("year")).first()[0] == 2018
@@ -39,6 +40,13 @@ def test_a_backfill_resumes_without_touching_finished_years(spark, awkward_dir,
     assert spark.read.parquet(quarantine_path(tmp_path, BAD_PERIODS)).count() == 175
 
 
+def test_a_backfill_run_that_finishes_nothing_still_counts(spark, tmp_path):
+    raw = table(spark, history([1]))
+    assert backfill.backfill_master(raw, tmp_path, before=2019) == []
+    backfill.backfill_master(raw, tmp_path)
+    assert backfill.finished_years(spark, tmp_path) == {2019: 2}
+
+
 def assert_monitor_of(spark, table_dir, raw):
     expected = destination_monitor(traffic_master(raw))
     assert_same_rows(monitor_append.stored_monitor(spark, table_dir).drop("load_no"), expected)
@@ -66,6 +74,7 @@ def test_a_restated_or_emptied_month_revises_what_depends_on_it(spark, tmp_path,
     restated = table(spark, history(values))
     monitor_append.append_month(restated, tmp_path, month(offset))
     assert_monitor_of(spark, tmp_path, restated)
+    assert set(column(monitor_append.stored_monitor(spark, tmp_path), "load_no")) == {0}
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])

@@ -143,13 +143,26 @@ def test_four_very_unequally_spaced_shapes_give_four_clusters(spark, tmp_path, f
     assert set(column(clusters.seasonal_clusters(profile, tmp_path), "cluster_no")) == {0, 1, 2, 3}
 
 
-def test_passenger_estimates_follow_the_season_and_a_lasting_fall_in_load(spark, tmp_path):
-    passengers = [(1200 if offset % 12 == 7 else 1000) * (0.5 if offset > 60 else 1) for offset in range(68)]
-    records = traffic_master(table(spark, history(passengers)))
-    estimate = imputation.missing_passenger_estimates(records, tmp_path).first()
+@pytest.mark.parametrize(
+    "records",
+    [
+        history((1200 if offset % 12 == 7 else 1000) * (0.5 if offset > 60 else 1) for offset in range(68)),
+        history([600] * 82 + [60, 600]),
+        history([300] * 60, lsn_cie="OLD") + history([None] * 60 + [600] * 24, lsn_cie="NEW"),
+    ],
+    ids=["season and lasting fall", "one freak month", "change of carrier"],
+)
+def test_passenger_estimates_follow_what_lasts(spark, tmp_path, records):
+    estimate = imputation.missing_passenger_estimates(traffic_master(table(spark, records)), tmp_path).first()
     assert estimate.estimated_passengers == pytest.approx(600, rel=0.03)
 
 
+def test_passenger_estimates_stay_finite_beside_absurd_figures(spark, tmp_path):
+    records = traffic_master(table(spark, [record(pax="1e308")] * 2 + [record("202402"), record(pax=None, lsn_2="B")]))
+    estimates = column(imputation.missing_passenger_estimates(records, tmp_path), "estimated_passengers")
+    assert len(estimates) == 2 and np.isfinite(estimates).all()
+
+
 def test_passenger_estimates_are_close_on_the_latest_month(spark, medium_dir, tmp_path):
     rows = imputation.missing_passenger_estimates(master(spark, medium_dir), tmp_path).toPandas()
     errors = (rows["estimated_passengers"] / rows["known_passengers"] - 1).abs().dropna()

@@ -72,10 +72,11 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
         second.commit()
 
 
-def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
+def test_many_appends_are_merged_but_no_row_twice(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_set, "MAX_FOLDERS_PER_PART", 2)
     tables = TableSet(spark, tmp_path)
-    for number in range(3):
+    for number in range(7):
         assert column(tables.append("numbers", spark.range(number, number + 1)), "id") == [number]
     tables.commit()
-    assert (stored_ids(spark, tmp_path), len(tables.superseded_folders())) == ([0, 1, 2], 3)
+    assert stored_ids(spark, tmp_path) == list(range(7))
+    assert sorted(column(spark.read.parquet(*tables.superseded_folders()), "id")) == list(range(6))
