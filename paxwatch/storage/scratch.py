@@ -4,7 +4,7 @@ import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paxwatch.errors import SetupError
@@ -66,7 +66,6 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
     Spark takes an aggregate to be as large as its input, and so may shuffle or broadcast the wrong side.
     """
-    fixed = checkpoint(df)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
-    size = fixed.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(fixed) if size <= max_bytes else fixed.hint("merge")
+    measured, row_bytes = Observation(), F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    fixed = checkpoint(df.observe(measured, F.sum(row_bytes).alias("bytes")))
+    return F.broadcast(fixed) if (measured.get["bytes"] or 0) <= max_bytes else fixed.hint("merge")
