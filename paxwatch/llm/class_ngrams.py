@@ -56,6 +56,12 @@ class ClassBigramModel:
         """The number of training texts, and so of end tokens."""
         return int(self.transitions[:, BOUNDARY].sum())
 
+    def classes_of(self, texts: pa.Array) -> np.ndarray:
+        """The class of each word of some texts, seen in training or not."""
+        words = Words.split(texts)
+        ranks = words.places_in(self.frequent["word"].combine_chunks())
+        return self.classes[_units(words, ranks, self.n_placed)]
+
     def log_steps(self) -> np.ndarray:
         """For each pair of classes, log10 of the transition probability over the emission's denominator."""
         smoothed = self.transitions + self.smoothing
@@ -68,11 +74,15 @@ def _ending_units(words: Words) -> np.ndarray:
     return (words.vocabulary_hashes(_ENDING_BYTES) % np.uint64(_ENDING_GROUPS)).astype(np.int64) + 1
 
 
+def _units(words: Words, ranks: np.ndarray, n_placed: int) -> np.ndarray:
+    """The unit of each word, given the frequency rank of each vocabulary entry or -1."""
+    return np.where((ranks >= 0) & (ranks < n_placed), 1 + _ENDING_GROUPS + ranks, _ending_units(words))[words.ids]
+
+
 def _unit_bigrams(words: Words, ranks: np.ndarray, n_placed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The units before and at every token of the texts, given each vocabulary entry's rank or -1."""
-    units = np.where((ranks >= 0) & (ranks < n_placed), 1 + _ENDING_GROUPS + ranks, _ending_units(words))
+    """The units before and at every token of the texts."""
     sequence = np.full(len(words.ids) + len(words.counts) + 1, BOUNDARY)
-    sequence[np.arange(len(words.ids)) + words.rows + 1] = units[words.ids]
+    sequence[np.arange(len(words.ids)) + words.rows + 1] = _units(words, ranks, n_placed)
     return sequence[:-1], sequence[1:]
 
 
@@ -131,7 +141,7 @@ def fit_class_bigrams(
     frequent = vocabulary.orderBy(F.desc("count"), "word").limit(max(placed_words, words_in_memory)).toArrow()
     placed = frequent.slice(0, placed_words)
     n_units = 1 + _ENDING_GROUPS + len(placed)
-    bigrams = _count_bigrams(texts, pa.array(placed["word"].to_pylist(), pa.string()), n_units)
+    bigrams = _count_bigrams(texts, placed["word"].combine_chunks(), n_units)
     classes, transitions = exchange(bigrams, n_units, n_classes, rounds)
 
     by_ending = vocabulary.groupBy("ending").count().toArrow()

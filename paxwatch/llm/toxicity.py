@@ -69,15 +69,23 @@ def graded_examples(docs: DataFrame, grades: DataFrame, max_rows: int) -> DataFr
 def telling_words(examples: DataFrame, max_words: int) -> DataFrame:
     """The words whose presence goes most clearly with the grade: ``word``, ``documents``, ``mean_grade``, ``trend``.
 
-    ``trend`` is in standard errors, and positive where documents with the word are graded higher than the rest.
+    ``trend`` is in standard errors, at the threshold that the word separates best, so that a word of a middle grade
+    shows too. It is positive where documents with the word are graded higher than the rest.
     """
-    mean, deviation = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    sizes = dict(examples.groupBy("grade").count().collect())
+    trends = [F.lit(0.0)]
+    for grade in sorted(sizes)[1:]:
+        usual = sum(size for other, size in sizes.items() if other >= grade) / sum(sizes.values())
+        excess = F.count_if(F.col("grade") >= grade) - usual * F.count("*")
+        trends.append(excess / F.sqrt(F.count("*") * usual * (1 - usual)))
+    clearest = F.array_max(F.array(*(F.struct(F.abs(trend), trend.alias("trend")) for trend in trends)))["trend"]
+
     present = F.explode(map_texts(F.lower("text"), _distinct_words, "array<string>")).alias("word")
-    counted = examples.select(present, "grade").groupBy("word")
-    by_word = counted.agg(F.count("*").alias("documents"), F.avg("grade").alias("mean_grade"))
-    trend = (F.col("mean_grade") - (mean or 0.0)) * F.sqrt("documents") / (deviation or 1.0)
+    by_word = examples.select(present, "grade").groupBy("word").agg(
+        F.count("*").alias("documents"), F.avg("grade").alias("mean_grade"), clearest.alias("trend")
+    )
     clear = (F.col("documents") >= _LEAST_DOCUMENTS) & (F.abs("trend") >= _LEAST_TREND)
-    return by_word.withColumn("trend", trend).where(clear).orderBy(F.abs("trend").desc(), "word").limit(max_words)
+    return by_word.where(clear).orderBy(F.abs("trend").desc(), "word").limit(max_words)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -117,7 +125,7 @@ def fit_cumulative_link(
 
 
 def fit_severity(
-    docs: DataFrame, grades: DataFrame, max_rows: int = 40_000, max_words: int = 1000, penalty: float = 0.5
+    docs: DataFrame, grades: DataFrame, max_rows: int = 40_000, max_words: int = 2000, penalty: float = 0.15
 ) -> SeverityModel:
     """Learn from a table of ``doc_id`` and ``grade``: whole numbers, 0 for harmless, as many as there are.
 
