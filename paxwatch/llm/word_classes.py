@@ -47,7 +47,8 @@ def move_gains(transitions: np.ndarray, home: int, after: np.ndarray, before: np
     # Both sums took the diagonal cell by itself, but it receives all three counts at once.
     within = rest.diagonal()
     gains += rise(within, after + before + loops) - rise(within, after) - rise(within, before)
-    gains -= rise(rest.sum(axis=1), after.sum() + loops) + rise(rest.sum(axis=0), before.sum() + loops)
+    # The word's neighbours stay in their classes' totals wherever it goes.
+    gains -= rise(rest.sum(axis=1) + before, after.sum() + loops) + rise(rest.sum(axis=0) + after, before.sum() + loops)
     return gains - gains[home]
 
 
