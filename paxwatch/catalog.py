@@ -17,7 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules."""
+    """The public functions that the query modules define."""
     return {
         name: function
         for module in (monitoring, intake, jobs, quality, analytics, models, steps)

@@ -13,8 +13,8 @@ class BadPeriodError(InputError):
     """A strict run met records whose period is not a valid YYYYMM."""
 
 
-class RejectedArchiveError(InputError):
-    """A strict run met an archive that is unreadable or malformed, has no CSV or lacks required headers."""
+class RejectedFileError(InputError):
+    """A strict run met a file that is skipped, unreadable or malformed, has no CSV or lacks required headers."""
 
 
 class MissingExportError(FileNotFoundError):
@@ -23,3 +23,7 @@ class MissingExportError(FileNotFoundError):
 
 class SetupError(RuntimeError):
     """The Spark session lacks a setting that jobs need."""
+
+
+class StorageError(Exception):
+    """The storage failed while a file was read. That says nothing about the file, so the task is tried again."""

@@ -18,11 +18,21 @@ def period_start(period: Column) -> Column:
     return F.when(is_valid_period(period), first_day)
 
 
+def period_of(date: Column | str) -> Column:
+    """A date's period as raw records write it."""
+    return F.date_format(date, "yyyyMM")
+
+
 def month_number(date: Column | str) -> Column:
     """Months since January of year 0, so that consecutive months differ by 1."""
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def month_start(number: Column) -> Column:
+    """The first day of the month with this :func:`month_number`."""
+    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, F.lit(12)) + 1, F.lit(1))
+
+
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """Whole calendar months from one date to another."""
     return month_number(later) - month_number(earlier)

@@ -17,7 +17,8 @@ def number(column: str) -> str:
 def title(column: str) -> str:
     """Text with every run of letters capitalised."""
     runs = rf"regexp_extract_all({column}, '\p{{L}}+|\P{{L}}+')"
-    return f"coalesce(array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), ''), '')"
+    capitalised = r"CASE WHEN regexp_matches(run, '\p{L}') THEN upper(run[1]) || lower(run[2:]) ELSE run END"
+    return f"coalesce(array_to_string(list_transform({runs}, lambda run: {capitalised}), ''), '')"
 
 
 def _with_zero_base(formula: str, value: str, base: str) -> str:

@@ -6,16 +6,27 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_WITH_TRAILER = r"\p{L}+\P{L}*|\P{L}+"
+_LETTERS_OR_OTHERS = r"\p{L}+|\P{L}+"
+
+
+def _capitalised(run: Column) -> Column:
+    """``initcap`` is slow, so it is left to the runs that start with a letter beyond ASCII."""
+    first, code = run.substr(1, 1), F.ascii(run).bitwiseOR(0x20)
+    plain = F.concat(F.upper(first), F.substr(F.lower(run), F.lit(2)))
+    return F.when(code.between(ord("a"), ord("z")), plain).when(first.rlike(r"\p{L}"), F.initcap(run)).otherwise(run)
 
 
 def title_case(text: Column) -> Column:
-    """Capitalise every run of letters: ``Côte D'Ivoire``, ``Etats-Unis``.
+    """Capitalise every run of letters and leave all else as it is: ``Côte D'Ivoire``, ``Etats-Unis``.
 
     ``initcap`` alone starts a word only after a space.
     """
-    words = F.regexp_extract_all(text, F.lit(_WORD_WITH_TRAILER), 0)
-    return F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_LETTERS_OR_OTHERS), 0), _capitalised), "")
+
+
+def fold_case(text: Column) -> Column:
+    """A cheap form that a text shares with its :func:`title_case`."""
+    return F.upper(F.lower(text))
 
 
 def relabel(code: Column, labels: Mapping[str, str]) -> Column:

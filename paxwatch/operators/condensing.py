@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import sums
 from paxwatch.functions.periods import period_start
+from paxwatch.functions.text import fold_case
 from paxwatch.operators import cleaning
 from paxwatch.schemas import RAW_DIMENSIONS, RAW_MEASURES, REQUIRED_COLUMNS, ROUTE
+from paxwatch.storage.scratch import broadcast_if_small
 
 _RECORDS, _FIRST_DATE, _LAST_DATE = "_records", "_first_date", "_last_date"
 
@@ -45,12 +47,29 @@ def master_by_year(raw: DataFrame) -> DataFrame:
     return labelled.withColumnRenamed("date", _FIRST_DATE).drop("anmois", "month", "first", "last")
 
 
-def reported_months(raw: DataFrame) -> DataFrame:
-    """Just the months and segments of the master."""
-    merged = _typed_records(raw).groupBy("anmois", "lsn_seg").agg(F.count("*").alias(_RECORDS))
+def _by_segment_month(raw: DataFrame, *also: str) -> DataFrame:
+    merged = cleaning.fill_measures(_typed_records(raw).groupBy("anmois", "lsn_seg", *also).agg(*_totals()))
     return cleaning.segment_label(cleaning.date_parts(cleaning.period_to_date(merged, strict=False)))
 
 
+def master_by_destination(raw: DataFrame) -> DataFrame:
+    """The master summed for each month, segment and destination; it has no origin or continent."""
+    merged = cleaning.fill_dimensions(_by_segment_month(raw, "lsn_2"), ["lsn_2"])
+    return cleaning.title_case(merged, {"destination": "lsn_2"})
+
+
+def reported_months(raw: DataFrame) -> DataFrame:
+    """The master summed for each month and segment. Figures are read only if they are used."""
+    return _by_segment_month(raw)
+
+
+def records_to(raw: DataFrame, destinations: DataFrame) -> DataFrame:
+    """All raw records of the listed cleaned destinations, and of any that differ from them only in case."""
+    wanted = broadcast_if_small(destinations.select(fold_case(F.col("destination")).alias("_folded")))
+    name = F.coalesce("lsn_2", F.lit(cleaning.UNSPECIFIED))
+    return raw.join(wanted, fold_case(name) == F.col("_folded"), "left_semi")
+
+
 def record_count(master: DataFrame) -> Column:
     """An aggregate that counts the raw records behind rows of the master or of a stand-in."""
     return F.sum(_RECORDS) if _RECORDS in master.columns else F.count("*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.operators.cleaning import drop_reason, traffic_master
-from paxwatch.operators.monitor import alert_changes
+from paxwatch.operators.monitor import alert_changes, calendar_monitor
 from paxwatch.operators.ordering import in_sequence
 from paxwatch.operators.series import recent_years
 from paxwatch.schemas import MEASURES, ROUTE, ROUTE_MONTH, ROUTE_SORT_KEY
@@ -20,12 +20,12 @@ def _has_known_kind() -> Column:
     return F.coalesce(F.col("change_kind").isin(SET, DELETE), F.lit(False))
 
 
-def usable_corrections(corrections: DataFrame) -> DataFrame:
-    """Cleaned statements about route months. A deletion has null measures; copies of a message stay."""
+def usable_corrections(corrections: DataFrame, *also: str) -> DataFrame:
+    """Cleaned statements about route months, with any further columns. A deletion has null measures; copies stay."""
     is_deleted = F.col("change_kind") == DELETE
     cleaned = traffic_master(corrections.where(_has_known_kind()))
     stated = {"is_deleted": is_deleted} | {name: F.when(~is_deleted, F.col(name)) for name in MEASURES}
-    return cleaned.withColumns(stated).select(*ROUTE_MONTH, *_STATEMENT)
+    return cleaned.withColumns(stated).select(*ROUTE_MONTH, *_STATEMENT, *also)
 
 
 def unusable_corrections(corrections: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def correction_alert_impact(routes: DataFrame, corrections: DataFrame, rules: Al
     """
     newest = checkpoint(newest_statements(recent_years(usable_corrections(corrections), rules.first_year)))
     before = checkpoint(uncorrected(routes).join(newest.select(*ROUTE).distinct(), list(ROUTE)))
-    return alert_changes(before, apply_statements(before, newest), rules)
+    return alert_changes(calendar_monitor(before, rules), calendar_monitor(apply_statements(before, newest), rules))

@@ -1,6 +1,6 @@
 """Totals by segment and by route, and the executive summary of the latest month."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_SOURCE, SourceInfo
@@ -52,10 +52,14 @@ def year_coverage(master: DataFrame) -> DataFrame:
     return master.agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
 
 
+def covered_years() -> Column:
+    """An aggregate for a table's span of years, such as ``1990-2024``."""
+    return F.concat_ws("-", F.min("year"), F.max("year"))
+
+
 def attach_coverage(df: DataFrame, master: DataFrame) -> DataFrame:
-    """Stamp every row with the master's span of years, such as ``1990-2024``."""
-    span = year_coverage(master).select(F.concat_ws("-", "first_year", "last_year"))
-    return df.withColumn("covered_years", span.scalar())
+    """Stamp every row with the master's span of years."""
+    return df.withColumn("covered_years", master.agg(covered_years()).scalar())
 
 
 def provenance_columns(df: DataFrame, label: str, updated_at: str, url: str) -> DataFrame:
@@ -70,14 +74,15 @@ def month_label(df: DataFrame) -> DataFrame:
     return df.withColumn("latest_data_month", month_text("date"))
 
 
+def stamp_summary(latest: DataFrame, years: Column, source: SourceInfo = DEFAULT_SOURCE) -> DataFrame:
+    """Add to a month's indicators their source, the month as text and the years covered."""
+    stamped = provenance_columns(latest, source.label, source.updated_at, source.url)
+    return month_label(stamped).withColumn("covered_years", years)
+
+
 def executive_summary(master: DataFrame, monthly: DataFrame, source: SourceInfo = DEFAULT_SOURCE) -> DataFrame:
     """The latest month's indicators with their source and the years covered.
 
     Only the dates of ``master`` are read. The monthly table has the same ones and can stand in once it is stored.
     """
-    return (
-        align_to_latest(monthly, master)
-        .transform(provenance_columns, source.label, source.updated_at, source.url)
-        .transform(month_label)
-        .transform(attach_coverage, master)
-    )
+    return stamp_summary(align_to_latest(monthly, master), master.agg(covered_years()).scalar(), source)

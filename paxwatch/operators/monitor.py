@@ -131,14 +131,11 @@ def latest_alerts(monitor: DataFrame, anchor: DataFrame | None = None) -> DataFr
     return alerts_by_severity(latest.where(is_watched()).hint("rebalance"))
 
 
-def alert_changes(before: DataFrame, after: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """The calendar alerts that are ``raised``, ``withdrawn`` or ``reworded`` from one route series to another."""
-
-    def monitored(routes: DataFrame, side: str) -> DataFrame:
-        state = F.struct("passengers", "alert_reason", is_watched().alias("watched"))
-        return calendar_monitor(routes, rules).select(*ROUTE_MONTH, state.alias(side))
-
-    both = monitored(before, "old").join(monitored(after, "new"), [*ROUTE_SORT_KEY, "date"], "full")
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The alerts that are ``raised``, ``withdrawn`` or ``reworded`` from one calendar monitor to another."""
+    state = F.struct("passengers", "alert_reason", is_watched().alias("watched"))
+    old, new = before.select(*ROUTE_MONTH, state.alias("old")), after.select(*ROUTE_MONTH, state.alias("new"))
+    both = old.join(new, [*ROUTE_SORT_KEY, "date"], "full")
     was, now = F.col("old.watched").eqNullSafe(True), F.col("new.watched").eqNullSafe(True)
     impact = (
         F.when(now & ~was, "raised")

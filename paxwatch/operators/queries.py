@@ -4,47 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES
+from paxwatch.functions.periods import period_of
 from paxwatch.operators import cleaning, indicators, monitor, reports, selections, series
-from paxwatch.operators.condensing import master_by_month, master_by_year, reported_months
+from paxwatch.operators.condensing import master_by_month, reported_months
+from paxwatch.operators.folder_tables import alerts, destination_master, monitor_of_destinations
 from paxwatch.schemas import MONTHLY_COLUMNS
 from paxwatch.sources.tables import read_raw
-from paxwatch.storage.scratch import checkpoint
-
-
-def master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned records."""
-    return cleaning.traffic_master(read_raw(spark, data_dir))
-
-
-def yearly_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned records, summed within each year."""
-    return master_by_year(read_raw(spark, data_dir))
-
-
-def monitored_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months and segments of the monitor, without computing it."""
-    return series.recent_years(reported_months(read_raw(spark, data_dir)))
+from paxwatch.storage.scratch import checkpoint, measured_broadcast
 
 
 def monthly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, destination count and growth for each month and segment."""
-    return indicators.monthly_indicators(master(spark, data_dir))
+    return indicators.monthly_indicators(destination_master(spark, data_dir))
 
 
 def calendar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly indicators with growth on the same calendar month, even across gaps."""
-    return indicators.monthly_indicators(master(spark, data_dir), alignment="calendar")
+    return indicators.monthly_indicators(destination_master(spark, data_dir), alignment="calendar")
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's indicators with their source and the years covered."""
-    records = master(spark, data_dir)
-    totals = checkpoint(series.segment_yoy(indicators.segment_month_totals(records)))
+    raw = read_raw(spark, data_dir)
+    with_growth = series.segment_yoy(indicators.segment_month_totals(reported_months(raw).repartition("segment_label")))
+    totals, span = measured_broadcast(with_growth, period=period_of(F.max("date")), years=indicators.covered_years())
     # Only the latest month is shown, so only its destinations are labelled and counted.
-    period = totals.agg(F.date_format(F.max("date"), "yyyyMM")).first()[0]
-    destinations = indicators.distinct_destinations(records.where(F.col("anmois") == F.lit(period)))
-    latest = totals.join(destinations, list(indicators.SEGMENT_MONTH)).select(*MONTHLY_COLUMNS)
-    return indicators.executive_summary(totals, latest)
+    records = cleaning.traffic_master(raw.where(F.col("anmois") == F.lit(span["period"])))
+    latest = indicators.distinct_destinations(records).join(totals, list(indicators.SEGMENT_MONTH))
+    return indicators.stamp_summary(latest.select(*MONTHLY_COLUMNS), F.lit(span["years"]))
 
 
 def route_series(spark: SparkSession, data_dir: str, min_year: int | None = None) -> DataFrame:
@@ -62,14 +49,10 @@ def calendar_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.calendar_monitor(route_series(spark, data_dir, DEFAULT_RULES.first_year))
 
 
-def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes to watch in the latest month."""
-    return monitor.latest_alerts(destination_monitor(spark, data_dir), monitored_months(spark, data_dir))
-
-
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes to watch in the latest month, ranked by severity."""
-    return monitor.with_severity_rank(alerts(spark, data_dir))
+    # A sort runs its input twice, first to sample it. Gathering the few alerts spares the monitor a second run.
+    return monitor.with_severity_rank(alerts(spark, data_dir).hint("rebalance"))
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,25 +61,29 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_report(months, monitor.latest_alerts(destination_monitor(spark, data_dir), months))
 
 
-def _selection_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selections.selection_members(reported_months(read_raw(spark, data_dir)))
-
-
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest routes of the latest month, for every dashboard choice."""
-    members = _selection_members(spark, data_dir)
-    return selections.selection_top_destinations(members, destination_monitor(spark, data_dir))
+    """The busiest routes of the latest month, for every dashboard choice.
+
+    They are picked from those months' records alone, and only their histories are then compared with last year.
+    """
+    raw = read_raw(spark, data_dir)
+    choices = selections.selection_choices(reported_months(raw))
+    members, shown = measured_broadcast(choices, periods=F.collect_set(period_of("date")))
+    latest = indicators.route_month_totals(cleaning.traffic_master(raw.where(F.col("anmois").isin(shown["periods"]))))
+    winners = selections.busiest_of_each_choice(members, latest)
+    return selections.selection_top_destinations(members, monitor_of_destinations(raw, winners))
 
 
 def alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes to watch, busiest first, for every dashboard choice."""
-    members = _selection_members(spark, data_dir)
-    return selections.selection_alerts(members, monitor.latest_alerts(destination_monitor(spark, data_dir), members))
+    members = selections.selection_members(reported_months(read_raw(spark, data_dir)))
+    return selections.selection_alerts(members, alerts(spark, data_dir))
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly passengers of the international and national segments."""
-    return reports.trend_series(monthly_indicators(spark, data_dir), reports.CHARTED_SEGMENTS)
+    months = reported_months(read_raw(spark, data_dir)).repartition("segment_label")
+    return reports.trend_series(indicators.segment_month_totals(months), reports.CHARTED_SEGMENTS)
 
 
 def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

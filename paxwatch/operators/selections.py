@@ -1,11 +1,10 @@
 """The dashboard's tables for every segment choice at once, so that the page only has to filter them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxwatch.operators import reports
 from paxwatch.operators.ordering import top_per_group, with_row_number
-from paxwatch.operators.series import latest_date
 from paxwatch.storage.scratch import broadcast_if_small
 
 # The name of the choice that covers all segments.
@@ -14,18 +13,26 @@ ALL_SEGMENTS = "Tous"
 SELECTION = ("option_no", "selection")
 
 
-def selection_members(monthly: DataFrame) -> DataFrame:
+def selection_choices(monthly: DataFrame) -> DataFrame:
     """One row for each choice and segment in it, with the choice's latest ``date``.
 
     Option 0 holds all segments; the others hold one each. A segment is thus in exactly two rows, and joining a
     table to this one at most doubles it. Only ``segment_label`` and ``date`` of the input are read.
     """
+    # One task numbers the choices: it receives a single row for each entry of the dashboard's list.
     latest = monthly.groupBy("segment_label").agg(F.max("date").alias("date"))
-    own = with_row_number(latest, "option_no", ["segment_label"]).select(
-        F.col("option_no").cast("int"), F.col("segment_label").alias("selection"), "segment_label", "date"
+    the_list = Window.partitionBy(F.lit(0))
+    numbered = latest.withColumns(
+        {"option_no": F.row_number().over(the_list.orderBy("segment_label")), "last": F.max("date").over(the_list)}
     )
-    overall = own.withColumns({"option_no": F.lit(0), "selection": F.lit(ALL_SEGMENTS), "date": latest_date(own)})
-    return broadcast_if_small(overall.unionByName(own))
+    own = F.struct("option_no", F.col("segment_label").alias("selection"), "date")
+    overall = F.struct(F.lit(0).alias("option_no"), F.lit(ALL_SEGMENTS).alias("selection"), F.col("last").alias("date"))
+    return numbered.select("segment_label", F.inline(F.array(overall, own)))
+
+
+def selection_members(monthly: DataFrame) -> DataFrame:
+    """The :func:`selection_choices`, computed once for several joins."""
+    return broadcast_if_small(selection_choices(monthly))
 
 
 def _all_months(df: DataFrame, members: DataFrame) -> DataFrame:
@@ -48,10 +55,14 @@ def selection_trends(members: DataFrame, monthly: DataFrame) -> DataFrame:
     return _all_months(monthly, members).select(*SELECTION, "segment_label", "date", "passengers")
 
 
+def busiest_of_each_choice(members: DataFrame, totals: DataFrame, k: int = reports.TOP_DESTINATIONS) -> DataFrame:
+    """The ``k`` busiest route totals in the latest month of each choice, numbered as ``place``."""
+    return top_per_group(_latest_month(totals, members), "place", reports.busiest_first(), ["option_no"], k)
+
+
 def selection_top_destinations(members: DataFrame, monitor: DataFrame, k: int = reports.TOP_DESTINATIONS) -> DataFrame:
     """The ``k`` busiest monitor rows in the latest month of each choice."""
-    ranked = top_per_group(_latest_month(monitor, members), "place", reports.busiest_first(), ["option_no"], k)
-    return ranked.select(
+    return busiest_of_each_choice(members, monitor, k).select(
         *SELECTION,
         "place",
         "date",

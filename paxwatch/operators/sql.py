@@ -108,8 +108,8 @@ def route_series_of(master: str) -> str:
     return f"SELECT date, {ROUTE}, count(*) AS records, {MEASURE_SUMS} FROM {master} GROUP BY ALL"
 
 
-def alert_changes_of(routes: str) -> str:
-    """How the calendar alerts of a route series differ from those of the raw records."""
+def alert_changes_of(before: str, routes: str) -> str:
+    """How the calendar alerts of a route series differ from those of an earlier monitor."""
     return f"""
 SELECT date, {ROUTE},
        CASE WHEN b.alert_level = 'watch' AND a.alert_level IS DISTINCT FROM 'watch' THEN 'raised'
@@ -117,7 +117,7 @@ SELECT date, {ROUTE},
             WHEN a.alert_level = 'watch' AND a.alert_reason <> b.alert_reason THEN 'reworded' END AS impact,
        a.passengers AS old_passengers, b.passengers AS new_passengers,
        a.alert_reason AS old_reason, b.alert_reason AS new_reason
-FROM ({CALENDAR_MONITOR}) a FULL JOIN ({calendar_monitor_of(routes)}) b USING (date, {ROUTE})
+FROM ({before}) a FULL JOIN ({calendar_monitor_of(routes)}) b USING (date, {ROUTE})
 WHERE impact IS NOT NULL"""
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paxwatch.config import DEFAULT_RULES, DEFAULT_SOURCE
-from paxwatch.operators import cleaning, combining, indicators, monitor, queries, reports, series
+from paxwatch.operators import cleaning, combining, folder_tables, indicators, monitor, queries, reports, series
 from paxwatch.operators.condensing import master_by_month
 from paxwatch.sources.deliveries import delivery_records
 from paxwatch.sources.tables import DELIVERIES, read_raw, read_table
@@ -69,17 +69,17 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master rows of the monitored years."""
-    return series.recent_years(queries.master(spark, data_dir))
+    return series.recent_years(folder_tables.master(spark, data_dir))
 
 
 def segment_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic for each month and segment."""
-    return indicators.segment_month_totals(queries.master(spark, data_dir))
+    return indicators.segment_month_totals(folder_tables.master(spark, data_dir))
 
 
 def distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations reported in each month and segment."""
-    return indicators.distinct_destinations(queries.master(spark, data_dir))
+    return indicators.distinct_destinations(folder_tables.master(spark, data_dir))
 
 
 def segment_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def segment_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last year of the master."""
-    return indicators.year_coverage(queries.master(spark, data_dir))
+    return indicators.year_coverage(folder_tables.master(spark, data_dir))
 
 
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def month_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment totals stamped with the master's span of years."""
-    return indicators.attach_coverage(segment_month_totals(spark, data_dir), queries.master(spark, data_dir))
+    return indicators.attach_coverage(segment_month_totals(spark, data_dir), folder_tables.master(spark, data_dir))
 
 
 def format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,4 +200,4 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The static report's headline figures."""
     monthly = checkpoint(queries.monthly_indicators(spark, data_dir))
     summary = indicators.executive_summary(monthly, monthly)
-    return reports.overview_kpis(monthly, queries.alerts(spark, data_dir), summary)
+    return reports.overview_kpis(monthly, folder_tables.alerts(spark, data_dir), summary)

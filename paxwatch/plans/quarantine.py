@@ -10,9 +10,9 @@ from paxwatch.storage.scratch import write_table
 BAD_PERIODS = "bad_periods"
 
 
-def quarantine_path(out_dir: str, name: str) -> str:
-    """Where a job with this output folder keeps one kind of unusable input."""
-    return paths.join(out_dir, "quarantine", name)
+def quarantine_path(out_dir: str, *name: str) -> str:
+    """Where a job with this output folder keeps unusable input, or one named kind of it."""
+    return paths.join(out_dir, "quarantine", *name)
 
 
 def set_aside(df: DataFrame, out_dir: str, name: str) -> DataFrame:

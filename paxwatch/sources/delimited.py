@@ -1,87 +1,21 @@
-"""Reading delimited texts, each by its own header, from a table or from a folder of files."""
+"""Reading a folder of delimited files, each by its own header."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxwatch.functions.delimited import header_names, null_if_missing, split_cells, split_records
-from paxwatch.schemas import RAW_HEADERS, REQUIRED_HEADERS
-from paxwatch.sources import files
+from paxwatch.schemas import RAW_HEADERS
+from paxwatch.sources import intake
+from paxwatch.sources.blocks import TEXT
+from paxwatch.sources.files import LARGE_FILE_BYTES, list_files
 from paxwatch.storage import paths
 
 
-def missing_headers(header: Column) -> Column:
-    """The required headers that are not among the given names, in their standard order."""
-    return F.array_except(F.lit(list(REQUIRED_HEADERS)), header)
-
-
-def _once(value: Column) -> Column:
-    """The value, as the output of a generator: the optimiser then cannot repeat its work in every later use."""
-    return F.explode(F.array(value))
-
-
-def _record_texts(texts: DataFrame, headers: Mapping[str, str], sep: str) -> DataFrame:
-    """One row for each record below the header, with the positions of the wanted headers in its text."""
-    content = F.col("content")
-    positions = F.transform(
-        F.lit(list(headers.values())), lambda name: (F.array_position("_header", name) - 1).cast("int")
-    )
-    return (
-        texts.withColumn("_header", _once(header_names(content, sep)))
-        .withColumn("_positions", positions)
-        .select("*", F.posexplode(split_records(content, sep)).alias("_line", "_record"))
-        .where(F.col("_line") > 0)
-        .drop("content", "_header")
-    )
-
-
-def parse_records(
-    texts: DataFrame, headers: Mapping[str, str] = RAW_HEADERS, sep: str = ";", large_bytes: int | None = None
-) -> DataFrame:
-    """Replace the ``content`` column, a whole headed text, by one row for each of its records.
-
-    Cells stay untrimmed text, and are null where the header or cell is absent or holds a missing-value token.
-    Other input columns pass through.
-
-    Args:
-        headers: Each output column with the header it is read from.
-        large_bytes: The records of longer texts are spread over the cluster before they are split into cells.
-    """
-    if large_bytes is None:
-        records = _record_texts(texts, headers, sep)
-    else:
-        is_large = F.octet_length("content") > large_bytes
-        spread = _record_texts(texts.where(is_large), headers, sep).repartition("_line")
-        records = _record_texts(texts.where(~is_large), headers, sep).unionByName(spread)
-
-    kept = [name for name in texts.columns if name != "content"]
-    aligned = F.transform("_positions", lambda position: null_if_missing(F.get("_cells", position)))
-    return (
-        records.withColumn("_cells", _once(split_cells(F.col("_record"), sep)))
-        .withColumn("_aligned", _once(aligned))
-        .select(*kept, *(F.col("_aligned")[index].alias(name) for index, name in enumerate(headers)))
-    )
-
-
 def source_lineage(scan: DataFrame, folder: str) -> DataFrame:
     """Tag each row of a file scan with ``source_file``, the path of its file below ``folder``."""
-    prefix = paths.qualified(scan.sparkSession, folder).rstrip("/") + "/"
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    below = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
-    return scan.withColumn("source_file", F.coalesce(below, F.substring_index(path, "/", -1)))
-
-
-def _large_file_blocks(large: DataFrame, sep: str) -> DataFrame:
-    """Stream each large file as blocks, and spread these so that many tasks share the parsing."""
-
-    def blocks_of(file: dict) -> Iterator[dict]:
-        with files.open_uri(file["uri"]) as stream:
-            for block in files.text_blocks(stream, sep):
-                yield {"source_file": file["source_file"], "content": block}
-
-    listed = large.select("source_file", F.col("_metadata.file_path").alias("uri"))
-    return files.expand_to_blocks(listed, blocks_of, "source_file string, content string").hint("rebalance")
+    return scan.withColumn("source_file", intake.name_below(paths.qualified(scan.sparkSession, folder), path))
 
 
 def delimited_scan(
@@ -89,19 +23,19 @@ def delimited_scan(
     source: str | list[str],
     sep: str = ";",
     headers: Mapping[str, str] = RAW_HEADERS,
-    large_bytes: int = files.LARGE_FILE_BYTES,
+    large_bytes: int = LARGE_FILE_BYTES,
+    report_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Every record of every ``.csv`` file below a folder, as text aligned by header and tagged with its file.
 
-    ``source`` may also be one file, or a list of files and folders, which are named from their common parent.
-    Files up to ``large_bytes`` never leave the JVM. Larger ones are first cut into blocks.
+    ``source`` may also be one file, whatever it is called, or a list of files and folders, which are named from
+    their common parent. A file that is not UTF-8 gives no rows. Such files, skipped ones and those with an unclosed
+    quote are all listed by ``intake.report_problems``, or fail a ``strict`` scan.
     """
     locations = source if isinstance(source, list) else [source]
-    folder = paths.common_parent(spark, locations)
-    listing = source_lineage(files.list_files(spark, locations, "*.csv"), folder)
-    is_large = files.is_streamed(spark, locations[0], large_bytes)
-    text = F.coalesce(F.try_validate_utf8("content"), F.raise_error(F.concat("source_file", F.lit(" is not UTF-8"))))
-    texts = listing.where(~is_large).select("source_file", text.alias("content"))
-    if listing.where(is_large).count():
-        texts = texts.unionByName(_large_file_blocks(listing.where(is_large), sep))
-    return parse_records(texts, headers, sep)
+    name = intake.name_below(paths.common_parent(spark, locations), F.col("path"))
+    listing, kind = list_files(spark, locations), intake.kind_by_name(".csv", TEXT)
+    opened = intake.Intake.of(intake.listed_blocks(listing, name, kind, sep, large_bytes), headers, sep)
+    problems = intake.report_problems(opened.unread().union(opened.unclosed_quotes()), report_dir, strict)
+    return opened.records(problems).select(F.col("file").alias("source_file"), *headers)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxwatch.functions.delimited import BYTE_ORDER_MARK, header_names, split_records
+from paxwatch.functions.delimited import BYTE_ORDER_MARK, ends_inside_quotes, header_names, split_records
 from paxwatch.schemas import REQUIRED_HEADERS
-from paxwatch.sources.delimited import missing_headers, parse_records
 from paxwatch.sources.files import LARGE_FILE_BYTES
+from paxwatch.sources.intake import UNCLOSED_QUOTE
+from paxwatch.sources.parsing import missing_headers, parse_records
 
 
 def missing_required() -> Column:
@@ -24,6 +25,21 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("missing_required", missing_required()).where(F.col("missing_required") != "")
 
 
+def unclosed_quotes(deliveries: DataFrame) -> DataFrame:
+    """The deliveries whose last records were taken for one cell, as problems whose ``detail`` is the ``file_id``."""
+    return deliveries.where(ends_inside_quotes(F.col("content"))).select(
+        F.col("file_path").alias("file"),
+        F.lit(UNCLOSED_QUOTE).alias("status"),
+        F.col("file_id").cast("string").alias("detail"),
+    )
+
+
+def newest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The ``delivered_at`` and ``file_id`` of each path's last delivery."""
+    newest = F.max(F.struct("delivered_at", "file_id")).alias("newest")
+    return deliveries.groupBy("file_path").agg(newest).select("file_path", "newest.*")
+
+
 def delivery_records(deliveries: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The raw records of deliveries, with their ``file_id`` and their path as ``source_file``."""
     texts = deliveries.select("file_id", F.col("file_path").alias("source_file"), "content")

@@ -1,7 +1,7 @@
 """Small file operations through Hadoop, so that they work on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from os.path import commonprefix
 from urllib.parse import urlsplit
 
@@ -54,6 +54,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and length of each file at or below a path, one at a time."""
+    file_system, location = _locate(spark, path)
+    found = file_system.listFiles(location, True)
+    while found.hasNext():
+        status = found.next()
+        yield status.getPath().toString(), status.getLen()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, also between file systems."""
+    source_system, source_location = _locate(spark, source)
+    file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
+    file_util.copy(source_system, source_location, *_locate(spark, target), False, source_system.getConf())
+
+
 def json_files(spark: SparkSession, folder: str) -> list[str]:
     """The sorted paths of the JSON files in a folder."""
     return [join(folder, name) for name in child_names(spark, folder) if name.endswith(".json")]

@@ -4,7 +4,7 @@ import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paxwatch.errors import SetupError
@@ -47,12 +47,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured_checkpoint(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """A :func:`checkpoint`, and named aggregates over its rows that the same job computes."""
+    observation = Observation()
+    fixed = checkpoint(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return fixed, observation.get
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def counted_table(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """As :func:`write_table`, with the number of rows written."""
+    observation = Observation()
+    return write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), path), observation.get["rows"]
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once into scratch Parquet.
 
@@ -61,11 +74,16 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, new_folder(df.sparkSession, label))
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def measured_broadcast(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """As :func:`broadcast_if_small`, with named aggregates that the same job computes."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    fixed, figures = measured_checkpoint(df, _bytes=F.sum(row_bytes), **aggregates)
+    return F.broadcast(fixed) if (figures.pop("_bytes") or 0) <= MAX_BROADCAST_BYTES else fixed.hint("merge"), figures
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a summary table once and measure it: joins broadcast it if it is small, and sort-merge it if not.
 
     Spark takes an aggregate to be as large as its input, and so may shuffle or broadcast the wrong side.
     """
-    measured, row_bytes = Observation(), F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
-    fixed = checkpoint(df.observe(measured, F.sum(row_bytes).alias("bytes")))
-    return F.broadcast(fixed) if (measured.get["bytes"] or 0) <= max_bytes else fixed.hint("merge")
+    return measured_broadcast(df)[0]

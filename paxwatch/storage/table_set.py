@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ _MERGED = "-merged"
 # After this many appends to a part, they are merged into one folder. No row is merged twice.
 MAX_FOLDERS_PER_PART = 32
 
+# Parts of a table that is divided by hash. A large table should be created with thousands.
+BUCKETS = 64
+
 
 class TableSet:
     """The tables in a job's folder as of its last finished load.
@@ -41,16 +44,20 @@ class TableSet:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def require(self, name: str) -> None:
+        """Fail clearly if a table is not there."""
+        if name not in self:
+            raise FileNotFoundError(f"{self._folder} holds no finished table {name!r}")
+
     def parts(self, name: str) -> list[str]:
         """The sorted names of a table's parts."""
         return sorted(self._parts(name))
 
     def read(self, name: str, parts: Iterable | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table, or only some of its parts. If it does not exist yet, an empty table ``like`` the given one."""
-        if name not in self:
-            if like is None:
-                raise FileNotFoundError(f"{self._folder} holds no finished table {name!r}")
+        if name not in self and like is not None:
             return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema))
+        self.require(name)
         stored = self._parts(name)
         wanted = stored if parts is None else map(str, parts)
         return self._read(name, [stored[part] for part in wanted if part in stored])
@@ -67,10 +74,9 @@ class TableSet:
         for part, folders in written.items():
             parts[part] = parts.get(part, []) + folders
         self._tables[name] = {"schema": df.schema.jsonValue(), "parts": parts}
-        for part in written:
-            fresh = [folder for folder in parts[part] if _MERGED not in folder]
-            if len(fresh) > MAX_FOLDERS_PER_PART:
-                merged = self._write(name, self._read(name, [fresh]), by, _MERGED)[part]
+        fresh = {part: [folder for folder in parts[part] if _MERGED not in folder] for part in written}
+        if due := [folders for folders in fresh.values() if len(folders) > MAX_FOLDERS_PER_PART]:
+            for part, merged in self._write(name, self._read(name, due), by, _MERGED).items():
                 parts[part] = [folder for folder in parts[part] if _MERGED in folder] + merged
         return self._read(name, written.values())
 
@@ -113,6 +119,11 @@ class TableSet:
         return {child.removeprefix(f"{_PART}="): [f"{folder}/{child}"] for child in written}
 
 
+def hash_bucket(key: Sequence[str], buckets: int) -> Column:
+    """The part of each row in a table that is divided by a hash of its key."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
 def touched_parts(df: DataFrame, by: Column) -> list:
     """The parts that a table's rows fall in. ``by`` must have few values, such as a year or a hash bucket."""
     return sorted(row[0] for row in df.select(by).distinct().collect())

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from paxwatch.errors import BadPeriodError, InputError, MissingExportError, RejectedArchiveError
+from paxwatch.errors import BadPeriodError, InputError, MissingExportError, RejectedFileError
 from paxwatch.operators.cleaning import traffic_master
 from paxwatch.plans import batch, publishing
 from paxwatch.plans.quarantine import quarantine_path
@@ -81,25 +81,27 @@ def test_a_run_quarantines_bad_input_keeps_extra_columns_and_can_be_repeated(spa
         batch.run_pipeline(spark, source, out_dir)
 
     master = exported_rows(out_dir, exports.MASTER)
-    assert [(row["passengers"], row["lsn_lot"]) for row in master] == [("10000", "L1")] * 2 + [("12000000", "L1")]
-    assert column(exports.read_exported(spark, out_dir, exports.MASTER), "lsn_lot") == ["L1"] * 3
-    assert column(spark.read.parquet(quarantine_path(out_dir, "bad_periods")), "anmois") == ["2019T1"]
-    assert column(spark.read.parquet(quarantine_path(out_dir, "rejected_archives")), "status") == ["missing_columns"]
+    assert [row["passengers"] for row in master] == ["10000", "10000", "12000000"]
+    assert column(exports.read_exported(spark, out_dir, exports.MASTER), "extra_cells") == ['{"LSN_LOT":"L1"}'] * 3
+    (undated,) = spark.read.parquet(quarantine_path(out_dir, "bad_periods")).collect()
+    assert undated.anmois == "2019T1" and undated.archive.endswith("/good.zip")
+    assert column(spark.read.parquet(quarantine_path(out_dir, "file_problems")), "status") == ["missing_columns"]
     assert "3 records of the years 2019 to 2019; routes under watch: 1" in caplog.text
 
 
 @pytest.mark.parametrize(
-    ("content", "error"),
+    ("name", "content", "error"),
     [
-        (b"not an archive", RejectedArchiveError),
-        (zip_bytes({"a.csv": csv_text(RECORDS).replace("ORVANE", '"ORVANE', 1)}), RejectedArchiveError),
-        (zip_bytes({"a.csv": csv_text([record("19", lsn_2='A "B"')])}), BadPeriodError),
+        ("bad.zip", b"not an archive", RejectedFileError),
+        ("skipped.part", zip_bytes({"a.csv": csv_text(RECORDS)}), RejectedFileError),
+        ("bad.zip", zip_bytes({"a.csv": csv_text(RECORDS).replace("ORVANE", '"ORVANE', 1)}), RejectedFileError),
+        ("bad.zip", zip_bytes({"a.csv": csv_text([record("19", lsn_2='A "B"')])}), BadPeriodError),
     ],
-    ids=["archive", "quote", "period"],
+    ids=["archive", "name", "quote", "period"],
 )
-def test_a_strict_run_fails_before_writing(spark, tmp_path, content, error):
+def test_a_strict_run_fails_before_writing(spark, tmp_path, name, content, error):
     source = write_archive(tmp_path / "in", "good.zip", RECORDS)
-    (source / "bad.zip").write_bytes(content)
+    (source / name).write_bytes(content)
     with pytest.raises(error):
         batch.run_pipeline(spark, source, tmp_path / "out", strict=True)
     assert not (tmp_path / "out").exists()

@@ -7,15 +7,16 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paxwatch.errors import InputError
+from paxwatch.errors import InputError, RejectedFileError
 from paxwatch.functions.delimited import BYTE_ORDER_MARK, MISSING_TOKENS, header_names, split_cells, split_records
 from paxwatch.schemas import DELIVERY_SCHEMA
-from paxwatch.sources.delimited import delimited_scan, parse_records
+from paxwatch.sources.delimited import delimited_scan
 from paxwatch.sources.deliveries import delivery_records, header_drift_report, rejected_deliveries
 from paxwatch.sources.files import text_blocks
+from paxwatch.sources.intake import PROBLEMS
+from paxwatch.sources.parsing import parse_records
 from tests.builders import HEADER, column, csv_text, delivery, history, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -105,8 +106,21 @@ def test_a_large_delivery_is_parsed_by_many_tasks(spark, many_partitions):
 
 def test_a_file_in_another_encoding_is_named(spark, tmp_path):
     (tmp_path / "old.csv").write_text(csv_text(history([1])), encoding="latin-1")
-    with pytest.raises(PySparkException, match="old.csv is not UTF-8"):
-        delimited_scan(spark, tmp_path).collect()
+    with pytest.raises(RejectedFileError, match="old.csv: unreadable .*utf-8"):
+        delimited_scan(spark, tmp_path, strict=True)
+
+
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path):
+    folder, good = tmp_path / "in", b"LSN_2\nA\n"
+    folder.mkdir()
+    contents = {"a.csv": good, "B.CSV": good, "_c.csv": good, "d.txt": good, "e.csv": b"\xff", "f.csv": b'LSN_2\n"A\nB'}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    records = delimited_scan(spark, folder, report_dir=tmp_path)
+    assert sorted(column(records, "source_file")) == ["B.CSV", "_c.csv", "a.csv", "f.csv"]
+    reported = spark.read.parquet(str(tmp_path / PROBLEMS)).select("file", "status")
+    assert_same_rows(reported, [("d.txt", "skipped"), ("e.csv", "unreadable"), ("f.csv", "unclosed_quote")])
+    assert column(delimited_scan(spark, folder / "d.txt"), "lsn_2") == ["A"]
 
 
 def test_a_missing_folder_fails_clearly(spark, tmp_path):

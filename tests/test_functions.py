@@ -65,6 +65,16 @@ def test_title_case_agrees_with_python(evaluate):
     assert evaluate(text.title_case, [*names, None]) == [name.title() for name in names] + [None]
 
 
+def test_title_case_changes_letters_only(evaluate):
+    assert evaluate(text.title_case, ["aⅣb", "ⅳ@[`{Ⓐ"]) == ["AⅣB", "ⅳ@[`{Ⓐ"]
+
+
+def test_every_letter_folds_like_its_title_case(evaluate):
+    cased = [letter for letter in map(chr, range(0x20000)) if letter.lower() != letter.upper()]
+    names = [f"{letter}{letter} a{letter}" for letter in cased]
+    assert all(evaluate(lambda name: text.fold_case(name) == text.fold_case(text.title_case(name)), names))
+
+
 def test_folding_drops_accents_and_punctuation_but_keeps_ligatures(evaluate):
     names = ["Côte-D'Or", "Co\N{COMBINING CIRCUMFLEX ACCENT}te d or", "Œuvre 2", "\N{LATIN SMALL LIGATURE FI}n", "--"]
     assert evaluate(text.fold_spelling, names) == ["cotedor", "cotedor", "œuvre2", "\N{LATIN SMALL LIGATURE FI}n", ""]

@@ -59,6 +59,6 @@ def test_a_delivered_record_is_split_once_however_it_is_filtered(plan_of):
     assert plan_of("redelivery_diff").count("split(_record") == 1
 
 
-@pytest.mark.parametrize("name", ["traffic_subtotals", *ROUTE_QUERIES])
+@pytest.mark.parametrize("name", ["traffic_subtotals", "monthly_indicators", "active_destinations", *ROUTE_QUERIES])
 def test_labels_are_worked_on_only_after_records_are_summed(plan_of, name):
     assert not re.search("initcap|Python", plan_of(name).rsplit("Exchange", 1)[1])

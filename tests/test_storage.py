@@ -27,8 +27,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_only_a_table_measured_to_be_small_is_broadcast(spark, capsys, max_bytes, join):
-    spark.range(5).join(scratch.broadcast_if_small(spark.range(50), max_bytes), "id").explain()
+def test_only_a_table_measured_to_be_small_is_broadcast(spark, capsys, monkeypatch, max_bytes, join):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", max_bytes)
+    spark.range(5).join(scratch.broadcast_if_small(spark.range(50)), "id").explain()
     assert join in capsys.readouterr().out
 
 

@@ -12,6 +12,8 @@ from paxwatch.schemas import RAW_HEADERS, REQUIRED_HEADERS
 def _members(content: bytes) -> list[tuple[str, list[list[str]]]] | None:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            if archive.testzip() is not None:
+                return None
             names = [name for name in archive.namelist() if name[-4:] == ".csv"]
             texts = [io.StringIO(archive.read(name).decode("utf-8-sig"), newline="") for name in names]
     except (zipfile.BadZipFile, UnicodeDecodeError):
@@ -39,3 +41,29 @@ def archive_verdict(content: bytes) -> tuple:
     good = [text for text in periods if re.fullmatch("[0-9]{6}", text) and int(text[:4]) and 1 <= int(text[4:]) <= 12]
     status = "no_csv" if not members else "missing_columns" if missing else "ok"
     return status, missing, len(members), len(periods), len(periods) - len(good)
+
+
+def text_faults(text: str) -> tuple:
+    """Status, fault line, and finished, short and long records, from one character after the other."""
+    rows, line, state = [], 1, "between records"
+    for character in re.findall(r"(?s)\r\n|.", text.removeprefix("\N{BYTE ORDER MARK}")):
+        if state == "between records" and not character.endswith("\n"):
+            rows.append({"line": line, "cells": 1})
+            state = "may quote"
+        if state == "quoted":
+            state = "may quote" if character == '"' else state
+        elif character.endswith("\n"):
+            state = "between records"
+        elif character == ";":
+            rows[-1]["cells"] += 1
+            state = "may quote"
+        else:
+            state = "quoted" if character == '"' and state == "may quote" else "plain"
+        line += character.endswith("\n")
+
+    finished = rows[1:-1] if state == "quoted" else rows[1:]
+    long = [row["line"] for row in finished if row["cells"] > rows[0]["cells"]]
+    counts = len(finished), sum(row["cells"] < rows[0]["cells"] for row in finished), len(long)
+    if state == "quoted":
+        return "unclosed_quote", rows[-1]["line"], *counts
+    return ("extra_cells", long[0], *counts) if long else ("ok" if rows else "empty", None, *counts)
