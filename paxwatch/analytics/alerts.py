@@ -7,9 +7,9 @@ from paxwatch.config import DEFAULT_RULES, AlertRules
 from paxwatch.functions.numbers import or_zero, percent_change, sum_where
 from paxwatch.functions.periods import month_number, months_apart
 from paxwatch.operators.monitor import ABOVE_PACE, BELOW_PACE, YOY_FALL, YOY_RISE, is_watched, severity
-from paxwatch.operators.series import latest_date, route_window
+from paxwatch.operators.series import latest_date, recent_years, route_window
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
-from paxwatch.storage.scratch import broadcast_if_small, checkpoint
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint, measured_broadcast
 
 _REASON_COUNTS = {"yoy_falls": YOY_FALL, "yoy_rises": YOY_RISE, "below_pace": BELOW_PACE, "above_pace": ABOVE_PACE}
 
@@ -133,27 +133,34 @@ def market_adjusted_alerts(monitor: DataFrame, rules: AlertRules = DEFAULT_RULES
     )
 
 
-def alert_carrier_breakdown(alerts: DataFrame, master: DataFrame) -> DataFrame:
-    """Each carrier's part in the change on last year, for the calendar alerts of one month.
+def alert_carrier_breakdown(alerts: DataFrame, master: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    """Each carrier's part in the change that raised each calendar alert of one month.
 
-    It shows whether a whole market moved or one airline came or went. ``lsn_cie`` is null for records without one.
+    It shows whether a whole market moved or one airline came or went. The ``base`` is what the alert's reason compares
+    with: ``last_year``, or the ``rolling_mean``, in which a month without the carrier counts as 0. A route's
+    ``share_of_change`` adds up to 1. ``lsn_cie`` is null for records without a carrier.
     """
-    route_change = F.col("passengers") - or_zero("passengers_last_year")
-    watched = broadcast_if_small(alerts.select(*ROUTE_MONTH, "alert_reason", route_change.alias("route_change")))
-    date, month = F.col("date"), F.lit(watched.agg(F.max("date")).first()[0]).cast("date")
-    carriers = master.where(date.isin(month, F.add_months(month, -12))).groupBy(*ROUTE, "lsn_cie").agg(
-        F.sum(F.when(date == month, F.col("passengers"))).alias("passengers"),
-        F.sum(F.when(date != month, F.col("passengers"))).alias("passengers_last_year"),
+    on_pace = F.col("alert_reason").isin(BELOW_PACE, ABOVE_PACE)
+    watched, latest = measured_broadcast(alerts.select(*ROUTE_MONTH, "alert_reason"), month=F.max("date"))
+    age, passengers = months_apart("date", F.lit(latest["month"]).cast("date")), F.col("passengers")
+    is_recent, is_last_year = age.between(0, rules.rolling_size - 1), age == rules.periods
+    carriers = recent_years(master, rules.first_year).where(is_recent | is_last_year).groupBy(*ROUTE, "lsn_cie").agg(
+        F.sum(F.when(age == 0, passengers)).alias("passengers"),
+        F.sum(F.when(is_last_year, passengers)).alias("last_year"),
+        (F.sum(F.when(is_recent, passengers)) / rules.rolling_size).alias("rolling_mean"),
+        F.bool_or(is_recent & (age > 0)).alias("flew_recently"),
     )
-    now, before = F.col("passengers"), F.col("passengers_last_year")
-    change = or_zero(now) - or_zero(before)
-    return carriers.join(watched, list(ROUTE)).select(
+    base = F.when(on_pace, F.col("rolling_mean")).otherwise(F.col("last_year"))
+    flew_before = F.when(on_pace, F.col("flew_recently")).otherwise(base.isNotNull())
+    change = or_zero(passengers) - or_zero(base)
+    return carriers.join(watched, list(ROUTE)).where(passengers.isNotNull() | flew_before).select(
         *ROUTE_MONTH,
         "alert_reason",
+        F.when(on_pace, "rolling_mean").otherwise("last_year").alias("base"),
         "lsn_cie",
-        F.when(before.isNull(), "entered").when(now.isNull(), "left").otherwise("stayed").alias("presence"),
-        now,
-        before,
+        F.when(~flew_before, "entered").when(passengers.isNull(), "left").otherwise("stayed").alias("presence"),
+        passengers,
+        base.alias("base_passengers"),
         change.alias("passenger_change"),
-        F.try_divide(change, "route_change").alias("share_of_change"),
+        F.try_divide(change, F.sum(change).over(route_window())).alias("share_of_change"),
     )

@@ -2,28 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxwatch.analytics import alerts, routes, rules, sketches, traffic
-from paxwatch.analytics.verdicts import latest_verdicts
+from paxwatch.analytics import alerts, routes, rules, sketches, traffic, vintages
+from paxwatch.analytics.verdicts import verdicts
 from paxwatch.operators.condensing import reported_months
+from paxwatch.operators.folder_tables import destination_master, master, monitored_months, yearly_master
 from paxwatch.operators.indicators import year_coverage
 from paxwatch.operators.monitor import latest_alerts
-from paxwatch.operators.queries import (
-    calendar_monitor,
-    destination_monitor,
-    master,
-    monitored_months,
-    route_series,
-    yearly_master,
-)
-from paxwatch.sources.tables import REVIEWS, RULES, read_raw, read_table
+from paxwatch.operators.queries import calendar_monitor, destination_monitor, route_series
+from paxwatch.sources.tables import CORRECTIONS, RULES, read_raw, read_table
 from paxwatch.storage.scratch import checkpoint, new_folder, write_table
 
 
-def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysts' last word on each reviewed route month."""
-    return latest_verdicts(read_table(spark, data_dir, REVIEWS))
-
-
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each candidate rule would have raised."""
     return rules.alert_rule_backtest(destination_monitor(spark, data_dir), read_table(spark, data_dir, RULES))
@@ -81,7 +70,7 @@ def alert_carrier_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten greatest gains and losses by destination."""
-    return traffic.top_movers(master(spark, data_dir))
+    return traffic.top_movers(destination_master(spark, data_dir))
 
 
 def growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +90,7 @@ def annual_destination_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations active in each month, in the past twelve, and for the first time."""
-    return traffic.active_destinations(master(spark, data_dir))
+    return traffic.active_destinations(destination_master(spark, data_dir))
 
 
 def destination_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +118,11 @@ def flight_load_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.flight_load_split(calendar_monitor(spark, data_dir))
 
 
+def revision_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment month's totals as they were known after every month of corrections."""
+    return vintages.revision_vintages(route_series(spark, data_dir), read_table(spark, data_dir, CORRECTIONS))
+
+
 def approx_distinct_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly destination sketches, and estimate every quarter, year and all time from them."""
     stored = write_table(sketches.destination_sketches(master(spark, data_dir)), new_folder(spark, "sketches"))

@@ -10,6 +10,7 @@ from paxwatch.operators.sql import (
     latest_of,
     master_of,
 )
+from paxwatch.plans.sql import USABLE_CORRECTIONS
 
 _WATCHED = "alert_level = 'watch'"
 _FLAGGED = """((min_volume IS NULL OR isnan(min_volume) OR passengers >= min_volume)
@@ -105,18 +106,43 @@ FROM (SELECT *, (sum(passengers) OVER market - sum(passengers_last_year) OVER ma
 WHERE passengers >= 20000 AND abs(excess_points) >= 25"""
 
 ALERT_CARRIER_BREAKDOWN = f"""
-WITH carriers AS (
-    SELECT alerts.date, {ROUTE}, alert_reason, lsn_cie,
-           sum(master.passengers) FILTER (WHERE master.date = alerts.date) AS total,
-           sum(master.passengers) FILTER (WHERE master.date < alerts.date) AS base
+WITH records AS (
+    SELECT alerts.date, {ROUTE}, alert_reason, lsn_cie, master.passengers,
+           date_diff('month', master.date, alerts.date) AS age,
+           CASE WHEN alert_reason LIKE '%rythme%' THEN 'rolling_mean' ELSE 'last_year' END AS base,
+           alerts.passengers - if(base = 'last_year', passengers_last_year, rolling_3m_passengers) AS route_change
     FROM ({latest_of(f"({CALENDAR_MONITOR})")}) alerts JOIN ({TRAFFIC_MASTER}) master USING ({ROUTE})
-    WHERE {_WATCHED} AND date_diff('month', master.date, alerts.date) IN (0, 12) GROUP BY ALL)
-SELECT date, {ROUTE}, alert_reason, lsn_cie,
-       CASE WHEN base IS NULL THEN 'entered' WHEN total IS NULL THEN 'left' ELSE 'stayed' END AS presence,
-       total AS passengers, base AS passengers_last_year, coalesce(total, 0) - coalesce(base, 0) AS passenger_change,
-       passenger_change / nullif(sum(passenger_change) OVER (PARTITION BY {ROUTE}), 0) AS share_of_change
+    WHERE {_WATCHED}),
+carriers AS (
+    SELECT date, {ROUTE}, alert_reason, base, route_change, lsn_cie, max(age) AS oldest,
+           sum(passengers) FILTER (WHERE age = 0) AS total,
+           sum(passengers) FILTER (WHERE age = 12) AS last_year, sum(passengers) / 3 AS mean
+    FROM records WHERE if(base = 'last_year', age IN (0, 12), age IN (0, 1, 2)) GROUP BY ALL)
+SELECT date, {ROUTE}, alert_reason, base, lsn_cie,
+       CASE WHEN oldest = 0 THEN 'entered' WHEN total IS NULL THEN 'left' ELSE 'stayed' END AS presence,
+       total AS passengers, if(base = 'last_year', last_year, mean) AS base_passengers,
+       coalesce(total, 0) - coalesce(base_passengers, 0) AS passenger_change,
+       passenger_change / route_change AS share_of_change
 FROM carriers"""
 
+REVISION_VINTAGES = f"""
+WITH messages AS (SELECT *, date_trunc('month', received_at)::DATE AS received FROM ({USABLE_CORRECTIONS})),
+vintages AS (SELECT date, segment_label, received AS vintage, count(*) AS corrections FROM messages GROUP BY ALL),
+standing AS (
+    SELECT * FROM vintages JOIN (SELECT * FROM messages UNION ALL BY NAME {ROUTE_SERIES}) USING (date, segment_label)
+    WHERE received IS NULL OR received <= vintage
+    QUALIFY row_number() OVER (
+        PARTITION BY vintage, date, {ROUTE} ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1),
+totals AS (
+    SELECT date, segment_label, vintage, count(*) AS n, sum(passengers) AS total, sum(direct_flights) AS flights
+    FROM standing WHERE change_kind IS DISTINCT FROM 'DELETE' GROUP BY ALL),
+originals AS (SELECT date, segment_label, sum(passengers) AS original FROM ({ROUTE_SERIES}) GROUP BY ALL)
+SELECT date, segment_label, vintage, corrections, coalesce(n, 0) AS routes, coalesce(total, 0) AS passengers,
+       coalesce(flights, 0) AS direct_flights, coalesce(original, 0) AS original_passengers,
+       coalesce(lag(coalesce(total, 0)) OVER (PARTITION BY date, segment_label ORDER BY vintage), original, 0)
+       AS previous_passengers
+FROM vintages LEFT JOIN totals USING (date, segment_label, vintage) LEFT JOIN originals USING (date, segment_label)"""
+
 TOP_MOVERS = f"""
 WITH totals AS (SELECT date, destination, sum(passengers) AS total FROM ({TRAFFIC_MASTER}) GROUP BY ALL),
 bases AS (SELECT (date + INTERVAL 12 MONTH)::DATE AS date, destination, total AS base FROM totals),

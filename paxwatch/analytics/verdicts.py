@@ -1,10 +1,11 @@
 """Analysts' verdicts on route months."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxwatch.operators.cleaning import with_route_month
 from paxwatch.schemas import ROUTE_MONTH
+from paxwatch.sources.tables import REVIEWS, read_table
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -13,3 +14,8 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
     return decided.groupBy(*ROUTE_MONTH).agg(
         F.max_by("incident", F.struct("reviewed_at", "review_id")).alias("verdict")
     )
+
+
+def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`latest_verdicts` of a data folder."""
+    return latest_verdicts(read_table(spark, data_dir, REVIEWS))

@@ -16,11 +16,23 @@ from paxwatch.config import AlertRules, SourceInfo
 from paxwatch.errors import InputError, SetupError
 from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import route_series
-from paxwatch.plans import backfill, batch, corrections, monitor_append, publishing, redeliveries, star_schema
+from paxwatch.plans import (
+    backfill,
+    batch,
+    consolidation,
+    corrections,
+    landing,
+    monitor_append,
+    publishing,
+    redeliveries,
+    screening,
+    star_schema,
+)
 from paxwatch.session import build_session
 from paxwatch.sources.archives import as_raw_table, zip_csv_scan
 from paxwatch.sources.delimited import delimited_scan
 from paxwatch.sources.tables import read_parquet
+from paxwatch.storage.table_set import BUCKETS
 from paxwatch.streaming.corrections import follow_activity, follow_statements
 from paxwatch.streaming.deliveries import ingest_deliveries
 from paxwatch.streaming.runtime import FILES_PER_BATCH, await_all, read_inbox
@@ -67,12 +79,28 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _load_archives(spark: SparkSession, args: Arguments) -> None:
     """Load ZIP archives into a new Parquet table of raw records."""
-    as_raw_table(zip_csv_scan(spark, args.source, args.report_dir)).write.parquet(args.raw)
+    as_raw_table(zip_csv_scan(spark, args.source, args.report_dir, args.strict)).write.parquet(args.raw)
 
 
 def _load_files(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of CSV files into a new Parquet table of raw records."""
-    delimited_scan(spark, args.source, args.sep).write.parquet(args.raw)
+    delimited_scan(spark, args.source, args.sep, report_dir=args.report_dir, strict=args.strict).write.parquet(args.raw)
+
+
+def _load_downloads(spark: SparkSession, args: Arguments) -> None:
+    """Load archives and CSV files by their content, whatever they are called, and write a manifest of all files."""
+    landing.load_landing_folder(spark, args.source, args.data_dir, args.strict)
+
+
+def _load_deliveries(spark: SparkSession, args: Arguments) -> None:
+    """Load the well-formed files of a Parquet table of deliveries, and quarantine the others with their faults."""
+    screening.load_well_formed(read_parquet(spark, args.deliveries), args.data_dir, args.strict)
+
+
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Build one route table with alerts from Parquet tables of raw records, corrections, archives and deliveries."""
+    sources = (read_parquet(spark, path) for path in (args.raw, args.corrections, args.archives, args.deliveries))
+    consolidation.consolidate_sources(*sources, args.out_dir, _settings(args, AlertRules))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -93,7 +121,12 @@ def _append_month(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_deliveries(spark: SparkSession, args: Arguments) -> None:
     """Merge a Parquet table of delivered files into a stored master."""
-    redeliveries.merge_deliveries(read_parquet(spark, args.deliveries), args.table_dir, args.buckets)
+    redeliveries.merge_deliveries(read_parquet(spark, args.deliveries), args.table_dir, args.buckets, args.strict)
+
+
+def _compact_deliveries(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a stored master without the records of superseded deliveries."""
+    redeliveries.compact_master(spark, args.table_dir)
 
 
 def _start_routes(spark: SparkSession, args: Arguments) -> None:
@@ -106,6 +139,11 @@ def _merge_corrections(spark: SparkSession, args: Arguments) -> None:
     corrections.merge_corrections(read_parquet(spark, args.corrections), args.table_dir)
 
 
+def _compact_corrections(spark: SparkSession, args: Arguments) -> None:
+    """Drop the stored corrections that newer ones have replaced."""
+    corrections.compact_statements(spark, args.table_dir)
+
+
 def _publish_star(spark: SparkSession, args: Arguments) -> None:
     """Load raw records into the star schema for BI tools."""
     star_schema.publish_star(_routes(spark, args), args.table_dir)
@@ -114,7 +152,7 @@ def _publish_star(spark: SparkSession, args: Arguments) -> None:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the Parquet files that arrive in a folder."""
     schema, job = _STREAMS[args.job]
-    options = {"rules": _settings(args, AlertRules)} if job is follow_route_alerts else {}
+    options = {"rules": _settings(args, AlertRules), "buckets": args.buckets} if job is follow_route_alerts else {}
     await_all(job(read_inbox(spark, args.inbox, schema, args.files_per_batch), args.table_dir, args.every, **options))
 
 
@@ -150,12 +188,17 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     sub = command(_run, "source", "export_dir", settings=[AlertRules, SourceInfo])
-    sub.add_argument("--strict", action="store_true", help="fail on a rejected archive or bad period")
+    sub.add_argument("--strict", action="store_true", help="fail on a skipped or faulty file or a bad period")
     command(_dashboard, "source", "export_dir", "dashboard_dir", settings=[AlertRules, SourceInfo])
     command(_report, "export_dir", "report_dir")
 
-    command(_load_archives, "source", "raw").add_argument("--report-dir", help="where to list unreadable archives")
-    command(_load_files, "source", "raw").add_argument("--sep", default=";", help="the character between cells")
+    scans = [command(_load_archives, "source", "raw"), command(_load_files, "source", "raw")]
+    scans[1].add_argument("--sep", default=";", help="the character between cells")
+    for sub in scans:
+        sub.add_argument("--report-dir", help="where to list skipped and faulty files; by default the shared folder")
+    loads = [command(_load_downloads, "source", "data_dir"), command(_load_deliveries, "deliveries", "data_dir")]
+    for sub in scans + loads:
+        sub.add_argument("--strict", action="store_true", help="fail on a skipped or faulty file")
 
     sub = command(_backfill, "raw", "table_dir")
     sub.add_argument("--before", type=int, help="leave this year and later ones to another run")
@@ -163,9 +206,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(_start_monitor, "raw", "table_dir", settings=[AlertRules])
     command(_append_month, "raw", "table_dir").add_argument("month", type=_month, help="YYYY-MM")
     sub = command(_merge_deliveries, "deliveries", "table_dir")
-    sub.add_argument("--buckets", type=int, default=redeliveries.BUCKETS, help="parts of a new table")
+    sub.add_argument("--buckets", type=int, default=BUCKETS, help="parts of a new register of deliveries")
+    sub.add_argument("--strict", action="store_true", help="fail on an unclosed quote")
+    command(_compact_deliveries, "table_dir")
     command(_start_routes, "raw", "table_dir")
     command(_merge_corrections, "corrections", "table_dir")
+    command(_compact_corrections, "table_dir")
+    command(_consolidate, "raw", "corrections", "archives", "deliveries", "out_dir", settings=[AlertRules])
     command(_publish_star, "raw", "table_dir")
 
     sub = command(_stream, settings=[AlertRules])
@@ -174,6 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("table_dir")
     sub.add_argument("--every", help="such as '1 minute'; without it the job ends once it has caught up")
     sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    sub.add_argument("--buckets", type=int, default=BUCKETS, help="parts of a new table of alerts")
 
     sub = command(_query)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxwatch.analytics.queries import seasonal_profile, verdicts
+from paxwatch.analytics.queries import seasonal_profile
+from paxwatch.analytics.verdicts import verdicts
 from paxwatch.models import (
     anomalies,
     change_bands,
@@ -14,7 +15,8 @@ from paxwatch.models import (
     smoothing,
     traffic_index,
 )
-from paxwatch.operators.queries import destination_monitor, master, route_series
+from paxwatch.operators.folder_tables import master
+from paxwatch.operators.queries import destination_monitor, route_series
 from paxwatch.schemas import ROUTE_MONTH
 from paxwatch.storage.scratch import new_folder
 

@@ -1,4 +1,8 @@
-"""Merging batches of corrections into a stored route table."""
+"""Merging batches of corrections into a stored route table.
+
+The table is merged on read. A merge appends its batch's statements beside the routes and neither reads nor rewrites
+stored rows, so its cost follows the batch. Readers lay the newest statement about each route month over the routes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from paxwatch.operators.corrections import (
     usable_corrections,
 )
 from paxwatch.session import run_together
-from paxwatch.storage.table_set import TableSet, touched_parts
+from paxwatch.storage.table_set import TableSet
 
 ROUTES = "routes"
 STATEMENTS = "statements"
@@ -21,41 +25,50 @@ UNUSABLE = "unusable_corrections"
 def start_route_table(routes: DataFrame, table_dir: str) -> None:
     """Store a route series, divided by year, as the table that corrections are merged into.
 
-    Corrections that were merged into an earlier table in this folder are applied again.
+    Corrections that were merged into an earlier table in this folder still apply.
     """
     tables = TableSet(routes.sparkSession, table_dir)
-    rows = uncorrected(routes)
-    if STATEMENTS in tables:
-        rows = apply_statements(rows, tables.read(STATEMENTS))
-    tables.replace(ROUTES, rows, F.year("date"))
+    tables.replace(ROUTES, uncorrected(routes), F.year("date"))
     tables.commit()
 
 
 def merge_corrections(corrections: DataFrame, table_dir: str) -> None:
-    """Apply a batch's inserts, updates and deletes, rewriting only the years that it names.
+    """Commit a batch's inserts, updates and deletes, and quarantine its unusable messages.
 
-    The newest statement about each route month is kept beside the table, deletions included. An older message
-    that arrives later, or a replayed batch, therefore changes nothing.
+    Deletions are kept as statements too. An older message that arrives later, or a replayed batch, therefore changes
+    nothing.
     """
     tables = TableSet(corrections.sparkSession, table_dir)
-    year = F.year("date")
+    tables.require(ROUTES)
+    run_together(
+        corrections.sparkSession,
+        lambda: tables.append(STATEMENTS, newest_statements(usable_corrections(corrections))),
+        lambda: tables.append(UNUSABLE, unusable_corrections(corrections).distinct()),
+    )
+    tables.commit()
+
 
-    def merge() -> None:
-        statements = usable_corrections(corrections)
-        years = touched_parts(statements, year)
-        routes = tables.read(ROUTES, years)
-        known = tables.read(STATEMENTS, years, like=statements)
-        tables.replace(STATEMENTS, newest_statements(known.unionByName(statements)), year, years)
-        tables.replace(ROUTES, apply_statements(routes, tables.read(STATEMENTS, years)), year, years)
+def standing_statements(tables: TableSet) -> DataFrame:
+    """The newest stored statement about each route month. A stream also stores how many there have been."""
+    stored = tables.read(STATEMENTS)
+    counts = {"corrections": F.max("corrections")} if "corrections" in stored.columns else {}
+    return newest_statements(stored, **counts)
 
-    def set_aside() -> None:
-        unusable = unusable_corrections(corrections).distinct()
-        tables.append(UNUSABLE, unusable.join(tables.read(UNUSABLE, like=unusable), "correction_id", "left_anti"))
 
-    run_together(corrections.sparkSession, merge, set_aside)
+def compact_statements(spark: SparkSession, table_dir: str) -> None:
+    """Drop the statements that newer ones have replaced, also those of a stopped stream. Reads then cost less."""
+    tables = TableSet(spark, table_dir)
+    tables.replace(STATEMENTS, standing_statements(tables))
     tables.commit()
 
 
 def corrected_routes(spark: SparkSession, table_dir: str) -> DataFrame:
     """The route table as of the last finished merge, with the ``correction_id`` behind each restated row."""
-    return TableSet(spark, table_dir).read(ROUTES)
+    tables = TableSet(spark, table_dir)
+    routes = tables.read(ROUTES)
+    return apply_statements(routes, standing_statements(tables)) if STATEMENTS in tables else routes
+
+
+def set_aside_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each unusable message of all merges once, with the reason."""
+    return TableSet(spark, table_dir).read(UNUSABLE).distinct()

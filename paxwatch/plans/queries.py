@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES
 from paxwatch.operators import corrections
-from paxwatch.operators.queries import alerts, monitored_months, route_series
-from paxwatch.plans import batch, monitor_append, publishing, quarantine, redeliveries, star_schema
+from paxwatch.operators.folder_tables import alerts, monitored_months
+from paxwatch.operators.queries import route_series
+from paxwatch.plans import batch, consolidation, monitor_append, publishing, quarantine, redeliveries, star_schema
 from paxwatch.plans.corrections import corrected_routes, merge_corrections, start_route_table
 from paxwatch.session import run_together
-from paxwatch.sources.tables import CORRECTIONS, DELIVERIES, read_raw, read_table
+from paxwatch.sources.tables import ARCHIVES, CORRECTIONS, DELIVERIES, RAW, read_raw, read_table
 from paxwatch.storage import exports
 from paxwatch.storage.scratch import checkpoint, new_folder, write_table
 
@@ -109,6 +110,12 @@ def correction_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.correction_alert_impact(routes, read_table(spark, data_dir, CORRECTIONS))
 
 
+def source_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One route table with alerts from the corrected raw records, the archives and the current deliveries."""
+    sources = (read_table(spark, data_dir, name) for name in (RAW, CORRECTIONS, ARCHIVES, DELIVERIES))
+    return consolidation.consolidate_sources(*sources, new_folder(spark, "consolidated"))
+
+
 def bi_star_export(spark: SparkSession, data_dir: str, first_load_before: int = 2024) -> DataFrame:
     """Publish the earlier years as a star schema, then everything, and list the routes with their ids."""
     routes, table_dir = checkpoint(route_series(spark, data_dir)), new_folder(spark, "star")

@@ -1,4 +1,8 @@
-"""Keeping a stored master current when offices reissue whole yearly files."""
+"""Keeping a stored master current when offices reissue whole yearly files.
+
+A merge only appends the records of new winners, so its cost follows the batch and not the table. A register with one
+row for each delivery says which are current, and readers go through it. Superseded records stay until a compaction.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,61 +12,74 @@ from paxwatch.functions.numbers import sums
 from paxwatch.operators.cleaning import bad_period_records, traffic_master
 from paxwatch.plans.quarantine import BAD_PERIODS
 from paxwatch.session import run_together
-from paxwatch.sources.deliveries import accepted_deliveries, delivery_records, rejected_deliveries
+from paxwatch.sources.deliveries import (
+    delivery_records,
+    missing_required,
+    newest_deliveries,
+    rejected_deliveries,
+    unclosed_quotes,
+)
+from paxwatch.sources.intake import PROBLEMS, log_problems, refuse_problems
 from paxwatch.storage.exports import MASTER
 from paxwatch.storage.scratch import checkpoint, stage
-from paxwatch.storage.table_set import TableSet, touched_parts
+from paxwatch.storage.table_set import BUCKETS, TableSet, hash_bucket, touched_parts
 
-CURRENT = "current_deliveries"
+REGISTER = "deliveries"
 REJECTED = "rejected_deliveries"
 
-BUCKETS = 8
-
 
-def merge_deliveries(deliveries: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
+def merge_deliveries(deliveries: DataFrame, table_dir: str, buckets: int = BUCKETS, strict: bool = False) -> None:
     """Merge a batch of deliveries, so that each path holds the records of its newest accepted one.
 
-    The winners are chosen on headers alone and only they are parsed. Batches may come in any order or twice.
+    Rejected deliveries, bad periods and unclosed quotes are recorded for every delivery, winning or not, so batches
+    may come in any order or twice. A ``strict`` merge fails on an unclosed quote before it changes anything.
 
     Args:
-        buckets: Parts that the paths are hashed into when the table is created. A merge rewrites only the parts
-            of reissued paths, so a large table should have thousands.
+        buckets: Parts that the register is hashed into when it is created. A merge rewrites only those of its paths.
     """
     if (repeated := deliveries.groupBy("file_id").count().where("count > 1").first()) is not None:
         raise InputError(f"The batch holds delivery {repeated.file_id} more than once")
-    spark = deliveries.sparkSession
-    tables = TableSet(spark, table_dir)
-    buckets = tables.notes.get("buckets", buckets)
-    bucket = F.pmod(F.xxhash64("source_file"), F.lit(buckets))
-
-    offered = accepted_deliveries(deliveries).select("file_path", "delivered_at", "file_id")
-    known = tables.read(CURRENT, like=offered)
-    newest = F.max(F.struct("delivered_at", "file_id")).alias("newest")
-    tables.replace(CURRENT, known.unionByName(offered).groupBy("file_path").agg(newest).select("file_path", "newest.*"))
-    winners = stage(tables.read(CURRENT).join(known, "file_id", "left_anti"), "new-deliveries")
-
-    reissued = winners.select(F.col("file_path").alias("source_file"))
-    records = checkpoint(delivery_records(deliveries.join(winners, "file_id", "left_semi")))
-
-    def replace_paths() -> None:
-        parts = touched_parts(reissued, bucket)
-        cleaned = traffic_master(records)
-        others = tables.read(MASTER, parts, like=cleaned).join(reissued, "source_file", "left_anti")
-        tables.replace(MASTER, cleaned.unionByName(others), bucket, parts)
-
-    def set_aside_rejected() -> None:
-        rejected = rejected_deliveries(deliveries)
-        tables.append(REJECTED, rejected.join(tables.read(REJECTED, like=rejected), "file_id", "left_anti"))
-
+    if strict:
+        refuse_problems(unclosed_quotes(deliveries))
+    tables = TableSet(deliveries.sparkSession, table_dir)
+    bucket = hash_bucket(["file_path"], tables.notes.setdefault("buckets", buckets))
+
+    accepted = (missing_required() == "").alias("accepted")
+    offered = stage(deliveries.select("file_path", "delivered_at", "file_id", accepted), "offered-deliveries")
+    parts = touched_parts(offered, bucket)
+    known = tables.read(REGISTER, parts, like=offered).drop("is_current")
+    unseen = stage(offered.join(known, "file_id", "left_anti"), "new-deliveries")
+    listed = known.unionByName(unseen)
+    current = stage(newest_deliveries(listed.where("accepted")).select("file_id"), "current-deliveries")
+    register = listed.join(current.withColumn("is_current", F.lit(True)), "file_id", "left").fillna(False)
+
+    new = deliveries.join(unseen.select("file_id", "accepted"), "file_id")
+    records = checkpoint(delivery_records(new.where("accepted")))
     run_together(
-        spark, replace_paths, set_aside_rejected, lambda: tables.append(BAD_PERIODS, bad_period_records(records))
+        deliveries.sparkSession,
+        lambda: tables.replace(REGISTER, register, bucket, parts),
+        lambda: tables.append(MASTER, traffic_master(records.join(current, "file_id", "left_semi"))),
+        lambda: tables.append(BAD_PERIODS, bad_period_records(records)),
+        lambda: tables.append(REJECTED, rejected_deliveries(new.drop("accepted"))),
+        lambda: log_problems(tables.append(PROBLEMS, unclosed_quotes(new)).count(), f"{PROBLEMS} of {table_dir}"),
     )
-    tables.commit(buckets=buckets)
+    tables.commit()
+
+
+def _current_rows(tables: TableSet) -> DataFrame:
+    return tables.read(MASTER).join(tables.read(REGISTER).where("is_current"), "file_id", "left_semi")
 
 
 def current_master(spark: SparkSession, table_dir: str) -> DataFrame:
     """The cleaned records of every path's current delivery."""
-    return TableSet(spark, table_dir).read(MASTER)
+    return _current_rows(TableSet(spark, table_dir))
+
+
+def compact_master(spark: SparkSession, table_dir: str) -> None:
+    """Rewrite the stored master without the records of superseded deliveries. No reader sees a difference."""
+    tables = TableSet(spark, table_dir)
+    tables.replace(MASTER, _current_rows(tables))
+    tables.commit()
 
 
 def delivery_totals(master: DataFrame) -> DataFrame:

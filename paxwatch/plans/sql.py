@@ -2,6 +2,7 @@
 
 from paxwatch.functions.sql import ROUTE, tally
 from paxwatch.operators.sql import (
+    CALENDAR_MONITOR,
     DESTINATION_MONITOR,
     EXPORT_ORDER,
     MONTHLY_INDICATORS,
@@ -69,7 +70,7 @@ SELECT correction_id, date, {ROUTE}, change_kind, row_number() OVER versions AS
        CASE WHEN change_kind = 'SET' THEN direct_flights END AS direct_flights
 FROM ({USABLE_CORRECTIONS}) WINDOW versions AS (PARTITION BY date, {ROUTE} ORDER BY issued_at, correction_id)"""
 
-CORRECTION_ALERT_IMPACT = alert_changes_of(f"({CORRECTED_ROUTES})")
+CORRECTION_ALERT_IMPACT = alert_changes_of(CALENDAR_MONITOR, f"({CORRECTED_ROUTES})")
 
 PUBLISHED_ROUTES = f"""
 SELECT {ROUTE}, row_number() OVER (ORDER BY first_load, {ROUTE}) AS route_id, * EXCLUDE ({ROUTE})

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxwatch.operators.queries import destination_monitor, route_series, yearly_master
+from paxwatch.operators.folder_tables import yearly_master
+from paxwatch.operators.queries import destination_monitor, route_series
 from paxwatch.plans.quarantine import set_aside
 from paxwatch.quality import continuity, labels, records, reissues, repairs
 from paxwatch.sources.tables import DELIVERIES, read_raw, read_table

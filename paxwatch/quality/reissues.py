@@ -7,7 +7,8 @@ from paxwatch.functions.numbers import sums
 from paxwatch.operators.cleaning import traffic_master
 from paxwatch.operators.ordering import in_sequence
 from paxwatch.schemas import ROUTE_MONTH
-from paxwatch.sources.deliveries import accepted_deliveries, delivery_records
+from paxwatch.sources.deliveries import accepted_deliveries, delivery_records, unclosed_quotes
+from paxwatch.sources.intake import report_problems
 from paxwatch.storage.scratch import stage
 
 _COMPARED = ("passengers", "direct_flights")
@@ -26,8 +27,12 @@ def _comparisons(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def redelivery_diff(deliveries: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """The route months that each reissue added, removed or revised. Files without a changed issue are not parsed."""
+def redelivery_diff(deliveries: DataFrame, tolerance: float = 1e-6, report_dir: str | None = None) -> DataFrame:
+    """The route months that each reissue added, removed or revised. Files without a changed issue are not parsed.
+
+    An unclosed quote makes the records after it look removed, so such files are listed by ``report_problems``.
+    """
+    report_problems(unclosed_quotes(deliveries), report_dir)
     comparisons = stage(_comparisons(deliveries), "reissues")
     records = traffic_master(delivery_records(deliveries.join(comparisons, "file_id", "left_semi")))
     totals = records.groupBy("file_id", *ROUTE_MONTH).agg(*sums(*_COMPARED))

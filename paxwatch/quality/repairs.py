@@ -4,23 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES, AlertRules
+from paxwatch.functions.numbers import sums
 from paxwatch.operators.cleaning import clean_columns
 from paxwatch.operators.condensing import master_by_month, master_by_year
 from paxwatch.operators.indicators import route_series
-from paxwatch.operators.monitor import alert_changes
+from paxwatch.operators.monitor import alert_changes, calendar_monitor, is_watched
 from paxwatch.quality.labels import spelling_variants
 from paxwatch.quality.records import distinct_records
+from paxwatch.schemas import ROUTE_MONTH
 from paxwatch.storage.scratch import broadcast_if_small
 
 
+def _respellings(raw: DataFrame) -> DataFrame:
+    strays = spelling_variants(master_by_year(raw)).where(F.col("destination") != F.col("main_spelling"))
+    return broadcast_if_small(strays.select("destination", "main_spelling"))
+
+
+def _respelt(df: DataFrame, respellings: DataFrame) -> DataFrame:
+    joined = df.join(respellings, "destination", "left")
+    return joined.withColumn("destination", F.coalesce("main_spelling", "destination"))
+
+
+def _repaired(raw: DataFrame, respellings: DataFrame) -> DataFrame:
+    return route_series(_respelt(clean_columns(distinct_records(raw)), respellings))
+
+
 def repaired_route_series(raw: DataFrame) -> DataFrame:
     """The route series with each set of copies counted once, and each destination under its usual spelling."""
-    strays = spelling_variants(master_by_year(raw)).where(F.col("destination") != F.col("main_spelling"))
-    respellings = broadcast_if_small(strays.select("destination", "main_spelling"))
-    records = clean_columns(distinct_records(raw)).join(respellings, "destination", "left")
-    return route_series(records.withColumn("destination", F.coalesce("main_spelling", "destination")))
+    return _repaired(raw, _respellings(raw))
 
 
 def repair_alert_impact(raw: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """The calendar alerts that repairs withdraw, because a fault of the feed caused them, or raise or reword."""
-    return alert_changes(route_series(master_by_month(raw, rules.first_year)), repaired_route_series(raw), rules)
+    """The calendar alerts that repairs withdraw, because a fault of the feed caused them, or raise or reword.
+
+    Both sides are compared under the usual spelling, so a mere respelling changes nothing. Before the repair, a route
+    month counts as watched if it was under any spelling, with the reason of the busiest such and the passengers of all.
+    """
+    respellings = _respellings(raw)
+    as_delivered = calendar_monitor(route_series(master_by_month(raw, rules.first_year)), rules)
+    deciding = F.max(F.struct(is_watched().alias("watched"), "passengers", "alert_level", "alert_reason"))
+    before = _respelt(as_delivered, respellings).groupBy(*ROUTE_MONTH).agg(
+        *sums("passengers"), *(deciding[name].alias(name) for name in ("alert_level", "alert_reason"))
+    )
+    return alert_changes(before, calendar_monitor(_repaired(raw, respellings), rules))

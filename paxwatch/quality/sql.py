@@ -2,6 +2,7 @@
 
 from paxwatch.functions.sql import PERIOD_START, RAW_CELLS, ROUTE, VALID_PERIOD, number, tally
 from paxwatch.operators.sql import (
+    CALENDAR_MONITOR,
     DESTINATION_MONITOR,
     MONITOR_SERIES,
     ROUTE_SERIES,
@@ -101,4 +102,12 @@ SELECT * REPLACE (coalesce(main_spelling, destination) AS destination)
 FROM ({_DISTINCT_MASTER})
 LEFT JOIN (SELECT destination, main_spelling FROM ({SPELLING_VARIANTS})) USING (destination))""")
 
-REPAIR_ALERT_IMPACT = alert_changes_of(f"({REPAIRED_ROUTE_SERIES})")
+_RESPELT_MONITOR = f"""
+SELECT date, {ROUTE}, sum(passengers) OVER (PARTITION BY date, {ROUTE}) AS passengers, alert_level, alert_reason
+FROM (SELECT * REPLACE (coalesce(main_spelling, destination) AS destination), passengers AS own_passengers
+      FROM ({CALENDAR_MONITOR})
+      LEFT JOIN (SELECT destination, main_spelling FROM ({SPELLING_VARIANTS})) USING (destination))
+QUALIFY row_number() OVER (
+    PARTITION BY date, {ROUTE} ORDER BY alert_level DESC, own_passengers DESC, alert_reason DESC) = 1"""
+
+REPAIR_ALERT_IMPACT = alert_changes_of(_RESPELT_MONITOR, f"({REPAIRED_ROUTE_SERIES})")

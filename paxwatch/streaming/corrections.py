@@ -1,7 +1,7 @@
 """Following the correction feed with Spark's streaming state.
 
 Neither job has a watermark: a message or its copy may come months late and must still count exactly once. The
-state holds one id for each message, so a long-running job should use the RocksDB state store.
+state holds one id for each message, so it is kept on disk, in RocksDB.
 """
 
 from collections.abc import Iterator
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paxwatch.operators.corrections import DELETE, newest_statements, unusable_corrections, usable_corrections
-from paxwatch.plans.corrections import STATEMENTS, UNUSABLE
-from paxwatch.schemas import CORRECTION_SCHEMA, ROUTE_MONTH
+from paxwatch.plans.corrections import STATEMENTS, UNUSABLE, standing_statements
+from paxwatch.schemas import CORRECTION_SCHEMA
 from paxwatch.storage import paths
-from paxwatch.storage.scratch import checkpoint
-from paxwatch.storage.table_set import TableSet, touched_parts
-from paxwatch.streaming.runtime import append_to_files, once_per_batch, resumable
+from paxwatch.storage.table_set import TableSet
+from paxwatch.streaming.runtime import append_to_files, keep_state_on_disk, once_per_batch, resumable
 
 _ACTIVITY = "daily_activity"
 
@@ -33,28 +32,26 @@ def _each_message_once(messages: DataFrame) -> DataFrame:
     return messages.mapInArrow(thin, messages.schema).dropDuplicates(["correction_id"])
 
 
-def _upsert(tables: TableSet, batch: DataFrame) -> None:
-    changed, year = checkpoint(batch), F.year("date")
-    years = touched_parts(changed, year)
-    others = tables.read(STATEMENTS, years, like=changed).join(changed, list(ROUTE_MONTH), "left_anti")
-    tables.replace(STATEMENTS, changed.unionByName(others), year, years)
-
-
 def follow_statements(corrections: DataFrame, table_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep the newest statement about each route month, with its number of corrections; quarantine the unusable."""
+    """Keep the newest statement about each route month, with its number of corrections; quarantine the unusable.
+
+    A batch appends the route months that it changed and touches no stored row. Readers take the last version of each.
+    """
+    keep_state_on_disk(corrections.sparkSession)
     newest = newest_statements(_each_message_once(usable_corrections(corrections)), corrections=F.count("*"))
-    upserts = resumable(newest, table_dir, STATEMENTS, interval).outputMode("update")
-    set_aside = append_to_files(unusable_corrections(corrections), table_dir, UNUSABLE, interval)
-    return [upserts.foreachBatch(once_per_batch(table_dir, _upsert)).start(), set_aside.start()]
+    changes = resumable(newest, table_dir, STATEMENTS, interval).outputMode("update")
+    upsert = once_per_batch(table_dir, lambda tables, changed: tables.append(STATEMENTS, changed))
+    set_aside = append_to_files(_each_message_once(unusable_corrections(corrections)), table_dir, UNUSABLE, interval)
+    return [changes.foreachBatch(upsert).start(), set_aside.start()]
 
 
 def stored_statements(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest statements as of the last finished batch."""
-    return TableSet(spark, table_dir).read(STATEMENTS)
+    return standing_statements(TableSet(spark, table_dir))
 
 
 def quarantined_corrections(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The unusable messages as they were received, each with the reason."""
+    """Each unusable message once, with the reason."""
     return spark.read.schema(f"{CORRECTION_SCHEMA}, reason string").parquet(paths.join(table_dir, UNUSABLE))
 
 
@@ -72,6 +69,7 @@ def daily_activity(corrections: DataFrame, late_after_seconds: int = 86_400) ->
 
 def follow_activity(corrections: DataFrame, table_dir: str, interval: str | None = None) -> list[StreamingQuery]:
     """Keep the :func:`daily_activity` table current. It has one row a day and is written whole."""
+    keep_state_on_disk(corrections.sparkSession)
     writer = resumable(daily_activity(corrections), table_dir, _ACTIVITY, interval).outputMode("complete")
     overwrite = once_per_batch(table_dir, lambda tables, days: tables.replace(_ACTIVITY, days))
     return [writer.foreachBatch(overwrite).start()]

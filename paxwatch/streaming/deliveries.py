@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paxwatch.operators.cleaning import BAD_PERIOD, clean_columns, drop_reason
 from paxwatch.schemas import DELIVERY_SCHEMA, MASTER_COLUMNS, MASTER_SCHEMA, RAW_HEADERS, RAW_SCHEMA
-from paxwatch.sources.deliveries import accepted_deliveries, delivery_records, rejected_deliveries
+from paxwatch.sources.deliveries import accepted_deliveries, delivery_records, rejected_deliveries, unclosed_quotes
+from paxwatch.sources.intake import PROBLEM_SCHEMA, PROBLEMS
 from paxwatch.storage import paths
 from paxwatch.streaming.runtime import append_to_files
 
@@ -32,6 +33,7 @@ def ingest_deliveries(deliveries: DataFrame, table_dir: str, interval: str | Non
     writers = [
         append_to_files(records, table_dir, _RECORDS, interval).partitionBy("outcome"),
         append_to_files(rejected_deliveries(deliveries), table_dir, _REJECTED, interval),
+        append_to_files(unclosed_quotes(deliveries), table_dir, PROBLEMS, interval),
     ]
     return [writer.start() for writer in writers]
 
@@ -54,3 +56,8 @@ def quarantined_records(spark: SparkSession, table_dir: str) -> DataFrame:
 def quarantined_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
     """The deliveries that lack required headers."""
     return spark.read.schema(f"{DELIVERY_SCHEMA}, missing_required string").parquet(paths.join(table_dir, _REJECTED))
+
+
+def malformed_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The deliveries in which an unclosed quote swallowed the last records."""
+    return spark.read.schema(PROBLEM_SCHEMA).parquet(paths.join(table_dir, PROBLEMS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paxwatch.errors import InputError
+from paxwatch.session import STATE_ON_DISK
 from paxwatch.storage import paths
 from paxwatch.storage.table_set import TableSet
 
@@ -25,6 +26,13 @@ def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those of the ``STATE_ON_DISK`` settings that it does not make itself."""
+    for name, value in STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def _progress(table_dir: str, name: str) -> str:
     return paths.join(table_dir, "progress", name)
 

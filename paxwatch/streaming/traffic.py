@@ -5,7 +5,6 @@ kept in append-only tables rather than on the executors. Each batch is totalled
 """
 
 from dataclasses import asdict
-from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,8 @@ from paxwatch.plans.quarantine import BAD_PERIODS
 from paxwatch.schemas import MEASURES, ROUTE
 from paxwatch.session import run_together
 from paxwatch.storage.exports import MONTHLY
-from paxwatch.storage.scratch import broadcast_if_small, checkpoint
-from paxwatch.storage.table_set import TableSet, touched_parts
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint, measured_checkpoint
+from paxwatch.storage.table_set import BUCKETS, TableSet, hash_bucket, touched_parts
 from paxwatch.streaming.runtime import Update, once_per_batch, resumable
 
 _SEEN = "seen_destinations"
@@ -69,27 +68,35 @@ def stored_indicators(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def follow_route_alerts(
-    raw: DataFrame, table_dir: str, interval: str | None = None, rules: AlertRules = DEFAULT_RULES
+    raw: DataFrame,
+    table_dir: str,
+    interval: str | None = None,
+    rules: AlertRules = DEFAULT_RULES,
+    buckets: int = BUCKETS,
 ) -> list[StreamingQuery]:
     """Keep a table of all watched route months: raise, revise and withdraw alerts as records arrive.
 
-    Only the routes in a batch are assessed again, and only the years from its earliest record on are rewritten.
+    History and alerts are divided into ``buckets`` by route when they are created. A batch reads and rewrites only
+    the buckets of its routes, and assesses only those routes again.
     """
     if TableSet(raw.sparkSession, table_dir).notes.get("rules", asdict(rules)) != asdict(rules):
         raise InputError(f"The alerts in {table_dir} were raised under other rules; new rules need a new folder")
-    year = F.col("year")
 
     def update(tables: TableSet, batch: DataFrame) -> None:
         tables.notes["rules"] = asdict(rules)
-        added = tables.append(_HISTORY, route_month_totals(master_by_month(batch, rules.first_year)))
-        since = added.agg(F.coalesce(F.min(year), F.lit(MAXYEAR + 1))).first()[0]
-        routes = added.select(*ROUTE).distinct()
-        histories = tables.read(_HISTORY).join(routes, list(ROUTE), "left_semi").repartition(*ROUTE)
-        revised = destination_monitor(histories, rules).where(is_watched() & (year >= since))
-
-        years = [part for part in tables.parts(_ALERTS) if int(part) >= since]
-        others = tables.read(_ALERTS, years, like=revised).join(routes, list(ROUTE), "left_anti")
-        tables.replace(_ALERTS, revised.unionByName(others), year, years)
+        bucket = hash_bucket(ROUTE, tables.notes.setdefault("buckets", buckets))
+        totals = route_month_totals(master_by_month(batch, rules.first_year))
+        added, touched = measured_checkpoint(totals, parts=F.collect_set(bucket))
+        routes, parts = broadcast_if_small(added.select(*ROUTE).distinct()), touched["parts"]
+
+        known = tables.read(_HISTORY, parts, like=added).join(routes, list(ROUTE), "left_semi")
+        revised = destination_monitor(known.unionByName(added).repartition(*ROUTE), rules).where(is_watched())
+        others = tables.read(_ALERTS, parts, like=revised).join(routes, list(ROUTE), "left_anti")
+        run_together(
+            batch.sparkSession,
+            lambda: tables.append(_HISTORY, added, bucket),
+            lambda: tables.replace(_ALERTS, revised.unionByName(others), bucket, parts),
+        )
 
     return _follow(raw, table_dir, _ALERTS, update, interval)
 

@@ -49,6 +49,8 @@ def test_loads_into_stored_tables(spark, run, tmp_path):
     run("start-routes @raw @routes")
     run("merge-corrections @corrections @routes")
     run("merge-deliveries @deliveries @current")
+    run("compact-corrections @routes")
+    run("compact-deliveries @current")
     run("publish-star @raw @star")
     assert column(backfill.read_master(spark, tmp_path / "master"), "source_file") == ["traffic/2019.csv"] * 3
     assert monitor_append.stored_latest_alerts(spark, tmp_path / "monitor").count() == 1
@@ -57,6 +59,15 @@ def test_loads_into_stored_tables(spark, run, tmp_path):
     assert star_schema.route_overview(spark, tmp_path / "star").first().passengers == 1100
 
 
+def test_mixed_downloads_and_screened_deliveries_become_data_folders(run, tmp_path):
+    pq.write_table(arrow_table([delivery(1, "a.csv", 1, TEXT)], DELIVERY_SCHEMA), tmp_path / "deliveries")
+    run("load-downloads @ @refused --strict", status=1)
+    run("load-downloads @ @landed")
+    run("load-deliveries @deliveries @screened --strict")
+    sizes = [pq.read_table(tmp_path / name / "traffic_raw.parquet").num_rows for name in ("landed", "screened")]
+    assert sizes == [6, 3]
+
+
 def test_a_stream_catches_up_and_refuses_to_resume_under_other_rules(spark, run, tmp_path):
     run("load-files @traffic.csv @inbox")
     run("stream alerts @inbox @alerts --min-volume 500")

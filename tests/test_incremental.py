@@ -13,10 +13,13 @@ from paxwatch.operators.monitor import destination_monitor, latest_alerts
 from paxwatch.plans import backfill, corrections, monitor_append, redeliveries, star_schema
 from paxwatch.plans.quarantine import BAD_PERIODS, quarantine_path
 from paxwatch.schemas import CORRECTION_SCHEMA, DELIVERY_SCHEMA, MASTER_COLUMNS
+from paxwatch.sources.intake import PROBLEMS
 from paxwatch.sources.tables import read_raw
+from paxwatch.storage.exports import MASTER
 from paxwatch.storage.table_set import TableSet
 from tests.builders import HEADER, column, correction, csv_text, delivery, history, month, record, table
 from tests.comparing import assert_same_rows
+from tests.costs import touching_at_most
 from tests.stops import stopped_at_commit
 
 
@@ -81,7 +84,7 @@ def test_a_restated_or_emptied_month_revises_what_depends_on_it(spark, tmp_path,
 def test_each_path_holds_its_newest_accepted_delivery(spark, tmp_path, order):
     first = [delivery(number, path, 1, csv_text(history([1, 2]))) for number, path in enumerate("abc", 7)]
     second = [
-        delivery(1, "a", 2, csv_text(history([3]))),
+        delivery(1, "a", 2, csv_text([*history([3]), record("19")]) + '201902;"INTL\n'),
         delivery(2, "a", 2, csv_text([*history([4]), record("2019")])),
         delivery(3, "b", 2, HEADER),
         delivery(4, "c", 2, "ANMOIS\n201901\n"),
@@ -95,9 +98,29 @@ def test_each_path_holds_its_newest_accepted_delivery(spark, tmp_path, order):
     tables = TableSet(spark, tmp_path)
     stored = redeliveries.current_master(spark, tmp_path).select("source_file", "passengers")
     assert_same_rows(stored, [("a", 4.0), ("c", 1.0), ("c", 2.0)])
-    assert_same_rows(tables.read(redeliveries.CURRENT).select("file_path", "file_id"), [("a", 2), ("b", 3), ("c", 9)])
+    current = tables.read(redeliveries.REGISTER).where("is_current")
+    assert_same_rows(current.select("file_path", "file_id"), [("a", 2), ("b", 3), ("c", 9)])
     assert column(tables.read(redeliveries.REJECTED), "file_id") == [4]
-    assert column(tables.read(BAD_PERIODS), "anmois") == ["2019"]
+    assert sorted(column(tables.read(BAD_PERIODS), "anmois")) == ["19", "2019"]
+    assert_same_rows(tables.read(PROBLEMS), [("a", "unclosed_quote", "1")])
+
+
+def test_one_reissue_touches_few_stored_rows_and_compaction_changes_nothing(spark, tmp_path):
+    files = [delivery(number, f"office {number}", 1, csv_text(history(range(10)))) for number in range(500)]
+    redeliveries.merge_deliveries(table(spark, files, DELIVERY_SCHEMA), tmp_path)
+    reissue = table(spark, [delivery(900, "office 7", 2, csv_text(history([5])))], DELIVERY_SCHEMA)
+    with touching_at_most(tmp_path, read=20, written=20):
+        redeliveries.merge_deliveries(reissue, tmp_path)
+    before = redeliveries.current_master(spark, tmp_path)
+    redeliveries.compact_master(spark, tmp_path)
+    assert TableSet(spark, tmp_path).read(MASTER).count() == 4991
+    assert_same_rows(redeliveries.current_master(spark, tmp_path), before)
+
+
+def test_a_strict_merge_refuses_an_unclosed_quote(spark, tmp_path):
+    damaged = table(spark, [delivery(7, "a.csv", 1, f'{HEADER}\n"2019')], DELIVERY_SCHEMA)
+    with pytest.raises(InputError, match="a.csv: unclosed_quote"):
+        redeliveries.merge_deliveries(damaged, tmp_path, strict=True)
 
 
 def test_a_batch_that_repeats_a_delivery_is_refused(spark, tmp_path):
@@ -115,7 +138,21 @@ def test_an_older_correction_never_undoes_a_newer_one(spark, tmp_path, order):
         corrections.merge_corrections(loads[index], tmp_path)
     stored = corrections.corrected_routes(spark, tmp_path).select("date", "passengers", "correction_id")
     assert_same_rows(stored, [(month(1), 22.0, 3), (month(2), 3.0, None), (month(3), 0.0, 4)])
-    assert column(TableSet(spark, tmp_path).read(corrections.UNUSABLE), "reason") == ["unknown_kind"]
+    assert column(corrections.set_aside_corrections(spark, tmp_path), "reason") == ["unknown_kind"]
+
+    corrections.compact_statements(spark, tmp_path)
+    assert TableSet(spark, tmp_path).read(corrections.STATEMENTS).count() == 3
+    corrections.merge_corrections(loads[0], tmp_path)
+    assert_same_rows(corrections.corrected_routes(spark, tmp_path).select(stored.columns), stored)
+
+
+def test_one_correction_touches_no_stored_row(spark, tmp_path):
+    records = [row for number in range(200) for row in history(range(12), lsn_2=str(number))]
+    corrections.start_route_table(series(spark, records), tmp_path)
+    batch = table(spark, [correction(1, 1, "DELETE", "201901", lsn_2="7")], CORRECTION_SCHEMA)
+    with touching_at_most(tmp_path, read=0, written=1):
+        corrections.merge_corrections(batch, tmp_path)
+    assert corrections.corrected_routes(spark, tmp_path).count() == 2399
 
 
 def test_a_stopped_merge_changes_nothing_and_a_rebuild_keeps_corrections(spark, tmp_path):

@@ -3,6 +3,7 @@
 import pytest
 
 from paxwatch.analytics import sql as analytics
+from paxwatch.analytics.verdicts import verdicts
 from paxwatch.catalog import all_queries
 from paxwatch.operators import sql as monitoring
 from paxwatch.plans import sql as jobs
@@ -103,7 +104,7 @@ EXPECTED = {
     "align_to_latest": monitoring.LATEST_MONITOR,
     "dashboard_kpis": monitoring.DASHBOARD_KPIS,
     "overview_kpis": monitoring.OVERVIEW_KPIS,
-    "verdicts": analytics.VERDICTS,
+    "revision_vintages": analytics.REVISION_VINTAGES,
 }
 
 
@@ -112,3 +113,13 @@ EXPECTED = {
 def test_query_matches_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(all_queries()[name](spark, data_dir), EXPECTED[name], data_dir)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_verdicts_match_their_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(verdicts(spark, data_dir), analytics.VERDICTS, data_dir)
+
+
+def test_the_catalog_offers_no_intermediate_table():
+    assert not all_queries().keys() & {"master", "yearly_master", "monitored_months", "alerts", "verdicts"}

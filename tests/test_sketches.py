@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paxwatch.analytics import queries, sketches
-from paxwatch.operators.queries import destination_monitor, master
+from paxwatch.operators.folder_tables import master
+from paxwatch.operators.queries import destination_monitor
 from tests.builders import table
 
 
