@@ -1,77 +1,53 @@
 """The ordinary yearly growth of busy routes, found by discarding outliers until none is left.
 
-A group whose counted size fits one task is clipped there to the end. For larger groups every clip is a
-distributed aggregation: what survives is always an interval, so their whole state is a pair of bounds.
+Every clip is a distributed aggregation. What survives is always an interval, so a group's whole state is a pair of
+bounds, and a group leaves the loop as soon as a clip discards nothing.
 """
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxwatch.config import DEFAULT_RULES
-from paxwatch.functions.numbers import is_finite
-from paxwatch.storage.scratch import broadcast_if_small, checkpoint
-
-MAX_VALUES_PER_TASK = 1_000_000
+from paxwatch.functions.numbers import is_finite, sum_where
+from paxwatch.operators.combining import union_by_name
+from paxwatch.storage.scratch import checkpoint, measured_broadcast, measured_checkpoint
 
 _GROUP = ["year", "segment_label"]
 _MARGIN = 1e-9
-_BANDS = (
-    "year int, segment_label string, value_count bigint, kept_count bigint, rounds int, "
-    "mean_pct double, deviation_pct double"
-)
-
-
-def _clip_in_tasks(values: DataFrame, deviations: float) -> DataFrame:
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        kept, clips = np.sort(group["value"].to_numpy()), 0
-        while not (inside := np.abs(kept - kept.mean()) <= deviations * kept.std() + _MARGIN).all():
-            kept, clips = kept[inside], clips + 1
-        return pd.DataFrame([(*key, len(group), len(kept), clips, kept.mean(), kept.std())])
 
-    return values.groupBy(*_GROUP).applyInPandas(clip, _BANDS)
 
-
-def _clip_across_cluster(values: DataFrame, sizes: DataFrame, deviations: float) -> DataFrame:
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
+def clipped_change_bands(
+    monitor: DataFrame, deviations: float = 3.0, min_volume: float = DEFAULT_RULES.min_volume
+) -> DataFrame:
+    """For each year and segment, the mean and spread of growth once values beyond ``deviations`` are gone."""
+    if deviations < 1:
+        raise ValueError("With deviations under 1, a clip could discard every value")
+    growth, value, low, high = F.col("passengers_yoy_pct"), F.col("value"), F.col("low"), F.col("high")
     reach = deviations * F.col("deviation_pct") + _MARGIN
     narrowed = {"low": F.greatest(low, F.col("mean_pct") - reach), "high": F.least(high, F.col("mean_pct") + reach)}
     discards = (F.col("least") < low) | (F.col("greatest") > high)
 
-    bands = sizes.withColumns({"rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    busy = monitor.where((F.col("passengers") >= min_volume) & is_finite(growth))
+    values, stored = measured_checkpoint(busy.select(*_GROUP, growth.alias("value")), rows=F.count(value))
+    kept = values.withColumns({"value_count": F.lit(None), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    finished = []
     while True:
-        kept = values.join(bands, _GROUP).where(value.between(low, high))
-        moments = kept.groupBy(*_GROUP, "value_count", "rounds", "low", "high").agg(
-            F.count("*").alias("kept_count"),
+        moments = kept.groupBy(*_GROUP, "low", "high").agg(
+            F.coalesce(F.max(F.col("value_count").cast("long")), F.count(value)).alias("value_count"),
+            F.count(value).alias("kept_count"),
+            F.lit(len(finished)).alias("rounds"),
             F.avg(value).alias("mean_pct"),
             F.stddev_pop(value).alias("deviation_pct"),
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
         )
-        clipped = moments.withColumns(narrowed).withColumn("rounds", F.col("rounds") + discards.cast("int"))
-        bands = broadcast_if_small(clipped)
-        if bands.where(discards).isEmpty():
-            return bands.select(*_GROUP, "value_count", "kept_count", "rounds", "mean_pct", "deviation_pct")
-
-
-def clipped_change_bands(
-    monitor: DataFrame,
-    deviations: float = 3.0,
-    min_volume: float = DEFAULT_RULES.min_volume,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
-    """For each year and segment, the mean and spread of growth once values beyond ``deviations`` are gone."""
-    if deviations < 1:
-        raise ValueError("With deviations under 1, a clip could discard every value")
-    growth = F.col("passengers_yoy_pct")
-    busy = monitor.where((F.col("passengers") >= min_volume) & is_finite(growth))
-    values = checkpoint(busy.select(*_GROUP, growth.alias("value")))
-    sizes = values.groupBy(*_GROUP).agg(F.count("*").alias("value_count"))
-    large = broadcast_if_small(sizes.where(F.col("value_count") > max_values_per_task))
-    if large.isEmpty():
-        return _clip_in_tasks(values, deviations)
-    small = values.join(large, _GROUP, "left_anti")
-    return _clip_in_tasks(small, deviations).unionByName(_clip_across_cluster(values, large, deviations))
+        bands, left = measured_broadcast(moments.withColumns(narrowed), rows=sum_where(discards, F.col("kept_count")))
+        finished.append(bands.where(~discards).drop("low", "high", "least", "greatest"))
+        if not left["rows"]:
+            return union_by_name(finished)
+        bounds = bands.where(discards).select(*_GROUP, "value_count", "low", "high")
+        if 2 * left["rows"] <= stored["rows"]:
+            values, stored = checkpoint(values.join(bounds, _GROUP, "left_semi")), left
+        kept = values.join(bounds, _GROUP).where(value.between(low, high))

@@ -1,8 +1,9 @@
 """Forecasting each route's passengers up to a year ahead.
 
 The baseline is the route's median level in its latest months plus its median season, both on the log scale, so one
-freak month is not repeated. A linear model learns from the year before the cut-off how much to add for the route's
-trend, its level over the whole last year and the month's own departure from that.
+freak month is not repeated. A linear model learns from several earlier cut-offs how much to add for the route's
+trend, its level over the whole last year and the month's own departure from that. It is fitted by absolute error, so
+that a few collapses or surges cannot steer it.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -11,24 +12,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import log_volume, or_zero
-from paxwatch.functions.periods import month_number
+from paxwatch.functions.periods import month_number, month_start
 from paxwatch.models.evaluation import report_evaluation
+from paxwatch.operators.combining import union_by_name
 from paxwatch.operators.series import MONTH_NO, route_window, with_month_no
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
 from paxwatch.storage import paths
-from paxwatch.storage.scratch import checkpoint
+from paxwatch.storage.scratch import checkpoint, measured_checkpoint
 
 _HORIZON = 12
 _FEATURE_COUNT = 3
 _RECENT_MONTHS = 5
 _MIN_MONTHS_FOR_A_YEARLY_MEAN = 9
 
-# Features and the target are cut off here, so that a few collapses or surges cannot steer a least-squares fit.
-_LIMIT = 0.5
+# How many months before the real cut-off each practice cut-off lies.
+_PRACTICE_LAGS = (12, 18, 24)
 
-
-def _limited(value: Column) -> Column:
-    return F.least(F.greatest(or_zero(value), F.lit(-_LIMIT)), F.lit(_LIMIT))
+# Least squares approaches absolute error when each row is weighted by its inverse error, down to this size.
+_SMALL_ERROR = 0.05
+_REWEIGHTINGS = 3
 
 
 def _year_after(routes: DataFrame, cutoff: int) -> DataFrame:
@@ -37,14 +39,25 @@ def _year_after(routes: DataFrame, cutoff: int) -> DataFrame:
 
 def _history(routes: DataFrame) -> tuple[DataFrame, int]:
     """The passengers of a route series, computed once, and the number of its latest month."""
-    history = checkpoint(routes.select(*ROUTE_MONTH, "passengers"))
-    return history, history.agg(or_zero(F.max(month_number("date")))).first()[0]
+    history, span = measured_checkpoint(routes.select(*ROUTE_MONTH, "passengers"), latest=F.max(month_number("date")))
+    return history, span["latest"] or 0
+
+
+def _with_whole_last_year(routes: DataFrame, cutoff: int) -> DataFrame:
+    """The rows up to a cut-off. A route that reported in its last year has all those months, if need be as nulls."""
+    known = with_month_no(routes).where(F.col(MONTH_NO) <= cutoff).repartition(*ROUTE)
+    reported = F.collect_list(F.when(F.col(MONTH_NO) > cutoff - _HORIZON, F.col(MONTH_NO))).over(route_window())
+    skipped = F.array_except(F.sequence(F.lit(cutoff - _HORIZON + 1), F.lit(cutoff)), "reported")
+    added = F.when(F.col(MONTH_NO) == F.array_max("reported"), skipped).otherwise(F.array())
+    months = F.posexplode(F.array_prepend(added, F.col(MONTH_NO))).alias("place", MONTH_NO)
+    filled = known.withColumn("reported", reported).select(*ROUTE, "passengers", months)
+    return filled.withColumn("passengers", F.when(F.col("place") == 0, F.col("passengers")))
 
 
 def forecast_features(routes: DataFrame, cutoff: int) -> DataFrame:
     """A ``baseline`` and ``features`` for the months after a cut-off month number, from the rows up to it.
 
-    There is one row for each route month of the next year whose route reported twelve months before it.
+    Every route that reported in the year up to the cut-off has all twelve.
     """
     age, flown, adjusted = F.col("age"), F.col("flown"), F.col("flown") - F.col("season")
     route, year = route_window(), route_window(F.floor(age / 12))
@@ -53,17 +66,15 @@ def forecast_features(routes: DataFrame, cutoff: int) -> DataFrame:
 
     above_year = F.when(F.count(flown).over(year) >= _MIN_MONTHS_FOR_A_YEARLY_MEAN, flown - F.avg(flown).over(year))
     described = (
-        with_month_no(routes)
-        .where(F.col(MONTH_NO) <= cutoff)
+        _with_whole_last_year(routes, cutoff)
         .withColumn("age", cutoff - F.col(MONTH_NO))
         .withColumn("flown", F.when(F.col("passengers") > 0, log_volume(F.col("passengers"))))
-        .repartition(*ROUTE)
         .withColumn("above_year", above_year)
         .withColumns(
             {
                 "season": or_zero(F.percentile("above_year", 0.5).over(all_years)),
                 "growth": flown - F.lag(flown).over(same_month),
-                "out_of_season": F.count_if(flown.isNull()).over(same_month.rowsBetween(-1, 0)) == 2,
+                "out_of_season": F.count_if(F.col("passengers") <= 0).over(same_month.rowsBetween(-1, 0)) == 2,
             }
         )
         .withColumns(
@@ -77,25 +88,32 @@ def forecast_features(routes: DataFrame, cutoff: int) -> DataFrame:
     level = F.coalesce("recent_level", "year_level")
     features = [F.col("trend"), F.col("year_level") - level, adjusted - F.col("year_level")]
     return described.where(age < _HORIZON).select(
-        F.add_months("date", _HORIZON).alias("date"),
+        month_start(F.col(MONTH_NO) + _HORIZON).alias("date"),
         *ROUTE,
         F.col("passengers").alias("naive_passengers"),
         F.when(~F.col("out_of_season"), level + F.col("season")).alias("baseline"),
-        F.array(*map(_limited, features)).alias("features"),
+        F.array(*map(or_zero, features)).alias("features"),
     )
 
 
+def _practice_examples(routes: DataFrame, cutoff: int) -> DataFrame:
+    known = forecast_features(routes, cutoff).join(_year_after(routes, cutoff), list(ROUTE_MONTH))
+    usable = known.where((F.col("passengers") > 0) & F.col("baseline").isNotNull())
+    return usable.select("features", (log_volume(F.col("passengers")) - F.col("baseline")).alias("label"))
+
+
 def train_forecast_model(routes: DataFrame, cutoff: int, model_dir: str) -> None:
-    """Fit and save the model by forecasting the last year up to the cut-off from the years before it."""
-    earlier = cutoff - _HORIZON
-    known = forecast_features(routes, earlier).join(_year_after(routes, earlier), list(ROUTE_MONTH))
-    examples = known.where((F.col("passengers") > 0) & F.col("baseline").isNotNull()).select(
-        "features", _limited(log_volume(F.col("passengers")) - F.col("baseline")).alias("label")
-    )
+    """Fit and save the model by forecasting years that end by the cut-off, each from the years before it."""
+    examples = union_by_name(_practice_examples(routes, cutoff - lag) for lag in _PRACTICE_LAGS)
     # One prior example, that a route without any signal stays on its baseline, lets a short history be fitted.
     prior = routes.sparkSession.range(1, numPartitions=1).select(F.lit([0.0] * _FEATURE_COUNT), F.lit(0.0))
     training = checkpoint(examples.union(prior)).withColumn("features", array_to_vector(F.col("features")))
-    model = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False).fit(training)
+    regression = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False, weightCol="weight")
+    weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_SMALL_ERROR))
+    predicted = training.withColumn("prediction", F.lit(0.0))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(predicted.withColumn("weight", weight).drop("prediction"))
+        predicted = model.transform(training)
     model.write().overwrite().save(paths.join(model_dir, "model"))
 
 
@@ -116,7 +134,7 @@ def passenger_forecast(routes: DataFrame, model_dir: str) -> DataFrame:
     history, latest = _history(routes)
     cutoff = latest - _HORIZON
     train_forecast_model(history, cutoff, model_dir)
-    forecasts = forecast_next_year(history, cutoff, model_dir)
+    forecasts = forecast_next_year(history, cutoff, model_dir).dropna(subset="naive_passengers")
     compared = checkpoint(_year_after(history, cutoff).join(forecasts, list(ROUTE_MONTH)))
 
     def mean_error(name: str) -> Column:
@@ -128,7 +146,10 @@ def passenger_forecast(routes: DataFrame, model_dir: str) -> DataFrame:
 
 
 def passenger_outlook(routes: DataFrame, model_dir: str) -> DataFrame:
-    """Learn from the whole series, and forecast the twelve months that follow it."""
+    """Learn from the whole series, and forecast all twelve following months of each route seen in its last year.
+
+    ``naive_passengers`` is null where the route skipped that month last year.
+    """
     history, latest = _history(routes)
     train_forecast_model(history, latest, model_dir)
     return forecast_next_year(history, latest, model_dir)

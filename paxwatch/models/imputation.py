@@ -2,6 +2,9 @@
 
 An estimate is the record's flights times a *load*, in passengers per flight. The load is the route's in the months
 around the record, allowing for its season, and is scaled by how the carrier's aircraft compare on that route.
+
+A slump empties the aircraft of all routes at once, faster than a route's own months can show. So loads are taken
+relative to the whole market's, and a month without known loads gets the market's from its flights.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,6 +22,8 @@ _CARRIER = (*ROUTE_SORT_KEY, "carrier")
 # The nearest months are few and noisy, so they count only where their log load departs this far from the year's.
 _LOAD_SHIFT = 0.12
 
+_ROUTES_FOR_A_MARKET = 20
+
 
 def _flown_records(master: DataFrame) -> DataFrame:
     """The records with flights. Inside a struct, an unknown carrier is a join key like any other."""
@@ -30,21 +35,49 @@ def _load(window: WindowSpec | None = None) -> Column:
     return carried / flown if window is None else carried.over(window) / flown.over(window)
 
 
+def _market_loads(months: DataFrame) -> DataFrame:
+    """For each month, how far the median route's log load lies from its usual one for that time of year.
+
+    Where too few loads are known, the last known figure moves on with the market's flights, by as much as loads have
+    moved with flights from one month to the next before.
+    """
+    logs = {"load": F.log(F.col("carried") / F.col("flown")), "flights": F.log("flights")}
+    same_month = route_window(F.col(MONTH_NO) % 12)
+    usual = with_medians(months, same_month, usual_load=logs["load"], usual_flights=logs["flights"])
+
+    def median(name: str) -> Column:
+        departure = logs[name] - F.col(f"usual_{name}")
+        return F.when(F.count(departure) >= _ROUTES_FOR_A_MARKET, F.percentile_approx(departure, 0.5)).alias(name)
+
+    # From here on there is one row for each month of the calendar.
+    calendar = Window.partitionBy(F.lit(0))
+    earlier = calendar.orderBy(MONTH_NO).rowsBetween(Window.unboundedPreceding, -1)
+    last_known = F.last(F.when(F.col("load").isNotNull(), F.struct("load", "flights")), ignorenulls=True).over(earlier)
+    market = usual.groupBy(MONTH_NO).agg(*map(median, logs)).withColumn("last", last_known)
+    load_step, flight_step = (F.col(name) - F.col(f"last.{name}") for name in logs)
+    # Steps count by their size: small ones are mostly noise, which would flatten the slope.
+    pull = flight_step * F.abs(flight_step)
+    spread = F.sum(F.when(load_step.isNotNull(), pull * flight_step)).over(calendar)
+    followed = F.col("last.load") + or_zero(F.try_divide(F.sum(pull * load_step).over(calendar), spread) * flight_step)
+    return market.select(MONTH_NO, or_zero(F.coalesce("load", followed)).alias("market"))
+
+
 def _route_loads(months: DataFrame) -> DataFrame:
     """The ``route_load`` of each month that has a record to estimate."""
-    observed, season = F.log(F.col("carried") / F.col("flown")), or_zero("season")
+    observed, season = F.log(F.col("carried") / F.col("flown")) - F.col("market"), or_zero("season")
     year, nearby = route_calendar().rangeBetween(-6, 6), route_calendar().rangeBetween(-3, 3)
     always = route_calendar().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     near, wide = F.col("near_level"), F.col("year_level")
     level = F.when(F.abs(near - wide) > _LOAD_SHIFT, near).otherwise(wide)
     return (
-        months.withColumn("above_year", observed - F.avg(observed).over(year))
+        months.join(F.broadcast(_market_loads(months)), MONTH_NO)
+        .withColumn("above_year", observed - F.avg(observed).over(year))
         .transform(with_medians, route_window(F.col(MONTH_NO) % 12), season=F.col("above_year"))
         .withColumn("adjusted", observed - season)
         .withColumns({"year_level": F.avg("adjusted").over(year), "usual_load": _load(always)})
         .transform(with_medians, nearby, near_level=F.col("adjusted"))
         .where(F.col("wanted") > 0)
-        .select(*_MONTH, F.coalesce(F.exp(level + season), "usual_load").alias("route_load"))
+        .select(*_MONTH, F.coalesce(F.exp(level + season + F.col("market")), "usual_load").alias("route_load"))
     )
 
 
@@ -70,11 +103,12 @@ def missing_passenger_estimates(master: DataFrame, model_dir: str) -> DataFrame:
         _flown_records(master).groupBy(*_CARRIER, MONTH_NO).agg(
             F.sum(F.when(teaches, known)).alias("carried"),
             F.sum(F.when(teaches, flights)).alias("flown"),
+            F.sum(flights).alias("flights"),
             F.count_if(is_wanted).alias("wanted"),
         )
     )
     carriers = F.count("flown").alias("carriers")
-    months = checkpoint(cells.groupBy(*_MONTH).agg(*sums("carried", "flown", "wanted"), carriers))
+    months = checkpoint(cells.groupBy(*_MONTH).agg(*sums("carried", "flown", "flights", "wanted"), carriers))
     load = or_zero(F.coalesce("route_load", months.agg(_load()).scalar())) * F.coalesce("carrier_factor", F.lit(1))
     estimates = checkpoint(
         _flown_records(master.where(is_wanted))

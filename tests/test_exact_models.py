@@ -125,15 +125,15 @@ def test_change_bands_equal_a_plain_loop(spark, data_dir):
     assert_same_rows(queries.clipped_change_bands(spark, data_dir), clipped(destination_monitor(spark, data_dir)))
 
 
-@pytest.mark.parametrize("max_values_per_task", [0, 50, 10_000])
-def test_change_bands_are_the_same_inside_a_task_and_across_the_cluster(spark, max_values_per_task):
+def test_change_bands_of_groups_that_finish_in_different_rounds(spark):
     rng = random.Random(1)
     groups = {
         "tailed": [rng.gauss(5, 10) for _ in range(300)] + [-90, 300, 4000, 1e9, math.inf, None],
         "on the limit": [0] * 9 + [10],
         "equal": [0.1] * 60,
         "single": [4],
+        "large and calm": [rng.random() for _ in range(500)],
     }
     rows = [(2024, segment, 20_000, value) for segment, values in groups.items() for value in values]
     monitor = table(spark, rows, "year int, segment_label string, passengers double, passengers_yoy_pct double")
-    assert_same_rows(clipped_change_bands(monitor, max_values_per_task=max_values_per_task), clipped(monitor))
+    assert_same_rows(clipped_change_bands(monitor), clipped(monitor))

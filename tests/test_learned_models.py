@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paxwatch.analytics.queries import seasonal_profile, verdicts
+from paxwatch.analytics.queries import seasonal_profile
 from paxwatch.analytics.routes import seasonal_profile as profile_of
+from paxwatch.analytics.verdicts import verdicts
 from paxwatch.models import anomalies, clusters, forecast, imputation, incidents, queries
 from paxwatch.models.evaluation import read_evaluation
 from paxwatch.operators.cleaning import traffic_master
-from paxwatch.operators.queries import calendar_monitor, master, route_series
+from paxwatch.operators.folder_tables import master
+from paxwatch.operators.queries import calendar_monitor, route_series
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
 from tests.builders import column, history, month, record, routes_table, table
 from tests.comparing import assert_same_rows
@@ -27,11 +29,14 @@ def tripled_after(routes, date):
     return routes.withColumn("passengers", F.when(F.col("date") > date, 3 * passengers + 1).otherwise(passengers))
 
 
-def test_forecasts_beat_repeating_last_year(spark, medium_dir, tmp_path):
-    rows = forecast.passenger_forecast(route_series(spark, medium_dir), tmp_path).toPandas()
+# Nothing before 2020 foretells its slump, so over that whole year both errors are mostly the slump itself.
+@pytest.mark.parametrize(("end", "bound"), [("2020-04", 0.95), ("2020-12", 0.97), ("2022-12", 0.95), ("9999-12", 0.95)])
+def test_forecasts_beat_repeating_last_year(spark, medium_dir, tmp_path, end, bound):
+    routes = route_series(spark, medium_dir).where(f"date <= '{end}-01'")
+    rows = forecast.passenger_forecast(routes, tmp_path).toPandas()
     logs = np.log1p(rows[["passengers", "naive_passengers", "forecast_passengers"]].clip(lower=0))
     _, naive_error, forecast_error = logs.sub(logs["passengers"], axis=0).abs().mean()
-    assert len(rows) >= 1000 and forecast_error <= 0.95 * naive_error
+    assert len(rows) >= 1000 and forecast_error <= bound * naive_error
     expected = {"rows": len(rows), "forecast_error": forecast_error, "naive_error": naive_error}
     assert read_evaluation(spark, tmp_path) == pytest.approx(expected)
 
@@ -56,6 +61,14 @@ def test_last_year_s_outlook_is_the_forecast_that_is_tested_now(spark, small_dir
     assert_same_rows(outlook.join(tested, list(ROUTE_MONTH), "left_semi"), tested)
 
 
+def test_the_outlook_has_twelve_months_for_every_route_seen_in_the_last_year(spark, tmp_path):
+    series = {"patchy": [500, None] * 12, "new": [None] * 23 + [80], "closed": [300] * 12}
+    outlook = forecast.passenger_outlook(routes_table(spark, series), tmp_path)
+    expected = [(month(24 + n), "patchy", None if n % 2 else 500.0, 500.0) for n in range(12)]
+    expected += [(month(24 + n), "new", 80.0 if n == 11 else None, 80.0) for n in range(12)]
+    assert_same_rows(outlook.drop("segment_label", "origin_zone"), expected)
+
+
 def test_a_history_too_short_to_learn_from_is_forecast_at_its_level(spark, tmp_path):
     routes = routes_table(spark, {"steady": [500] * 13, "idle": [0] * 13})
     forecasts = forecast.passenger_forecast(routes, tmp_path).select("destination", "forecast_passengers")
@@ -163,10 +176,13 @@ def test_passenger_estimates_stay_finite_beside_absurd_figures(spark, tmp_path):
     assert len(estimates) == 2 and np.isfinite(estimates).all()
 
 
-def test_passenger_estimates_are_close_on_the_latest_month(spark, medium_dir, tmp_path):
-    rows = imputation.missing_passenger_estimates(master(spark, medium_dir), tmp_path).toPandas()
+# In April 2020 traffic fell four times as far as ever before, and many records have only a few flights.
+@pytest.mark.parametrize(("end", "bound"), [("202004", 0.2), ("202012", 0.1), ("202212", 0.1), ("999912", 0.1)])
+def test_passenger_estimates_are_close_on_the_latest_month(spark, medium_dir, tmp_path, end, bound):
+    records = master(spark, medium_dir).where(F.col("anmois") <= end)
+    rows = imputation.missing_passenger_estimates(records, tmp_path).toPandas()
     errors = (rows["estimated_passengers"] / rows["known_passengers"] - 1).abs().dropna()
-    assert len(errors) >= 100 and errors.median() <= 0.1 and rows["estimated_passengers"].between(0, 1e12).all()
+    assert len(errors) >= 100 and errors.median() <= bound and rows["estimated_passengers"].between(0, 1e12).all()
     assert read_evaluation(spark, tmp_path)["median_relative_error"] == pytest.approx(errors.median(), rel=0.05)
 
 
