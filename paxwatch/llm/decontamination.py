@@ -90,7 +90,8 @@ def _prefixes(docs: DataFrame, shingles: DataFrame, min_containment: float) -> D
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long")
     rarity = counted.groupBy("shingle").agg(F.sum("n").alias("occurrences"))
-    rarest_first = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("occurrences"), "shingle", "offset")
+    one_window = Window.partitionBy("item_id", "window")
+    rarest_first = one_window.orderBy(F.asc_nulls_first("occurrences"), "shingle", "offset")
     n_shingles = F.size("window") - F.col("width") + 1
     needed = F.greatest(F.ceil(F.round(n_shingles * min_containment, 9)), F.lit(1))
     ranked = shingles.join(rarity, "shingle", "left").withColumn("rank", F.row_number().over(rarest_first))

@@ -1,5 +1,7 @@
 """The wording of common licences, as their stewards publish it, under their SPDX identifiers."""
 
+from itertools import product
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -119,7 +121,7 @@ _ARTICLES = ("", "a", "the")
 
 def standard_wordings() -> list[tuple[str, str]]:
     """Pairs of identifier and wording: the texts with and without their titles, and one-line statements."""
-    openings = [f"{subject} {verb} under {article}" for subject in _SUBJECTS for verb in _VERBS for article in _ARTICLES]
+    openings = [f"{subject} {verb} under {article}" for subject, verb, article in product(_SUBJECTS, _VERBS, _ARTICLES)]
     texts = [(name, f"{title}\n{text}") for name, (text, titles) in _TEXTS.items() for title in ("", *titles)]
     statements = [
         (name, f"{opening} {cited}")

@@ -16,11 +16,12 @@ from paxwatch.llm.minhash import BITMAP_WORDS
 from paxwatch.storage.scratch import broadcast_if_small, stage
 
 _PIVOT_GROWTH = 32
+_SALTS = 4096
 
 
 def _similar(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets with this overlap and this sum of sizes reach the Jaccard threshold, in whole numbers."""
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
 def largest_partner(size: Column, overlap: Column, threshold: Fraction) -> Column:
@@ -43,7 +44,8 @@ def _open_members(members: DataFrame, quota: int) -> DataFrame:
         F.max("centre").alias("centre"),
         F.bool_or("active").alias("any_active"),
     )
-    divided = buckets.where((F.col("outsiders") > 0) & F.col("any_active") & (F.col("centre.reach") >= F.col("smallest")))
+    may_link = F.col("any_active") & (F.col("centre.reach") >= F.col("smallest"))
+    divided = buckets.where((F.col("outsiders") > 0) & may_link)
     has_partner = (F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("centre.reach"))
     drawn = (F.col("component") != F.col("main")) & (F.pmod(F.xxhash64("node", F.lit(quota)), "outsiders") < quota)
     pivot = (F.col("node") == F.col("centre.node")) | drawn
@@ -52,32 +54,33 @@ def _open_members(members: DataFrame, quota: int) -> DataFrame:
 
 
 def _candidate_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pivot with the members of other components that neither their sizes nor their bitmaps rule out."""
     pivots = members.where("pivot").select("bucket", F.struct(*members.columns).alias("other"))
     other = F.col("other")
     sizes = F.col("size") + other["size"]
     differing = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(other["bitmap"][i])) for i in range(BITMAP_WORDS))
+    # Twice the overlap is at most the sum of the sizes less the differing bits.
     possible = (
         (F.col("component") != other["component"])
+        & (~F.col("pivot") | (F.col("node") < other["node"]))
         & (F.col("active") | other["active"])
         & (F.col("size") <= other["reach"])
         & (other["size"] <= F.col("reach"))
         & _similar(sizes - differing, 2 * sizes, threshold)
     )
     met = members.join(broadcast_if_small(pivots), "bucket").where(possible)
-    return met.select(F.least("node", "other.node").alias("left"), F.greatest("node", "other.node").alias("right"))
+    return met.select("node", other["node"].alias("pivot")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose full sets are similar. The two sets meet by pair, so a busy pivot makes no hot key."""
-    distinct = broadcast_if_small(pairs.distinct())
-    left, right = (
-        sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set")).join(distinct, end)
-        for end in ("left", "right")
-    )
-    overlap = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    sizes = F.size("left_set").cast("long") + F.size("right_set")
-    enough = overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
-    return left.join(right.hint("merge"), ["left", "right"]).where(enough).select("left", "right")
+    """The pairs whose full sets are similar. A pivot's partners are salted, and its set is sent once to each salt."""
+    salted = broadcast_if_small(pairs.withColumn("salt", F.pmod(F.xxhash64("node"), _SALTS)))
+    partners = sets.select("node", "size", "shingles").join(salted, "node")
+    pivots = sets.select(F.col("node").alias("pivot"), F.struct("size", "shingles").alias("other"))
+    spread = pivots.join(salted.select("pivot", "salt").distinct(), "pivot")
+    overlap = F.size(F.array_intersect("shingles", "other.shingles")).cast("long")
+    met = partners.join(spread.hint("merge"), ["pivot", "salt"])
+    return met.where(_similar(overlap, F.col("size") + F.col("other.size"), threshold)).select("node", "pivot")
 
 
 def link_buckets(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

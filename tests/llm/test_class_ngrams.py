@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ def test_scores_follow_the_formula_for_frequent_rare_and_unseen_words(spark):
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     words = sorted({word for row in scored for word in tokens_of(row[1])[:-1]})
     class_of = {END: 0, **dict(zip(words, model.classes_of(pa.array(words))))}
-    pairs = Counter((class_of[a], class_of[b]) for row in training for t in [tokens_of(row[1])] for a, b in zip([END, *t], t))
+    pairs = Counter((class_of[a], class_of[b]) for row in training for a, b in pairwise([END, *tokens_of(row[1])]))
     class_tokens, class_words = Counter(), Counter(class_of[token] for token in counts)
     for token, count in counts.items():
         class_tokens[class_of[token]] += count

@@ -50,7 +50,8 @@ def test_texts_of_very_few_different_words(spark, window_words, min_containment)
 def test_odd_rows_and_odd_items(spark):
     rows = odd_rows()
     last_words, repeated = " ".join(rows[4][1].split()[-15:]), rows[9][1]
-    items = [(10, last_words), (9, repeated), (9, repeated), (2, "ONE!"), (3, "a b"), (4, None), (5, "?"), (None, rows[5][1])]
+    items = [(10, last_words), (9, repeated), (9, repeated), (2, "ONE!"), (3, "a b")]
+    items += [(4, None), (5, "?"), (None, rows[5][1])]
     docs, benchmark = with_clashing_columns(documents(spark, rows)), table(spark, items, BENCHMARK_SCHEMA)
     assert_same_rows(find_contamination(docs, benchmark).drop("key"), [brute_force(*row[:2], items) for row in rows])
 

@@ -11,6 +11,7 @@ from paxwatch.llm.components import connected_components
 from paxwatch.llm.minhash import TensoredBanding, sketch
 from paxwatch.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from paxwatch.sources.tables import read_table
+from paxwatch.storage import scratch
 from tests.builders import table
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, with_clashing_columns, words_of
@@ -66,8 +67,9 @@ def test_collections_agree_as_often_as_the_similarity_predicts(spark):
     assert TensoredBanding().miss_probability(0.8) < 6e-5 and TensoredBanding().miss_probability(0.85) < 6e-7
 
 
-@pytest.mark.parametrize(("threshold", "crowded_above"), [(0.85, 32), (0.8, 3), (0.8, 10_000)])
-def test_groups_around_the_threshold_are_exact(spark, threshold, crowded_above):
+@pytest.mark.parametrize(("threshold", "crowded_above", "broadcast"), [(0.85, 32, 0), (0.8, 3, 1e7), (0.8, 1000, 1e7)])
+def test_groups_around_the_threshold_are_exact(spark, monkeypatch, threshold, crowded_above, broadcast):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast)
     rng = random.Random(3)
     original, boilerplate, long_text = prose(rng, 130), prose(rng, 100), prose(rng, 400).split()
     texts = [edited(rng, original, rng.randint(1, 3)) for _ in range(300)]
@@ -75,7 +77,7 @@ def test_groups_around_the_threshold_are_exact(spark, threshold, crowded_above):
     texts += [" ".join(long_text[start : start + 120]) for start in range(0, 280, 7)]
     texts += [prose(rng, 50)] * 100 + ["a b", "A\tB", "b a", "", " ", None]
     # 17 of 20 shingles are exactly 0.85, and 16 of 20 exactly 0.8.
-    texts += [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in [("p", 24), ("p", 21), ("q", 24), ("q", 20)]]
+    texts += [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in zip("ppqq", [24, 21, 24, 20])]
     rows = list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
     found = find_near_duplicates(documents(spark, rows), threshold, crowded_above=crowded_above)
     assert_same_rows(found.drop("key"), brute_force(rows, threshold))

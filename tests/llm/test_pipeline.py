@@ -42,7 +42,7 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     item, key = prose(rng, 30), "Zx81Qp0vLr7TnK3mWb9YcJ5h"
     texts = {n: prose(rng, rng.randrange(50, 300)) for n in range(200)}
     junk = {n: prose(rng, 80).replace(" ", "$$$ ") for n in range(200, 240)}
-    planted = {300: texts[0], 301: texts[1] + " more", 302: f"{prose(rng, 100)} {item}", 303: f"{prose(rng, 200)} {key}"}
+    planted = {300: texts[0], 301: texts[1] + " more", 302: f"{prose(rng, 90)} {item}", 303: f"{prose(rng, 200)} {key}"}
     rows = [(n, text, "en", "abc"[n % 3], len(text)) for n, text in (texts | junk | planted).items()]
     labels = [(n, int(n in texts)) for n in range(0, 240, 2)]
     folder = write_folder(tmp_path, documents=rows + odd_rows(), labels=labels, benchmark=[(1, item)])
@@ -55,10 +55,11 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
         docs = kept
     assert list(lost.values()) == [set(junk), {300, 301}, {302}, set()]
     masked = planted[303].replace(key, "[SECRET]")
-    left = {row[0]: row[1:] for row in rows_of(docs.where("doc_id BETWEEN 0 AND 400").select("doc_id", "text", "n_chars"))}
+    ordinary = docs.where("doc_id BETWEEN 0 AND 400")
+    left = {row[0]: row[1:] for row in rows_of(ordinary.select("doc_id", "text", "n_chars"))}
     assert left == {n: (text, len(text)) for n, text in (texts | {303: masked}).items()}
 
-    mixed = corpus_pipeline.mix_sources(spark, docs.where("doc_id BETWEEN 0 AND 400"), folder).collect()
+    mixed = corpus_pipeline.mix_sources(spark, ordinary, folder).collect()
     words = [sum(len(row.text.split()) for row in mixed if row.source == source) for source in "abc"]
     assert [count / sum(words) for count in words] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.01)
 

@@ -73,7 +73,8 @@ def test_each_stratum_gets_its_own_cutoff_within_the_risk(spark):
     assert all(row.good_rejected <= row.allowed for row in cutoffs.collect())
 
     held_out = apply_rules(counted, cutoffs).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = {row[:2]: row[2] for row in rows_of(held_out.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int"))))}
+    shares = held_out.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")))
+    kept = {row[:2]: row[2] for row in rows_of(shares)}
     assert all(kept[lang, 1] >= 0.95 for lang in strata)
     assert kept["prose", 0] < 0.02 and kept[None, 0] < 0.1 and kept["rare", 0] == 1
 

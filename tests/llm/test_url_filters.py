@@ -26,10 +26,8 @@ def test_the_index_loses_no_rule(spark):
     parts = ["ad", "ad", "Ad", "s", "web", "7", ".", ".", "/", "-", "?", "é", "(", "\\"]
     urls = ["http://" + "".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(1500)] + [None, "", "ad.web/"]
     bodies = ["".join(rng.choices([*parts, "*", "^"], k=rng.randint(3, 6))) for _ in range(400)]
-    rules = [
-        (str(n), rng.choice(["", "||"]) + body + rng.choice(["", "", "|"]), rng.choice(["allow", "block"]), n % 2, n % 3 == 0)
-        for n, body in enumerate(bodies)
-    ]
+    patterns = [rng.choice(["", "||"]) + body + rng.choice(["", "", "|"]) for body in bodies]
+    rules = [(str(n), pattern, rng.choice(["allow", "block"]), n % 2, n % 3 == 0) for n, pattern in enumerate(patterns)]
 
     def expected(n, url):
         fitting = [(r[3], len(body), r[2], r[0]) for r, body in zip(rules, bodies) if fits(r[1], r[4], url)]
@@ -66,4 +64,5 @@ def test_the_query_applies_the_longest_site_rule_before_the_blocklist(spark, tmp
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
     table(spark, [(n, case[0]) for n, case in numbered], PAGE_SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
-    assert_same_rows(queries.url_verdicts(spark, str(tmp_path)).drop("pattern"), [(n, *case[1:]) for n, case in numbered])
+    judged = queries.url_verdicts(spark, str(tmp_path))
+    assert_same_rows(judged.drop("pattern"), [(n, *case[1:]) for n, case in numbered])
