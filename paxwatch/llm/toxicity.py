@@ -18,8 +18,10 @@ from paxwatch.storage.scratch import stage
 
 _LEAST_DOCUMENTS = 2
 _LEAST_TREND = 3.0
+_LEAST_VARIANCE = 0.1
 _TYPICAL_WORDS = 250
 _STEPS = 600
+_STEPS_PER_PRUNING = 100
 _STEP_SIZE = 1.5
 
 
@@ -70,18 +72,22 @@ def telling_words(examples: DataFrame, max_words: int) -> DataFrame:
     """The words whose presence goes most clearly with the grade: ``word``, ``documents``, ``mean_grade``, ``trend``.
 
     ``trend`` is in standard errors, at the threshold that the word separates best, so that a word of a middle grade
-    shows too. It is positive where documents with the word are graded higher than the rest.
+    shows too. It is positive where documents with the word are graded higher than others of about their length:
+    a long text has more of all words, which tells nothing about any of them.
     """
-    sizes = dict(examples.groupBy("grade").count().collect())
+    banded = examples.withColumn("band", F.floor(2 * F.log2(1 + F.coalesce(F.octet_length("text"), F.lit(0)))))
+    sizes = banded.groupBy("band", "grade").count().toArrow()
+    bands, grades, counts = (column.to_numpy() for column in sizes.columns)
     trends = [F.lit(0.0)]
-    for grade in sorted(sizes)[1:]:
-        usual = sum(size for other, size in sizes.items() if other >= grade) / sum(sizes.values())
-        excess = F.count_if(F.col("grade") >= grade) - usual * F.count("*")
-        trends.append(excess / F.sqrt(F.count("*") * usual * (1 - usual)))
+    for grade in np.unique(grades)[1:].tolist():
+        shares = (np.bincount(bands, counts * (grades >= grade)) + 0.5) / (np.bincount(bands, counts) + 1)
+        usual = F.lit(shares.tolist())[F.col("band").cast("int")]
+        excess = F.count_if(F.col("grade") >= grade) - F.sum(usual)
+        trends.append(excess / F.sqrt(F.sum(usual * (1 - usual)) + _LEAST_VARIANCE))
     clearest = F.array_max(F.array(*(F.struct(F.abs(trend), trend.alias("trend")) for trend in trends)))["trend"]
 
     present = F.explode(map_texts(F.lower("text"), _distinct_words, "array<string>")).alias("word")
-    by_word = examples.select(present, "grade").groupBy("word").agg(
+    by_word = banded.select(present, "grade", "band").groupBy("word").agg(
         F.count("*").alias("documents"), F.avg("grade").alias("mean_grade"), clearest.alias("trend")
     )
     clear = (F.col("documents") >= _LEAST_DOCUMENTS) & (F.abs("trend") >= _LEAST_TREND)
@@ -95,7 +101,10 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, levels: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for a sparse matrix and levels from 0, by proximal AdaGrad with an L1 penalty."""
+    """Weights and thresholds for a sparse matrix and levels from 0, by proximal AdaGrad with an L1 penalty.
+
+    Columns whose weight the penalty has brought to 0 are dropped from time to time.
+    """
     share_above = 1 - np.cumsum(np.bincount(levels))[:-1] / len(levels)
     start = np.log((1 - share_above) / share_above)
     # The first threshold is free and the others are its logarithmic distances, which keeps them in order.
@@ -106,8 +115,10 @@ def fit_cumulative_link(
     def unpack() -> tuple[np.ndarray, np.ndarray]:
         return parameters[:width], np.cumsum(np.append(parameters[width], np.exp(parameters[width + 1 :])))
 
-    for _ in range(_STEPS):
+    for number in range(1, _STEPS + 1):
         weights, thresholds = unpack()
+        if number % _STEPS_PER_PRUNING == 0:
+            rows, columns, values = [cells[weights[columns] != 0] for cells in (rows, columns, values)]
         severity = np.bincount(rows, weights[columns] * values, len(levels))
         bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, up_to = _sigmoid(bounds[levels] - severity), _sigmoid(bounds[levels + 1] - severity)
