@@ -8,7 +8,7 @@ from paxwatch.operators.cleaning import drop_reason
 from paxwatch.plans.quarantine import quarantine_path
 from paxwatch.sources import intake
 from paxwatch.sources.files import list_files
-from paxwatch.sources.tables import RAW
+from paxwatch.sources.tables import RAW, new_table_path
 from paxwatch.storage import paths
 from paxwatch.storage.scratch import write_table
 
@@ -18,17 +18,18 @@ MANIFEST = "manifest"
 def load_landing_folder(spark: SparkSession, source: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Store the records of every usable archive and text file at or below ``source``, and a manifest of all files.
 
-    ``out_dir`` becomes a data folder whose raw records also have their ``file_name`` and ``member``. The manifest,
+    ``out_dir`` becomes a new data folder whose raw records also have their ``file_name`` and ``member``. The manifest,
     which is returned as stored, has each file's ``kind`` and ``status``, its stored ``records``, the
     ``master_records`` that cleaning will keep and their ``passengers``. Details of each fault go to the quarantine.
     A ``strict`` load fails on a rejected file or an unclosed quote before it stores anything.
     """
+    raw_path = new_table_path(spark, out_dir, RAW)
     name = intake.name_below(paths.qualified(spark, source), F.col("path"))
     opened = intake.Intake.of(intake.listed_blocks(list_files(spark, [source]), name, kind=F.lit(None)))
     problems = intake.report_problems(opened.problems(), quarantine_path(out_dir), strict)
 
     records = opened.records(problems).withColumn("source_file", F.concat_ws("/", "file", "member"))
-    raw = write_table(records.withColumnRenamed("file", "file_name"), paths.join(out_dir, f"{RAW}.parquet"))
+    raw = write_table(records.withColumnRenamed("file", "file_name"), raw_path)
     is_kept = drop_reason().isNull()
     totals = raw.groupBy("file_name").agg(
         F.count("*").alias("records"),

@@ -9,8 +9,7 @@ from paxwatch.session import run_together
 from paxwatch.sources.files import LARGE_FILE_BYTES
 from paxwatch.sources.intake import OK, refuse_problems
 from paxwatch.sources.parsing import parse_records
-from paxwatch.sources.tables import RAW
-from paxwatch.storage import paths
+from paxwatch.sources.tables import RAW, new_table_path
 from paxwatch.storage.scratch import stage, write_table
 
 MALFORMED = "malformed_files"
@@ -19,9 +18,10 @@ MALFORMED = "malformed_files"
 def load_well_formed(deliveries: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Store the records of the well-formed deliveries (``file_path``, ``content``), and quarantine the others whole.
 
-    ``out_dir`` becomes a data folder. Other columns, such as an id, stay with each file and its records. Returns the
-    ``csv_faults`` of all files. A ``strict`` load fails on a malformed one before it stores anything.
+    ``out_dir`` becomes a new data folder. Other columns, such as an id, stay with each file and its records. Returns
+    the ``csv_faults`` of all files. A ``strict`` load fails on a malformed one before it stores anything.
     """
+    raw_path = new_table_path(deliveries.sparkSession, out_dir, RAW)
     judged = stage(csv_faults(deliveries), "judged-files")
     malformed = judged.where(F.col("status") != OK)
     if strict:
@@ -31,6 +31,6 @@ def load_well_formed(deliveries: DataFrame, out_dir: str, strict: bool = False)
     run_together(
         deliveries.sparkSession,
         lambda: set_aside(malformed, out_dir, MALFORMED),
-        lambda: write_table(parse_records(sound, large_bytes=LARGE_FILE_BYTES), paths.join(out_dir, f"{RAW}.parquet")),
+        lambda: write_table(parse_records(sound, large_bytes=LARGE_FILE_BYTES), raw_path),
     )
     return judged.drop("content")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paxwatch.errors import InputError
 from paxwatch.storage import paths
 
 RAW = "traffic_raw"
@@ -25,6 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, paths.join(data_dir, f"{name}.parquet"))
 
 
+def new_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a load may write a table of a data folder. Fails if it is there already: input is never replaced."""
+    path = paths.join(data_dir, f"{name}.parquet")
+    if paths.exists(spark, path):
+        raise InputError(f"{path} exists already; load into a new folder")
+    return path
+
+
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw traffic records, as text."""
     return read_table(spark, data_dir, RAW)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from paxwatch.errors import RejectedFileError
+from paxwatch.errors import InputError, RejectedFileError
 from paxwatch.plans.consolidation import consolidate_sources
 from paxwatch.plans.landing import load_landing_folder
 from paxwatch.plans.quarantine import quarantine_path
@@ -42,7 +42,9 @@ def test_downloads_are_told_apart_by_content_and_all_accounted_for(spark, tmp_pa
     assert_same_rows(load_landing_folder(spark, source, out_dir), [(name, *row[1:]) for name, row in files.items()])
     origins = read_raw(spark, out_dir).select("file_name", "member").distinct()
     assert_same_rows(origins, [("archive.CSV", "a.csv"), ("archive.CSV", "b.csv"), ("_held/.text.zip", None)])
-    alone = load_landing_folder(spark, source / "_held/.text.zip", out_dir)
+    with pytest.raises(InputError, match="exists already"):
+        load_landing_folder(spark, source, out_dir)
+    alone = load_landing_folder(spark, source / "_held/.text.zip", tmp_path / "alone")
     assert_same_rows(alone, [(".text.zip", "text", "ok", 4, 2, 120.0)])
 
 
