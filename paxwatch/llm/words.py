@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Sets of bytes that separate words. All are ASCII, so no multi-byte character is ever cut.
@@ -15,6 +15,7 @@ NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _PIECE_BYTES = 1 << 20
 _POSITION_FACTOR = 0x9E3779B97F4A7C15
 
@@ -147,7 +148,14 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a vectorised function with one result for each text. Only the text column travels to Python."""
+    """Apply a vectorised function with one result for each text. Only the text column travels to Python.
+
+    A batch is held outside the executor's heap several times over, so batches are made small unless the session
+    sets their size itself.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_SIZE)
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
