@@ -4,9 +4,9 @@ A text's tokens are its words, with A to Z lowered, and then one end token. The
 
     P(token | previous token) = P(class of token | class of previous token) * P(token | class of token)
 
-with additive smoothing of both factors, and one unknown word in each class. Exchange clustering places the most
-frequent words one by one. The others have too few contexts of their own, so all that end alike move together,
-which also gives every unseen word a class. Each word keeps its own count, in a table that stays distributed.
+with additive smoothing of both factors, and one unknown word in each class. Exchange clustering places every word
+that occurs more than once by its own contexts. Words seen once move together with those that end alike, which is
+how the classes of unseen words are learned. Word counts, word bigrams and word classes are distributed tables.
 """
 
 from collections.abc import Iterator
@@ -14,37 +14,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxwatch.llm.word_classes import BOUNDARY, exchange
-from paxwatch.llm.words import Words, as_lists, as_struct, map_texts, pieces
-from paxwatch.storage.scratch import stage
+from paxwatch.llm.word_classes import BOUNDARY, TILE_SCHEMA, Blocks, count_tiles, exchange, gather_contexts
+from paxwatch.llm.word_lookup import ENDING_GROUPS, Texts, ending_groups, map_word_values
+from paxwatch.llm.words import Words, keep_batches_small, pieces
+from paxwatch.operators.ordering import with_row_number
+from paxwatch.storage.scratch import release_unused, stage
 
-_ENDING_BYTES = 3
-_ENDING_GROUPS = 1024
-_BIGRAMS_PER_FLUSH = 4_000_000
+# Clustering moves units: the boundary, the groups of endings, then the repeated words from the most frequent down.
+_FIRST_ENDING = BOUNDARY + 1
+_FIRST_WORD = _FIRST_ENDING + ENDING_GROUPS
 
-_PARTIAL_SCORE = """struct<n_words: long, n_known: long, log_counts: double, log_smoothed: double,
-    log_classes: double, rare: array<struct<word: string, n: long>>>"""
+_WORDS_PER_FLUSH = 1_000_000
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
     """A fitted model.
 
-    ``vocabulary`` has every training word with its ``count``. ``frequent`` holds its top rows in memory, of which
-    the first ``n_placed`` were clustered singly. ``classes`` is indexed by unit: the boundary, the groups of
-    endings, then those words. ``transitions`` counts class pairs and ``class_words`` the words of each class.
+    ``vocabulary`` has every training word with its ``count``, its ``class`` and the ``unit`` it was clustered as.
+    ``ending_classes`` has the class of an unseen word for each group of endings. ``transitions`` counts class pairs
+    and ``class_words`` the words of each class.
     """
 
     vocabulary: DataFrame
-    frequent: pa.Table
-    n_placed: int
-    classes: np.ndarray
+    ending_classes: np.ndarray
     transitions: np.ndarray
     class_words: np.ndarray
     smoothing: float
+    words_in_memory: int
 
     @property
     def n_tokens(self) -> int:
@@ -59,8 +59,11 @@ class ClassBigramModel:
     def classes_of(self, texts: pa.Array) -> np.ndarray:
         """The class of each word of some texts, seen in training or not."""
         words = Words.split(texts)
-        ranks = words.places_in(self.frequent["word"].combine_chunks())
-        return self.classes[_units(words, ranks, self.n_placed)]
+        asked = pa.table({"word": words.vocabulary, "place": np.arange(len(words.vocabulary))})
+        seen = self.vocabulary.join(self.vocabulary.sparkSession.createDataFrame(asked), "word").toArrow()
+        classes = self.ending_classes[ending_groups(words)]
+        classes[seen["place"].to_numpy()] = seen["class"].to_numpy()
+        return classes[words.ids]
 
     def log_steps(self) -> np.ndarray:
         """For each pair of classes, log10 of the transition probability over the emission's denominator."""
@@ -70,113 +73,105 @@ class ClassBigramModel:
         return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / emitted)
 
 
-def _ending_units(words: Words) -> np.ndarray:
-    return (words.vocabulary_hashes(_ENDING_BYTES) % np.uint64(_ENDING_GROUPS)).astype(np.int64) + 1
+def _among_commonest(n_words: int) -> Column:
+    return F.col("unit").between(_FIRST_WORD, _FIRST_WORD + n_words - 1)
 
 
-def _units(words: Words, ranks: np.ndarray, n_placed: int) -> np.ndarray:
-    """The unit of each word, given the frequency rank of each vocabulary entry or -1."""
-    return np.where((ranks >= 0) & (ranks < n_placed), 1 + _ENDING_GROUPS + ranks, _ending_units(words))[words.ids]
-
-
-def _unit_bigrams(words: Words, ranks: np.ndarray, n_placed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The units before and at every token of the texts."""
-    sequence = np.full(len(words.ids) + len(words.counts) + 1, BOUNDARY)
-    sequence[np.arange(len(words.ids)) + words.rows + 1] = _units(words, ranks, n_placed)
-    return sequence[:-1], sequence[1:]
+def _with_boundaries(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One value for each word of some texts, with the boundary before, between and after the texts."""
+    sequence = np.full(len(values) + len(lengths) + 1, BOUNDARY)
+    sequence[np.arange(len(values)) + np.repeat(np.arange(len(lengths)), lengths) + 1] = values
+    return sequence
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pa.concat_tables(
-                pa.table({"word": words.vocabulary, "ending": _ending_units(words), "n": np.bincount(words.ids)})
-                for words in map(Words.split, pieces(batch["text"]))
-            )
-            yield from counted.group_by(["word", "ending"], use_threads=False).aggregate([("n", "sum")]).to_batches()
-
-    partial = texts.mapInArrow(count, "word string, ending long, n_sum long")
-    return partial.groupBy("word", "ending").agg(F.sum("n_sum").alias("count"))
-
-
-def _count_bigrams(texts: DataFrame, placed: pa.Array, n_units: int) -> DataFrame:
-    def counted(pending: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
-        yield from pa.table({"pair": pairs, "n": counts}).to_batches(max_chunksize=1 << 16)
+    def counted(pending: list[pa.Table]) -> list[pa.RecordBatch]:
+        by_word = pa.concat_tables(pending).group_by(["word", "ending"], use_threads=False)
+        return by_word.aggregate([("n", "sum")]).to_batches(max_chunksize=1 << 16)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
             for words in map(Words.split, pieces(batch["text"])):
-                previous, current = _unit_bigrams(words, words.places_in(placed), len(placed))
-                pending.append(previous * n_units + current)
-                if sum(map(len, pending)) >= _BIGRAMS_PER_FLUSH:
+                columns = {"word": words.vocabulary, "ending": ending_groups(words), "n": np.bincount(words.ids)}
+                pending.append(pa.table(columns))
+                if sum(map(len, pending)) >= _WORDS_PER_FLUSH:
                     yield from counted(pending)
                     pending = []
         if pending:
             yield from counted(pending)
 
-    totals = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    first, second = F.floor(F.col("pair") / n_units), F.col("pair") % n_units
-    return totals.select(first.cast("int").alias("first"), second.cast("int").alias("second"), "n")
+    keep_batches_small()
+    partial = texts.mapInArrow(count, "word string, ending long, n_sum long")
+    return partial.groupBy("word", "ending").agg(F.sum("n_sum").alias("count"))
+
+
+def _with_units(counts: DataFrame) -> DataFrame:
+    ranked = with_row_number(counts.where(F.col("count") > 1).drop("ending"), "rank", [F.desc("count"), "word"])
+    repeated = ranked.select("word", "count", (F.col("rank") - 1 + _FIRST_WORD).alias("unit"))
+    return repeated.union(counts.where(F.col("count") == 1).select("word", "count", F.col("ending") + _FIRST_ENDING))
+
+
+def _count_bigrams(texts: DataFrame, units: DataFrame, blocks: Blocks, words_in_memory: int) -> DataFrame:
+    def count(corpus: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        return count_tiles((_with_boundaries(piece.values, piece.lengths) for piece in corpus), blocks)
+
+    repeated = units.where(F.col("unit") >= _FIRST_WORD).withColumn("value", F.col("unit"))
+    docs, by_ending = texts.withColumn("doc_id", F.lit(0)), np.arange(_FIRST_ENDING, _FIRST_WORD)
+    return map_word_values(docs, repeated, _among_commonest(words_in_memory), by_ending, count, TILE_SCHEMA)
 
 
 def fit_class_bigrams(
-    docs: DataFrame,
-    n_classes: int = 64,
-    placed_words: int = 8192,
-    rounds: int = 8,
-    smoothing: float = 0.5,
-    words_in_memory: int = 100_000,
+    docs: DataFrame, n_classes: int = 64, rounds: int = 8, smoothing: float = 0.5, words_in_memory: int = 100_000
 ) -> ClassBigramModel:
     """Learn classes and counts from every token of every row, in two passes over the texts.
 
-    The ``placed_words`` most frequent words are clustered singly. ``words_in_memory`` bounds what is sent to the
+    All words that occur more than once are clustered singly. ``words_in_memory`` bounds what is sent to the
     executors and changes no result. Repeated rows count again. With no rows, all tokens are equally unknown.
     """
     if n_classes < 1 or smoothing <= 0:
         raise ValueError("There must be at least one class, and smoothing must be positive")
     texts = docs.select("text")
-    vocabulary = stage(_count_words(texts), "vocabulary")
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(max(placed_words, words_in_memory)).toArrow()
-    placed = frequent.slice(0, placed_words)
-    n_units = 1 + _ENDING_GROUPS + len(placed)
-    bigrams = _count_bigrams(texts, placed["word"].combine_chunks(), n_units)
-    classes, transitions = exchange(bigrams, n_units, n_classes, rounds)
-
-    by_ending = vocabulary.groupBy("ending").count().toArrow()
-    unit_words = np.bincount(by_ending["ending"].to_numpy(), by_ending["count"].to_numpy(), n_units)
-    unit_words -= np.bincount(placed["ending"].to_numpy(), minlength=n_units)
-    unit_words[1 + _ENDING_GROUPS :] = 1
-    class_words = np.bincount(classes, unit_words, n_classes + 1)
-    return ClassBigramModel(vocabulary, frequent, len(placed), classes, transitions, class_words, smoothing)
-
-
-def _partial_scores(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
-    """Sum what the in-memory part of the model knows, and list each text's other words once."""
-    known, known_counts = model.frequent["word"].combine_chunks(), np.append(model.frequent["count"].to_numpy(), 0)
-    classes, log_steps, n_placed, smoothing = model.classes, model.log_steps(), model.n_placed, model.smoothing
-
-    def score(texts: pa.Array) -> pa.Array:
-        words = Words.split(texts)
-        ranks = words.places_in(known)
-        previous, current = _unit_bigrams(words, ranks, n_placed)
-        token_rows = np.repeat(np.arange(len(texts)), words.counts + 1)
-        counts, is_rare = known_counts[ranks], (ranks < 0)[words.ids]
-        width = max(len(words.vocabulary), 1)
-        rare, repeats = np.unique(words.rows[is_rare] * width + words.ids[is_rare], return_counts=True)
-        rare_words = as_struct(word=words.vocabulary.take(rare % width), n=repeats)
-        return as_struct(
-            n_words=words.counts,
-            n_known=words.count(~is_rare),
-            log_counts=words.total(np.log10(counts + 1)[words.ids]),
-            log_smoothed=words.total(np.log10(counts + smoothing)[words.ids]),
-            log_classes=np.bincount(token_rows, log_steps[classes[previous], classes[current]], len(texts)),
-            rare=as_lists(rare_words, np.bincount(rare // width, minlength=len(texts))),
-        )
-
-    scored = docs.select("doc_id", map_texts("text", score, _PARTIAL_SCORE).alias("partial"))
-    return scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*")
+    units = stage(_with_units(stage(_count_words(texts), "word-counts")), "word-units")
+    n_repeated, n_tokens = units.agg(F.count_if(F.col("unit") >= _FIRST_WORD), F.sum("count")).first()
+    blocks = Blocks.fitting(_FIRST_WORD + n_repeated, n_tokens or 0, n_classes)
+    release_unused(docs.sparkSession)
+
+    contexts = gather_contexts(_count_bigrams(texts, units, blocks, words_in_memory), blocks)
+    classes, transitions = exchange(contexts, blocks, n_classes, rounds)
+    del contexts
+
+    vocabulary = stage(units.join(classes.toDF("unit", "class").hint("merge"), "unit"), "vocabulary")
+    endings = classes.where(F.col("word").between(_FIRST_ENDING, _FIRST_WORD - 1)).toArrow().sort_by("word")
+    sizes = vocabulary.groupBy("class").count().toArrow()
+    class_words = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), n_classes + 1)
+    release_unused(docs.sparkSession)
+    ending_classes = endings["class"].to_numpy()
+    return ClassBigramModel(vocabulary, ending_classes, transitions, class_words, smoothing, words_in_memory)
+
+
+def _sum_logs(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
+    """For each text, the sums over its tokens that the scores are made of."""
+    log_steps, smoothing, size = model.log_steps(), model.smoothing, len(model.transitions)
+
+    def add_up(corpus: Iterator[Texts]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, lengths, values in corpus:
+            (counts, classes), numbers = np.divmod(values, size), np.arange(len(lengths))
+            sequence, rows = _with_boundaries(classes, lengths), np.repeat(numbers, lengths)
+            columns = {
+                "doc_id": doc_ids,
+                "n_words": lengths,
+                "n_known": np.bincount(rows[counts > 0], minlength=len(lengths)),
+                "log_counts": np.bincount(rows, np.log10(counts + 1), len(lengths)).astype(np.float64),
+                "log_smoothed": np.bincount(rows, np.log10(counts + smoothing), len(lengths)).astype(np.float64),
+                "log_classes": np.bincount(np.repeat(numbers, lengths + 1), log_steps[sequence[:-1], sequence[1:]]),
+            }
+            yield pa.record_batch(columns)
+
+    table = model.vocabulary.withColumn("value", F.col("count") * size + F.col("class"))
+    schema = f"""doc_id {docs.schema["doc_id"].dataType.simpleString()}, n_words long, n_known long,
+        log_counts double, log_smoothed double, log_classes double"""
+    return map_word_values(docs, table, _among_commonest(model.words_in_memory), model.ending_classes, add_up, schema)
 
 
 def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
@@ -188,28 +183,15 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
 
     Frequent words are looked up inside the tasks, so the join that fetches the other counts has no hot word.
     """
-    partial = stage(_partial_scores(docs, model), "partial-scores")
-    rare = partial.select("row", F.inline("rare")).join(model.vocabulary, "word")
-    count, repeats = F.col("count"), F.col("n")
-    # The partial sums took these words as unseen, so only the difference is added.
-    additions = rare.select(
-        "row",
-        repeats.alias("n_known"),
-        (repeats * F.log10(count + 1)).alias("log_counts"),
-        (repeats * F.log10(count / model.smoothing + 1)).alias("log_smoothed"),
-    )
-    added = additions.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in additions.columns[1:]))
-    total = {name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in additions.columns[1:]}
-
     n_tokens, end_is_known = F.col("n_words") + 1, int(model.n_texts > 0)
     distinct_tokens = int(model.class_words.sum()) + end_is_known
     log_end, log_all = float(np.log10(model.n_texts + 1)), float(np.log10(model.n_tokens + distinct_tokens + 1))
-    score = F.col("log_classes") + total["log_smoothed"]
-    return partial.join(added, "row", "left").select(
+    score = F.col("log_classes") + F.col("log_smoothed")
+    return _sum_logs(docs, model).select(
         "doc_id",
         n_tokens.alias("n_tokens"),
-        (total["n_known"] + end_is_known).alias("n_known"),
-        (total["log_counts"] + log_end - n_tokens * log_all).alias("base_score"),
+        (F.col("n_known") + end_is_known).alias("n_known"),
+        (F.col("log_counts") + log_end - n_tokens * log_all).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / n_tokens).alias("perplexity"),
     )

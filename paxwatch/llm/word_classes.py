@@ -3,128 +3,246 @@
 The distributed form follows Uszkoreit and Brants (2008). In each round the executors find the best class of a
 share of the words against the same class counts, and all moves are then made together. Words are numbered here;
 number 0 is the text boundary and keeps class 0 to itself.
+
+Words are dealt into blocks of bounded size, as many as it takes. The class table has a row for each block, and the
+bigram table a row, or tile, for each pair of blocks. Both stay distributed: only counts of class pairs are collected.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxwatch.storage.scratch import stage
+from paxwatch.llm.packing import each_row, pack, pack_counts, unpack, unpack_counts
+from paxwatch.llm.words import scramble
+from paxwatch.storage.scratch import broadcast_if_small, checkpoint
 
 BOUNDARY = 0
+TILE_SCHEMA = "tile long, steps binary, counts binary"
 
+_CLASS_SCHEMA = "block long, classes binary"
+_AFTER, _BEFORE = 0, 1
 _LEAST_GAIN = 1e-9
+_BIGRAMS_PER_FLUSH = 4_000_000
+_BIGRAMS_PER_TILE = 1 << 16
+_CELLS_PER_BLOCK = 1 << 21
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Word number ``slot * count + block`` is in that slot of that block. No result depends on the layout."""
+
+    count: int
+    slots: int
+
+    @classmethod
+    def fitting(cls, n_words: int, n_tokens: int, n_classes: int) -> "Blocks":
+        """Enough blocks that a tile, and a table of one block's words by class, are small at any corpus size."""
+        count = max(n_words * n_classes // _CELLS_PER_BLOCK, math.isqrt(n_tokens // _BIGRAMS_PER_TILE)) + 1
+        slots = math.ceil(n_words / count)
+        if (count * slots) ** 2 > np.iinfo(np.int64).max:
+            raise OverflowError(f"The pairs of {n_words} words cannot be numbered in 64 bits")
+        return cls(count, slots)
+
+    def words(self, block: int) -> np.ndarray:
+        """The number of the word in each slot of a block."""
+        return np.arange(self.slots) * self.count + block
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _joint_rise(counts: np.ndarray, by_row: np.ndarray, by_column: np.ndarray, loops: np.ndarray | int) -> np.ndarray:
+    """How much more cells rise if all three are added at once than by the first two, each taken by itself."""
+    terms = np.broadcast_arrays(counts, by_row, by_column, loops)
+    meet = (by_row != 0) & (by_column != 0) | (loops != 0)
+    counts, by_row, by_column, loops = (term[meet] for term in terms)
+    more = np.zeros(meet.shape)
+    more[meet] = _rise(counts + by_row, by_column + loops) - _rise(counts, by_column)
+    return more
+
+
 def log_likelihood(transitions: np.ndarray) -> float:
     """The part of the training log likelihood that depends on the classes."""
     margins = _n_log_n(transitions.sum(axis=0)).sum() + _n_log_n(transitions.sum(axis=1)).sum()
     return float(_n_log_n(transitions).sum() - margins)
 
 
-def move_gains(transitions: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
+def move_gains(
+    transitions: np.ndarray, home: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
     """How much the log likelihood rises if one word moves from class ``home`` to each class.
 
-    ``after`` and ``before`` count its neighbours by class, except the ``loops`` times that it follows itself.
+    ``after`` and ``before`` count its neighbours by class, except the ``loops`` times that it follows itself. Given
+    a row for each of several words, the result has a row for each too.
     """
-    rest = transitions.astype(np.float64)
-    rest[home, :] -= after
-    rest[:, home] -= before
-    rest[home, home] -= loops
-
-    def rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _n_log_n(counts + added) - _n_log_n(counts)
-
-    gains = rise(rest[:, after > 0], after[after > 0]).sum(axis=1)
-    gains += rise(rest.T[:, before > 0], before[before > 0]).sum(axis=1)
-    # Both sums took the diagonal cell by itself, but it receives all three counts at once.
-    within = rest.diagonal()
-    gains += rise(within, after + before + loops) - rise(within, after) - rise(within, before)
-    # The word's neighbours stay in their classes' totals wherever it goes.
-    gains -= rise(rest.sum(axis=1) + before, after.sum() + loops) + rise(rest.sum(axis=0) + after, before.sum() + loops)
-    return gains - gains[home]
-
-
-def _contexts(bigrams: DataFrame, n_words: int) -> DataFrame:
-    """One row for each word with its neighbours, at most two for each word number. Earlier ones are offset."""
+    shape = after.shape
+    (home, loops), (after, before) = np.atleast_1d(home, loops), np.atleast_2d(after, before)
+    words, joining, leaving = np.arange(len(home)), np.zeros(after.shape), np.zeros(len(home))
+    for counts, amounts, sign in [
+        *zip(transitions.T, after.T, repeat(1)),
+        *zip(transitions, before.T, repeat(1)),
+        (transitions.sum(axis=1), after.sum(axis=1) + loops, -1),
+        (transitions.sum(axis=0), before.sum(axis=1) + loops, -1),
+    ]:
+        rows = np.flatnonzero(amounts)
+        distinct, which = np.unique(amounts[rows], return_inverse=True)
+        joining[rows] += (sign * _rise(counts, distinct[:, None]))[which]
+        leaving[rows] += sign * _rise(counts[home[rows]], -amounts[rows])
+
+    # Rows and columns were taken by themselves, but those of the two classes cross in four cells.
+    after_home, before_home, within = after[words, home], before[words, home], transitions.diagonal()
+    leaving += _joint_rise(within[home], -after_home, -before_home, -loops)
+    joining += _joint_rise(within, after, before, loops[:, None])
+    joining += _joint_rise(transitions.T[home], after_home[:, None], -before, 0)
+    joining += _joint_rise(transitions[home], -after, before_home[:, None], 0)
+    gains = joining + leaving[:, None]
+    gains[words, home] = 0
+    return gains.reshape(shape)
+
+
+def count_tiles(sequences: Iterator[np.ndarray], blocks: Blocks) -> Iterator[pa.RecordBatch]:
+    """One task's counts of the bigrams in sequences of word numbers, as rows of ``TILE_SCHEMA``."""
+    cells = blocks.slots**2
+
+    def counted(pending: list[np.ndarray]) -> pa.RecordBatch:
+        pairs, counts = np.unique(np.concatenate(pending), return_counts=True)
+        cuts = np.flatnonzero(np.diff(pairs // cells)) + 1
+        tiles = zip(np.split(pairs, cuts), np.split(counts, cuts))
+        rows = [{"tile": keys[0] // cells, **pack_counts(keys % cells, n)} for keys, n in tiles]
+        return pa.RecordBatch.from_pylist(rows)
+
+    pending = []
+    for sequence in sequences:
+        slot, block = np.divmod(sequence, blocks.count)
+        pending.append((block[:-1] * blocks.count + block[1:]) * cells + slot[:-1] * blocks.slots + slot[1:])
+        if sum(map(len, pending)) >= _BIGRAMS_PER_FLUSH:
+            yield counted(pending)
+            pending = []
+    if any(map(len, pending)):
+        yield counted(pending)
+
+
+def gather_contexts(tiles: DataFrame, blocks: Blocks) -> DataFrame:
+    """Sum the tasks' counts, and store each tile with both of its blocks. ``other`` is the block of the neighbours."""
+
+    def merge(parts: pa.Table) -> pa.Table:
+        rows = parts.to_pylist()
+        keys, counts = map(np.concatenate, zip(*map(unpack_counts, rows)))
+        distinct, which = np.unique(keys, return_inverse=True)
+        return pa.Table.from_pylist([rows[0] | pack_counts(distinct, np.bincount(which, counts).astype(np.int64))])
+
+    first, second = F.expr(f"tile div {blocks.count}"), F.col("tile") % blocks.count
     both_sides = F.array(
-        F.struct(F.col("first").alias("word"), F.col("second").alias("neighbour")),
-        F.struct(F.col("second").alias("word"), (F.col("first") + n_words).alias("neighbour")),
+        F.struct(first.alias("block"), second.alias("other"), F.lit(_AFTER).alias("side")),
+        F.struct(second.alias("block"), first.alias("other"), F.lit(_BEFORE).alias("side")),
     )
-    sides = bigrams.select(F.inline(both_sides), "n").repartition("word")
-    listed = sides.groupBy("word").agg(F.collect_list(F.struct("neighbour", "n")).alias("context"))
-    return listed.select("word", "context.neighbour", "context.n")
+    sides = tiles.select(F.inline(both_sides), "steps", "counts").repartition("block")
+    schema = "block long, other long, side long, steps binary, counts binary"
+    return checkpoint(sides.groupBy("block", "other", "side").applyInArrow(merge, schema))
+
+
+def _first_classes(spark: SparkSession, blocks: Blocks, n_classes: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            words = blocks.words(row["id"])
+            classes = np.where(words == BOUNDARY, BOUNDARY, (words - 1) % n_classes + 1)
+            yield pa.record_batch({"block": [row["id"]], "classes": [pack(classes)]})
 
+    return broadcast_if_small(spark.range(blocks.count).mapInArrow(deal, _CLASS_SCHEMA))
 
-def _each_context(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for word, neighbours, counts in zip(batch["word"].to_pylist(), batch["neighbour"], batch["n"]):
-            yield word, neighbours.values.to_numpy(), counts.values.to_numpy()
 
+def _with_neighbour_classes(contexts: DataFrame, classes: DataFrame) -> DataFrame:
+    return contexts.join(classes.toDF("other", "other_classes"), "other")
 
-def _count_transitions(contexts: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
-    sided = np.concatenate([classes, classes + size])
 
+def _count_transitions(contexts: DataFrame, blocks: Blocks, classes: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((size, size))
-        for word, neighbours, counts in _each_context(batches):
-            table[classes[word]] += np.bincount(sided[neighbours], counts, 2 * size)[:size]
+        table = np.zeros(size * size, np.int64)
+        for tile in each_row(batches):
+            keys, counts = unpack_counts(tile)
+            first, second = np.divmod(keys, blocks.slots)
+            np.add.at(table, unpack(tile["classes"])[first] * size + unpack(tile["other_classes"])[second], counts)
         cells = np.flatnonzero(table)
-        yield pa.record_batch({"cell": cells, "n": table.ravel()[cells]})
+        yield pa.record_batch({"cell": cells, "n": table[cells]})
 
-    summed = contexts.mapInArrow(count, "cell long, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    tiles = _with_neighbour_classes(contexts.where(F.col("side") == _AFTER), classes).join(classes, "block")
+    summed = tiles.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(summed["cell"].to_numpy(), summed["n"].to_numpy(), size * size).reshape(size, size)
 
 
-def _make_moves(contexts: DataFrame, classes: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+def _make_moves(
+    contexts: DataFrame, blocks: Blocks, classes: DataFrame, transitions: np.ndarray, turn: int, turns: int
+) -> DataFrame:
     size = len(transitions)
-    sided = np.concatenate([classes, classes + size])
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = []
-        for word, neighbours, counts in _each_context(batches):
-            after, before = np.bincount(sided[neighbours], counts, 2 * size).reshape(2, size)
-            home, loops = classes[word], counts[neighbours == word].sum()
-            after[home] -= loops
-            before[home] -= loops
-            gains = move_gains(transitions, home, after, before, loops)
-            gains[BOUNDARY] = 0
-            if gains.max() > _LEAST_GAIN:
-                moves.append((word, gains.argmax()))
-        words, targets = np.array(moves, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"word": words, "target": targets})
-
-    chosen = contexts.where(F.col("word") != BOUNDARY).mapInArrow(choose, "word long, target long").toArrow()
-    moved = classes.copy()
-    moved[chosen["word"].to_numpy()] = chosen["target"].to_numpy()
-    return moved
-
-
-def exchange(bigrams: DataFrame, n_words: int, n_classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the words of a table of bigram counts (``first``, ``second``, ``n``) into classes 1 to ``n_classes``.
-
-    Returns each word's class and the counts of class pairs. Moves that are good singly can be bad together: such
-    a round is undone and fewer words move from then on, so the likelihood never falls.
+    # A word's profile counts its neighbours by side and class, and last how often it follows itself.
+    width = 2 * size + 1
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, tiles in groupby(each_row(batches), itemgetter("block")):
+            words, table = blocks.words(block), np.zeros(blocks.slots * width, np.int64)
+            for tile in tiles:
+                (keys, counts), side = unpack_counts(tile), tile["side"]
+                pair = np.divmod(keys, blocks.slots)
+                own, neighbours = pair[side], pair[1 - side]
+                columns = (unpack(tile["other_classes"]) + side * size)[neighbours]
+                if tile["other"] == block:
+                    columns[own == neighbours] = width - 1
+                    counts[own == neighbours] *= side == _AFTER
+                np.add.at(table, own * width + columns, counts)
+            table.reshape(-1, width)[(scramble(words) % np.uint64(turns) != turn) | (words == BOUNDARY)] = 0
+            cells = np.flatnonzero(table)
+            yield pa.RecordBatch.from_pylist([{"block": block, **pack_counts(cells, table[cells])}])
+
+    def choose(parts: pa.Table) -> pa.Table:
+        table, moved = np.zeros((blocks.slots, width)), unpack(parts["classes"].drop_null()[0].as_py())
+        for cells, counts in map(unpack_counts, parts.select(["steps", "counts"]).drop_null().to_pylist()):
+            table.ravel()[cells] += counts
+        slots = np.flatnonzero(table.any(axis=1))
+        gains = move_gains(transitions, moved[slots], table[slots, :size], table[slots, size:-1], table[slots, -1])
+        gains[:, BOUNDARY] = 0
+        moved[slots] = np.where(gains.max(axis=1) > _LEAST_GAIN, gains.argmax(axis=1), moved[slots])
+        return pa.table({"block": parts["block"][:1], "classes": [pack(moved)]})
+
+    tiles = _with_neighbour_classes(contexts, classes).sortWithinPartitions("block")
+    profiles = tiles.mapInArrow(profile, "block long, steps binary, counts binary")
+    by_block = profiles.unionByName(classes, allowMissingColumns=True).groupBy("block")
+    return broadcast_if_small(by_block.applyInArrow(choose, _CLASS_SCHEMA))
+
+
+def _class_rows(classes: DataFrame, blocks: Blocks) -> DataFrame:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            yield pa.record_batch({"word": blocks.words(row["block"]), "class": unpack(row["classes"])})
+
+    return classes.mapInArrow(spread, "word long, class long")
+
+
+def exchange(contexts: DataFrame, blocks: Blocks, n_classes: int, rounds: int) -> tuple[DataFrame, np.ndarray]:
+    """Cluster the words of a table from :func:`gather_contexts` into classes 1 to ``n_classes``.
+
+    Returns a table of ``word`` and ``class``, and the counts of class pairs. Moves that are good singly can be bad
+    together: such a round is undone and fewer words move from then on, so the likelihood never falls.
     """
-    contexts = stage(_contexts(bigrams, n_words), "word-contexts")
-    classes = np.concatenate([[BOUNDARY], np.arange(n_words - 1) % n_classes + 1])
-    transitions = _count_transitions(contexts, classes, n_classes + 1)
+    classes = _first_classes(contexts.sparkSession, blocks, n_classes)
+    transitions = _count_transitions(contexts, blocks, classes, n_classes + 1)
     turns = 2
     for number in range(rounds):
-        movable = contexts.where(F.pmod(F.xxhash64("word"), turns) == number % turns)
-        moved = _make_moves(movable, classes, transitions)
-        if np.array_equal(moved, classes):
-            continue
-        recounted = _count_transitions(contexts, moved, n_classes + 1)
+        moved = _make_moves(contexts, blocks, classes, transitions, number % turns, turns)
+        recounted = _count_transitions(contexts, blocks, moved, n_classes + 1)
         if log_likelihood(recounted) > log_likelihood(transitions):
             classes, transitions = moved, recounted
-        else:
+        elif not np.array_equal(recounted, transitions):
             turns *= 2
-    return classes, transitions
+    return _class_rows(classes, blocks), transitions

@@ -147,16 +147,17 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
-def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a vectorised function with one result for each text. Only the text column travels to Python.
-
-    A batch is held outside the executor's heap several times over, so batches are made small unless the session
-    sets their size itself.
-    """
+def keep_batches_small() -> None:
+    """Make Arrow batches small unless the session sets their size: each is held off the heap several times over."""
     settings = SparkSession.active().conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, _BATCH_SIZE)
 
+
+def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Apply a vectorised function with one result for each text. Only the text column travels to Python."""
+    keep_batches_small()
+
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(piece) for piece in pieces(texts)])

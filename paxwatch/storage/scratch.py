@@ -54,6 +54,11 @@ def measured_checkpoint(df: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return fixed, observation.get
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark free the shuffles and checkpoints that no table needs any more; it notices them only in a JVM GC."""
+    spark._jvm.System.gc()
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
     df.write.mode("overwrite").parquet(path)

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from paxwatch.llm import queries
+from paxwatch.llm import queries, word_classes
 from paxwatch.llm.class_ngrams import fit_class_bigrams, score_texts
 from paxwatch.llm.word_classes import log_likelihood, move_gains
 from paxwatch.sources.tables import read_table
+from paxwatch.storage import scratch
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, with_clashing_columns, words_of
 
@@ -49,7 +50,7 @@ def test_scores_follow_the_formula_for_frequent_rare_and_unseen_words(spark):
     rng = random.Random(1)
     training = [(n, prose(rng, rng.randrange(80))) for n in range(40)] + odd_rows()
     scored = [*training, (50, "never seen QQQ"), (51, prose(rng, 50))]
-    model = fit_class_bigrams(documents(spark, training), n_classes=5, placed_words=30, rounds=2, words_in_memory=60)
+    model = fit_class_bigrams(documents(spark, training), n_classes=5, rounds=2, words_in_memory=60)
 
     counts = Counter(token for row in training for token in tokens_of(row[1]))
     words = sorted({word for row in scored for word in tokens_of(row[1])[:-1]})
@@ -86,6 +87,32 @@ def test_clustering_learns_word_order(spark):
     assert in_order < 9 and out_of_order > 50
 
 
+def test_words_seen_twice_are_placed_by_their_contexts_however_many_there_are(spark):
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(10_000)] for kind in ("noun", "verb"))
+    texts = [*(f"the {noun} stands" for noun in nouns), *(f"we {verb} often" for verb in verbs)] * 2
+    docs = documents(spark, enumerate(texts))
+    start, model = (fit_class_bigrams(docs, n_classes=16, rounds=rounds, words_in_memory=100) for rounds in (0, 1))
+    for kind, neighbours in [(verbs, "we often"), (nouns, "the stands")]:
+        homes, classes = (fitted.classes_of(pa.array(kind)) for fitted in (start, model))
+        moved = classes != homes
+        # Half of the words have their turn in a round, and a few are in their best class already.
+        assert 0.4 < moved.mean() < 0.55
+        before, after = 2 * np.eye(17)[start.classes_of(pa.array([neighbours]))]
+        for home, target in set(zip(homes[moved], classes[moved])):
+            gains = move_gains(start.transitions, home, after, before, 0)
+            assert gains[target] == pytest.approx(gains[1:].max())
+
+
+def test_scores_do_not_depend_on_what_is_held_in_memory(spark, monkeypatch):
+    rng = random.Random(3)
+    docs = documents(spark, [(n, f"{prose(rng, 80)} echo echo echo") for n in range(40)])
+    at_once = rows_of(score_texts(docs, fit_class_bigrams(docs, n_classes=5, rounds=2)))
+    monkeypatch.setattr(word_classes, "_CELLS_PER_BLOCK", 1000)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    in_blocks = fit_class_bigrams(docs.repartition(3), n_classes=5, rounds=2, words_in_memory=0)
+    assert_same_rows(score_texts(docs, in_blocks), at_once)
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark):
     model = fit_class_bigrams(documents(spark, []), n_classes=3, rounds=1)
     assert score_texts(documents(spark, []), model).isEmpty()
