@@ -68,8 +68,8 @@ def graded_examples(docs: DataFrame, grades: DataFrame, max_rows: int) -> DataFr
     return stage(chosen.groupBy("doc_id", "grade").agg(F.max("text").alias("text")), "graded-examples")
 
 
-def telling_words(examples: DataFrame, max_words: int) -> DataFrame:
-    """The words whose presence goes most clearly with the grade: ``word``, ``documents``, ``mean_grade``, ``trend``.
+def word_trends(examples: DataFrame) -> DataFrame:
+    """All words whose presence goes clearly with the grade: ``word``, ``documents``, ``mean_grade``, ``trend``.
 
     ``trend`` is in standard errors, at the threshold that the word separates best, so that a word of a middle grade
     shows too. It is positive where documents with the word are graded higher than others of about their length:
@@ -91,7 +91,12 @@ def telling_words(examples: DataFrame, max_words: int) -> DataFrame:
         F.count("*").alias("documents"), F.avg("grade").alias("mean_grade"), clearest.alias("trend")
     )
     clear = (F.col("documents") >= _LEAST_DOCUMENTS) & (F.abs("trend") >= _LEAST_TREND)
-    return by_word.where(clear).orderBy(F.abs("trend").desc(), "word").limit(max_words)
+    return by_word.where(clear)
+
+
+def telling_words(examples: DataFrame, max_words: int) -> DataFrame:
+    """The rows of :func:`word_trends` with the clearest trends, up or down."""
+    return word_trends(examples).orderBy(F.abs("trend").desc(), "word").limit(max_words)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
