@@ -50,3 +50,10 @@ def test_a_sort_in_blocks_keeps_every_row_and_shuffles_few(spark, monkeypatch, m
     assert_same_rows(ordered, raw)
     assert column(ordered, "anmois") == [None, *sorted(row["anmois"] for row in rows)]
     assert shuffled[0].count() == 4
+
+
+def test_gzipped_exports_read_back_without_loss(spark, tmp_path, few_plain_rows):
+    tables = batch.export_results(table(spark, RECORDS), tmp_path)
+    for name in (exports.MASTER, exports.MONITOR):
+        assert gzipped_rows(tmp_path / name)
+        assert_same_rows(exports.read_exported(spark, tmp_path, name), tables[name])
