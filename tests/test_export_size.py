@@ -57,3 +57,12 @@ def test_gzipped_exports_read_back_without_loss(spark, tmp_path, few_plain_rows)
     for name in (exports.MASTER, exports.MONITOR):
         assert gzipped_rows(tmp_path / name)
         assert_same_rows(exports.read_exported(spark, tmp_path, name), tables[name])
+
+
+def test_lines_are_numbered_across_gzipped_files(spark, tmp_path, few_plain_rows, many_partitions):
+    batch.export_results(table(spark, RECORDS), tmp_path)
+    lines = [(row["destination"], row["date"]) for row in gzipped_rows(tmp_path / exports.MONITOR)]
+    assert len(lines) == len(RECORDS) and lines == sorted(lines)
+    numbered = exports.with_line_numbers(exports.read_exported(spark, tmp_path, exports.MONITOR))
+    expected = [(*line, number) for number, line in enumerate(lines, 1)]
+    assert_same_rows(numbered.select("destination", F.col("date").cast("string"), "line_no"), expected)
