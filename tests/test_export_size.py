@@ -66,3 +66,10 @@ def test_lines_are_numbered_across_gzipped_files(spark, tmp_path, few_plain_rows
     numbered = exports.with_line_numbers(exports.read_exported(spark, tmp_path, exports.MONITOR))
     expected = [(*line, number) for number, line in enumerate(lines, 1)]
     assert_same_rows(numbered.select("destination", F.col("date").cast("string"), "line_no"), expected)
+
+
+def test_the_dashboard_is_served_from_gzipped_exports(spark, tmp_path, few_plain_rows):
+    tables = publishing.refresh_dashboard(spark, lambda: table(spark, RECORDS), tmp_path / "in", tmp_path / "out")
+    assert gzipped_rows(tmp_path / "in" / exports.MONITOR)
+    expected = [("Tous", 60_026, 2), ("International", 60_026, 2)]
+    assert_same_rows(tables["headline"].select("selection", "passengers", "destinations"), expected)
