@@ -73,3 +73,10 @@ def test_the_dashboard_is_served_from_gzipped_exports(spark, tmp_path, few_plain
     assert gzipped_rows(tmp_path / "in" / exports.MONITOR)
     expected = [("Tous", 60_026, 2), ("International", 60_026, 2)]
     assert_same_rows(tables["headline"].select("selection", "passengers", "destinations"), expected)
+
+
+def test_the_monitor_is_put_in_export_order_without_a_shuffle_of_its_own(spark, monkeypatch, capsys):
+    monkeypatch.setattr(batch, "checkpoint", lambda df: df)
+    batch.route_tables(table(spark, RECORDS))[exports.MONITOR].explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Exchange rangepartitioning")) == (2, 1)
