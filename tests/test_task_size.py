@@ -22,6 +22,7 @@ TASKS = 13
 
 SIZED_QUERIES = [
     "growth_bridge",
+    "alert_transitions",
 ]
 
 
