@@ -50,9 +50,14 @@ def uncorrected(routes: DataFrame) -> DataFrame:
 
 
 def apply_statements(routes: DataFrame, newest: DataFrame) -> DataFrame:
-    """Replace, insert and delete route months according to their :func:`newest_statements`."""
+    """Replace, insert and delete route months according to their :func:`newest_statements`.
+
+    The join is by route, against its list of stated months, so a table partitioned by route is not shuffled again.
+    """
     restated = newest.where(~F.col("is_deleted")).select(*routes.columns)
-    return routes.join(newest, list(ROUTE_MONTH), "left_anti").unionByName(restated)
+    stated = newest.groupBy(*(F.col(name).alias(f"_{name}") for name in ROUTE)).agg(F.collect_set("date").alias("_on"))
+    is_stated = [*(F.col(name) == F.col(f"_{name}") for name in ROUTE), F.array_contains("_on", F.col("date"))]
+    return routes.join(stated, is_stated, "left_anti").unionByName(restated)
 
 
 def correction_history(corrections: DataFrame) -> DataFrame:

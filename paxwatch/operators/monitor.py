@@ -1,5 +1,7 @@
 """The route monitor: each route month against last year and its recent pace, with an alert and its reason."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,9 +100,13 @@ def destination_monitor(master: DataFrame, rules: AlertRules = DEFAULT_RULES) ->
     return assess(route_month_totals(series.recent_years(master, rules.first_year)), rules)
 
 
-def calendar_monitor(routes: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """The monitor of a route series on calendar months, which gaps and wrong continents cannot shift."""
-    totals = series.recent_years(routes, rules.first_year).select(*ROUTE_MONTH, "passengers", "direct_flights")
+def calendar_monitor(routes: DataFrame, rules: AlertRules = DEFAULT_RULES, carried: Sequence[str] = ()) -> DataFrame:
+    """The monitor of a route series on calendar months, which gaps and wrong continents cannot shift.
+
+    The ``carried`` columns of the series pass through.
+    """
+    recent = series.recent_years(routes, rules.first_year)
+    totals = recent.select(*ROUTE_MONTH, "passengers", "direct_flights", *carried)
     return assess(series.with_month_no(totals), rules, "calendar").drop(series.MONTH_NO)
 
 

@@ -11,6 +11,7 @@ from paxwatch.operators.combining import union_by_name
 from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import route_series
 from paxwatch.operators.monitor import calendar_monitor, latest_alerts
+from paxwatch.operators.partitioning import spread
 from paxwatch.plans.corrections import ROUTES, UNUSABLE
 from paxwatch.plans.quarantine import BAD_PERIODS, quarantine_path, set_aside
 from paxwatch.plans.redeliveries import REJECTED
@@ -70,9 +71,12 @@ def consolidate_sources(
         return union_by_name(table.withColumn("source", F.lit(source)) for source, table in tables.items())
 
     set_aside(bad_period_records(stacked(records)), out_dir, BAD_PERIODS)
-    by_route_month = stacked(series).repartition(*ROUTE).groupBy(*ROUTE_MONTH)
+    by_route_month = spread(stacked(series), *ROUTE).groupBy(*ROUTE_MONTH)
     totals = checkpoint(by_route_month.agg(*map(_passengers_of, series), *sums(*MEASURES)))
-    monitor = stage(calendar_monitor(totals, rules), "consolidated-monitor")
-    write_table(latest_alerts(monitor), paths.join(out_dir, ALERTS))
-    judged = totals.join(monitor.select(*ROUTE_MONTH, "alert_level", "alert_reason"), list(ROUTE_MONTH), "left")
+    # The monitor takes all totals along, which spares a join of the two largest tables.
+    carried = totals.drop(*ROUTE_MONTH, "passengers", "direct_flights").columns
+    monitor = stage(calendar_monitor(spread(totals, *ROUTE), rules, carried), "consolidated-monitor")
+    write_table(latest_alerts(monitor.drop(*carried)), paths.join(out_dir, ALERTS))
+    unmonitored = totals.where(F.year("date") < rules.first_year)
+    judged = union_by_name([monitor, unmonitored]).select(*totals.columns, "alert_level", "alert_reason")
     return write_table(judged, paths.join(out_dir, ROUTES))
