@@ -18,6 +18,7 @@ from paxwatch.operators.combining import union_by_name
 from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import SEGMENT_MONTH, route_month_totals
 from paxwatch.operators.monitor import destination_monitor, is_watched
+from paxwatch.operators.partitioning import spread
 from paxwatch.operators.series import segment_yoy
 from paxwatch.plans.quarantine import BAD_PERIODS
 from paxwatch.schemas import MEASURES, ROUTE
@@ -90,7 +91,7 @@ def follow_route_alerts(
         routes, parts = broadcast_if_small(added.select(*ROUTE).distinct()), touched["parts"]
 
         known = tables.read(_HISTORY, parts, like=added).join(routes, list(ROUTE), "left_semi")
-        revised = destination_monitor(known.unionByName(added).repartition(*ROUTE), rules).where(is_watched())
+        revised = destination_monitor(spread(known.unionByName(added), *ROUTE), rules).where(is_watched())
         others = tables.read(_ALERTS, parts, like=revised).join(routes, list(ROUTE), "left_anti")
         run_together(
             batch.sparkSession,
