@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paxwatch.functions.numbers import french_number, or_zero, sums
 from paxwatch.operators import cleaning
+from paxwatch.operators.wide_rows import distinct_with_count
 from paxwatch.schemas import RAW_MEASURES, ROUTE_MONTH
 
 
@@ -44,7 +45,7 @@ def measure_quality(raw: DataFrame) -> DataFrame:
 def distinct_records(raw: DataFrame) -> DataFrame:
     """Each kept raw record once, with its number of ``_copies``: records that are equal in all but their file."""
     content = [name for name in raw.columns if name != "source_file"]
-    return cleaning.kept_records(raw).groupBy(*content).agg(F.count("*").alias("_copies"))
+    return distinct_with_count(cleaning.kept_records(raw).select(*content), "_copies")
 
 
 def duplicate_records(raw: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from paxwatch.operators.cleaning import clean_columns
 from paxwatch.operators.condensing import master_by_month, master_by_year
 from paxwatch.operators.indicators import route_series
 from paxwatch.operators.monitor import alert_changes, calendar_monitor, is_watched
+from paxwatch.operators.partitioning import spread
 from paxwatch.quality.labels import spelling_variants
 from paxwatch.quality.records import distinct_records
-from paxwatch.schemas import ROUTE_MONTH
+from paxwatch.schemas import ROUTE, ROUTE_MONTH
 from paxwatch.storage.scratch import broadcast_if_small
 
 
@@ -43,7 +44,8 @@ def repair_alert_impact(raw: DataFrame, rules: AlertRules = DEFAULT_RULES) -> Da
     respellings = _respellings(raw)
     as_delivered = calendar_monitor(route_series(master_by_month(raw, rules.first_year)), rules)
     deciding = F.max(F.struct(is_watched().alias("watched"), "passengers", "alert_level", "alert_reason"))
-    before = _respelt(as_delivered, respellings).groupBy(*ROUTE_MONTH).agg(
+    before = spread(_respelt(as_delivered, respellings), *ROUTE).groupBy(*ROUTE_MONTH).agg(
         *sums("passengers"), *(deciding[name].alias(name) for name in ("alert_level", "alert_reason"))
     )
-    return alert_changes(before, calendar_monitor(_repaired(raw, respellings), rules))
+    repaired = _repaired(raw.where(F.col("anmois") >= f"{rules.first_year:04d}01"), respellings)
+    return alert_changes(before, calendar_monitor(spread(repaired, *ROUTE), rules))

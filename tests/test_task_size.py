@@ -24,6 +24,7 @@ SIZED_QUERIES = [
     "growth_bridge",
     "alert_transitions",
     "route_running_totals",
+    "repair_alert_impact",
 ]
 
 
