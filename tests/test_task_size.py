@@ -26,6 +26,7 @@ SIZED_QUERIES = [
     "route_running_totals",
     "repair_alert_impact",
     "recurring_seasonal_alerts",
+    "top_movers",
 ]
 
 
