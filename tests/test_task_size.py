@@ -27,6 +27,7 @@ SIZED_QUERIES = [
     "repair_alert_impact",
     "recurring_seasonal_alerts",
     "top_movers",
+    "alert_budget_thresholds",
 ]
 
 
