@@ -15,6 +15,7 @@ from paxwatch.functions.numbers import log_volume, or_zero
 from paxwatch.functions.periods import month_number, month_start
 from paxwatch.models.evaluation import report_evaluation
 from paxwatch.operators.combining import union_by_name
+from paxwatch.operators.partitioning import spread
 from paxwatch.operators.series import MONTH_NO, route_window, with_month_no
 from paxwatch.schemas import ROUTE, ROUTE_MONTH
 from paxwatch.storage import paths
@@ -45,7 +46,7 @@ def _history(routes: DataFrame) -> tuple[DataFrame, int]:
 
 def _with_whole_last_year(routes: DataFrame, cutoff: int) -> DataFrame:
     """The rows up to a cut-off. A route that reported in its last year has all those months, if need be as nulls."""
-    known = with_month_no(routes).where(F.col(MONTH_NO) <= cutoff).repartition(*ROUTE)
+    known = spread(with_month_no(routes).where(F.col(MONTH_NO) <= cutoff), *ROUTE)
     reported = F.collect_list(F.when(F.col(MONTH_NO) > cutoff - _HORIZON, F.col(MONTH_NO))).over(route_window())
     skipped = F.array_except(F.sequence(F.lit(cutoff - _HORIZON + 1), F.lit(cutoff)), "reported")
     added = F.when(F.col(MONTH_NO) == F.array_max("reported"), skipped).otherwise(F.array())

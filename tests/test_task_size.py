@@ -28,6 +28,7 @@ SIZED_QUERIES = [
     "recurring_seasonal_alerts",
     "top_movers",
     "alert_budget_thresholds",
+    "passenger_forecast",
 ]
 
 
