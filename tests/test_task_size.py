@@ -29,6 +29,7 @@ SIZED_QUERIES = [
     "top_movers",
     "alert_budget_thresholds",
     "passenger_forecast",
+    "alert_rule_backtest",
 ]
 
 
