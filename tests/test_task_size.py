@@ -30,6 +30,7 @@ SIZED_QUERIES = [
     "alert_budget_thresholds",
     "passenger_forecast",
     "alert_rule_backtest",
+    "approx_monitor_quantiles",
 ]
 
 
