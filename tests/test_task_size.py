@@ -31,6 +31,7 @@ SIZED_QUERIES = [
     "passenger_forecast",
     "alert_rule_backtest",
     "approx_monitor_quantiles",
+    "calendar_monitor",
 ]
 
 
