@@ -32,6 +32,7 @@ SIZED_QUERIES = [
     "alert_rule_backtest",
     "approx_monitor_quantiles",
     "calendar_monitor",
+    "clipped_change_bands",
 ]
 
 
