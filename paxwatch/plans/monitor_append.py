@@ -16,8 +16,9 @@ from paxwatch.errors import InputError
 from paxwatch.operators.condensing import master_by_month
 from paxwatch.operators.indicators import MONITOR_GRAIN, route_month_totals
 from paxwatch.operators.monitor import assess, destination_monitor, is_watched
+from paxwatch.operators.partitioning import spread
 from paxwatch.operators.series import route_window
-from paxwatch.schemas import MONITOR_COLUMNS
+from paxwatch.schemas import MONITOR_COLUMNS, ROUTE
 from paxwatch.session import run_together
 from paxwatch.storage.exports import ALERTS, MONITOR
 from paxwatch.storage.scratch import checkpoint
@@ -30,7 +31,8 @@ _TOTALS = (*MONITOR_GRAIN, "passengers", "direct_flights", "load_no")
 def _tail(monitor: DataFrame, newest: dt.date | None, rules: AlertRules) -> DataFrame:
     backwards = route_window().orderBy(F.desc("date"), F.desc("destination_continent"))
     rows_back = F.count_if(F.col("date") < F.lit(newest)).over(backwards)
-    return monitor.withColumn("rows_back", rows_back).where(F.col("rows_back") <= rules.lookback).select(*_TOTALS)
+    counted = spread(monitor, *ROUTE).withColumn("rows_back", rows_back)
+    return counted.where(F.col("rows_back") <= rules.lookback).select(*_TOTALS)
 
 
 def _store(tables: TableSet, monitor: DataFrame, rules: AlertRules, since: dt.date) -> None:
@@ -74,7 +76,7 @@ def append_month(raw: DataFrame, table_dir: str, month: dt.date) -> None:
     if month.isoformat() < max(tables.parts(MONITOR), default="") or added.isEmpty():
         history = tables.read(MONITOR).select(*_TOTALS)
     totals = history.where(F.col("date") != month).unionByName(added.withColumn("load_no", F.lit(load_no)))
-    _store(tables, assess(totals, rules).select(*MONITOR_COLUMNS, "load_no"), rules, month)
+    _store(tables, assess(spread(totals, *ROUTE), rules).select(*MONITOR_COLUMNS, "load_no"), rules, month)
     tables.commit(loads=loads)
 
 

@@ -34,6 +34,7 @@ SIZED_QUERIES = [
     "calendar_monitor",
     "clipped_change_bands",
     "flight_load_split",
+    "monitor_month_append",
 ]
 
 
