@@ -1,8 +1,13 @@
 """The five CSV exports: one folder of ordered, headed, comma-separated files for each table."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,17 +112,30 @@ def read_exported(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return reader.schema(schema).csv(folder)
 
 
+def _lines_in_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    seen = Counter()
+    for names in batches:
+        runs, lines = pc.run_end_encode(names), np.arange(1, len(names) + 1, dtype=np.int64)
+        for name, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            lines[start:end] += seen[name] - start
+            seen[name] += end - start
+        yield pa.array(lines)
+
+
 def with_line_numbers(exported: DataFrame) -> DataFrame:
     """Number the rows of :func:`read_exported` from 1 as they stand in its files, taken by name.
 
-    One task reads a whole file in order, so only the per-file counts have to be put in sequence.
+    One task reads a whole file in order and numbers its rows as they pass, so no row is stored or shuffled. Only the
+    per-file counts have to be put in sequence.
     """
-    marks = {"_file": F.col("_metadata.file_name"), "_read_as": F.monotonically_increasing_id()}
-    rows = checkpoint(exported.withColumns(marks))
-    files = rows.groupBy("_file").agg(F.count("*").alias("_lines"), F.min("_read_as").alias("_first"))
+    rows = exported.withColumn("_file", F.col("_metadata.file_name"))
+    files = checkpoint(rows.groupBy("_file").agg(F.count("*").alias("_lines")))
     ends = broadcast_if_small(with_running_total(files, "_lines", ["_file"]))
-    line_no = F.col("running_total") - F.col("_lines") + F.col("_read_as") - F.col("_first") + 1
-    return rows.join(ends, "_file").select(*exported.columns, line_no.alias("line_no"))
+    # Nondeterministic, so that Spark moves no later filter ahead of the numbering.
+    line_in_file = F.arrow_udf(_lines_in_file, "bigint").asNondeterministic()
+    numbered = rows.withColumn("_line", line_in_file("_file"))
+    line_no = F.col("running_total") - F.col("_lines") + F.col("_line")
+    return numbered.join(ends, "_file").select(*exported.columns, line_no.alias("line_no"))
 
 
 def describe_exports(spark: SparkSession, out_dir: str) -> DataFrame:

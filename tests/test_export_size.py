@@ -68,6 +68,20 @@ def test_lines_are_numbered_across_gzipped_files(spark, tmp_path, few_plain_rows
     assert_same_rows(numbered.select("destination", F.col("date").cast("string"), "line_no"), expected)
 
 
+def test_lines_are_numbered_without_storing_the_rows_again(spark, tmp_path, monkeypatch):
+    days = spark.range(25_000, numPartitions=1).select(F.date_from_unix_date(F.col("id").cast("int")).alias("date"))
+    rows = days.unionByName(table(spark, [], exports.SCHEMAS[exports.MONITOR]), allowMissingColumns=True)
+    # The first two files are each longer than one Arrow batch.
+    monkeypatch.setitem(exports._WRITING, "maxRecordsPerFile", 12_000)
+    exports.write_export(rows, tmp_path, exports.MONITOR)
+    stored, checkpoint = [], exports.checkpoint
+    monkeypatch.setattr(exports, "checkpoint", lambda df: stored.append(df) or checkpoint(df))
+    numbered = exports.with_line_numbers(exports.read_exported(spark, tmp_path, exports.MONITOR))
+    picked = numbered.select(F.unix_date("date").alias("day"), "line_no").where("day % 7 = 0")
+    assert_same_rows(picked, [(day, day + 1) for day in range(0, 25_000, 7)])
+    assert [df.count() for df in stored] == [3]
+
+
 def test_the_dashboard_is_served_from_gzipped_exports(spark, tmp_path, few_plain_rows):
     tables = publishing.refresh_dashboard(spark, lambda: table(spark, RECORDS), tmp_path / "in", tmp_path / "out")
     assert gzipped_rows(tmp_path / "in" / exports.MONITOR)
